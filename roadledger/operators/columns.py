@@ -16,7 +16,7 @@ def project_strict(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     missing = sorted(set(columns) - set(rows.columns))
     if missing:
         raise ValueError(f"missing columns: {', '.join(missing)}")
-    return rows.select(*columns)
+    return rows if rows.columns == list(columns) else rows.select(*columns)
 
 
 def pad_columns(rows: DataFrame, schema: StructType) -> DataFrame:

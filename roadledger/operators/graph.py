@@ -68,11 +68,12 @@ def _contract_blocks(batches: Iterator[pa.RecordBatch], links_per_block: int) ->
     """Turn each bounded block of a task's links into stars. Like a combiner, this only saves passes."""
     block, size = [], 0
     for batch in batches:
-        block.append(batch)
-        size += batch.num_rows
-        if size >= links_per_block:
-            yield from _stars(pa.Table.from_batches(block)).to_batches()
-            block, size = [], 0
+        for start in range(0, batch.num_rows, links_per_block):
+            block.append(batch.slice(start, links_per_block))
+            size += block[-1].num_rows
+            if size >= links_per_block:
+                yield from _stars(pa.Table.from_batches(block)).to_batches()
+                block, size = [], 0
     if size:
         yield from _stars(pa.Table.from_batches(block)).to_batches()
 

@@ -5,6 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadledger.concurrency import run_together
 from roadledger.config import RunConfig
 from roadledger.functions.predicates import all_present, state_filter, year_window
 from roadledger.operators.joins import join_on, new_keys
@@ -25,13 +26,12 @@ def backfill_ratings(store: Store, service: Service, run: RunConfig) -> DataFram
     past = Tier("past", year_window(run.as_of, -run.lookback_years, -1) & state_filter(feed="ratings"))
     variants = crawl.fetch("variants", select_due(store.read(MODEL_TRACKER), VEHICLE, past))
     crawl.store_listing("variants", variants.responses)
-    crawl.acknowledge(variants)
 
     listed = listed_entries(variants.responses, "ratings", "variants").select("vehicle_id")
     lacking = new_keys(listed.where(all_present("vehicle_id")).distinct(), store.read(RATINGS), RATINGS.key)
     records = crawl.fetch("records", lacking)
     added = crawl.store_records(records.responses, partial(unseen_records, store, RATING_FEED))
-    crawl.acknowledge(records)
+    run_together(store.spark, *(partial(crawl.acknowledge, fetch) for fetch in (variants, records)))
     return added
 
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -29,14 +30,16 @@ def refresh_feed(store: Store, service: Service, run: RunConfig, feed: Feed) ->
     """
     crawl = Crawl(store, service, run, feed, "refresh")
     crawl.list_makes()
+    fetches = []
     for endpoint, due in DUE_RULES[feed.name].items():
         fetch = crawl.fetch(endpoint, due(store, run))
         if endpoint == "records":
             crawl.store_records(fetch.responses)
-            store.compact(feed.table, feed.survivor, crawl.step("compacted"))
         else:
             crawl.store_listing(endpoint, fetch.responses)
-        crawl.acknowledge(fetch)
+        fetches.append(fetch)
+    compact = partial(store.compact, feed.table, feed.survivor, crawl.step("compacted"))
+    run_together(store.spark, compact, *(partial(crawl.acknowledge, fetch) for fetch in fetches))
     return store.read(feed.table)
 
 
@@ -85,10 +88,15 @@ class Crawl:
 
     def store_listing(self, endpoint: str, responses: DataFrame) -> None:
         """Merge listed entries into the catalog, and register every key of that listing that its tracker lacks."""
-        tracking.merge_listing(self.store, self.feed.name, endpoint, responses, self.step(endpoint))
+        feed, step = self.feed.name, self.step(endpoint)
         tracker = next(tracker for tracker in TRACKERS if tracker.listing == endpoint)
-        catalog = self.store.read(VEHICLE_CATALOG).where(state_filter(feed=self.feed.name))
-        tracking.register_keys(self.store, tracker, catalog, self.run.as_of, self.step(endpoint))
+        entries = listed_entries(responses, feed, endpoint)
+        merged = union_all(self.store.read(VEHICLE_CATALOG).where(state_filter(feed=feed)), entries)
+        run_together(
+            self.store.spark,
+            lambda: tracking.merge_listing(self.store, feed, endpoint, entries, step),
+            lambda: tracking.register_keys(self.store, tracker, merged, self.run.as_of, step),
+        )
 
     def store_records(self, responses: DataFrame, choose: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         """Append the usable records, or those of them that `choose` picks, and quarantine the unusable ones."""

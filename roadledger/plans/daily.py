@@ -38,8 +38,13 @@ SECTIONS: dict[str, Callable[[Store, Service, RunConfig], object]] = {
 }
 
 
-def run_daily(store: Store, service: Service, run: RunConfig, sections: Collection[str] = tuple(SECTIONS)) -> None:
-    """Run the chosen sections in their fixed order. A failure stops the rest and leaves every table readable."""
+def run_daily(
+    store: Store, service: Service | None, run: RunConfig, sections: Collection[str] = tuple(SECTIONS)
+) -> None:
+    """Run the chosen sections in their fixed order. Only the three crawls need a service.
+
+    A failure stops the later sections and leaves every table readable.
+    """
     unknown = sorted(set(sections) - set(SECTIONS))
     if unknown:
         raise ValueError(f"unknown sections: {', '.join(unknown)}")

@@ -1,17 +1,20 @@
 """Loading the defect-investigation file, which comes as archives that each bring their own layout sheet."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadledger.functions.predicates import state_filter
+from roadledger.operators.joins import join_on
 from roadledger.operators.sets import union_all
 from roadledger.schemas import INVESTIGATIONS, REJECTED_INVESTIGATIONS
-from roadledger.sources.archives import zip_scan
+from roadledger.sources.archives import read_files, zip_scan
 from roadledger.sources.delimited import null_if_missing
 from roadledger.sources.dictionary import field_names
 from roadledger.sources.store import Store
 
+# The data file inside each archive, and the layout sheet that is downloaded with it.
 MEMBER = "FLAT_INV.txt"
+SHEET = "INV.txt"
 
 # What the layout sheets call each column.
 FIELD_NAMES = {
@@ -30,6 +33,17 @@ FIELD_NAMES = {
 _WIDTH = len(FIELD_NAMES)
 
 
+def read_drops(spark: SparkSession, folder: str) -> DataFrame:
+    """Downloaded `*.zip` files as `investigation_drops` rows, each with the layout sheet of its own folder."""
+    sheets = read_files(spark, folder, SHEET).select("folder", F.col("content").cast("string").alias("sheet"))
+    return join_on(read_files(spark, folder, "*.zip"), sheets, ["folder"], "left").select(
+        F.xxhash64("path").alias("drop_id"),
+        F.col("path").alias("file_name"),
+        F.col("content").alias("zip_bytes"),
+        F.col("sheet").alias("dictionary_text"),
+    )
+
+
 def load_investigations(store: Store, drops: DataFrame) -> DataFrame:
     """Replace the stored investigations with the drops' records, and quarantine what cannot be loaded.
 

@@ -21,7 +21,7 @@ from roadledger.operators.trackers import (
     tracker_register,
 )
 from roadledger.schemas import MODEL_YEARS, VEHICLE_CATALOG
-from roadledger.sources.listings import catalog_entries, listed_entries
+from roadledger.sources.listings import catalog_entries
 from roadledger.sources.responses import rated_flag, rows_per_request
 from roadledger.sources.store import Store
 
@@ -50,12 +50,12 @@ def merge_listings(store: Store, responses: DataFrame) -> DataFrame:
     return store.replace(VEHICLE_CATALOG, merge_catalog(store.read(VEHICLE_CATALOG), catalog_entries(responses)))
 
 
-def merge_listing(store: Store, feed: str, endpoint: str, responses: DataFrame, step: str | None = None) -> None:
+def merge_listing(store: Store, feed: str, endpoint: str, entries: DataFrame, step: str | None = None) -> None:
     """Add the entries of one listing to the catalog.
 
     The first merge rewrites the catalog, to drop the repeats it may have come with. Later ones append what is new.
     """
-    catalog, entries = store.read(VEHICLE_CATALOG), listed_entries(responses, feed, endpoint)
+    catalog = store.read(VEHICLE_CATALOG)
     if store.is_rewritten(VEHICLE_CATALOG):
         known = catalog.where(state_filter(feed=feed, endpoint=endpoint))
         store.append(VEHICLE_CATALOG, new_keys(distinct_rows(entries), known, VEHICLE_CATALOG.key), step)

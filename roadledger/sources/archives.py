@@ -33,10 +33,10 @@ _LONE_RETURN = re.compile(r"\r(?!\n)")
 _MASK = "\ud800"
 
 
-def read_archives(spark: SparkSession, path: str) -> DataFrame:
-    """The `*.zip` files under `path`, as `file_name` and `zip_bytes`."""
-    files = spark.read.format("binaryFile").options(pathGlobFilter="*.zip", recursiveFileLookup=True).load(path)
-    return files.select(F.col("_metadata.file_path").alias("file_name"), F.col("content").alias("zip_bytes"))
+def read_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+    """The files at any depth of `folder` whose names match `pattern`, as `path`, its `folder`, and `content`."""
+    files = spark.read.format("binaryFile").options(pathGlobFilter=pattern, recursiveFileLookup=True).load(folder)
+    return files.select("path", F.regexp_replace("path", r"/[^/]*\z", "").alias("folder"), "content")
 
 
 def zip_scan(archives: DataFrame, member: str, records_per_chunk: int = RECORDS_PER_CHUNK) -> DataFrame:

@@ -34,6 +34,9 @@ MISSING_MARKS = (
 # A file with quoted line breaks is read by a single task, so files are kept to a size that suits one.
 ROWS_PER_FILE = 500_000
 
+# Only a doubled quote is an escape. By default Spark would also treat backslashes and NUL characters as such.
+_QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"', "multiLine": True}
+
 
 def csv_export(rows: DataFrame, path: str, *, separator: str = ",", header: bool = True) -> None:
     """Write a new folder of files, whose name order is the order of `rows`. Null and empty text are empty cells."""
@@ -57,7 +60,7 @@ def csv_scan(
 
     `line_end=None` detects LF or CRLF in each file, at the price of normalizing line breaks inside cells.
     """
-    dialect = {"header": True, "escape": '"', "multiLine": True, "lineSep": line_end}
+    dialect = {"header": True, "lineSep": line_end, **_QUOTING}
     found = spark.read.csv(path, inferSchema=schema is None, **dialect)
     if schema is None:
         return found
@@ -76,7 +79,7 @@ def tsv_scan(
 ) -> DataFrame:
     """Read headerless tab-separated files as text. Without `names`, the columns are `_c0`, `_c1` and so on."""
     schema = layout(**dict.fromkeys(names, TEXT)) if names else None
-    cells = spark.read.csv(path, schema, sep="\t", escape='"', multiLine=True, lineSep=line_end)
+    cells = spark.read.csv(path, schema, sep="\t", lineSep=line_end, **_QUOTING)
     return cells.select(*(null_if_missing(cells[f"`{name}`"], missing).alias(name) for name in cells.columns))
 
 
