@@ -13,7 +13,14 @@ from roadledger.config import FetchPolicy, RunConfig
 from roadledger.learning import accounts, recall_risk, themes
 from roadledger.plans import backlog, daily, feeds, investigations, publish, sales
 from roadledger.reports import complaints, crawl_health, defects, estimates, parents, quality, vehicles
-from roadledger.schemas import API_RESPONSES, CAR_SALES, INVESTIGATION_DROPS, LANDED_RESPONSES
+from roadledger.schemas import (
+    API_RESPONSES,
+    CAR_SALES,
+    INVESTIGATION_DROPS,
+    LANDED_RESPONSES,
+    REJECTED_RESPONSES,
+    TABLES,
+)
 from roadledger.session import build_session
 from roadledger.sources.service import LiveService, RecordedService, Service
 from roadledger.sources.store import Store
@@ -27,12 +34,16 @@ Settings = TypeVar("Settings", RunConfig, FetchPolicy)
 REPORTS: dict[str, Callable[[Store, RunConfig], DataFrame]] = {
     "tracker_freshness": lambda store, run: crawl_health.tracker_freshness(store, run.as_of),
     "tracker_reconciliation": lambda store, run: crawl_health.tracker_reconciliation(store),
+    "crawl_backlog": lambda store, run: crawl_health.crawl_backlog(store, run),
+    "quarantine_summary": lambda store, run: crawl_health.quarantine_summary(store.read(REJECTED_RESPONSES)),
     "response_schema_drift": lambda store, run: crawl_health.response_schema_drift(store.read(LANDED_RESPONSES)),
     "vanished_models": lambda store, run: crawl_health.vanished_models(store, store.read(LANDED_RESPONSES)),
     "audit_archives": lambda store, run: investigations.audit_archives(store.read(INVESTIGATION_DROPS)),
     "investigation_changes": lambda store, run: quality.investigation_changes(store, store.read(INVESTIGATION_DROPS)),
     "validate_declared_types": lambda store, run: quality.validate_declared_types(store),
     "complaint_conflicts": lambda store, run: quality.complaint_conflicts(store),
+    "recall_conflicts": lambda store, run: quality.recall_conflicts(store),
+    "make_spellings": lambda store, run: quality.make_spellings(store),
     "complaint_products": lambda store, run: complaints.complaint_products(store),
     "complaint_harm_totals": lambda store, run: complaints.complaint_harm_totals(store),
     "top_components": lambda store, run: complaints.top_components(store),
@@ -142,6 +153,13 @@ def _sql(store: Store, run: RunConfig, options: argparse.Namespace) -> DataFrame
     return store.sql(options.statement, dict(options.parameter))
 
 
+def _superseded(store: Store, run: RunConfig, options: argparse.Namespace) -> None:
+    """List the table folders that can be expired. Nothing is removed."""
+    for table in TABLES:
+        for path in store.superseded(table):
+            print(path)
+
+
 def _service(store: Store, options: argparse.Namespace) -> Service:
     if options.service_url:
         return LiveService(options.service_url, _settings(FetchPolicy, options))
@@ -181,6 +199,7 @@ def _parser() -> argparse.ArgumentParser:
     sql = add("sql", _sql)
     sql.add_argument("statement")
     sql.add_argument("--parameter", action="append", type=_pair, default=[], metavar="NAME=VALUE")
+    add("superseded", _superseded)
     return parser
 
 
@@ -191,7 +210,7 @@ def _common_options() -> argparse.ArgumentParser:
     options.add_argument("--inputs", help="a folder of NAME.parquet tables to start from; it is only read")
     options.add_argument("--output", help="a new folder for the whole result as Parquet, in place of a preview")
     options.add_argument("--master", help="the Spark master, if spark-submit does not choose it")
-    options.add_argument("--as-of", type=_run_time, default=now, help="the run time (default: now); repeat it to resume")
+    options.add_argument("--as-of", type=_run_time, default=now, help="the run time (default: now); repeat to resume")
     options.add_argument("--seed", type=int, help="decides which keys are drawn (default: one per day)")
     options.add_argument("--priority-make", help="a make whose complaints are fetched every day")
     options.add_argument("--alias", action="append", type=_pair, default=[], metavar="SPELLING=MAKE")
@@ -205,7 +224,7 @@ def _crawl_options() -> argparse.ArgumentParser:
     for field in (*fields(RunConfig), *fields(FetchPolicy)):
         if type(field.default) in (int, float):
             flag = f"--{field.name.replace('_', '-')}"
-            options.add_argument(flag, type=field.type, default=field.default, metavar="N", help="default: %(default)s")
+            options.add_argument(flag, type=type(field.default), default=field.default, help="default: %(default)s")
     return options
 
 

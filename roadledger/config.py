@@ -7,7 +7,7 @@ from datetime import datetime, timedelta, timezone
 
 @dataclass(frozen=True)
 class RunConfig:
-    """What one run treats as "now", and how much of the crawl it takes on.
+    """What one run treats as "now", and how much of the crawl it takes on. A cap of None is no cap.
 
     Attributes:
         as_of: The run time. It also names the run: starting it again resumes it.
@@ -27,10 +27,10 @@ class RunConfig:
     lookback_years: int = 7
     priority_make: str | None = None
     make_aliases: Mapping[str, str] = field(default_factory=dict)
-    backfill_cap: int = 500
-    complaint_cap: int = 400
-    recheck_cap: int = 50
-    recall_cap: int = 750
+    backfill_cap: int | None = 500
+    complaint_cap: int | None = 400
+    recheck_cap: int | None = 50
+    recall_cap: int | None = 750
     acknowledge_failures: bool = True
 
     def __post_init__(self) -> None:

@@ -1,11 +1,16 @@
 """Strict reading of JSON text. Names are case-sensitive, and a bad value never fails a job."""
 
+from itertools import chain
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# What JSON calls the types of a variant. All its other types are numbers.
+_JSON_TYPE_NAMES = {"ARRAY": "array", "BOOLEAN": "boolean", "OBJECT": "object", "STRING": "string", "VOID": "null"}
+
 
 def json_elements(text: Column, field: str | None = None) -> Column:
     """The elements of a JSON list, each as JSON text; null if `text` is invalid or has no such list.
@@ -53,15 +58,9 @@ def json_text(record: Column, field: str, value: Column | None = None) -> Column
 
 def json_type(value: Column) -> Column:
     """The JSON name for the type of a variant: `array`, `boolean`, `null`, `number`, `object` or `string`."""
-    first = F.substring(F.to_json(value), 1, 1)
-    return (
-        F.when(F.is_variant_null(value), "null")
-        .when(first == '"', "string")
-        .when(first == "[", "array")
-        .when(first == "{", "object")
-        .when(first.isin("t", "f"), "boolean")
-        .otherwise("number")
-    )
+    kind = F.substring_index(F.schema_of_variant(value), "<", 1)
+    names = F.create_map(*map(F.lit, chain.from_iterable(_JSON_TYPE_NAMES.items())))
+    return F.coalesce(F.try_element_at(names, kind), F.lit("number"))
 
 
 def _is_text(kind: T.DataType) -> bool:

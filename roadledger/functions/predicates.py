@@ -1,8 +1,9 @@
 """The conditions from which the refresh rules are put together. Bounds are literals, so they reach the scan."""
 
+from collections.abc import Iterable
 from datetime import datetime, timedelta, timezone
 from functools import reduce
-from operator import and_
+from operator import and_, or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -41,3 +42,8 @@ def state_filter(**values: object) -> Column:
 def all_present(*columns: str) -> Column:
     """None of the columns is null."""
     return reduce(and_, (F.col(name).isNotNull() for name in columns))
+
+
+def any_of(conditions: Iterable[Column]) -> Column:
+    """At least one of the conditions holds."""
+    return reduce(or_, conditions)

@@ -8,13 +8,13 @@ from datetime import date
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString
+from pyspark.ml.feature import HashingTF, IndexToString, NGram, SQLTransformer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadledger.functions.dates import strict_date
-from roadledger.learning.models import load_model, save_model, stated_component, term_stages
+from roadledger.learning.models import load_model, save_model, stated_component, word_splitter
 from roadledger.operators.dedup import first_complaint
 from roadledger.plans.feeds import unique_rows
 from roadledger.schemas import COMPLAINTS
@@ -54,7 +54,9 @@ def _accounts(store: Store, train_before: date, target: Column) -> DataFrame:
     return materialize(complaints.select("odi_number", (~trains).alias("held_out"), target, "summary"), "accounts")
 
 
-def _train(store: Store, name: str, accounts: DataFrame, target: Column, classifier: NaiveBayes) -> PipelineModel | None:
+def _train(
+    store: Store, name: str, accounts: DataFrame, target: Column, classifier: NaiveBayes
+) -> PipelineModel | None:
     """Fit and save a model whose `answer` predicts `target`, and return the saved copy. None if nothing is labelled."""
     examples = accounts.where(~F.col("held_out") & target.isNotNull()).select("summary", target.alias("target"))
     commonest = examples.groupBy("target").count().orderBy(F.desc("count"), "target").take(MAX_CLASSES)
@@ -63,7 +65,10 @@ def _train(store: Store, name: str, accounts: DataFrame, target: Column, classif
         return None
     labelled = examples.withColumn("label", F.array_position(F.lit(classes), F.col("target")) - 1.0).where("label >= 0")
     stages = [
-        *term_stages(),
+        word_splitter(),
+        # Pairs of words are what tells "nearly hit" from "hit", and "brake line" from "help line".
+        NGram(n=2, inputCol="words", outputCol="pairs"),
+        SQLTransformer(statement="SELECT *, concat(words, pairs) AS terms FROM __THIS__"),
         HashingTF(inputCol="terms", outputCol="features", numFeatures=HASHED_TERMS, binary=True),
         classifier,
         IndexToString(inputCol="prediction", outputCol="answer", labels=classes),

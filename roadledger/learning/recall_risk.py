@@ -32,7 +32,8 @@ def learn_recall_risk(store: Store, year: int) -> DataFrame:
     score = F.lit(0.5)
     if not past.isEmpty():
         stages = [VectorAssembler(inputCols=list(features), outputCol="features"), LogisticRegression(regParam=0.01)]
-        save_model(store, "recall_risk", Pipeline(stages=stages).fit(past.withColumn("label", F.col("recalled").cast("int"))))
+        examples = past.withColumn("label", F.col("recalled").cast("int"))
+        save_model(store, "recall_risk", Pipeline(stages=stages).fit(examples))
         current = load_model(store, "recall_risk").transform(current)
         # Further digits would show only the order in which tasks happened to add up their gradients.
         score = vector_to_array("probability")[1].cast("decimal(7,6)").cast("double")

@@ -58,7 +58,8 @@ class SurvivorRule:
         """
         key_hash = F.xxhash64(*self.keys)
         content = F.xxhash64(*columns, *map(F.isnull, columns))
-        tied = rows.groupBy(key_hash.alias("_contested"), self.by).agg((F.min(content) < F.max(content)).alias("differ"))
+        differ = F.min(content) < F.max(content)
+        tied = rows.groupBy(key_hash.alias("_contested"), self.by).agg(differ.alias("differ"))
         contested, count = materialize_counted(tied.where("differ").select("_contested"), "contested")
         if count > max_broadcast:
             return self(rows).select(*columns)

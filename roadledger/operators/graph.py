@@ -36,8 +36,8 @@ def connected_components(edges: DataFrame, links_per_block: int = LINKS_PER_BLOC
     links = ends.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("parent"))
     stars = []
     while True:
-        contract = partial(_contract_blocks, links_per_block=links_per_block)
-        links = materialize(links.hint("rebalance", "node").mapInArrow(contract, links.schema), "links")
+        blocks = links.hint("rebalance", "node").mapInArrow(partial(_stars_by_block, links_per_block), links.schema)
+        links = materialize(blocks, "links")
         tangled = _tangled_nodes(links)
         if tangled.isEmpty():
             return union_all(*stars, links).withColumnRenamed("parent", "component")
@@ -64,7 +64,7 @@ def _hook_and_jump(links: DataFrame) -> DataFrame:
     return jumped.select("node", F.coalesce("smallest", "parent").alias("parent")).distinct()
 
 
-def _contract_blocks(batches: Iterator[pa.RecordBatch], links_per_block: int) -> Iterator[pa.RecordBatch]:
+def _stars_by_block(links_per_block: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Turn each bounded block of a task's links into stars. Like a combiner, this only saves passes."""
     block, size = [], 0
     for batch in batches:

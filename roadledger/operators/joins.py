@@ -24,6 +24,11 @@ def new_keys(rows: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFram
     return join_on(rows, known.select(*keys).distinct(), keys, "left_anti")
 
 
+def matching_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key `wanted` has, nulls equal."""
+    return join_on(rows, wanted.select(*keys).distinct(), keys, "left_semi")
+
+
 def exclude_completed(rows: DataFrame, progress: DataFrame, key: str, completed: Column) -> DataFrame:
     """The rows whose key has no `completed` row in `progress`. A null key is never completed."""
     return new_keys(rows, progress.where(completed & all_present(key)), [key])

@@ -1,4 +1,4 @@
-"""Questions about time, answered with windows whose size the calendar bounds and the data does not."""
+"""Questions about time, answered without a window over all the rows of a key."""
 
 from collections.abc import Mapping, Sequence
 
@@ -28,15 +28,17 @@ def totals_around(probes: DataFrame, events: DataFrame, keys: Sequence[str], tot
     return join_on(probes, answers.where("_probed").drop("_probed"), point)
 
 
-def value_periods(observations: DataFrame, key: str, time: str, value: str, slice_seconds: int = 60) -> DataFrame:
+def value_periods(observations: DataFrame, key: str, time: str, value: str, slices: int | None = None) -> DataFrame:
     """Join a key's successive observations of an equal value, one per instant, into periods.
 
-    Returns `key`, `valid_from`, `valid_to`, `value`, `previous` and `observations`. Periods are first found
-    within slices of time. Only those that touch the edge of a slice then meet in one task per key.
+    Returns `key`, `valid_from`, `valid_to`, `value`, `previous` and `observations`. The observations are cut into
+    even slices by key and time, as many as Spark sees fit unless `slices` is given, and periods are found in each.
+    Only the first and last of a key's periods in each slice then meet in one task.
     """
-    pieces = observations.select(
+    ranges = observations.repartitionByRange(*([slices] if slices else []), key, time)
+    pieces = ranges.select(
         key,
-        F.floor(F.unix_seconds(time) / slice_seconds).alias("_slice"),
+        F.spark_partition_id().alias("_slice"),
         F.col(time).alias("valid_from"),
         F.lit(None).cast("timestamp").alias("valid_to"),
         value,
@@ -46,7 +48,8 @@ def value_periods(observations: DataFrame, key: str, time: str, value: str, slic
     inside = F.isnotnull("_before") & F.isnotnull("valid_to")
     sliced = _join_neighbours(pieces, key, value).withColumn("_slice", F.when(inside, F.col("_slice")))
     periods = _join_neighbours(sliced, key, value)
-    return periods.select(key, "valid_from", "valid_to", value, F.col("_before")[value].alias("previous"), "observations")
+    previous = F.col("_before")[value].alias("previous")
+    return periods.select(key, "valid_from", "valid_to", value, previous, "observations")
 
 
 def _join_neighbours(pieces: DataFrame, key: str, value: str) -> DataFrame:

@@ -3,14 +3,12 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadledger.functions.dates import never_refreshed, year_as_int
-from roadledger.functions.predicates import all_present, state_filter
+from roadledger.functions.predicates import all_present, any_of, state_filter
 from roadledger.operators.columns import project_strict, stamp_run
 from roadledger.operators.dedup import distinct_on
 from roadledger.operators.joins import new_keys, update_by_key
@@ -73,7 +71,7 @@ def tracker_register(tracker: Tracker, rows: DataFrame, catalog: DataFrame, as_o
 def select_due(rows: DataFrame, keys: Sequence[str], *tiers: Tier) -> DataFrame:
     """Each due key once, with the first `tier` that any of its rows is in. A key with a null is never due."""
     place = F.coalesce(*(F.when(tier.condition, index) for index, tier in enumerate(tiers)))
-    qualifies = all_present(*keys) & reduce(or_, (tier.condition for tier in tiers))
+    qualifies = all_present(*keys) & any_of(tier.condition for tier in tiers)
     placed = rows.where(qualifies).groupBy(*keys).agg(F.min(place).alias("_place"))
 
     def take(index: int, tier: Tier) -> DataFrame:

@@ -13,8 +13,8 @@ from roadledger.operators.sets import union_all
 from roadledger.operators.trackers import Tier, select_due
 from roadledger.plans.crawl import Crawl
 from roadledger.plans.due import due_complaints
-from roadledger.plans.feeds import COMPLAINT_FEED, RATING_FEED, unseen_records
-from roadledger.schemas import COMPLAINTS, MODEL_TRACKER, RATINGS, VEHICLE
+from roadledger.plans.feeds import COMPLAINT_FEED, RATING_FEED
+from roadledger.schemas import MODEL_TRACKER, RATINGS, VEHICLE
 from roadledger.sources.listings import listed_entries
 from roadledger.sources.service import Service
 from roadledger.sources.store import Store
@@ -30,7 +30,7 @@ def backfill_ratings(store: Store, service: Service, run: RunConfig) -> DataFram
     listed = listed_entries(variants.responses, "ratings", "variants").select("vehicle_id")
     lacking = new_keys(listed.where(all_present("vehicle_id")).distinct(), store.read(RATINGS), RATINGS.key)
     records = crawl.fetch("records", lacking)
-    added = crawl.store_records(records.responses, partial(unseen_records, store, RATING_FEED))
+    added = crawl.store_records(records.responses, only_unseen=True)
     run_together(store.spark, *(partial(crawl.acknowledge, fetch) for fetch in (variants, records)))
     return added
 
@@ -41,14 +41,12 @@ def catch_up_complaints(store: Store, service: Service, run: RunConfig, days: in
     No listings are fetched. Started again, it goes on after the last finished step.
     Returns how often and when each vehicle was fetched, and its final `record_count`.
     """
-    if not store.is_compact(COMPLAINTS):
-        store.compact(COMPLAINTS, COMPLAINT_FEED.survivor, f"{run.name}-catch_up")
     issued = []
     for day in map(run.days_later, range(days)):
         crawl = Crawl(store, service, day, COMPLAINT_FEED, "catch_up")
         fetch = crawl.fetch("records", due_complaints(store, day))
-        crawl.store_records(fetch.responses, partial(unseen_records, store, COMPLAINT_FEED))
-        crawl.acknowledge(fetch)
+        crawl.store_records(fetch.responses, only_unseen=True)
+        run_together(store.spark, crawl.compact, partial(crawl.acknowledge, fetch))
         issued.append(fetch.requests)
 
     history = (

@@ -1,10 +1,10 @@
 """The incremental crawl: years, then makes, then whichever models, variants and records are due."""
 
-from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from roadledger.concurrency import run_together
 from roadledger.config import RunConfig
@@ -14,7 +14,7 @@ from roadledger.operators.sets import union_all
 from roadledger.operators.trackers import TRACKERS
 from roadledger.plans import tracking
 from roadledger.plans.due import DUE_RULES
-from roadledger.plans.feeds import Feed
+from roadledger.plans.feeds import Feed, store_unseen
 from roadledger.schemas import ISSUED_REQUESTS, MODEL_YEARS, REJECTED_RESPONSES, VEHICLE_CATALOG
 from roadledger.sources.endpoints import requests_for
 from roadledger.sources.listings import listed_entries
@@ -27,6 +27,7 @@ def refresh_feed(store: Store, service: Service, run: RunConfig, feed: Feed) ->
     """Crawl what is due in one feed. Returns its table, now with one row per key.
 
     Keys are acknowledged only once what came for them is stored, so a stop can repeat work but not lose any.
+    The complaints, by far the largest table, are rewritten once; from then on, a run only adds the unseen ones.
     """
     crawl = Crawl(store, service, run, feed, "refresh")
     crawl.list_makes()
@@ -34,12 +35,11 @@ def refresh_feed(store: Store, service: Service, run: RunConfig, feed: Feed) ->
     for endpoint, due in DUE_RULES[feed.name].items():
         fetch = crawl.fetch(endpoint, due(store, run))
         if endpoint == "records":
-            crawl.store_records(fetch.responses)
+            crawl.store_records(fetch.responses, only_unseen=feed.keeps_first and store.is_compact(feed.table))
         else:
             crawl.store_listing(endpoint, fetch.responses)
         fetches.append(fetch)
-    compact = partial(store.compact, feed.table, feed.survivor, crawl.step("compacted"))
-    run_together(store.spark, compact, *(partial(crawl.acknowledge, fetch) for fetch in fetches))
+    run_together(store.spark, crawl.compact, *(partial(crawl.acknowledge, fetch) for fetch in fetches))
     return store.read(feed.table)
 
 
@@ -91,26 +91,36 @@ class Crawl:
         feed, step = self.feed.name, self.step(endpoint)
         tracker = next(tracker for tracker in TRACKERS if tracker.listing == endpoint)
         entries = listed_entries(responses, feed, endpoint)
-        merged = union_all(self.store.read(VEHICLE_CATALOG).where(state_filter(feed=feed)), entries)
+        known = self.store.read(VEHICLE_CATALOG).where(state_filter(feed=feed))
+        # Of several entries for a key, the first by its columns is registered. The leading one prefers a known entry.
+        merged = union_all(known.select(F.lit(True).alias("is_known"), "*"), entries)
         run_together(
             self.store.spark,
             lambda: tracking.merge_listing(self.store, feed, endpoint, entries, step),
             lambda: tracking.register_keys(self.store, tracker, merged, self.run.as_of, step),
         )
 
-    def store_records(self, responses: DataFrame, choose: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-        """Append the usable records, or those of them that `choose` picks, and quarantine the unusable ones."""
-        unpacked = self.feed.unpack(responses)
+    def store_records(self, responses: DataFrame, only_unseen: bool) -> DataFrame:
+        """Append the usable records, or one for each unseen key, and quarantine the rest. Returns the added rows."""
+        unpacked, step = self.feed.unpack(responses), self.step("records")
         records = accepted(unpacked)
         if self.feed.stamp:
             records = stamp_run(records, self.feed.stamp, self.run.as_of)
         records = conform(records, self.feed.table.schema)
-        appended, _ = run_together(
-            self.store.spark,
-            lambda: self.store.append(self.feed.table, choose(records) if choose else records, self.step("records")),
-            lambda: self.store.append(REJECTED_RESPONSES, rejected(unpacked), self.step("records")),
-        )
-        return appended
+
+        def add() -> DataFrame:
+            if only_unseen:
+                return store_unseen(self.store, self.feed, records, step)
+            return self.store.append(self.feed.table, records, step)
+
+        quarantine = partial(self.store.append, REJECTED_RESPONSES, rejected(unpacked), step)
+        added, _ = run_together(self.store.spark, add, quarantine)
+        return added
+
+    def compact(self) -> None:
+        """Leave the feed's table with one row per key."""
+        if not self.store.is_compact(self.feed.table):
+            self.store.compact(self.feed.table, self.feed.survivor)
 
     def acknowledge(self, fetch: Fetch) -> None:
         """Record a fetch in its tracker. A request is its own oldest, failed try, in case no response came."""

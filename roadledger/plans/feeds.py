@@ -6,7 +6,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from roadledger.operators.dedup import SurvivorRule, first_complaint, latest_rating, recall_per_campaign
-from roadledger.operators.joins import new_keys
 from roadledger.schemas import COMPLAINTS, RATINGS, RECALLS, Table
 from roadledger.sources.records import unpack_complaints, unpack_ratings, unpack_recalls
 from roadledger.sources.store import Store
@@ -22,6 +21,7 @@ class Feed:
         unpack: Turns its landed responses into records.
         survivor: Which of a key's records is kept.
         stamp: The column that gets the run time, if any.
+        keeps_first: Whether a stored row always beats one that is fetched later.
     """
 
     table: Table
@@ -29,13 +29,14 @@ class Feed:
     unpack: Callable[[DataFrame], DataFrame]
     survivor: SurvivorRule
     stamp: str | None = None
+    keeps_first: bool = False
 
     @property
     def name(self) -> str:
         return self.table.name
 
 
-COMPLAINT_FEED = Feed(COMPLAINTS, 2016, unpack_complaints, first_complaint, "ingested_at")
+COMPLAINT_FEED = Feed(COMPLAINTS, 2016, unpack_complaints, first_complaint, "ingested_at", keeps_first=True)
 RATING_FEED = Feed(RATINGS, 2019, unpack_ratings, latest_rating, "rating_updated_on")
 RECALL_FEED = Feed(RECALLS, 2019, unpack_recalls, recall_per_campaign)
 FEEDS = (COMPLAINT_FEED, RATING_FEED, RECALL_FEED)
@@ -46,9 +47,9 @@ def compact_feed(store: Store, feed: Feed) -> DataFrame:
     return store.compact(feed.table, feed.survivor.with_copies)
 
 
-def unseen_records(store: Store, feed: Feed, records: DataFrame) -> DataFrame:
-    """One row for each key of `records` that the feed's table lacks. Of that table, only the key is read."""
-    return new_keys(feed.survivor(records), store.read(feed.table), feed.table.key)
+def store_unseen(store: Store, feed: Feed, records: DataFrame, step: str | None = None) -> DataFrame:
+    """Append the surviving record of each key that the feed's table lacks. Returns the added rows."""
+    return store.extend(feed.table, feed.survivor(records), step)
 
 
 def unique_complaints(store: Store, *columns: str) -> DataFrame:

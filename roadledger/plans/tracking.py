@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadledger.config import RunConfig
-from roadledger.functions.predicates import state_filter
-from roadledger.operators.dedup import distinct_rows
+from roadledger.functions.predicates import any_of, state_filter
 from roadledger.operators.joins import new_keys
 from roadledger.operators.sets import merge_catalog, union_all
 from roadledger.operators.trackers import (
@@ -58,22 +57,26 @@ def merge_listing(store: Store, feed: str, endpoint: str, entries: DataFrame, st
     catalog = store.read(VEHICLE_CATALOG)
     if store.is_rewritten(VEHICLE_CATALOG):
         known = catalog.where(state_filter(feed=feed, endpoint=endpoint))
-        store.append(VEHICLE_CATALOG, new_keys(distinct_rows(entries), known, VEHICLE_CATALOG.key), step)
+        store.append(VEHICLE_CATALOG, merge_catalog(known, entries).where("is_new"), step)
     else:
         store.replace(VEHICLE_CATALOG, merge_catalog(catalog, entries).drop("is_new"), step)
 
 
-def register_keys(store: Store, tracker: Tracker, catalog: DataFrame, as_of: datetime, step: str | None = None) -> DataFrame:
+def register_keys(
+    store: Store, tracker: Tracker, catalog: DataFrame, as_of: datetime, step: str | None = None
+) -> DataFrame:
     """Add the catalog's unknown keys to a tracker, creating it if need be. Returns the entries they came from."""
     added = tracker_register(tracker, store.read(tracker.table), catalog, as_of)
     store.append(tracker.table, tracker.as_rows(added), step)
     return added
 
 
-def acknowledge(store: Store, tracker: Tracker, responses: DataFrame, run: RunConfig, step: str | None = None) -> DataFrame:
+def acknowledge(
+    store: Store, tracker: Tracker, responses: DataFrame, run: RunConfig, step: str | None = None
+) -> DataFrame:
     """Update a tracker from those responses that it steered. Returns the whole tracker."""
-    kinds = [f"{feed}/{endpoint}" for (feed, endpoint), steering in STEERED_BY.items() if steering is tracker]
-    own = responses.where(F.concat_ws("/", "feed", "endpoint").isin(kinds))
+    steered = (kind for kind, steering in STEERED_BY.items() if steering is tracker)
+    own = responses.where(any_of(state_filter(feed=feed, endpoint=endpoint) for feed, endpoint in steered))
     rows = store.read(tracker.table)
     if tracker is VARIANTS:
         return store.replace(tracker.table, tracker_ack_ratings(rows, rated_flag(own), run.as_of), step)

@@ -56,7 +56,8 @@ def rated_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def listed_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every listed variant, under the vehicle that was requested."""
-    return listings.listed_entries(_responses(working_store(spark, data_dir), "ratings", "variants"), "ratings", "variants")
+    answers = _responses(working_store(spark, data_dir), "ratings", "variants")
+    return listings.listed_entries(answers, "ratings", "variants")
 
 
 def archive_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -174,7 +175,8 @@ def component_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entries of each complaint row's component list, as written: their number, and the list as JSON."""
     entries = split_list("components")
     complaints = read_input(spark, data_dir, COMPLAINTS)
-    return complaints.select("odi_number", F.array_size(entries).alias("entry_count"), F.to_json(entries).alias("entries"))
+    described = complaints.withColumns({"entry_count": F.array_size(entries), "entries": F.to_json(entries)})
+    return described.select("odi_number", "entry_count", "entries")
 
 
 def component_entries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -185,7 +187,8 @@ def component_entries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fetched_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nested products of each fetched complaint, as JSON text."""
-    fetched = responses.envelope_unnest(_responses(working_store(spark, data_dir), "complaints", "records"), ["response_id"])
+    answers = _responses(working_store(spark, data_dir), "complaints", "records")
+    fetched = responses.envelope_unnest(answers, ["response_id"])
     return fetched.select("response_id", "record_index", json_text(F.col("record"), "products").alias("products"))
 
 
@@ -203,7 +206,8 @@ def reset_model_tracker(spark: SparkSession, data_dir: str) -> DataFrame:
 def tracked_complaint_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The address of each tracked vehicle's complaints."""
     vehicles = read_input(spark, data_dir, MODEL_TRACKER).where(state_filter(feed="complaints"))
-    return endpoints.with_urls(endpoints.requests_for("complaints", "records", vehicles), BASE_URL).select(*VEHICLE, "url")
+    requests = endpoints.requests_for("complaints", "records", vehicles)
+    return endpoints.with_urls(requests, BASE_URL).select(*VEHICLE, "url")
 
 
 # Joins and aggregates
@@ -226,7 +230,8 @@ def unrated_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 def recounted_model_tracker(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model tracker with the count of each vehicle that has complaints set to the number stored."""
     store = working_store(spark, data_dir)
-    stored = aggregates.count_by_key(store.read(COMPLAINTS).select(*VEHICLE, "odi_number").distinct(), VEHICLE, "record_count")
+    sightings = store.read(COMPLAINTS).select(*VEHICLE, "odi_number").distinct()
+    stored = aggregates.count_by_key(sightings, VEHICLE, "record_count")
     counts = stored.withColumn("feed", F.lit("complaints"))
     return with_text_times(joins.update_by_key(store.read(MODEL_TRACKER), counts, trackers.MODELS.required))
 
@@ -338,7 +343,8 @@ def make_tracker_without_failures(spark: SparkSession, data_dir: str) -> DataFra
     store = working_store(spark, data_dir)
     outcomes = responses.rows_per_request(store.read(API_RESPONSES).where(state_filter(endpoint="models")))
     tracker = store.read(MAKE_TRACKER)
-    return with_text_times(trackers.tracker_ack(tracker, outcomes, MAKE_TRACKER.key, RUN.as_of, acknowledge_failures=False))
+    updated = trackers.tracker_ack(tracker, outcomes, MAKE_TRACKER.key, RUN.as_of, acknowledge_failures=False)
+    return with_text_times(updated)
 
 
 def acknowledged_rating_tracker(spark: SparkSession, data_dir: str) -> DataFrame:

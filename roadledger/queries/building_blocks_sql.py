@@ -2,7 +2,7 @@
 
 from roadledger.queries import shared_sql, tracking_sql
 from roadledger.queries.ingestion_sql import addressed
-from roadledger.queries.shared_sql import NEVER, PRODUCTS, RESPONSES, RUN_TIME, SALES_MAKES, TEXT_TIME, YEAR
+from roadledger.queries.shared_sql import NEVER, PRODUCTS, RESPONSES, SALES_MAKES, TEXT_TIME, YEAR
 from roadledger.schemas import VEHICLE_CATALOG
 
 _RECORDS = shared_sql.records_of(f"({RESPONSES})")
@@ -21,7 +21,9 @@ SELECT response_id, vehicle_id, {tracking_sql.IS_RATED} AS rated
 FROM ({RESPONSES}) WHERE feed = 'ratings' AND endpoint = 'records'
 """
 LISTED_VARIANTS = shared_sql.entries_in(f"(FROM ({RESPONSES}) WHERE feed = 'ratings' AND endpoint = 'variants')")
-APPENDED_RECALLS = f"FROM recalls UNION ALL SELECT * EXCLUDE (response_id, record_index) FROM ({shared_sql.FETCHED_RECALLS})"
+APPENDED_RECALLS = f"""
+FROM recalls UNION ALL SELECT * EXCLUDE (response_id, record_index) FROM ({shared_sql.FETCHED_RECALLS})
+"""
 REBUILT_MODEL_YEARS = f"SELECT DISTINCT feed, model_year FROM vehicle_catalog WHERE {YEAR} IS NOT NULL"
 COMPACTED_CATALOG = "SELECT DISTINCT * FROM vehicle_catalog"
 STALE_VEHICLE_COUNTS = """
@@ -44,7 +46,8 @@ RATING_FIELDS = "SELECT * EXCLUDE (rating_updated_on) FROM ratings"
 INVESTIGATIONS_AS_RECALLS = "FROM investigations UNION ALL BY NAME (FROM recalls LIMIT 0)"
 STAMPED_RATINGS = f"SELECT vehicle_id, overall_rating, rating_updated_on FROM ({shared_sql.FETCHED_RATINGS})"
 INVESTIGATED_VEHICLES = """
-SELECT action_number, campno AS campaign_number, mfr_name AS manufacturer, compname AS component, model_year, make, model
+SELECT action_number, campno AS campaign_number, mfr_name AS manufacturer, compname AS component,
+       model_year, make, model
 FROM investigations
 """
 CATALOG_WITH_ALIASES = "SELECT * REPLACE (if(make = 'ORLUND VESKA', 'ORLUND-VESKA', make) AS make) FROM vehicle_catalog"
@@ -52,7 +55,8 @@ COMPONENT_LISTS = f"""
 SELECT odi_number, len({_COMPONENTS})::INT AS entry_count, to_json({_COMPONENTS})::VARCHAR AS entries FROM complaints
 """
 COMPONENT_ENTRIES = f"""
-SELECT odi_number, generate_subscripts({_COMPONENTS}, 1)::INT - 1 AS component_position, unnest({_COMPONENTS}) AS component
+SELECT odi_number, generate_subscripts({_COMPONENTS}, 1)::INT - 1 AS component_position,
+       unnest({_COMPONENTS}) AS component
 FROM complaints
 """
 FETCHED_PRODUCTS = f"""
@@ -71,7 +75,7 @@ SELECT c.* FROM vehicle_catalog c ANTI JOIN make_tracker USING (feed, model_year
 WHERE endpoint = 'makes' AND model_year IS NOT NULL AND make IS NOT NULL
 """
 UNRATED_VARIANTS = """
-SELECT c.* FROM vehicle_catalog c ANTI JOIN (FROM rating_tracker WHERE rated) USING (vehicle_id) WHERE endpoint = 'variants'
+FROM vehicle_catalog ANTI JOIN (FROM rating_tracker WHERE rated) USING (vehicle_id) WHERE endpoint = 'variants'
 """
 RECOUNTED_MODEL_TRACKER = f"""
 SELECT t.* REPLACE ({TEXT_TIME}, coalesce(n, record_count) AS record_count)
@@ -79,7 +83,9 @@ FROM model_tracker t LEFT JOIN (
     SELECT 'complaints' AS feed, model_year, make, model, count(DISTINCT odi_number) AS n FROM complaints GROUP BY ALL
 ) USING (feed, model_year, make, model)
 """
-COMPLAINT_COUNTS = f"SELECT make, model_year, count(*) AS complaint_count FROM ({shared_sql.FIRST_COMPLAINTS}) GROUP BY ALL"
+COMPLAINT_COUNTS = f"""
+SELECT make, model_year, count(*) AS complaint_count FROM ({shared_sql.FIRST_COMPLAINTS}) GROUP BY ALL
+"""
 LISTED_MAKE_COUNTS = f"""
 SELECT s.* EXCLUDE (make), s.make, sales_year::VARCHAR AS model_year, coalesce(complaint_count, 0) AS complaint_count
 FROM ({SALES_MAKES}) s LEFT JOIN ({COMPLAINT_COUNTS}) c ON c.make = s.make AND c.model_year = sales_year::VARCHAR
@@ -111,7 +117,8 @@ GROUP BY model_year, make, model ORDER BY md5(concat_ws('|', 42, model_year, mak
 FIRST_UNRATED_VARIANTS = "SELECT DISTINCT vehicle_id FROM rating_tracker WHERE NOT rated ORDER BY vehicle_id LIMIT 50"
 SORTED_RATINGS = "FROM ratings ORDER BY model_year, make, model, vehicle_id"
 VARIANTS_BY_PROGRESS = """
-SELECT vehicle_id, if(fetched_ratings, 'waiting', 'new') AS tier FROM rating_tracker WHERE NOT (fetched_ratings AND rated)
+SELECT vehicle_id, if(fetched_ratings, 'waiting', 'new') AS tier
+FROM rating_tracker WHERE NOT (fetched_ratings AND rated)
 """
 CATALOG_WITH_LISTED_VARIANTS = tracking_sql.merged_catalog("'variants'")
 

@@ -50,7 +50,8 @@ def after_refresh(feeds: Sequence[str], from_nothing: bool = False) -> str:
 
     makes AS (
         FROM make_tracker UNION ALL
-        SELECT feed, model_year, make, last_updated, record_count FROM ({steps.new_makes("with_makes")}) WHERE {crawled}),
+        SELECT feed, model_year, make, last_updated, record_count
+        FROM ({steps.new_makes("with_makes")}) WHERE {crawled}),
     make_keys AS (
         SELECT feed, 'models' AS endpoint, model_year, make, NULL AS model, NULL AS vehicle_id
         FROM ({steps.due_model_listings("makes")}
@@ -63,7 +64,8 @@ def after_refresh(feeds: Sequence[str], from_nothing: bool = False) -> str:
         FROM model_tracker UNION ALL
         SELECT * EXCLUDE (endpoint, vehicle_description) FROM ({steps.new_models("with_models")}) WHERE {crawled}),
     model_keys AS (
-        SELECT feed, if(feed = 'ratings', 'variants', 'records') AS endpoint, model_year, make, model, NULL AS vehicle_id
+        SELECT feed, if(feed = 'ratings', 'variants', 'records') AS endpoint,
+               model_year, make, model, NULL AS vehicle_id
         FROM (SELECT 'complaints' AS feed, model_year, make, model FROM ({steps.due_complaints("models")})
               UNION ALL SELECT 'ratings', * FROM ({steps.due_rating_variants("models")})
               UNION ALL SELECT 'recalls', * FROM ({steps.due_recalls("models")}))
@@ -109,7 +111,8 @@ SELECT tracker, feed, model_year, make, model, vehicle_id, {TEXT_TIME}, record_c
 FROM (SELECT 'make' AS tracker, * FROM new_make_tracker
       UNION ALL BY NAME SELECT 'model' AS tracker, * FROM new_model_tracker
       UNION ALL BY NAME
-      SELECT 'rating' AS tracker, 'ratings' AS feed, * REPLACE (model_year::VARCHAR AS model_year) FROM new_rating_tracker)
+      SELECT 'rating' AS tracker, 'ratings' AS feed, * REPLACE (model_year::VARCHAR AS model_year)
+      FROM new_rating_tracker)
 """
 
 _OUTPUTS = {
@@ -152,7 +155,8 @@ def _catch_up_day(day: int) -> str:
     keys_{day} AS MATERIALIZED (
         SELECT 'complaints' AS feed, 'records' AS endpoint, model_year, make, model, NULL AS vehicle_id, {now} AS run_at
         FROM ({steps.due_complaints(f"tracker_{day}", day)})),
-    tracker_{day + 1} AS MATERIALIZED ({steps.acknowledged(f"tracker_{day}", tries, "feed, model_year, make, model", now)})
+    tracker_{day + 1} AS MATERIALIZED (
+        {steps.acknowledged(f"tracker_{day}", tries, "feed, model_year, make, model", now)})
     """
 
 

@@ -18,7 +18,8 @@ def rate_of(complaints: str) -> str:
         SELECT *, row_number() OVER () AS sales_row, string_split(regexp_replace(automaker, ',$', ''), ',') AS makes
         FROM car_sales
     ), counted AS (
-        SELECT *, (SELECT count(*) FROM {complaints} c WHERE c.make = s.make AND c.model_year = s.sales_year::VARCHAR) AS n
+        SELECT *, (SELECT count(*) FROM {complaints} c
+                   WHERE c.make = s.make AND c.model_year = s.sales_year::VARCHAR) AS n
         FROM (SELECT *, unnest(makes) AS make FROM sales) s
     )
     SELECT umbrella AS parent, if(make = 'ORLUND VESKA', 'ORLUND-VESKA', make) AS make, sales_year AS model_year,
@@ -76,7 +77,8 @@ PUBLISH_DATASETS = " UNION ALL ".join(
     f"""
     SELECT '{name}' AS dataset, unnest({DATASETS[name].schema.fieldNames()}) AS column_name,
            generate_subscripts(filled, 1)::INT AS column_position, row_count, unnest(filled) AS filled_count
-    FROM (SELECT count(*) AS row_count, [{", ".join(f"count({column})" for column in DATASETS[name].schema.fieldNames())}] AS filled
+    FROM (SELECT count(*) AS row_count,
+                 [{", ".join(f"count({column})" for column in DATASETS[name].schema.fieldNames())}] AS filled
           FROM ({rows}))
     """
     for name, rows in _PUBLISHED.items()

@@ -18,7 +18,8 @@ def addressed(requests: str) -> str:
             WHEN 'years' THEN '/products/vehicle/modelYears?issueType=' || feed[1]
             WHEN 'makes' THEN '/products/vehicle/makes?modelYear=' || y || '&issueType=' || feed[1]
             WHEN 'models' THEN '/products/vehicle/models?modelYear=' || y || '&make=' || mk || '&issueType=' || feed[1]
-            WHEN 'records' THEN format('/{{0}}/{{0}}ByVehicle?make=', feed) || mk || '&model=' || md || '&modelYear=' || y
+            WHEN 'records' THEN '/' || feed || '/' || feed || 'ByVehicle?make=' || mk || '&model=' || md
+                                || '&modelYear=' || y
             END
         END AS url
     FROM (SELECT *, url_encode(model_year) AS y, url_encode(make) AS mk, url_encode(model) AS md FROM ({requests}))
@@ -33,7 +34,8 @@ FROM (
     SELECT {_REQUEST},
            first(struct_pack(try, response_id, http_status, body_text) ORDER BY try)
                FILTER (try <= 3 AND http_status IS NOT NULL) AS answer
-    FROM (SELECT *, row_number() OVER (PARTITION BY {_REQUEST} ORDER BY fetched_at, response_id) AS try FROM api_responses)
+    FROM (SELECT *, row_number() OVER (PARTITION BY {_REQUEST} ORDER BY fetched_at, response_id) AS try
+          FROM api_responses)
     GROUP BY ALL)
 """
 

@@ -2,9 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from roadledger.operators.sets import union_all
+from roadledger.plans.feeds import FEEDS
 from roadledger.queries.defaults import RUN, read_input, working_store
 from roadledger.reports import crawl_health, quality
 from roadledger.schemas import API_RESPONSES, INVESTIGATION_DROPS
+from roadledger.sources.records import rejected
 
 
 def tracker_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -12,6 +15,17 @@ def tracker_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     return crawl_health.tracker_freshness(working_store(spark, data_dir), RUN.as_of)
 
 
+def crawl_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many keys are waiting at each endpoint, and how many of them the caps leave for later runs."""
+    return crawl_health.crawl_backlog(working_store(spark, data_dir), RUN)
+
+
+def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a crawl of all recorded responses would set aside, by feed and reason."""
+    responses = read_input(spark, data_dir, API_RESPONSES)
+    return crawl_health.quarantine_summary(union_all(*(rejected(feed.unpack(responses)) for feed in FEEDS)))
+
+
 def tracker_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vehicles whose stored complaints do not match the tracker's count."""
     return crawl_health.tracker_reconciliation(working_store(spark, data_dir))
@@ -38,6 +52,16 @@ def complaint_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.complaint_conflicts(working_store(spark, data_dir))
 
 
+def recall_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The components and action numbers that keeping one recall per campaign and vehicle throws away."""
+    return quality.recall_conflicts(working_store(spark, data_dir))
+
+
+def make_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Makes that look like another spelling of a commoner one."""
+    return quality.make_spellings(working_store(spark, data_dir))
+
+
 def investigation_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What loading the day's drops would change in the stored investigations."""
     store = working_store(spark, data_dir)

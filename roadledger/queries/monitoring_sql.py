@@ -1,6 +1,17 @@
 """What the reports on the crawl must return, in DuckDB's SQL."""
 
-from roadledger.queries.shared_sql import RESPONSES, RUN_TIME, YEAR, day, field, records_of
+from roadledger.queries.shared_sql import (
+    RESPONSES,
+    RUN_TIME,
+    YEAR,
+    day,
+    field,
+    recalls_per_campaign,
+    records_of,
+    text_list,
+)
+from roadledger.queries.tracking_sql import DUE_REQUESTS
+from roadledger.sources.records import RATING_FIELDS
 
 TRACKER_FRESHNESS = f"""
 WITH keys AS (
@@ -17,6 +28,50 @@ SELECT tracker, feed, model_year, count(*) AS row_count, count(*) - count(age) A
 FROM aged GROUP BY ALL
 """
 
+CRAWL_BACKLOG = f"""
+WITH over_cap AS (
+    SELECT feed, 'models' AS endpoint, count(DISTINCT (model_year, make)) - 500 AS excess FROM make_tracker
+    WHERE feed = 'complaints' AND make IS NOT NULL AND {YEAR} BETWEEN 2017 AND 2023
+      AND record_count = 0 AND last_updated < '2024-01-16'
+    GROUP BY feed
+    UNION ALL
+    SELECT feed, 'records', count(DISTINCT (model_year, make, model)) - if(feed = 'recalls', 750, 400)
+    FROM model_tracker
+    WHERE make || model IS NOT NULL AND {YEAR} >= 2017
+      AND (feed = 'recalls' AND last_updated < '2024-01-17'
+           OR feed = 'complaints' AND make <> 'ZEVARRO' AND last_updated <= '2024-01-27 12:00:00')
+    GROUP BY feed
+    UNION ALL
+    SELECT 'ratings', 'records', count(*) - 50
+    FROM (SELECT vehicle_id FROM rating_tracker WHERE NOT rated AND model_year = 2024 AND last_updated < '2024-01-17'
+          EXCEPT SELECT vehicle_id FROM rating_tracker WHERE NOT fetched_ratings OR NOT rated AND model_year > 2024)
+)
+SELECT feed, endpoint, count(*) + greatest(max(excess), 0) AS waiting_keys, count(*) AS taken_keys,
+       greatest(max(excess), 0) AS deferred_keys
+FROM ({DUE_REQUESTS}) LEFT JOIN over_cap USING (feed, endpoint) GROUP BY feed, endpoint
+"""
+
+_MISSING_RATING_FIELDS = f"""
+array_to_string([name FOR name IN [{text_list(RATING_FIELDS.values())}] IF name NOT IN json_keys(record)], ', ')
+"""
+
+QUARANTINE_SUMMARY = f"""
+WITH answers AS (FROM ({RESPONSES}) WHERE endpoint = 'records' AND http_status = 200),
+unpacked AS (SELECT * REPLACE (coalesce(record, 'null') AS record) FROM ({records_of("answers")})),
+reasons AS (
+    SELECT feed, response_id, 'no readable list' AS reason FROM answers WHERE records IS NULL
+    UNION ALL
+    SELECT feed, response_id, CASE
+        WHEN feed = 'complaints' AND {field("odiNumber", "bigint")} IS NULL THEN 'no odi_number'
+        WHEN feed = 'ratings' AND {_MISSING_RATING_FIELDS} <> '' THEN 'missing fields: ' || {_MISSING_RATING_FIELDS}
+        WHEN feed = 'ratings' AND {field("VehicleId", "bigint")} IS NULL THEN 'VehicleId is not an integer' END
+    FROM unpacked
+)
+SELECT feed, reason, count(*) AS rejected_count, count(DISTINCT response_id) AS response_count,
+       min(response_id) AS example_response_id
+FROM reasons WHERE reason IS NOT NULL GROUP BY ALL
+"""
+
 TRACKER_RECONCILIATION = """
 WITH stored AS (
     SELECT struct_pack(model_year, make, model) AS vehicle, count(DISTINCT odi_number) AS n FROM complaints GROUP BY ALL
@@ -55,7 +110,7 @@ listed AS (
 SELECT feed, model_year, make, model, checked_at
 FROM (SELECT feed, model_year, make, model FROM vehicle_catalog WHERE endpoint = 'models' AND model IS NOT NULL
       EXCEPT FROM listed)
-JOIN (SELECT feed, model_year, make, max(fetched_at) AS checked_at FROM good GROUP BY ALL) USING (feed, model_year, make)
+NATURAL JOIN (SELECT feed, model_year, make, max(fetched_at) AS checked_at FROM good GROUP BY ALL)
 """
 
 _CHECKED = {
@@ -84,3 +139,24 @@ SELECT odi_number, count(*) AS copies, count(DISTINCT (model_year, make, model))
        min(ingested_at) AS first_seen, max(ingested_at) AS last_seen
 FROM complaints GROUP BY odi_number HAVING vehicle_count > 1 OR version_count > 1
 """
+
+RECALL_CONFLICTS = f"""
+SELECT r.campaign_number, r.model_year, r.make, r.model, count(*) AS copies,
+       count(DISTINCT [r.component]) FILTER (r.component IS DISTINCT FROM kept.component) AS lost_components,
+       count(DISTINCT r.action_number) FILTER (r.action_number IS DISTINCT FROM kept.action_number)
+           AS lost_action_numbers
+FROM recalls r JOIN ({recalls_per_campaign()}) kept
+  ON (r.campaign_number, r.model_year, r.make, r.model)
+     IS NOT DISTINCT FROM (kept.campaign_number, kept.model_year, kept.make, kept.model)
+GROUP BY ALL HAVING lost_components + lost_action_numbers > 0
+"""
+
+MAKE_SPELLINGS = """
+SELECT make, count(*) AS row_count, first(make) OVER alike AS usual_make, first(count(*)) OVER alike AS usual_row_count
+FROM (SELECT make FROM complaints UNION ALL SELECT make FROM ratings
+      UNION ALL SELECT make FROM recalls UNION ALL SELECT make FROM investigations)
+GROUP BY make
+WINDOW alike AS (PARTITION BY translate(make, 'abcdefghijklmnopqrstuvwxyz -', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ')
+                 ORDER BY count(*) DESC, make)
+QUALIFY make <> usual_make
+"""

@@ -4,7 +4,7 @@ from collections.abc import Iterable
 
 from pyspark.sql.types import StructType
 
-from roadledger.schemas import COMPLAINTS, RATINGS, RECALLS, TEXT, Table
+from roadledger.schemas import COMPLAINTS, RATINGS, RECALLS, TEXT, VEHICLE, Table
 from roadledger.sources.records import COMPLAINT_FIELDS, RATING_FIELDS, RECALL_FIELDS
 
 RUN_TIME = "TIMESTAMPTZ '2024-01-31 12:00:00+00'"
@@ -24,7 +24,8 @@ _DAY_FORMS = {
 def day(column: str) -> str:
     """The date in a text column, if writing it out again gives the same text."""
     parsed = f"try_strptime({column}, '{_DAY_FORMS[column]}')"
-    return f"CASE WHEN strftime({parsed}, '{_DAY_FORMS[column]}') = {column} AND year({parsed}) > 0 THEN {parsed}::DATE END"
+    is_exact = f"strftime({parsed}, '{_DAY_FORMS[column]}') = {column}"
+    return f"CASE WHEN {is_exact} AND year({parsed}) > 0 THEN {parsed}::DATE END"
 
 
 def text_list(values: Iterable[str]) -> str:
@@ -132,7 +133,7 @@ def entries_in(responses: str) -> str:
     values = (
         f"CASE WHEN endpoint = 'variants' THEN r.{column} WHEN feed = 'ratings' THEN {field(upper)}"
         f" ELSE {field(lower)} END AS {column}"
-        for column, lower, upper in (("model_year", "modelYear", "ModelYear"), ("make", "make", "Make"), ("model", "model", "Model"))
+        for column, lower, upper in zip(VEHICLE, ("modelYear", "make", "model"), ("ModelYear", "Make", "Model"))
     )
     return f"""
     SELECT feed, endpoint, {", ".join(values)},

@@ -62,7 +62,8 @@ def due_complaints(tracker: str, day: int = 0) -> str:
     (SELECT DISTINCT model_year, make, model, 'priority' AS tier {rows}
      AND make = 'ZEVARRO' AND last_updated <= {now} - INTERVAL 24 HOURS)
     UNION ALL
-    (SELECT model_year, make, model, 'sampled' {rows} AND make <> 'ZEVARRO' AND last_updated <= {now} - INTERVAL 96 HOURS
+    (SELECT model_year, make, model, 'sampled' {rows}
+     AND make <> 'ZEVARRO' AND last_updated <= {now} - INTERVAL 96 HOURS
      GROUP BY model_year, make, model ORDER BY md5(concat_ws('|', {42 + day}, model_year, make, model)) LIMIT 400)
     """
 
@@ -107,7 +108,8 @@ def due_recalls(tracker: str) -> str:
 def acknowledged(tracker: str, tries: str, keys: str, now: str = RUN_TIME) -> str:
     """A make or model tracker after `tries`, which may include bare requests."""
     return f"""
-    SELECT t.* REPLACE (if(n IS NULL, t.last_updated, {now}) AS last_updated, coalesce(n, t.record_count) AS record_count)
+    SELECT t.* REPLACE (if(n IS NULL, t.last_updated, {now}) AS last_updated,
+                        coalesce(n, t.record_count) AS record_count)
     FROM {tracker} t LEFT JOIN (
         SELECT {keys}, first(coalesce(len(records), 0) ORDER BY fetched_at DESC NULLS LAST, response_id DESC) AS n
         FROM {tries} GROUP BY ALL) USING ({keys})
@@ -173,7 +175,10 @@ ACKNOWLEDGE_FETCHES = f"""
 SELECT tracker, feed, model_year, make, model, vehicle_id, {TEXT_TIME}, record_count
 FROM (SELECT 'make' AS tracker, * FROM ({acknowledged("make_tracker", _MODEL_LISTINGS, "feed, model_year, make")})
       UNION ALL BY NAME
-      SELECT 'model' AS tracker, * FROM ({acknowledged("model_tracker", _PER_VEHICLE, "feed, model_year, make, model")}))
+      SELECT 'model' AS tracker, *
+      FROM ({acknowledged("model_tracker", _PER_VEHICLE, "feed, model_year, make, model")}))
 """
 
-ACKNOWLEDGE_RATINGS = f"SELECT * REPLACE ({TEXT_TIME}) FROM ({acknowledged_ratings('rating_tracker', f'({RESPONSES})')})"
+ACKNOWLEDGE_RATINGS = f"""
+SELECT * REPLACE ({TEXT_TIME}) FROM ({acknowledged_ratings("rating_tracker", f"({RESPONSES})")})
+"""

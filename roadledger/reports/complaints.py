@@ -9,6 +9,7 @@ from roadledger.functions.numbers import ratio, total
 from roadledger.functions.predicates import all_present
 from roadledger.functions.text import distinct_names
 from roadledger.operators.aggregates import count_by_key
+from roadledger.operators.sets import union_all
 from roadledger.plans.feeds import unique_complaints
 from roadledger.schemas import TEXT, VEHICLE, layout
 from roadledger.sources.responses import lateral_records
@@ -45,11 +46,12 @@ def complaint_harm_totals(store: Store) -> DataFrame:
         "deaths": total("number_of_deaths"),
     }
     complaints = unique_complaints(store, *levels, "crash", "fire", "number_of_injuries", "number_of_deaths")
-    # A rollup repeats its input once per grain, so it is given the totals per vehicle and not the complaints.
+    # Grouping sets repeat their input once per grain, so they are given the totals per vehicle.
     vehicles = complaints.groupBy(*levels).agg(*(measure.alias(name) for name, measure in measures.items()))
-    grain = F.lit(["vehicle", "model", "make", "all"])[F.bit_count(F.grouping_id())]
-    totals = vehicles.rollup(*levels).agg(grain.alias("grain"), *(F.sum(name).alias(name) for name in measures))
-    return totals.select("grain", *levels, *measures)
+    sums = [total(name).alias(name) for name in measures]
+    grain = F.lit(["vehicle", "model", "make"])[F.bit_count(F.grouping_id())]
+    subtotals = vehicles.groupingSets([levels, levels[:2], levels[:1]], *levels).agg(grain.alias("grain"), *sums)
+    return union_all(subtotals, vehicles.agg(F.lit("all").alias("grain"), *sums)).select("grain", *levels, *measures)
 
 
 def top_components(store: Store, top: int = 3) -> DataFrame:
@@ -58,7 +60,8 @@ def top_components(store: Store, top: int = 3) -> DataFrame:
     names = F.array_prepend(distinct_names("components"), F.lit(None).cast(TEXT))
     complaints = unique_complaints(store, "make", "model", "components")
     mentions = complaints.select("make", "model", F.explode(names).alias("component"))
-    ranking = Window.partitionBy("make", "model").orderBy(F.isnotnull("component"), F.desc("complaint_count"), "component")
+    commonest_first = [F.isnotnull("component"), F.desc("complaint_count"), "component"]
+    ranking = Window.partitionBy("make", "model").orderBy(*commonest_first)
     leaders = (
         count_by_key(mentions, mentions.columns, "complaint_count")
         .withColumn("place", F.row_number().over(ranking))

@@ -1,16 +1,19 @@
 """Whether the crawl keeps up, and whether the service still answers as it used to."""
 
+from dataclasses import replace
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadledger.config import RunConfig
 from roadledger.functions.dates import instant, whole_days_since
 from roadledger.functions.json_values import json_type
 from roadledger.functions.predicates import all_present, state_filter
-from roadledger.operators.aggregates import with_group_totals
-from roadledger.operators.joins import join_on, new_keys
-from roadledger.operators.sets import union_all
+from roadledger.operators.aggregates import count_by_key, with_group_totals
+from roadledger.operators.joins import join_on, lookup_counts, new_keys
+from roadledger.operators.sets import union_all, union_tiers
+from roadledger.plans.due import due_requests
 from roadledger.plans.tracking import all_trackers
 from roadledger.schemas import COMPLAINTS, MAKE_TRACKER, MODEL_TRACKER, VEHICLE, VEHICLE_CATALOG
 from roadledger.scratch import materialize
@@ -42,6 +45,31 @@ def tracker_freshness(store: Store, as_of: datetime, promised_days: int = PROMIS
     )
 
 
+def crawl_backlog(store: Store, run: RunConfig) -> DataFrame:
+    """Per feed and endpoint: the keys that are waiting, those that the caps let a run take, and those left over."""
+    uncapped = replace(run, backfill_cap=None, complaint_cap=None, recheck_cap=None, recall_cap=None)
+    keys = union_tiers(waiting=due_requests(store, uncapped), taken=due_requests(store, run))
+    waiting, taken = (F.count_if(state_filter(tier=tier)) for tier in ("waiting", "taken"))
+    return keys.groupBy("feed", "endpoint").agg(
+        waiting.alias("waiting_keys"), taken.alias("taken_keys"), (waiting - taken).alias("deferred_keys")
+    )
+
+
+def quarantine_summary(rejected: DataFrame) -> DataFrame:
+    """Per feed and reason: the rows set aside, the responses they came from, and one response to look at."""
+    return rejected.groupBy("feed", "reason").agg(
+        F.count("*").alias("rejected_count"),
+        F.count_distinct("response_id").alias("response_count"),
+        F.min("response_id").alias("example_response_id"),
+    )
+
+
+def tracked_complaint_rows(store: Store) -> DataFrame:
+    """The complaint feed's model tracker, each row with the `stored_count` of complaint rows under its vehicle."""
+    tracked = store.read(MODEL_TRACKER).where(state_filter(feed="complaints")).drop("feed")
+    return lookup_counts(tracked, count_by_key(store.read(COMPLAINTS), VEHICLE, "stored_count"), VEHICLE)
+
+
 def tracker_reconciliation(store: Store) -> DataFrame:
     """Vehicles whose stored complaints differ from the tracker's count: `missing`, `surplus` or `untracked`."""
     complaints = store.read(COMPLAINTS).select(*VEHICLE, "odi_number")

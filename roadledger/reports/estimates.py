@@ -45,7 +45,10 @@ def approx_filing_delay(store: Store, rank_error: float = 0.001) -> DataFrame:
 
 
 def approx_frequent_defects(store: Store, min_share: float = 0.001) -> DataFrame:
-    """Combinations of make, model and component that have at least `min_share` of all mentions."""
+    """Combinations of make, model and component with at least `min_share` of all mentions, in whole mentions.
+
+    No sketch is needed: counts combine within tasks, and cost little beside deduplication. So they are exact.
+    """
     complaints = unique_complaints(store, "make", "model", "components")
     mentions = complaints.select("make", "model", F.explode(distinct_names("components")).alias("component"))
     counts = count_by_key(mentions, mentions.columns, "mention_estimate")

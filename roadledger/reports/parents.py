@@ -59,7 +59,8 @@ def parent_scorecard(store: Store) -> DataFrame:
 
 
 def _sales(store: Store) -> DataFrame:
-    return store.read(CAR_SALES).where(all_present("sales_year")).withColumn("model_year", F.col("sales_year").cast(TEXT))
+    dated = store.read(CAR_SALES).where(all_present("sales_year"))
+    return dated.withColumn("model_year", F.col("sales_year").cast(TEXT))
 
 
 def _loosely(column: str) -> Column:

@@ -5,10 +5,20 @@ from pyspark.sql import functions as F
 
 from roadledger.functions.dates import DATE_PATTERNS, strict_date, year_as_int
 from roadledger.functions.predicates import all_present
-from roadledger.functions.text import fingerprint, non_empty
+from roadledger.functions.text import ascii_lower, fingerprint, non_empty
+from roadledger.operators.aggregates import count_by_key, with_group_totals
 from roadledger.operators.sets import union_all
 from roadledger.plans.investigations import read_investigations
-from roadledger.schemas import COMPLAINTS, INVESTIGATIONS, MALFORMED_VALUES, RECALLS, VEHICLE, VEHICLE_CATALOG, Table
+from roadledger.schemas import (
+    COMPLAINTS,
+    INVESTIGATIONS,
+    MALFORMED_VALUES,
+    RATINGS,
+    RECALLS,
+    VEHICLE,
+    VEHICLE_CATALOG,
+    Table,
+)
 from roadledger.sources.store import Store
 
 _TABLES_WITH_TYPED_TEXT = (COMPLAINTS, RECALLS, INVESTIGATIONS, VEHICLE_CATALOG)
@@ -39,26 +49,25 @@ def validate_declared_types(store: Store) -> DataFrame:
 
 def profile_columns(cells: DataFrame) -> DataFrame:
     """Per column of a table of text: its nulls, its longest value, and whether it is `empty`, `integer` or `text`."""
-
-    def profile(name: str) -> Column:
-        cell = cells[name]
-        all_integers = F.bool_and(cell.rlike(r"\A-?[0-9]{1,18}\z"))
-        kind = F.when(all_integers.isNull(), "empty").when(all_integers, "integer").otherwise("text")
-        return F.struct(
+    row = F.array(*(F.col(f"`{name}`") for name in cells.columns)).cast("array<string>")
+    all_integers = F.bool_and(F.col("cell").rlike(r"\A-?[0-9]{1,18}\z"))
+    kind = F.when(all_integers.isNull(), "empty").when(all_integers, "integer").otherwise("text")
+    return (
+        cells.select(F.posexplode(row).alias("column_position", "cell"))
+        .groupBy("column_position")
+        .agg(
             F.count("*").alias("row_count"),
-            F.count_if(cell.isNull()).alias("null_count"),
-            F.max(F.length(cell)).alias("max_length"),
+            F.count_if(F.isnull("cell")).alias("null_count"),
+            F.max(F.length("cell")).alias("max_length"),
             kind.alias("inferred_type"),
         )
-
-    profiles = cells.agg(F.array(*map(profile, cells.columns)).alias("profiles"))
-    return profiles.select(F.posexplode("profiles").alias("column_position", "p")).select("column_position", "p.*")
+    )
 
 
 def complaint_conflicts(store: Store) -> DataFrame:
     """Complaints stored under several vehicles or in several versions, of which only one copy will survive."""
     content = [name for name in COMPLAINTS.columns if name not in ("odi_number", *VEHICLE, "ingested_at")]
-    copies = store.read(COMPLAINTS).select("odi_number", *VEHICLE, "ingested_at", fingerprint(*content).alias("version"))
+    copies = store.read(COMPLAINTS).withColumn("version", fingerprint(*content))
     counted = copies.groupBy("odi_number").agg(
         F.count("*").alias("copies"),
         F.count_distinct(F.struct(*VEHICLE)).alias("vehicle_count"),
@@ -70,6 +79,31 @@ def complaint_conflicts(store: Store) -> DataFrame:
     return counted.where(F.greatest("vehicle_count", "version_count") > 1)
 
 
+def recall_conflicts(store: Store) -> DataFrame:
+    """Campaigns and vehicles that lose components or action numbers when only one row of each is kept.
+
+    A row without an action number wins, so a key that has one loses all its links to investigations.
+    """
+    kept_actions = F.bool_and(all_present("action_number")).cast("long")
+    losses = {
+        "lost_components": F.count_distinct(F.struct("component")) - 1,
+        "lost_action_numbers": F.count_distinct("action_number") - kept_actions,
+    }
+    keys = store.read(RECALLS).groupBy(*RECALLS.key)
+    counted = keys.agg(F.count("*").alias("copies"), *(lost.alias(name) for name, lost in losses.items()))
+    return counted.where(F.greatest(*losses) > 0)
+
+
+def make_spellings(store: Store) -> DataFrame:
+    """Candidates for make aliases: spellings that differ from a commoner one only in case, spaces or hyphens."""
+    makes = union_all(*(store.read(table).select("make") for table in (COMPLAINTS, RATINGS, RECALLS, INVESTIGATIONS)))
+    spellings = count_by_key(makes.where(all_present("make")), ["make"], "row_count")
+    spellings = spellings.withColumn("letters", F.translate(ascii_lower("make"), " -", ""))
+    commonest = F.min(F.struct(-F.col("row_count"), "make"))["make"].alias("usual_make")
+    grouped = with_group_totals(spellings, ["letters"], commonest, F.max("row_count").alias("usual_row_count"))
+    return grouped.where(F.col("make") != F.col("usual_make")).drop("letters")
+
+
 def investigation_changes(store: Store, drops: DataFrame) -> DataFrame:
     """Investigations that loading `drops` would change: `new`, `gone`, `closed` or `revised`, with row counts."""
 

@@ -36,6 +36,7 @@ def requests_for(feed: str, endpoint: str, keys: DataFrame) -> DataFrame:
 def with_urls(requests: DataFrame, base_url: str) -> DataFrame:
     """Add each request's `url`: null if a value it needs is null, or if its feed has no such endpoint."""
     paths = [
-        F.when(state_filter(feed=feed, endpoint=endpoint), request_url(path)) for (feed, endpoint), path in PATHS.items()
+        F.when(state_filter(feed=feed, endpoint=endpoint), request_url(path))
+        for (feed, endpoint), path in PATHS.items()
     ]
     return requests.withColumn("url", F.concat(F.lit(base_url.rstrip("/")), F.coalesce(*paths)))

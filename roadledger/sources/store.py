@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from roadledger.operators.columns import conform, pad_columns
 from roadledger.operators.dedup import distinct_on
-from roadledger.operators.joins import new_keys
+from roadledger.operators.joins import matching_keys, new_keys
 from roadledger.operators.sets import union_all
 from roadledger.schemas import TABLES, Table
 from roadledger.sources.versions import Version, Versions, path_exists
 
-_APPEND, _UPSERT, _REPLACE, _COMPACT = "append", "upsert", "replace", "compact"
+_APPEND, _EXTEND, _UPSERT, _REPLACE, _COMPACT = "append", "extend", "upsert", "replace", "compact"
 
 # Reads pay for each pending upsert, so after this many the table is written out whole.
 MAX_PENDING_UPSERTS = 16
@@ -34,6 +34,7 @@ class Store:
         self.spark = spark
         self.root = root.rstrip("/")
         self.inputs = inputs
+        self._versions: dict[str, Versions] = {}
 
     def read(self, table: Table) -> DataFrame:
         """The table as it stands now. Later writes do not change the result."""
@@ -59,10 +60,16 @@ class Store:
         self._fold_upserts(table, at_least=1)
         return self._write(table, _APPEND, conform(rows, table.schema), step)
 
+    def extend(self, table: Table, rows: DataFrame, step: str | None = None) -> DataFrame:
+        """Append those of the rows, one per key, whose key is not stored yet. A compact table stays compact."""
+        self._fold_upserts(table, at_least=1)
+        stored = self.read(table).select(*table.key)
+        # Narrowing to the keys at hand first lets Spark check a small batch without shuffling the table's keys.
+        taken = matching_keys(stored if self.is_compact(table) else stored.distinct(), rows, table.key)
+        return self._write(table, _EXTEND, conform(new_keys(rows, taken, table.key), table.schema), step)
+
     def upsert(self, table: Table, rows: DataFrame, step: str | None = None) -> DataFrame:
         """Put rows, one per key, in the place of the stored rows of those keys, writing only them."""
-        if not table.key:
-            raise ValueError(f"{table.name} has no key")
         self._fold_upserts(table, at_least=MAX_PENDING_UPSERTS)
         return self._write(table, _UPSERT, conform(rows, table.schema), step)
 
@@ -75,8 +82,8 @@ class Store:
         return self._write(table, _COMPACT, dedup(self.read(table)), step)
 
     def is_compact(self, table: Table) -> bool:
-        """Whether nothing was written since the last compaction, so that readers need not look for repeats."""
-        return [_kind(version) for version in self._live(table)] == [_COMPACT]
+        """Whether the table is known to have one row per key, so that readers need not look for repeats."""
+        return all(_kind(version) in (_COMPACT, _EXTEND, _UPSERT) for version in self._live(table))
 
     def is_rewritten(self, table: Table) -> bool:
         """Whether the table was ever written whole, and so no longer rests on the input folder."""
@@ -84,7 +91,14 @@ class Store:
 
     def versions(self, name: str) -> Versions:
         """The versions of a table, or of another output kept in the store, such as a release or a model."""
-        return Versions(self.spark, f"{self.root}/{name}")
+        if name not in self._versions:
+            self._versions[name] = Versions(self.spark, f"{self.root}/{name}")
+        return self._versions[name]
+
+    def superseded(self, table: Table) -> list[str]:
+        """The folders that new reads of the table no longer need. Between runs, they can be expired."""
+        live = self._live(table)
+        return [version.path for version in self.versions(table.name).complete() if version not in live]
 
     def _live(self, table: Table) -> list[Version]:
         versions = self.versions(table.name).complete()
@@ -101,7 +115,7 @@ class Store:
 
     def _fold_upserts(self, table: Table, at_least: int) -> None:
         if sum(_kind(version) == _UPSERT for version in self._live(table)) >= at_least:
-            self.replace(table, self.read(table))
+            self._write(table, _COMPACT if self.is_compact(table) else _REPLACE, self.read(table), None)
 
     def _write(self, table: Table, kind: str, rows: DataFrame, step: str | None) -> DataFrame:
         _check_types(table, rows)

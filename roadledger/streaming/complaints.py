@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from roadledger.functions.dates import strict_date
 from roadledger.functions.predicates import all_present
-from roadledger.operators.joins import join_on, new_keys
-from roadledger.plans.feeds import COMPLAINT_FEED, unique_complaints, unseen_records
+from roadledger.operators.joins import join_on
+from roadledger.plans.feeds import COMPLAINT_FEED, store_unseen, unique_complaints
 from roadledger.plans.sales import complaint_rate, count_complaints
 from roadledger.schemas import CAR_SALES, COMPLAINT_COUNTS, COMPLAINT_RATE, COMPLAINTS, RECALL_ALERTS, RECALLS, VEHICLE
 from roadledger.sources.store import Store
@@ -23,7 +23,7 @@ def stream_complaint_rate(store: Store, landing: Landing, make_aliases: Mapping[
     """
 
     def update(batch: DataFrame, step: str) -> None:
-        added = store.append(COMPLAINTS, unseen_records(store, COMPLAINT_FEED, batch), step)
+        added = store_unseen(store, COMPLAINT_FEED, batch, step)
         if store.is_rewritten(COMPLAINT_COUNTS):
             both = store.read(COMPLAINT_COUNTS).unionByName(count_complaints(added))
             counts = both.groupBy(*COMPLAINT_COUNTS.key).agg(F.sum("complaint_count").alias("complaint_count"))
@@ -40,10 +40,10 @@ def stream_urgent_recall_alerts(store: Store, landing: Landing) -> DataFrame:
     """Store an alert, once, for each of `incidents_under_urgent_recall` as complaints land. Returns all alerts."""
 
     def alert(batch: DataFrame, step: str) -> None:
-        incidents = incidents_under_urgent_recall(batch, store.read(RECALLS))
-        store.append(RECALL_ALERTS, new_keys(incidents, store.read(RECALL_ALERTS), RECALL_ALERTS.key), step)
+        store.extend(RECALL_ALERTS, incidents_under_urgent_recall(batch, store.read(RECALLS)), step)
 
-    drain(store, "recall_alerts", landing.stream(store.spark, COMPLAINTS).select("odi_number", *VEHICLE, "date_of_incident"), alert)
+    incidents = landing.stream(store.spark, COMPLAINTS).select("odi_number", *VEHICLE, "date_of_incident")
+    drain(store, "recall_alerts", incidents, alert)
     return store.read(RECALL_ALERTS)
 
 
@@ -54,6 +54,7 @@ def incidents_under_urgent_recall(complaints: DataFrame, recalls: DataFrame) ->
         .groupBy(*RECALLS.key)
         .agg(F.min(strict_date("report_received_date")).alias("reported_on"))
     )
-    incidents = complaints.groupBy("odi_number", *VEHICLE).agg(F.max(strict_date("date_of_incident")).alias("incident_on"))
+    latest_incident = F.max(strict_date("date_of_incident")).alias("incident_on")
+    incidents = complaints.groupBy("odi_number", *VEHICLE).agg(latest_incident)
     covered = join_on(incidents, urgent, VEHICLE).where(F.col("incident_on") >= F.col("reported_on"))
     return covered.select(*RECALL_ALERTS.key).distinct()

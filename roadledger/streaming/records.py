@@ -1,20 +1,19 @@
 """Keeping one row per key while records arrive."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
-from roadledger.operators.joins import join_on
-from roadledger.plans.feeds import Feed, unseen_records
+from roadledger.operators.joins import matching_keys
+from roadledger.plans.feeds import Feed, store_unseen
 from roadledger.sources.store import Store
 from roadledger.streaming.landing import Landing, drain
 
 
 def stream_dedup(store: Store, landing: Landing, feed: Feed) -> DataFrame:
     """Append each landed record whose key is not stored yet. Stored rows never change. Returns the table."""
-
-    def append_unseen(batch: DataFrame, step: str) -> None:
-        store.append(feed.table, unseen_records(store, feed, batch), step)
-
-    drain(store, f"new_{feed.name}", landing.stream(store.spark, feed.table), append_unseen)
+    records = landing.stream(store.spark, feed.table)
+    drain(store, f"new_{feed.name}", records, partial(store_unseen, store, feed))
     return store.read(feed.table)
 
 
@@ -25,8 +24,7 @@ def stream_upsert(store: Store, landing: Landing, feed: Feed) -> DataFrame:
     """
 
     def keep_best(batch: DataFrame, step: str) -> None:
-        keys = batch.select(*feed.table.key).distinct()
-        rivals = join_on(store.read(feed.table), keys, feed.table.key, "left_semi")
+        rivals = matching_keys(store.read(feed.table), batch, feed.table.key)
         store.upsert(feed.table, feed.survivor(batch.unionByName(rivals)), step)
 
     drain(store, f"best_{feed.name}", landing.stream(store.spark, feed.table), keep_best)

@@ -7,9 +7,9 @@ from roadledger.concurrency import run_together
 from roadledger.functions.numbers import total
 from roadledger.functions.predicates import state_filter
 from roadledger.operators.columns import conform
-from roadledger.operators.joins import new_keys
+from roadledger.operators.joins import matching_keys
 from roadledger.operators.sets import union_all
-from roadledger.plans.feeds import COMPLAINT_FEED, unseen_records
+from roadledger.plans.feeds import COMPLAINT_FEED, store_unseen
 from roadledger.schemas import (
     API_RESPONSES,
     COMPLAINT_SIGHTINGS,
@@ -53,12 +53,12 @@ def stream_response_ingest(store: Store, landing: Landing) -> DataFrame:
         unpacked = unpack_complaints(batch).persist()
         try:
             records = conform(accepted(unpacked).withColumnRenamed("fetched_at", "ingested_at"), COMPLAINTS.schema)
-            sightings = store.append(COMPLAINT_SIGHTINGS, _first_sightings(store, records), step)
-            run_together(
+            added, _ = run_together(
                 store.spark,
-                lambda: store.append(COMPLAINTS, unseen_records(store, COMPLAINT_FEED, records), step),
+                lambda: store_unseen(store, COMPLAINT_FEED, records, step),
                 lambda: store.append(REJECTED_RESPONSES, rejected(unpacked), step),
             )
+            sightings = store.extend(COMPLAINT_SIGHTINGS, _sightings_of_new(store, records, added), step)
         finally:
             unpacked.unpersist()
         store.upsert(VEHICLE_TALLY, _updated_tally(store.read(VEHICLE_TALLY), batch, sightings), step)
@@ -68,16 +68,13 @@ def stream_response_ingest(store: Store, landing: Landing) -> DataFrame:
     return store.read(VEHICLE_TALLY).drop("last_response_id")
 
 
-def _first_sightings(store: Store, records: DataFrame) -> DataFrame:
-    """The vehicles under which a new complaint comes for the first time.
+def _sightings_of_new(store: Store, records: DataFrame, added: DataFrame) -> DataFrame:
+    """The vehicles under which a batch has the complaints that this stream added, now or earlier.
 
-    A complaint stays new after this stream has stored it, so that it counts for a second vehicle in a later batch
-    just as it would in the same one. Its sighting is written first, and tells it from those stored by others.
+    A complaint thus counts for a second vehicle in a later batch, just as it would have in the same one.
     """
-    sightings = store.read(COMPLAINT_SIGHTINGS)
-    stored_by_others = new_keys(store.read(COMPLAINTS).select("odi_number"), sightings, COMPLAINTS.key)
-    pairs = records.select(*COMPLAINT_SIGHTINGS.key).distinct()
-    return new_keys(new_keys(pairs, stored_by_others, COMPLAINTS.key), sightings, COMPLAINT_SIGHTINGS.key)
+    new = union_all(added, store.read(COMPLAINT_SIGHTINGS))
+    return matching_keys(records.select(*COMPLAINT_SIGHTINGS.key), new, COMPLAINTS.key).distinct()
 
 
 def _updated_tally(tally: DataFrame, responses: DataFrame, sightings: DataFrame) -> DataFrame:

@@ -23,8 +23,8 @@ IDS = list(range(12))
 NOTES = ["", " padded ", 'say "so",\r\nthen\tstop\\', "lone\rreturn", "N/A", "#1", "ｚ", "🚗", "007", None]
 NUMBERS = ["", "PE1", "PE2", "PE3", "EA:4", "EA5", "pe1", None, None]
 
-_DAYS = [(2022, 7, 4), (2022, 7, 5), (2022, 12, 31), (2023, 1, 1), (2023, 1, 1), (2023, 6, 29), (2023, 6, 30), (2024, 1, 1)]
-_DAYS += [(2023, 2, 29), (0, 1, 1)]
+_DAYS = [(2022, 7, 4), (2022, 7, 5), (2022, 12, 31), (2023, 1, 1), (2023, 1, 1), (2023, 6, 29), (2023, 6, 30)]
+_DAYS += [(2024, 1, 1), (2023, 2, 29), (0, 1, 1)]
 _LIMITS = [ago(days=1), ago(days=4), *(ago(days=days, hours=12) for days in (7, 14, 15)), ago(days=46)]
 
 
@@ -63,7 +63,12 @@ VALUES = {
     "forward_collision_warning": ["Standard", "Standard", "standard", None],
     "ingested_at": [ago(days=400), ago(days=2), NOW],
     "rating_updated_on": [ago(days=9), ago(days=2), *(ago(seconds=90, microseconds=n) for n in range(4)), NOW],
-    "last_updated": [*_LIMITS, *(limit - timedelta(seconds=1) for limit in _LIMITS), ago(hours=-1), NOW.replace(year=1024)],
+    "last_updated": [
+        *_LIMITS,
+        *(limit - timedelta(seconds=1) for limit in _LIMITS),
+        ago(hours=-1),
+        NOW.replace(year=1024),
+    ],
     "record_count": [0, 0, 2],
     "fetched_ratings": [True, True, False],
     "rated": [True, False, False],
@@ -124,13 +129,15 @@ class _Draw(Random):
     def drops(self) -> list[dict]:
         def text(columns: list[str]) -> str:
             rows = self.rows(schemas.INVESTIGATIONS, 20)
-            records = ([self._cell(row[name]) for name in (columns * 2)[: self.choice([11, 11, 11, 3, 12])]] for row in rows)
+            widths = [11, 11, 11, 3, 12]
+            records = ([self._cell(row[name]) for name in (columns * 2)[: self.choice(widths)]] for row in rows)
             return "".join("\t".join(cells) + self.choice(["\n", "\r\n", "\n\r\n"]) for cells in records)
 
         usual, shuffled = list(FIELD_NAMES), self.sample(list(FIELD_NAMES), len(FIELD_NAMES))
+        padded_sheet = layout_sheet(map(FIELD_NAMES.get, shuffled)).replace("\n", " \r\n\t")
         return [
             drop(1, text(usual)),
-            drop(2, text(shuffled), dictionary_text=layout_sheet(map(FIELD_NAMES.get, shuffled)).replace("\n", " \r\n\t")),
+            drop(2, text(shuffled), dictionary_text=padded_sheet),
             drop(3, zip_bytes=archive(text(usual))[:-30]),
             drop(4, zip_bytes=archive(text(usual), "OTHER.txt")),
             drop(5, text(usual), dictionary_text=None),
@@ -151,7 +158,7 @@ class _Draw(Random):
         faults = [
             {"http_status": None, "body_text": None},
             {"http_status": self.choice([400, 503])},
-            {"body_text": self.choice([body[:-1], body[:-9], body + body, f"[{body}]", body.swapcase(), None, "<html>"])},
+            {"body_text": self.choice([body[:-1], body[:-9], body * 2, f"[{body}]", body.swapcase(), None, "<html>"])},
             {"body_text": self.choice(['{"results": {}, "Results": "[]"}', "{'results': [], 'Results': []}"])},
         ]
         fetched_at = NOW + timedelta(minutes=self.choice([0, 14.999, 15, 600]))

@@ -60,7 +60,8 @@ def archive(text: str, member: str = MEMBER, compression: int = zipfile.ZIP_DEFL
 
 
 def drop(drop_id: int, text: str = "", **values) -> dict:
-    return {"drop_id": drop_id, "file_name": "x.zip", "zip_bytes": archive(text), "dictionary_text": layout_sheet(), **values}
+    content = {"zip_bytes": archive(text), "dictionary_text": layout_sheet()}
+    return {"drop_id": drop_id, "file_name": "x.zip", **content, **values}
 
 
 def frame(spark: SparkSession, table: Table, rows: Sequence[dict]) -> DataFrame:

@@ -32,7 +32,8 @@ def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame |
 
 
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
-    return [(field.name, "timestamp" if pa.types.is_timestamp(field.type) else str(field.type)) for field in table.schema]
+    kinds = ("timestamp" if pa.types.is_timestamp(kind) else str(kind) for kind in table.schema.types)
+    return list(zip(table.column_names, kinds))
 
 
 def _rows(table: pa.Table) -> Iterable[tuple]:

@@ -9,7 +9,9 @@ from roadledger import Store, build_session
 from tests.awkward import write_awkward_inputs
 from tests.builders import write_inputs
 
-settings.register_profile("spark", max_examples=5, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck))
+settings.register_profile(
+    "spark", max_examples=5, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck)
+)
 settings.load_profile("spark")
 
 
@@ -59,6 +61,7 @@ def store_with(spark, tmp_path_factory) -> Callable[..., Store]:
     """Makes a store whose tables start from the given rows, by table name."""
 
     def make(**rows: list[dict]) -> Store:
-        return Store(spark, str(tmp_path_factory.mktemp("store")), write_inputs(tmp_path_factory.mktemp("inputs"), **rows))
+        inputs = write_inputs(tmp_path_factory.mktemp("inputs"), **rows)
+        return Store(spark, str(tmp_path_factory.mktemp("store")), inputs)
 
     return make

@@ -29,7 +29,8 @@ def test_downloaded_files_become_a_release(run, store_with, tmp_path, capsys):
 
     roadledger("import-sales", tmp_path / "sales.csv")
     roadledger("import-drops", tmp_path)
-    roadledger("daily", *(f"--section={name}" for name in ("complaint_rate", "investigations", "publish")), "--alias=ACME=Acme")
+    sections = [f"--section={name}" for name in ("complaint_rate", "investigations", "publish")]
+    roadledger("daily", *sections, "--alias=ACME=Acme")
     assert_same_rows(store.read(schemas.COMPLAINT_RATE), [("Group", "Acme", 2024, 4, 1, 1, 0.25)])
     assert_same_rows(read_release(store)["investigations"].select("action_number", "make"), [("PE1", "ACME")])
     assert "rating_tracker" in capsys.readouterr().out
@@ -52,7 +53,8 @@ def test_streams_reports_and_sql_share_the_store(spark, run, store_with, tmp_pat
     write_rows(tmp_path / "landing" / "1.parquet", schemas.COMPLAINTS, [complaint(1, components="BRAKES")] * 2)
     roadledger("stream", "new_complaints", "--landing", tmp_path / "landing")
     roadledger("report", "top_components", "--output", tmp_path / "top")
-    roadledger("sql", "SELECT odi_number FROM complaints WHERE make = :m", "--parameter=m=ACME", "--output", tmp_path / "sql")
+    statement = "SELECT odi_number FROM complaints WHERE make = :make"
+    roadledger("sql", statement, "--parameter=make=ACME", "--output", tmp_path / "sql")
     assert_same_rows(spark.read.parquet(str(tmp_path / "top")), [("ACME", "A", 1, "BRAKES", 1, 1.0)])
     assert_same_rows(spark.read.parquet(str(tmp_path / "sql")), [(1,)])
 

@@ -104,6 +104,7 @@ def test_later_runs_fetch_only_what_is_due_and_add_no_repeats(spark, store):
     complaints = refresh_feed(store, service, RUN.days_later(4), COMPLAINT_FEED)
     assert (store.read(schemas.ISSUED_REQUESTS).count(), store.read(schemas.VEHICLE_CATALOG).count()) == (7, 4)
     assert_same_rows(complaints.select("odi_number", "ingested_at"), [(1, NOW), (2, NOW)])
+    assert not store.is_rewritten(schemas.COMPLAINTS)
 
 
 def test_catching_up_goes_on_after_the_last_finished_day(store_with):
@@ -125,7 +126,8 @@ def test_a_backfill_adds_each_missing_rating_once(store_with):
         response("ratings", "variants", [{"VehicleId": 1}, {"VehicleId": 2}], **past),
         response("ratings", "records", [record | {"VehicleId": number} for number in (1, 2, 2)], vehicle_id=2),
     ]
-    store = store_with(api_responses=recording, model_tracker=[tracked("ratings", ago(days=1), **past)], ratings=[rating(1)])
+    tracker = [tracked("ratings", ago(days=1), **past)]
+    store = store_with(api_responses=recording, model_tracker=tracker, ratings=[rating(1)])
     assert_same_rows(backlog.backfill_ratings(store, recorded_service(store), RUN).select("vehicle_id"), [(2,)])
     assert_same_rows(store.read(schemas.VEHICLE_CATALOG).select("vehicle_id"), [(1,), (2,)])
     assert_same_rows(store.read(schemas.RATING_TRACKER).select("vehicle_id", "rated"), [(1, False), (2, True)])

@@ -104,7 +104,11 @@ def test_a_list_is_read_only_from_wholly_valid_json(evaluate):
 
 @pytest.mark.parametrize(
     ("kind", "expected"),
-    [(LONG, [1, None, None, None, None]), (DOUBLE, [1.0, 2.5, None, None, None]), (FLAG, [None, None, None, True, None])],
+    [
+        (LONG, [1, None, None, None, None]),
+        (DOUBLE, [1.0, 2.5, None, None, None]),
+        (FLAG, [None, None, None, True, None]),
+    ],
 )
 def test_a_value_of_another_json_type_is_null(evaluate, kind, expected):
     records = [json.dumps({"n": value}) for value in (1, 2.5, "1", True, [1])]

@@ -14,7 +14,8 @@ from tests.drops_by_hand import loaded_rows, open_drops
 
 
 def test_only_lines_of_four_pieces_are_fields(spark):
-    sheet = layout_sheet(["CASE ID"]) + "\n       wrapped text\n\t2 \tMAKE  CHAR(25)  Make\r\n3  NOTE  CHAR(9)  Two  spaces"
+    more_lines = "\n       wrapped text\n\t2 \tMAKE  CHAR(25)  Make\r\n3  NOTE  CHAR(9)  Two  spaces"
+    sheet = layout_sheet(["CASE ID"]) + more_lines
     drops = frame(spark, INVESTIGATION_DROPS, [drop(1, dictionary_text=sheet), drop(2, dictionary_text=sheet.lower())])
     expected = [(1, 1, "1", "CASE ID", "CHAR(9)", "Some text"), (1, 2, "2", "MAKE", "CHAR(25)", "Make")]
     assert_same_rows(dictionary_fields(drops, "drop_id", "dictionary_text"), expected)
@@ -42,7 +43,8 @@ def test_a_load_replaces_the_table_and_says_what_it_left_out(store_with):
     store = store_with(investigations=[{"action_number": "OLD"}], investigation_drops=drops)
     load_investigations(store, store.read(INVESTIGATION_DROPS))
     assert_same_rows(store.read(INVESTIGATIONS), [("007", None, " M ", *[None] * 8)])
-    assert_same_rows(store.read(REJECTED_INVESTIGATIONS), [(1, "too_many_cells", too_long), (2, "bad_dictionary", None)])
+    left_out = [(1, "too_many_cells", too_long), (2, "bad_dictionary", None)]
+    assert_same_rows(store.read(REJECTED_INVESTIGATIONS), left_out)
 
 
 def test_downloaded_archives_take_the_sheet_of_their_folder(spark, tmp_path):

@@ -1,6 +1,5 @@
 """Models are accurate on held-out rows, and learn nothing from them."""
 
-from collections import Counter
 from datetime import date
 
 import pandas as pd
@@ -54,7 +53,8 @@ def test_recall_risk_on_the_following_year(spark, large_dir):
 
 
 def test_held_out_rows_and_case_do_not_move_a_score(store_with):
-    taught = [complaint(1, summary="We hit a pole", crash=True, **EARLY), complaint(2, summary="It squeaks", crash=False, **EARLY)]
+    taught = [complaint(1, summary="We hit a pole", crash=True, **EARLY)]
+    taught += [complaint(2, summary="It squeaks", crash=False, **EARLY)]
     asked = [complaint(3, summary="WE HIT A POLE"), complaint(4), complaint(5, summary="", **LATE)]
     asked += [complaint(6, summary="so " * 20_000 + "hit a pole")]
     misleading = [complaint(number, summary="We hit a pole", crash=False, **LATE) for number in range(10, 40)]
@@ -81,7 +81,8 @@ def test_later_records_do_not_move_a_risk_score(store_with):
 
 
 def test_nothing_to_learn_from(store_with):
-    store = store_with(complaints=[complaint(1, summary="It squeaks", components="UNKNOWN", date_complaint_filed="01/01/2022")])
+    row = complaint(1, summary="It squeaks", components="UNKNOWN", date_complaint_filed="01/01/2022")
+    store = store_with(complaints=[row])
     assert_same_rows(learn_crash_reports(store, CUT_OFF), [(1, False, None, 0.0)])
     assert_same_rows(learn_complaint_component(store, CUT_OFF), [(1, False, None, None)])
     assert_same_rows(learn_recall_risk(store, 2023).select("risk_score"), [(0.5,)])
@@ -97,7 +98,11 @@ def test_a_single_class(store_with):
 
 
 def test_planted_themes_are_found_among_small_talk(store_with):
-    failures = {"A": ("BRAKES", "The brake pedal sank"), "B": ("ENGINE", "Coolant leaked"), "C": ("LIGHTS", "A lamp flickered")}
+    failures = {
+        "A": ("BRAKES", "The brake pedal sank"),
+        "B": ("ENGINE", "Coolant leaked"),
+        "C": ("LIGHTS", "A lamp flickered"),
+    }
     small_talk = ["in heavy rain", "and the dealer shrugged"]
     accounts = [(model, *failure, talk) for model, failure in failures.items() for talk in small_talk] * 20
     rows = [
@@ -105,7 +110,7 @@ def test_planted_themes_are_found_among_small_talk(store_with):
         for number, (model, component, failure, talk) in enumerate(accounts)
     ]
     found = dicts(complaint_themes(store_with(complaints=[*rows, *rows, complaint(-1)]), seed=1, themes=3))
-    assert Counter((row["model"], row["complaint_count"]) for row in found) == Counter([("A", 1), *zip("ABC", [40] * 3)])
+    assert_same_rows([(row["model"], row["complaint_count"]) for row in found], [("A", 1), *zip("ABC", [40] * 3)])
     for row in found:
         if row["theme_id"]:
             assert row["theme_share"] == pytest.approx(1)

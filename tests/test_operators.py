@@ -79,7 +79,8 @@ def test_aliases_rewrite_whole_values_only(spark):
 def test_update_by_key_overwrites_matches_and_never_inserts(spark):
     target = spark.createDataFrame([("a", 1), ("a", 2), ("b", 3), ("c", 4), (None, 5)], "key string, n int")
     updates = spark.createDataFrame([("a", 9), ("b", None), ("new", 7), (None, 8)], "key string, n int")
-    assert_same_rows(joins.update_by_key(target, updates, ["key"]), [("a", 9), ("a", 9), ("b", None), ("c", 4), (None, 5)])
+    expected = [("a", 9), ("a", 9), ("b", None), ("c", 4), (None, 5)]
+    assert_same_rows(joins.update_by_key(target, updates, ["key"]), expected)
 
 
 def test_a_null_key_is_known_but_never_completed_or_counted(spark):
@@ -125,11 +126,11 @@ def test_totals_around_equal_those_of_all_pairs(spark, probes, events):
 
 
 @given(st.lists(st.sampled_from([None, "a", "a", "a", "b"]), min_size=60, max_size=120))
-@pytest.mark.parametrize("slice_seconds", [2, 13])
-def test_periods_are_stitched_across_slices(spark, slice_seconds, values):
+@pytest.mark.parametrize("slices", [5, 40])
+def test_periods_are_stitched_across_slices(spark, slices, values):
     observations = [(1, NOW + timedelta(seconds=second), value) for second, value in enumerate(values)]
     runs = [list(run) for _, run in groupby(observations, key=lambda row: row[2])]
     ends, before = [run[0][1] for run in runs[1:]] + [None], [None] + [run[0][2] for run in runs]
     expected = [(1, run[0][1], end, run[0][2], previous, len(run)) for run, end, previous in zip(runs, ends, before)]
     table = spark.createDataFrame(observations, "key int, time timestamp, value string")
-    assert_same_rows(value_periods(table, "key", "time", "value", slice_seconds), expected)
+    assert_same_rows(value_periods(table, "key", "time", "value", slices), expected)

@@ -64,7 +64,8 @@ def test_a_release_supersedes_the_last_only_when_all_of_it_is_written(spark, sto
 
     store.append(COMPLAINTS, frame(spark, COMPLAINTS, [complaint(2)]))
     with monkeypatch.context() as patch, pytest.raises(ValueError, match="missing columns"):
-        patch.setitem(publish.DATASETS, "recalls", replace(publish.DATASETS["recalls"], rows=lambda store: spark.range(1)))
+        broken = replace(publish.DATASETS["recalls"], rows=lambda store: spark.range(1))
+        patch.setitem(publish.DATASETS, "recalls", broken)
         publish.publish_release(store)
     assert publish.read_release(store)["complaints"].count() == 1
     publish.publish_release(store)

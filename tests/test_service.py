@@ -22,7 +22,7 @@ def rating_requests(spark, vehicle_ids):
 
 
 def logged_service(log_folder, policy: FetchPolicy) -> LiveService:
-    """Logs the time and vehicle of each try. Ids ending in 1 to 3 time out that often; those ending in 5 are refused."""
+    """Logs each try. Ids ending in 1 to 3 time out that many times, and those ending in 5 are refused."""
     log = str(log_folder / "tries.log")
 
     class Network:
@@ -107,14 +107,16 @@ def test_a_replay_stops_at_the_first_status(spark, tries, late):
 
 def test_a_variant_is_rated_by_its_first_record(spark):
     lists = [[{"OverallRating": "Not Rated"}, {"OverallRating": "5"}], [{"OverallRating": "5"}], [{}], []]
-    responses = [*(response("ratings", "records", records) for records in lists), response("ratings", "records", http_status=400)]
+    responses = [response("ratings", "records", records) for records in lists]
+    responses += [response("ratings", "records", http_status=400)]
     flags = [row["rated"] for row in dicts(rated_flag(frame(spark, API_RESPONSES, responses)))]
     assert flags == [False, True, True, False, None]
 
 
 def test_a_complaint_belongs_to_the_requested_vehicle(spark):
     records = [{"odiNumber": 1, "make": "OTHER", "numberOfInjuries": "2", "crash": True}, {"summary": "no id"}]
-    responses = [response("complaints", "records", records, **VEHICLE_A), response("complaints", "records", body_text="<html>")]
+    responses = [response("complaints", "records", records, **VEHICLE_A)]
+    responses += [response("complaints", "records", body_text="<html>")]
     unpacked = unpack_complaints(frame(spark, API_RESPONSES, responses))
     kept = accepted(unpacked).select("odi_number", "make", "number_of_injuries", "crash", "products")
     assert_same_rows(kept, [(1, "ACME", None, True, "{}")])

@@ -47,10 +47,18 @@ def test_a_table_can_be_replaced_with_a_function_of_itself(store, notes):
     store.compact(NOTES, distinct_rows)
     assert store.is_compact(NOTES)
     assert (before.count(), store.read(NOTES).count()) == (2, 1)
+    assert store.superseded(NOTES) == [f"{store.root}/notes/00000001-append"]
     store.append(NOTES, notes(("a", 1)))
     assert not store.is_compact(NOTES)
 
 
+def test_extending_adds_only_unknown_keys_and_keeps_a_table_compact(store, notes):
+    store.extend(NOTES, notes(("a", 1), (None, 1)))
+    assert_same_rows(store.extend(NOTES, notes(("a", 2), (None, 2), ("b", 2))), [("b", 2)])
+    assert_same_rows(store.read(NOTES), [("a", 1), (None, 1), ("b", 2)])
+    assert store.is_compact(NOTES)
+
+
 def test_a_failed_write_is_invisible_and_can_be_repeated(store, notes):
     store.append(NOTES, notes(("a", 1)))
     with pytest.raises(SparkRuntimeException):

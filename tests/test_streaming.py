@@ -83,13 +83,14 @@ def test_a_late_try_still_counts_in_its_quarter_hour(store, landing, land):
 def test_responses_are_ingested_once_across_a_stop(store_with, landing, land):
     store = store_with(complaints=[complaint(1)])
     records = [{"odiNumber": 1}, {"odiNumber": 2}, {"odiNumber": 2}, {}]
-    land(schemas.API_RESPONSES, [response("complaints", "records", records, **VEHICLE_A), response("recalls", "records")])
+    other_feed = response("recalls", "records")
+    land(schemas.API_RESPONSES, [response("complaints", "records", records, **VEHICLE_A), other_feed])
     with pytest.raises(StreamingQueryException):
         stream_response_ingest(stop_at(store, schemas.VEHICLE_TALLY, "upsert"), landing)
     assert store.read(schemas.COMPLAINTS).count() == 2
 
     late = {"records": [{"odiNumber": 2}], "fetched_at": ago(hours=3)}
-    land(schemas.API_RESPONSES, [response("complaints", "records", **late, **vehicle) for vehicle in (VEHICLE_A, VEHICLE_B)])
+    land(schemas.API_RESPONSES, [response("complaints", "records", **late, **key) for key in (VEHICLE_A, VEHICLE_B)])
     tally = stream_response_ingest(store, landing).drop("model_year", "make")
     assert_same_rows(tally, [("A", 2, NOW, 4, 1), ("B", 1, ago(hours=3), 1, 1)])
     assert_same_rows(store.read(schemas.COMPLAINTS).select("odi_number", "ingested_at"), [(1, ago(days=30)), (2, NOW)])
