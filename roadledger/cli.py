@@ -91,7 +91,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         options.seed = options.as_of.toordinal()
     options.make_aliases = dict(options.alias)
 
-    store = Store(build_session(options.master), options.store, options.inputs)
+    store = Store.open(build_session(options.master), options.store, options.inputs)
     result = options.command(store, _settings(RunConfig, options), options)
     if result is not None and options.output:
         result.write.parquet(options.output)
@@ -207,7 +207,7 @@ def _common_options() -> argparse.ArgumentParser:
     options = argparse.ArgumentParser(add_help=False)
     now = datetime.now(timezone.utc).replace(microsecond=0)
     options.add_argument("--store", required=True, help="the folder that holds all tables and releases")
-    options.add_argument("--inputs", help="a folder of NAME.parquet tables to start from; it is only read")
+    options.add_argument("--inputs", help="a folder of NAME.parquet tables that a new store starts from")
     options.add_argument("--output", help="a new folder for the whole result as Parquet, in place of a preview")
     options.add_argument("--master", help="the Spark master, if spark-submit does not choose it")
     options.add_argument("--as-of", type=_run_time, default=now, help="the run time (default: now); repeat to resume")

@@ -26,22 +26,8 @@ def json_elements(text: Column, field: str | None = None) -> Column:
 
 
 def json_fields(text: Column, fields: T.StructType) -> Column:
-    """A struct of the named fields of a JSON object. Pass each through `json_typed` to get its declared type.
-
-    Fields other than text are read as variants, so that one mistyped value does not cost the rest of the record.
-    """
-    lenient = [field if _is_text(field.dataType) else T.StructField(field.name, T.VariantType()) for field in fields]
-    return F.from_json(text, T.StructType(lenient), _STRICT)
-
-
-def json_typed(value: Column, kind: T.DataType) -> Column:
-    """A field from `json_fields` as `kind`, or null if its JSON type is another: `"3"` is not a number."""
-    if _is_text(kind):
-        return value
-    written = F.to_json(value)
-    if isinstance(kind, T.BooleanType):
-        return F.when(written == "true", True).when(written == "false", False)
-    return written.try_cast(kind)
+    """The named fields of a JSON object. A number or boolean of another JSON type, such as `"3"`, is null by itself."""
+    return F.from_json(text, fields, _STRICT)
 
 
 def json_text(record: Column, field: str, value: Column | None = None) -> Column:
@@ -61,7 +47,3 @@ def json_type(value: Column) -> Column:
     kind = F.substring_index(F.schema_of_variant(value), "<", 1)
     names = F.create_map(*map(F.lit, chain.from_iterable(_JSON_TYPE_NAMES.items())))
     return F.coalesce(F.try_element_at(names, kind), F.lit("number"))
-
-
-def _is_text(kind: T.DataType) -> bool:
-    return isinstance(kind, T.StringType)

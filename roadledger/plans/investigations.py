@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadledger.concurrency import run_together
 from roadledger.functions.predicates import state_filter
 from roadledger.operators.joins import join_on
 from roadledger.operators.sets import union_all
 from roadledger.schemas import INVESTIGATIONS, REJECTED_INVESTIGATIONS
+from roadledger.scratch import materialize
 from roadledger.sources.archives import read_files, zip_scan
 from roadledger.sources.delimited import null_if_missing
 from roadledger.sources.dictionary import field_names
@@ -49,12 +51,13 @@ def load_investigations(store: Store, drops: DataFrame) -> DataFrame:
 
     Returns the loaded rows, with the `drop_id` of each.
     """
-    chunks = _open(drops).persist()
-    try:
-        store.replace(REJECTED_INVESTIGATIONS, _rejected(chunks))
-        return store.replace(INVESTIGATIONS, _accepted(chunks))
-    finally:
-        chunks.unpersist()
+    chunks = materialize(_open(drops), "unzipped")
+    _, loaded = run_together(
+        store.spark,
+        lambda: store.replace(REJECTED_INVESTIGATIONS, _rejected(chunks)),
+        lambda: store.replace(INVESTIGATIONS, _accepted(chunks)),
+    )
+    return loaded
 
 
 def read_investigations(drops: DataFrame) -> DataFrame:

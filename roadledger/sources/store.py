@@ -10,8 +10,10 @@ from roadledger.operators.dedup import distinct_on
 from roadledger.operators.joins import matching_keys, new_keys
 from roadledger.operators.sets import union_all
 from roadledger.schemas import TABLES, Table
-from roadledger.sources.versions import Version, Versions, path_exists
+from roadledger.sources.files import Files
+from roadledger.sources.versions import Version, Versions
 
+_INPUTS_NOTE = "_INPUTS"
 _APPEND, _EXTEND, _UPSERT, _REPLACE, _COMPACT = "append", "extend", "upsert", "replace", "compact"
 
 # Reads pay for each pending upsert, so after this many the table is written out whole.
@@ -29,12 +31,25 @@ class Store:
     """
 
     def __init__(self, spark: SparkSession, root: str, inputs: str | None = None):
-        if inputs and not path_exists(spark, inputs):
-            raise FileNotFoundError(f"no input folder {inputs}")
         self.spark = spark
         self.root = root.rstrip("/")
         self.inputs = inputs
-        self._versions: dict[str, Versions] = {}
+        self._files = Files(spark)
+        if inputs and not self._files.exists(inputs):
+            raise FileNotFoundError(f"no input folder {inputs}")
+
+    @classmethod
+    def open(cls, spark: SparkSession, root: str, inputs: str | None = None) -> "Store":
+        """A store that lasts beyond this process. It remembers its inputs, since its tables may still rest on them."""
+        files, note = Files(spark), f"{root}/{_INPUTS_NOTE}"
+        if not files.exists(note):
+            store = cls(spark, root, inputs)
+            files.write_note(note, inputs or "")
+            return store
+        remembered = files.read_note(note) or None
+        if inputs not in (None, remembered):
+            raise ValueError(f"{root} was started from {remembered or 'nothing'}, not from {inputs}")
+        return cls(spark, root, remembered)
 
     def read(self, table: Table) -> DataFrame:
         """The table as it stands now. Later writes do not change the result."""
@@ -91,9 +106,7 @@ class Store:
 
     def versions(self, name: str) -> Versions:
         """The versions of a table, or of another output kept in the store, such as a release or a model."""
-        if name not in self._versions:
-            self._versions[name] = Versions(self.spark, f"{self.root}/{name}")
-        return self._versions[name]
+        return Versions(self._files, f"{self.root}/{name}")
 
     def superseded(self, table: Table) -> list[str]:
         """The folders that new reads of the table no longer need. Between runs, they can be expired."""
@@ -106,7 +119,7 @@ class Store:
         if whole:
             return versions[whole[-1] :]
         given = f"{self.inputs}/{table.name}.parquet"
-        return [Version(0, _APPEND, given), *versions] if self.inputs and path_exists(self.spark, given) else versions
+        return [Version(0, _APPEND, given), *versions] if self.inputs and self._files.exists(given) else versions
 
     def _scan(self, table: Table, paths: Sequence[str]) -> DataFrame:
         if not paths:

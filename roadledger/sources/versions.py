@@ -4,12 +4,13 @@ A writer fills a new folder and then marks it. Readers look only at marked folde
 overwritten or removed. One process at a time may write under a given path.
 """
 
+import posixpath
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from typing import NamedTuple
 
-from pyspark.sql import SparkSession
+from roadledger.sources.files import Files
 
 _MARKER = "_COMPLETE"
 _NAME = re.compile(r"(\d{8})-([\w.-]+)")
@@ -24,14 +25,13 @@ class Version(NamedTuple):
 class Versions:
     """The versions under one path, on any file system that Spark can write to."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.path = path.rstrip("/")
-        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._files = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+    def __init__(self, files: Files, path: str):
+        self._files = files
+        self.path = path
 
     def complete(self) -> list[Version]:
         """The finished versions, oldest first."""
-        return self._parse([marker.getParent().getName() for marker in self._glob(f"*/{_MARKER}")])
+        return self._parse(map(posixpath.dirname, self._files.glob(f"{self.path}/*/{_MARKER}")))
 
     def latest(self) -> str:
         """The path of the newest finished version."""
@@ -43,22 +43,13 @@ class Versions:
     @contextmanager
     def create(self, label: str) -> Iterator[str]:
         """Yield the path of a new version. It becomes visible only if the block ends without an error."""
-        started = self._parse([folder.getName() for folder in self._glob("*")])
+        started = self._parse(self._files.glob(f"{self.path}/*"))
         name = f"{started[-1].number + 1 if started else 1:08d}-{label}"
         if not _NAME.fullmatch(name):
             raise ValueError(f"a label may hold only letters, digits and '._-': {label!r}")
         yield f"{self.path}/{name}"
-        self._files.create(self._hadoop_path(f"{self.path}/{name}/{_MARKER}"), False).close()
+        self._files.write_note(f"{self.path}/{name}/{_MARKER}")
 
-    def _glob(self, pattern: str) -> list:
-        return [status.getPath() for status in self._files.globStatus(self._hadoop_path(f"{self.path}/{pattern}"))]
-
-    def _parse(self, names: list[str]) -> list[Version]:
-        matches = filter(None, map(_NAME.fullmatch, names))
+    def _parse(self, folders: Iterable[str]) -> list[Version]:
+        matches = filter(None, (_NAME.fullmatch(posixpath.basename(folder)) for folder in folders))
         return sorted(Version(int(match[1]), match[2], f"{self.path}/{match[0]}") for match in matches)
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether there is a file or folder at `path`."""
-    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(hadoop_path)

@@ -24,15 +24,20 @@ from roadledger.sources.responses import OK, rows_per_request
 from roadledger.sources.store import Store
 from roadledger.streaming.landing import Landing, drain
 
+_HEALTH_STATE_PARTITIONS = 4
+
 
 def stream_fetch_health(store: Store, landing: Landing, window: str = "15 minutes") -> DataFrame:
     """Count tries by outcome, per feed, endpoint and window of time, however late they land. Returns the counts.
 
     The running counts are stream state, which grows with time and not with the number of responses.
     """
+    # Each shuffle partition keeps state files of its own, and so few counts do not need a cluster's worth of them.
+    session = store.spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", _HEALTH_STATE_PARTITIONS)
     status, is_good = F.col("http_status"), F.isnotnull("record_count")
     counts = (
-        rows_per_request(landing.stream(store.spark, API_RESPONSES))
+        rows_per_request(landing.stream(session, API_RESPONSES))
         .groupBy("feed", "endpoint", F.window("fetched_at", window)["start"].alias("window_start"))
         .agg(
             F.count("*").alias("try_count"),
@@ -74,7 +79,7 @@ def _sightings_of_new(store: Store, records: DataFrame, added: DataFrame) -> Dat
     A complaint thus counts for a second vehicle in a later batch, just as it would have in the same one.
     """
     new = union_all(added, store.read(COMPLAINT_SIGHTINGS))
-    return matching_keys(records.select(*COMPLAINT_SIGHTINGS.key), new, COMPLAINTS.key).distinct()
+    return matching_keys(records.select(*COMPLAINT_SIGHTINGS.key).distinct(), new, COMPLAINTS.key)
 
 
 def _updated_tally(tally: DataFrame, responses: DataFrame, sightings: DataFrame) -> DataFrame:

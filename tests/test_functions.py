@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from roadledger.functions import dates, json_values, numbers, predicates, text, urls
-from roadledger.schemas import DOUBLE, FLAG, LONG, layout
+from roadledger.schemas import DOUBLE, FLAG, LONG, TEXT, layout
 from tests.builders import NOW, ago, dicts
 
 
@@ -111,9 +111,10 @@ def test_a_list_is_read_only_from_wholly_valid_json(evaluate):
     ],
 )
 def test_a_value_of_another_json_type_is_null(evaluate, kind, expected):
-    records = [json.dumps({"n": value}) for value in (1, 2.5, "1", True, [1])]
-    field = json_values.json_fields(F.col("value"), layout(n=kind))["n"]
-    assert evaluate(json_values.json_typed(field, kind), records) == expected
+    others = ["", "NaN", "true", {"n": 1}]
+    records = [json.dumps({"n": value, "next": "kept"}) for value in (1, 2.5, "1", True, [1], *others)]
+    parsed = evaluate(json_values.json_fields(F.col("value"), layout(n=kind, next=TEXT)), records)
+    assert parsed == [{"n": value, "next": "kept"} for value in (*expected, *[None] * len(others))]
 
 
 def test_nested_json_keeps_its_content_and_order(evaluate):

@@ -94,6 +94,14 @@ def test_inputs_are_only_read(spark, store_with):
     assert Path(store.inputs, "complaints.parquet").read_bytes() == given
 
 
+def test_a_store_remembers_what_it_was_started_from(spark, store_with, tmp_path):
+    inputs = store_with(complaints=[complaint(1)]).inputs
+    Store.open(spark, str(tmp_path), inputs)
+    assert Store.open(spark, str(tmp_path)).read(COMPLAINTS).count() == 1
+    with pytest.raises(ValueError, match="was started from"):
+        Store.open(spark, str(tmp_path), store_with().inputs)
+
+
 def test_a_mistyped_input_folder_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         Store(spark, str(tmp_path), str(tmp_path / "absent"))
