@@ -30,6 +30,11 @@ def json_fields(text: Column, fields: T.StructType) -> Column:
     return F.from_json(text, fields, _STRICT)
 
 
+def parsed_once(parse: Column) -> Column:
+    """The same value from a generator. As a plain projection, it would be parsed again in every filter on it."""
+    return F.explode(F.array(parse))
+
+
 def json_text(record: Column, field: str, value: Column | None = None) -> Column:
     """A nested field of a JSON record as JSON text, or `{}` if it is absent or null.
 

@@ -1,9 +1,9 @@
 """Connected components of a graph of any size and diameter.
 
-The graph is kept as links from a node to a smaller parent. Each pass hooks a node's parents onto the smallest
-of them and jumps over one ancestor, as in Liu and Tarjan, "Simple Concurrent Labeling Algorithms for Connected
-Components" (2019), until every component is a star around its smallest node. Passes grow with the logarithm
-of a component's size, and finished stars take no part in later ones.
+The graph is kept as links from a node to a smaller parent. Each pass sets the leaves aside, hooks every other
+node's parents onto the smallest of them and jumps over one ancestor, as in Liu and Tarjan, "Simple Concurrent
+Labeling Algorithms for Connected Components" (2019). That is repeated on ever fewer links until each component is
+a star around its smallest node, and then the leaves follow their parents.
 """
 
 import sys
@@ -18,8 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadledger.operators.joins import join_on
-from roadledger.operators.sets import union_all
-from roadledger.scratch import materialize
+from roadledger.scratch import materialize, materialize_counted
 
 # Tasks receive this module's code with their closure, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -30,21 +29,23 @@ LINKS_PER_BLOCK = 1_000_000
 def connected_components(edges: DataFrame, links_per_block: int = LINKS_PER_BLOCK) -> DataFrame:
     """Given two text columns of linked nodes, each `node` with the smallest node of its `component`.
 
-    The smallest nodes themselves get no row. Edges with a null end are ignored.
+    An edge with a null end, or from a node to itself, is ignored.
     """
     ends = edges.toDF("a", "b").where(F.col("a") != F.col("b"))
     links = ends.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("parent"))
-    stars = []
-    while True:
-        blocks = links.hint("rebalance", "node").mapInArrow(partial(_stars_by_block, links_per_block), links.schema)
-        links = materialize(blocks, "links")
-        tangled = _tangled_nodes(links)
-        if tangled.isEmpty():
-            return union_all(*stars, links).withColumnRenamed("parent", "component")
-        above = join_on(links, tangled, ["node"], "left_semi").select("parent")
-        unfinished = materialize(above.union(tangled).distinct(), "unfinished")
-        stars.append(join_on(links, unfinished, ["parent"], "left_anti"))
-        links = _hook_and_jump(join_on(links, unfinished, ["parent"], "left_semi"))
+    stars = _flatten(links, links_per_block)
+    return stars.union(stars.select("parent").distinct().select("parent", "parent")).toDF("node", "component")
+
+
+def _flatten(links: DataFrame, links_per_block: int) -> DataFrame:
+    blocks = links.hint("rebalance", "node").mapInArrow(partial(_stars_by_block, links_per_block), links.schema)
+    links = materialize(blocks, "links")
+    tangled, count = materialize_counted(_tangled_nodes(links), "tangled")
+    if count == 0:
+        return links
+    core = _flatten(_hook_and_jump(join_on(links, tangled, ["node"], "left_semi")), links_per_block)
+    leaves = join_on(links, tangled, ["node"], "left_anti")
+    return materialize(core.union(_jump(leaves, core)), "stars")
 
 
 def _tangled_nodes(links: DataFrame) -> DataFrame:
@@ -60,8 +61,13 @@ def _hook_and_jump(links: DataFrame) -> DataFrame:
         F.when(F.col("parent") == F.col("smallest"), F.col("node")).otherwise(F.col("parent")).alias("node"),
         F.col("smallest").alias("parent"),
     )
-    jumped = join_on(hooked, smallest.withColumnRenamed("node", "parent"), ["parent"], "left")
-    return jumped.select("node", F.coalesce("smallest", "parent").alias("parent")).distinct()
+    return _jump(hooked, smallest).distinct()
+
+
+def _jump(links: DataFrame, above: DataFrame) -> DataFrame:
+    """Move each link from its parent to the node that `above` pairs with that parent, if there is one."""
+    jumped = join_on(links, above.toDF("parent", "ancestor"), ["parent"], "left")
+    return jumped.select("node", F.coalesce("ancestor", "parent").alias("parent"))
 
 
 def _stars_by_block(links_per_block: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,4 +1,4 @@
-"""Reports by parent company. Windows here run over totals per make or parent, never over records."""
+"""Reports by parent company."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,11 +8,12 @@ from roadledger.functions.predicates import all_present
 from roadledger.functions.text import ascii_lower
 from roadledger.operators.aggregates import keep_positive, with_group_totals
 from roadledger.operators.columns import explode_members
-from roadledger.operators.joins import join_on, new_keys
+from roadledger.operators.joins import join_on, matching_keys, new_keys
 from roadledger.operators.sets import union_all
 from roadledger.plans.feeds import unique_complaints
 from roadledger.plans.sales import count_complaints
 from roadledger.schemas import CAR_SALES, COMPLAINT_COUNTS, INVESTIGATIONS, RECALLS, TEXT
+from roadledger.scratch import materialize
 from roadledger.sources.store import Store
 
 _MAKE_YEAR = COMPLAINT_COUNTS.key
@@ -23,7 +24,7 @@ def sales_coverage(store: Store) -> DataFrame:
     sales = _sales(store)
     listed = explode_members(sales, "automaker", "make")
     counts = count_complaints(unique_complaints(store, *_MAKE_YEAR))
-    counts = join_on(counts, sales.select("model_year"), ["model_year"], "left_semi")
+    counts = materialize(matching_keys(counts, sales, ["model_year"]), "make_counts")
     shares = with_group_totals(counts, ["model_year"], F.sum("complaint_count").alias("year_total"))
     missed = new_keys(shares, listed, _MAKE_YEAR).select("*", _loosely("make"))
     parents = listed.groupBy("model_year", _loosely("make")).agg(F.min("umbrella").alias("likely_parent"))

@@ -5,14 +5,14 @@ from pyspark.sql import functions as F
 
 from roadledger.functions.numbers import ratio, stars, total
 from roadledger.functions.predicates import all_present, state_filter
-from roadledger.operators.aggregates import with_group_totals
+from roadledger.operators.aggregates import count_by_key, with_group_totals
 from roadledger.operators.dedup import latest_rating
 from roadledger.operators.graph import connected_components
 from roadledger.operators.joins import join_on
 from roadledger.operators.sets import union_all
 from roadledger.operators.timeline import value_periods
 from roadledger.plans.feeds import unique_complaints, unique_rows
-from roadledger.schemas import COMPLAINTS, INVESTIGATIONS, RATINGS, RECALLS, TEXT, VEHICLE, VEHICLE_CATALOG, layout
+from roadledger.schemas import COMPLAINTS, INVESTIGATIONS, RATINGS, RECALLS, TEXT, VEHICLE, VEHICLE_CATALOG
 from roadledger.scratch import materialize
 from roadledger.sources.store import Store
 
@@ -81,18 +81,19 @@ def rating_history(store: Store) -> DataFrame:
 def linked_vehicles(store: Store) -> DataFrame:
     """Vehicles that share complaints, directly or through others, each with its group's smallest vehicle and size."""
     complaints = store.read(COMPLAINTS).where(all_present("model"))
-    sightings = complaints.select("odi_number", *VEHICLE).distinct()
-    sightings = sightings.select("odi_number", F.to_json(F.struct(*VEHICLE)).alias("node"))
-    # A complaint ties its vehicles to one of them, not each to each, and is counted under that one.
-    anchored = with_group_totals(sightings, ["odi_number"], F.min("node").alias("anchor"))
-    owned = F.count_if(F.col("node") == F.col("anchor"))
-    ties = materialize(anchored.groupBy("node", "anchor").agg(owned.alias("complaints")), "vehicle_ties")
+    sightings = complaints.select("odi_number", F.struct(*VEHICLE).alias("vehicle"))
+    # A complaint is counted under its smallest vehicle. If it has others, it ties them to that one, not each to each.
+    spans = sightings.groupBy("odi_number").agg(F.min("vehicle").alias("anchor"), F.max("vehicle").alias("last"))
+    shared = spans.withColumn("odi_number", F.when(F.col("anchor") != F.col("last"), F.col("odi_number")))
+    anchors = materialize(count_by_key(shared, ["anchor", "odi_number"], "complaints"), "anchors")
+    ties = join_on(sightings, anchors.where(all_present("odi_number")), ["odi_number"])
+    components = connected_components(ties.select(F.to_json("vehicle"), F.to_json("anchor")).distinct())
 
-    nodes = ties.groupBy("node").agg(F.sum("complaints").alias("complaints"))
-    members = join_on(nodes, connected_components(ties.select("node", "anchor")), ["node"], "left").select(
-        F.from_json("node", layout(**dict.fromkeys(VEHICLE, TEXT))).alias("vehicle"),
-        F.coalesce("component", "node").alias("component"),
-        "complaints",
+    nodes = union_all(components, anchors.select(F.to_json("anchor").alias("node"), "complaints"))
+    members = nodes.groupBy("node").agg(
+        F.from_json("node", sightings.schema["vehicle"].dataType).alias("vehicle"),
+        F.coalesce(F.min("component"), "node").alias("component"),
+        F.sum("complaints").alias("complaints"),
     )
     groups = with_group_totals(
         members,

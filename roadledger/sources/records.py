@@ -7,7 +7,7 @@ Rows that must not be stored carry a `reason`. `accepted` and `rejected` part th
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadledger.functions.json_values import json_text
+from roadledger.functions.json_values import json_text, parsed_once
 from roadledger.functions.predicates import state_filter
 from roadledger.schemas import COMPLAINTS, RATINGS, RECALLS, TEXT, VEHICLE
 from roadledger.sources.responses import OK, lateral_records, record_list
@@ -107,7 +107,7 @@ def _records(responses: DataFrame, feed: str, *from_request: str) -> DataFrame:
     answers = responses.where(state_filter(feed=feed, endpoint="records", http_status=OK))
     keep = ["feed", "response_id", "fetched_at", *from_request]
     unreadable = F.isnull("records")
-    opened = answers.withColumn("records", record_list()).select(
+    opened = answers.withColumn("records", parsed_once(record_list())).select(
         *keep,
         "records",
         F.when(unreadable, "no readable list").alias("reason"),

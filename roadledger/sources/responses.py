@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from roadledger.functions.json_values import json_elements, json_fields
+from roadledger.functions.json_values import json_elements, json_fields, parsed_once
 from roadledger.functions.predicates import state_filter
 
 OK = 200
@@ -52,5 +52,5 @@ def lateral_records(records: DataFrame, fields: Mapping[str, str], schema: Struc
     present = set(records.columns)
     kinds = {name: schema[name].dataType for name in fields if name not in present}
     wanted = StructType([StructField(fields[name], kind) for name, kind in kinds.items()])
-    # As a generator the record is parsed once. A projection would be copied into each later filter.
-    return records.select("*", F.inline(F.array(json_fields(F.col("record"), wanted))).alias(*kinds))
+    parsed = records.withColumn("_fields", parsed_once(json_fields(F.col("record"), wanted)))
+    return parsed.select("*", "_fields.*").toDF(*parsed.columns, *kinds).drop("_fields")

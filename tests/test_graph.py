@@ -36,7 +36,7 @@ def test_chains_hubs_and_odd_edges(spark, links_per_block):
     edges = list(pairwise(draw.sample([f"chain{n}" for n in range(300)], 300)))
     edges += [("🚗hub", f"ｚ{n}") for n in range(200)]
     edges += [(f"n{draw.randrange(150)}", f"n{draw.randrange(150)}") for _ in range(100)]
-    expected = [(node, min(group)) for group in groups_by_search(edges) for node in group - {min(group)}]
+    expected = [(node, min(group)) for group in groups_by_search(edges) for node in group]
     table = spark.createDataFrame([*edges, *edges[:9], ("self", "self"), ("n1", None)], "a string, b string")
     assert_same_rows(connected_components(table, links_per_block), expected)
 

@@ -1,7 +1,6 @@
 """The properties of the plans on which their behaviour at scale rests."""
 
 import re
-from contextlib import contextmanager
 
 import pytest
 from pyspark.sql import DataFrame
@@ -41,17 +40,6 @@ def plan_of(capsys):
     return explain
 
 
-@contextmanager
-def settings(spark, values: dict[str, str]):
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key in values:
-            spark.conf.unset(key)
-
-
 @pytest.mark.parametrize("query", JVM_ONLY, ids=lambda query: query.__name__)
 def test_no_python_no_pairing_and_no_single_task(spark, sample_dir, plan_of, query):
     assert not re.search("Python|Arrow|NestedLoop|Cartesian|SinglePartition", plan_of(query(spark, sample_dir)))
@@ -82,11 +70,13 @@ def test_a_fetch_reads_only_its_endpoint_of_the_recording(spark, sample_dir, pla
     assert "EqualNullSafe(feed,recalls), EqualNullSafe(endpoint,models)" in plan
 
 
-def test_a_record_is_parsed_once(spark, sample_dir, plan_of):
-    assert plan_of(ingestion.parse_rating_responses(spark, sample_dir)).count("StructField(OverallRating") == 1
+@pytest.mark.parametrize("query", [ingestion.parse_rating_responses, ingestion.parse_recall_responses])
+def test_bodies_and_records_are_parsed_once(spark, sample_dir, plan_of, query):
+    plan = plan_of(query(spark, sample_dir))
+    assert (plan.count("StructField(results,"), plan.count("StructField(ModelYear,")) == (1, 1)
 
 
-def test_a_hot_group_is_split_over_tasks(spark, plan_of):
+def test_a_hot_group_is_split_over_tasks(spark, configure, plan_of):
     small_scale = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
@@ -94,7 +84,7 @@ def test_a_hot_group_is_split_over_tasks(spark, plan_of):
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     }
     rows = spark.range(0, 60_000, 1, 8).withColumn("key", F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")))
-    with settings(spark, small_scale):
-        totals = with_group_totals(rows, ["key"], F.count("*").alias("size"))
-        assert totals.toArrow()["size"].to_pylist().count(20_000) == 20_000
-        assert "skew=true" in plan_of(totals)
+    configure(small_scale)
+    totals = with_group_totals(rows, ["key"], F.count("*").alias("size"))
+    assert totals.toArrow()["size"].to_pylist().count(20_000) == 20_000
+    assert "skew=true" in plan_of(totals)

@@ -42,14 +42,15 @@ def test_compaction_accounts_for_every_row_and_is_idempotent(spark, awkward_dir,
     assert_same_rows(store.read(feed.table), once.drop("copies"))
 
 
-def test_files_in_name_order_hold_the_rows_in_key_order(store_with, monkeypatch):
+def test_files_in_name_order_hold_the_rows_in_key_order(store_with, configure, monkeypatch):
+    configure({"spark.sql.shuffle.partitions": "3", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
     monkeypatch.setattr("roadledger.sources.delimited.ROWS_PER_FILE", 4)
     keys = [(year, make) for year in (999, 2024, None) for make in ("B", "a", "ｚ", "🚗", None)]
     store = store_with(ratings=[rating(7, model_year=year, make=make) for year, make in reversed(keys)])
     publish.export_dataset(store, "ratings")
     parts = sorted(Path(store.versions("exports/ratings").latest()).rglob("*.csv"))
     rows = [row for part in parts for row in csv.DictReader(part.read_text(encoding="utf-8").splitlines())]
-    assert len(parts) > 1
+    assert len(parts) > 3
     assert [(row["model_year"], row["make"]) for row in rows] == [(str(year or ""), make or "") for year, make in keys]
 
 

@@ -87,6 +87,13 @@ def test_an_error_status_is_an_answer(monkeypatch):
     assert http_get("https://service.example", 30) == (429, "wait 30 s")
 
 
+def test_the_default_transport_and_clock_work_inside_tasks(spark, tmp_path):
+    policy = FetchPolicy(tries=2, pause_seconds=0, requests_per_second=1000, workers=2)
+    [row] = dicts(LiveService(tmp_path.as_uri(), policy).fetch(rating_requests(spark, [1])))
+    assert (row["attempts"], row["http_status"]) == (2, None)
+    assert "No such file" in row["error_text"]
+
+
 def test_a_policy_must_allow_some_requests():
     with pytest.raises(ValueError):
         FetchPolicy(requests_per_second=0)
