@@ -55,7 +55,11 @@ def store_unseen(store: Store, feed: Feed, records: DataFrame, step: str | None
 def unique_complaints(store: Store, *columns: str) -> DataFrame:
     """Some columns of each complaint, once. On a compacted table this is a scan of just those columns."""
     rows = store.read(COMPLAINTS)
-    return rows.select(*columns) if store.is_compact(COMPLAINTS) else first_complaint.select(rows, columns)
+    if store.is_compact(COMPLAINTS):
+        return rows.select(*columns)
+    if store.is_large(COMPLAINTS):
+        return first_complaint.select(rows, columns)
+    return first_complaint(rows).select(*columns)
 
 
 def unique_rows(store: Store, table: Table, rule: SurvivorRule) -> DataFrame:

@@ -1,4 +1,7 @@
-"""The declared layout of every table. Nothing is inferred, so an empty batch cannot change a schema."""
+"""The declared layout of every table. Nothing is inferred, so an empty batch cannot change a schema.
+
+Years and dates are kept as the text that the service sent. A model year of 9999 means that it is unknown.
+"""
 
 from dataclasses import dataclass
 
@@ -36,8 +39,7 @@ def layout(*fields: T.StructField, **columns: T.DataType) -> T.StructType:
 _VEHICLE = layout(model_year=TEXT, make=TEXT, model=TEXT)
 _REQUEST = layout(feed=TEXT, endpoint=TEXT, model_year=TEXT, make=TEXT, model=TEXT, vehicle_id=LONG)
 
-# Records
-
+# Owner complaints, under the vehicle that was requested. `products` is JSON; `components` is comma-separated.
 COMPLAINTS = Table(
     "complaints",
     layout(
@@ -61,6 +63,7 @@ COMPLAINTS = Table(
     key=("odi_number",),
 )
 
+# Crash-test results, one row per tested variant and fetch. Stars are `1` to `5` or `Not Rated`.
 RATINGS = Table(
     "ratings",
     layout(
@@ -93,6 +96,7 @@ RATINGS = Table(
     key=("vehicle_id",),
 )
 
+# Recall records per campaign, vehicle and component. `action_number` names a related investigation.
 RECALLS = Table(
     "recalls",
     layout(
@@ -114,6 +118,7 @@ RECALLS = Table(
     key=("campaign_number", *VEHICLE),
 )
 
+# Defect investigations per vehicle, component and campaign (`campno`), opened on `odate` and closed on `cdate`.
 INVESTIGATIONS = Table(
     "investigations",
     layout(
@@ -131,6 +136,7 @@ INVESTIGATIONS = Table(
     ),
 )
 
+# A parent company's complaints per vehicle sold, as a fraction, repeated for each of its makes.
 COMPLAINT_RATE = Table(
     "complaint_rate",
     layout(
@@ -144,45 +150,49 @@ COMPLAINT_RATE = Table(
     ),
 )
 
-# Raw inputs
-
+# The hand-kept sales per parent company (`umbrella`) and year. `automaker` lists its makes, comma-separated.
 CAR_SALES = Table(
     "car_sales",
     layout(automaker=TEXT, umbrella=TEXT, sales_year=LONG, sold_autos=LONG, sales_status=TEXT, world_rank=LONG),
 )
 
+# Downloaded archives of the investigation file, each with the layout sheet that came with it.
 INVESTIGATION_DROPS = Table(
     "investigation_drops",
     layout(drop_id=LONG, file_name=TEXT, zip_bytes=T.BinaryType(), dictionary_text=TEXT),
     key=("drop_id",),
 )
 
+# Recorded tries of requests to the service. `http_status` is null if no answer came.
 API_RESPONSES = Table(
     "api_responses",
     layout(*layout(response_id=LONG), *_REQUEST, fetched_at=INSTANT, http_status=INT, error_text=TEXT, body_text=TEXT),
     key=("response_id",),
 )
 
-# The state of the crawl
-
+# The model years that each feed listed last.
 MODEL_YEARS = Table("model_years", layout(feed=TEXT, model_year=TEXT), key=("feed", "model_year"))
 
+# Every make, model and variant that was ever listed. `endpoint` says which of the three an entry is.
 VEHICLE_CATALOG = Table(
     "vehicle_catalog", layout(*_REQUEST, vehicle_description=TEXT), key=(*REQUEST, "vehicle_description")
 )
 
+# When a make's models were last listed, and how many came.
 MAKE_TRACKER = Table(
     "make_tracker",
     layout(feed=TEXT, model_year=TEXT, make=TEXT, last_updated=INSTANT, record_count=LONG),
     key=("feed", "model_year", "make"),
 )
 
+# When a vehicle's complaints, recalls or variants were last fetched, and how many came.
 MODEL_TRACKER = Table(
     "model_tracker",
     layout(*layout(feed=TEXT), *_VEHICLE, vehicle_id=LONG, last_updated=INSTANT, record_count=LONG),
     key=("feed", *VEHICLE, "vehicle_id"),
 )
 
+# When a variant's rating was last fetched, and whether it had one.
 RATING_TRACKER = Table(
     "rating_tracker",
     layout(
@@ -198,28 +208,32 @@ RATING_TRACKER = Table(
     key=("vehicle_id",),
 )
 
+# The keys that each run found due.
 ISSUED_REQUESTS = Table("issued_requests", layout(*_REQUEST, run_at=INSTANT))
 
+# Every response that a crawl got, as it came.
 LANDED_RESPONSES = Table("landed_responses", layout(*API_RESPONSES.schema, attempts=INT))
 
-# What was set aside, and why
-
+# Records and, where `record_index` is null, whole bodies that could not be used.
 REJECTED_RESPONSES = Table(
     "rejected_responses", layout(feed=TEXT, response_id=LONG, record_index=INT, reason=TEXT, payload=TEXT)
 )
 
+# Records and, where `cells` is null, whole drops that the last load left out.
 REJECTED_INVESTIGATIONS = Table("rejected_investigations", layout(drop_id=LONG, reason=TEXT, cells=T.ArrayType(TEXT)))
 
+# The rows in which the last validation found a malformed year or date.
 MALFORMED_VALUES = Table("malformed_values", layout(table_name=TEXT, column_name=TEXT, value=TEXT, row_json=TEXT))
 
-# Kept up to date by the streams
-
+# The running counts behind the streamed complaint rate.
 COMPLAINT_COUNTS = Table(
     "complaint_counts", layout(make=TEXT, model_year=TEXT, complaint_count=LONG), key=("make", "model_year")
 )
 
+# The vehicles under which the response stream met each complaint that it added.
 COMPLAINT_SIGHTINGS = Table("complaint_sightings", layout(*_VEHICLE, odi_number=LONG), key=(*VEHICLE, "odi_number"))
 
+# What the response stream has seen for each requested vehicle.
 VEHICLE_TALLY = Table(
     "vehicle_tally",
     layout(
@@ -233,6 +247,7 @@ VEHICLE_TALLY = Table(
     key=VEHICLE,
 )
 
+# Tries by outcome, per window of time.
 FETCH_HEALTH = Table(
     "fetch_health",
     layout(
@@ -248,6 +263,7 @@ FETCH_HEALTH = Table(
     key=("feed", "endpoint", "window_start"),
 )
 
+# Complaints about an incident under a do-not-drive or park-outside recall.
 RECALL_ALERTS = Table(
     "recall_alerts", layout(odi_number=LONG, campaign_number=TEXT), key=("odi_number", "campaign_number")
 )

@@ -10,10 +10,20 @@ class Files:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._configuration = spark._jsc.hadoopConfiguration()
 
+    def absolute(self, path: str) -> str:
+        """The path with its scheme, in a form that means the same from any working directory."""
+        system, located = self._locate(path)
+        return system.makeQualified(located).toString()
+
     def exists(self, path: str) -> bool:
         system, located = self._locate(path)
         return system.exists(located)
 
+    def size(self, path: str) -> int:
+        """The bytes in a file, or in all files under a folder."""
+        system, located = self._locate(path)
+        return system.getContentSummary(located).getLength()
+
     def glob(self, pattern: str) -> list[str]:
         """The paths that match a pattern with wildcards."""
         system, located = self._locate(pattern)

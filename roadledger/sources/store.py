@@ -1,24 +1,31 @@
 """Named Parquet tables that a stopped job leaves readable and a restarted job can pick up."""
 
+import os
 from collections.abc import Callable, Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadledger.operators.columns import conform, pad_columns
 from roadledger.operators.dedup import distinct_on
-from roadledger.operators.joins import matching_keys, new_keys
+from roadledger.operators.joins import join_on, matching_keys, new_keys
 from roadledger.operators.sets import union_all
 from roadledger.schemas import TABLES, Table
 from roadledger.sources.files import Files
 from roadledger.sources.versions import Version, Versions
 
+Location = str | os.PathLike
+
 _INPUTS_NOTE = "_INPUTS"
 _APPEND, _EXTEND, _UPSERT, _REPLACE, _COMPACT = "append", "extend", "upsert", "replace", "compact"
 
 # Reads pay for each pending upsert, so after this many the table is written out whole.
 MAX_PENDING_UPSERTS = 16
 
+# From about this size on, an extra pass that spares a table a shuffle saves more than it costs.
+LARGE_TABLE_BYTES = 32 * 2**20
+
 
 class Store:
     """Tables under `root`, each the sum of its write-once versions since it was last written whole.
@@ -30,25 +37,25 @@ class Store:
     Writes return their own rows as stored.
     """
 
-    def __init__(self, spark: SparkSession, root: str, inputs: str | None = None):
+    def __init__(self, spark: SparkSession, root: Location, inputs: Location | None = None):
         self.spark = spark
-        self.root = root.rstrip("/")
-        self.inputs = inputs
+        self.root = os.fspath(root).rstrip("/")
+        self.inputs = os.fspath(inputs) if inputs else None
         self._files = Files(spark)
-        if inputs and not self._files.exists(inputs):
+        if self.inputs and not self._files.exists(self.inputs):
             raise FileNotFoundError(f"no input folder {inputs}")
 
     @classmethod
-    def open(cls, spark: SparkSession, root: str, inputs: str | None = None) -> "Store":
+    def open(cls, spark: SparkSession, root: Location, inputs: Location | None = None) -> "Store":
         """A store that lasts beyond this process. It remembers its inputs, since its tables may still rest on them."""
-        files, note = Files(spark), f"{root}/{_INPUTS_NOTE}"
-        if not files.exists(note):
-            store = cls(spark, root, inputs)
-            files.write_note(note, inputs or "")
-            return store
-        remembered = files.read_note(note) or None
-        if inputs not in (None, remembered):
-            raise ValueError(f"{root} was started from {remembered or 'nothing'}, not from {inputs}")
+        store = cls(spark, root, inputs)
+        note = f"{store.root}/{_INPUTS_NOTE}"
+        given = store._files.absolute(store.inputs) if inputs else ""
+        if not store._files.exists(note):
+            store._files.write_note(note, given)
+        remembered = store._files.read_note(note)
+        if given not in ("", remembered):
+            raise ValueError(f"{root} was started from {remembered or 'nothing'}, not from {given}")
         return cls(spark, root, remembered)
 
     def read(self, table: Table) -> DataFrame:
@@ -78,10 +85,13 @@ class Store:
     def extend(self, table: Table, rows: DataFrame, step: str | None = None) -> DataFrame:
         """Append those of the rows, one per key, whose key is not stored yet. A compact table stays compact."""
         self._fold_upserts(table, at_least=1)
-        stored = self.read(table).select(*table.key)
-        # Narrowing to the keys at hand first lets Spark check a small batch without shuffling the table's keys.
-        taken = matching_keys(stored if self.is_compact(table) else stored.distinct(), rows, table.key)
-        return self._write(table, _EXTEND, conform(new_keys(rows, taken, table.key), table.schema), step)
+        taken = self.read(table).select(*table.key)
+        if not self.is_compact(table):
+            taken = taken.distinct()
+        if self.is_large(table):
+            # Narrowing to the keys at hand lets Spark check a small batch without shuffling the table's keys.
+            taken = matching_keys(taken, rows, table.key)
+        return self._write(table, _EXTEND, conform(join_on(rows, taken, table.key, "left_anti"), table.schema), step)
 
     def upsert(self, table: Table, rows: DataFrame, step: str | None = None) -> DataFrame:
         """Put rows, one per key, in the place of the stored rows of those keys, writing only them."""
@@ -100,6 +110,11 @@ class Store:
         """Whether the table is known to have one row per key, so that readers need not look for repeats."""
         return all(_kind(version) in (_COMPACT, _EXTEND, _UPSERT) for version in self._live(table))
 
+    def is_large(self, table: Table) -> bool:
+        """Whether the table's files take `LARGE_TABLE_BYTES` or more."""
+        running_sizes = accumulate(self._files.size(version.path) for version in self._live(table))
+        return any(size >= LARGE_TABLE_BYTES for size in running_sizes)
+
     def is_rewritten(self, table: Table) -> bool:
         """Whether the table was ever written whole, and so no longer rests on the input folder."""
         return any(_is_whole(version) for version in self.versions(table.name).complete())

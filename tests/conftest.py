@@ -59,9 +59,13 @@ def awkward_dir(tmp_path_factory) -> str:
     return write_awkward_inputs(tmp_path_factory.mktemp("awkward"))
 
 
-@pytest.fixture(scope="session", params=["awkward_dir", "sample_dir"])
-def data_dir(request) -> str:
-    return request.getfixturevalue(request.param)
+@pytest.fixture(scope="module", params=["awkward_dir", "sample_dir"])
+def data_dir(request) -> Iterator[str]:
+    """Both sets of tables. The awkward ones count as large, so that they meet the plans that are used at scale."""
+    with pytest.MonkeyPatch.context() as patch:
+        if request.param == "awkward_dir":
+            patch.setattr("roadledger.sources.store.LARGE_TABLE_BYTES", 0)
+        yield request.getfixturevalue(request.param)
 
 
 @pytest.fixture

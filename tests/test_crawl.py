@@ -10,9 +10,9 @@ from roadledger import Store, schemas
 from roadledger.plans import backlog
 from roadledger.plans.crawl import refresh_feed
 from roadledger.plans.daily import run_daily
-from roadledger.plans.feeds import COMPLAINT_FEED
+from roadledger.plans.feeds import COMPLAINT_FEED, compact_feed
 from roadledger.queries import crawling, crawling_sql
-from roadledger.queries.defaults import RUN, recorded_service
+from roadledger.queries.defaults import RUN, recorded_service, working_store
 from roadledger.sources.records import RATING_FIELDS
 from roadledger.sources.service import RecordedService
 from tests.builders import NOW, VEHICLE_A, VEHICLE_B, ago, complaint, frame, rating, response, tracked
@@ -107,6 +107,14 @@ def test_later_runs_fetch_only_what_is_due_and_add_no_repeats(spark, store):
     assert not store.is_rewritten(schemas.COMPLAINTS)
 
 
+def test_adding_only_unseen_complaints_gives_the_same_table_as_rewriting(spark, sample_dir):
+    store = working_store(spark, sample_dir)
+    compact_feed(store, COMPLAINT_FEED)
+    complaints = refresh_feed(store, recorded_service(store), RUN, COMPLAINT_FEED)
+    assert_matches_sql(complaints, crawling_sql.REFRESH_COMPLAINTS, sample_dir)
+    assert store.superseded(schemas.COMPLAINTS) == []
+
+
 def test_catching_up_goes_on_after_the_last_finished_day(store_with):
     tracker = [tracked("complaints", ago(days=9)), tracked("complaints", ago(days=3), **VEHICLE_B)]
     store = store_with(api_responses=COMPLAINT_RECORDING, model_tracker=tracker, complaints=[complaint(1)] * 2)

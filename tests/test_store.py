@@ -52,8 +52,11 @@ def test_a_table_can_be_replaced_with_a_function_of_itself(store, notes):
     assert not store.is_compact(NOTES)
 
 
-def test_extending_adds_only_unknown_keys_and_keeps_a_table_compact(store, notes):
+@pytest.mark.parametrize("large_from", [1, 2**20])
+def test_extending_adds_only_unknown_keys_and_keeps_a_table_compact(store, notes, monkeypatch, large_from):
+    monkeypatch.setattr("roadledger.sources.store.LARGE_TABLE_BYTES", large_from)
     store.extend(NOTES, notes(("a", 1), (None, 1)))
+    assert store.is_large(NOTES) == (large_from == 1)
     assert_same_rows(store.extend(NOTES, notes(("a", 2), (None, 2), ("b", 2))), [("b", 2)])
     assert_same_rows(store.read(NOTES), [("a", 1), (None, 1), ("b", 2)])
     assert store.is_compact(NOTES)
@@ -96,8 +99,8 @@ def test_inputs_are_only_read(spark, store_with):
 
 def test_a_store_remembers_what_it_was_started_from(spark, store_with, tmp_path):
     inputs = store_with(complaints=[complaint(1)]).inputs
-    Store.open(spark, str(tmp_path), inputs)
-    assert Store.open(spark, str(tmp_path)).read(COMPLAINTS).count() == 1
+    for named in (inputs, None, f"{inputs}/", Path(inputs)):
+        assert Store.open(spark, tmp_path, named).read(COMPLAINTS).count() == 1
     with pytest.raises(ValueError, match="was started from"):
         Store.open(spark, str(tmp_path), store_with().inputs)
 
