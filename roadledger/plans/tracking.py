@@ -1,10 +1,12 @@
 """Keeping the stored catalog and trackers in step with what was fetched."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadledger.concurrency import run_together
 from roadledger.config import RunConfig
 from roadledger.functions.predicates import any_of, state_filter
 from roadledger.operators.joins import new_keys
@@ -20,6 +22,7 @@ from roadledger.operators.trackers import (
     tracker_register,
 )
 from roadledger.schemas import MODEL_YEARS, VEHICLE_CATALOG
+from roadledger.scratch import materialize
 from roadledger.sources.listings import catalog_entries
 from roadledger.sources.responses import rated_flag, rows_per_request
 from roadledger.sources.store import Store
@@ -62,13 +65,22 @@ def merge_listing(store: Store, feed: str, endpoint: str, entries: DataFrame, st
         store.replace(VEHICLE_CATALOG, merge_catalog(catalog, entries).drop("is_new"), step)
 
 
-def register_keys(
-    store: Store, tracker: Tracker, catalog: DataFrame, as_of: datetime, step: str | None = None
-) -> DataFrame:
-    """Add the catalog's unknown keys to a tracker, creating it if need be. Returns the entries they came from."""
+def register_keys(store: Store, tracker: Tracker, catalog: DataFrame, as_of: datetime, step: str | None = None) -> None:
+    """Add the unknown keys among some catalog entries to one tracker, creating it if need be."""
     added = tracker_register(tracker, store.read(tracker.table), catalog, as_of)
     store.append(tracker.table, tracker.as_rows(added), step)
-    return added
+
+
+def register_catalog(store: Store, as_of: datetime) -> DataFrame:
+    """Add all unknown keys of the stored catalog to their trackers. Returns their entries, labelled `tracker`."""
+    catalog = store.read(VEHICLE_CATALOG)
+
+    def register(tracker: Tracker) -> DataFrame:
+        added = materialize(tracker_register(tracker, store.read(tracker.table), catalog, as_of), "new_keys")
+        store.append(tracker.table, tracker.as_rows(added))
+        return added.select(F.lit(tracker.name).alias("tracker"), "*").drop("endpoint")
+
+    return union_all(*run_together(store.spark, *(partial(register, tracker) for tracker in TRACKERS)))
 
 
 def acknowledge(

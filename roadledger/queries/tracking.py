@@ -3,15 +3,13 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from roadledger.concurrency import run_together
-from roadledger.operators.sets import union_all
-from roadledger.operators.trackers import MAKES, MODELS, TRACKERS, VARIANTS, Tracker
+from roadledger.operators.trackers import MAKES, MODELS, VARIANTS
 from roadledger.plans import due
-from roadledger.plans.tracking import acknowledge, all_trackers, merge_listings, register_keys
+from roadledger.plans.tracking import acknowledge, all_trackers, merge_listings, register_catalog
 from roadledger.queries.defaults import RUN, with_text_times, working_store
-from roadledger.schemas import API_RESPONSES, MODEL_TRACKER, VEHICLE_CATALOG
+from roadledger.schemas import API_RESPONSES, MODEL_TRACKER
 
 
 def merge_catalogs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,14 +20,7 @@ def merge_catalogs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def register_tracker_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the catalog's unknown keys to the three trackers, and return what was added."""
-    store = working_store(spark, data_dir)
-    catalog = store.read(VEHICLE_CATALOG)
-
-    def register(tracker: Tracker) -> DataFrame:
-        return register_keys(store, tracker, catalog, RUN.as_of).select(F.lit(tracker.name).alias("tracker"), "*")
-
-    added = run_together(spark, *(partial(register, tracker) for tracker in TRACKERS))
-    return with_text_times(union_all(*added).drop("endpoint"))
+    return with_text_times(register_catalog(working_store(spark, data_dir), RUN.as_of))
 
 
 def due_complaint_models(spark: SparkSession, data_dir: str) -> DataFrame:
