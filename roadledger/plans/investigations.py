@@ -51,18 +51,18 @@ def load_investigations(store: Store, drops: DataFrame) -> DataFrame:
 
     Returns the loaded rows, with the `drop_id` of each.
     """
-    chunks = materialize(_open(drops), "unzipped")
+    records = materialize(_records(_open(drops)), "unzipped")
     _, loaded = run_together(
         store.spark,
-        lambda: store.replace(REJECTED_INVESTIGATIONS, _rejected(chunks)),
-        lambda: store.replace(INVESTIGATIONS, _accepted(chunks)),
+        lambda: store.replace(REJECTED_INVESTIGATIONS, _rejected(records)),
+        lambda: store.replace(INVESTIGATIONS, _accepted(records)),
     )
     return loaded
 
 
 def read_investigations(drops: DataFrame) -> DataFrame:
     """The rows that `load_investigations` would store, without storing anything."""
-    return _accepted(_open(drops))
+    return _accepted(_records(_open(drops)))
 
 
 def audit_archives(drops: DataFrame) -> DataFrame:
@@ -81,30 +81,41 @@ def audit_archives(drops: DataFrame) -> DataFrame:
 
 
 def _open(drops: DataFrame) -> DataFrame:
-    """Chunks of records, each with its drop's field `names` and `verdict`."""
-    chunks = zip_scan(drops.select("drop_id", field_names("dictionary_text").alias("names"), "zip_bytes"), MEMBER)
+    """Blocks of records, each with its drop's field `names` and `verdict`."""
+    blocks = zip_scan(drops.select("drop_id", field_names("dictionary_text").alias("names"), "zip_bytes"), MEMBER)
     verdict = (
         F.when(F.isnull("member_count"), "bad_archive")
         .when(F.isnull("records"), "no_member")
         .when(F.sort_array("names") != F.lit(sorted(FIELD_NAMES.values())), "bad_dictionary")
         .otherwise("ok")
     )
-    return chunks.withColumn("verdict", verdict)
+    return blocks.withColumn("verdict", verdict)
 
 
-def _accepted(chunks: DataFrame) -> DataFrame:
-    """Cells are found by the drop's own sheet. Those that a short record lacks are null."""
-    places = F.array(*(F.array_position("names", field).cast("int") for field in FIELD_NAMES.values()))
-    usable = chunks.where(state_filter(verdict="ok")).withColumn("places", places)
-    records = usable.select("drop_id", "places", F.explode("records").alias("cells")).where(F.size("cells") <= _WIDTH)
-    cells = (F.try_element_at("cells", F.col("places")[index]) for index in range(_WIDTH))
-    return records.select("drop_id", *(null_if_missing(cell).alias(name) for name, cell in zip(FIELD_NAMES, cells)))
+def _records(blocks: DataFrame) -> DataFrame:
+    """One row per record of a usable drop and per block of any other, with a `reason` if it cannot be loaded.
 
-
-def _rejected(chunks: DataFrame) -> DataFrame:
+    Cells are found by the drop's own sheet. Those that a short record lacks are null.
+    """
     usable = state_filter(verdict="ok")
-    records = chunks.where(usable).select("drop_id", F.explode("records").alias("cells"))
-    return union_all(
-        chunks.where(~usable).select("drop_id", F.col("verdict").alias("reason")).distinct(),
-        records.where(F.size("cells") > _WIDTH).withColumn("reason", F.lit("too_many_cells")),
+    places = F.array(*(F.array_position("names", field).cast("int") - 1 for field in FIELD_NAMES.values()))
+    listed = F.when(usable, F.col("records")).otherwise(F.array(F.lit(None)))
+    records = blocks.withColumn("places", places).withColumn("cells", F.explode(listed))
+    too_long = F.size("cells") > _WIDTH
+    values = (null_if_missing(F.get("cells", F.col("places")[index])) for index in range(_WIDTH))
+    return records.select(
+        "drop_id",
+        F.when(~usable, F.col("verdict")).when(too_long, "too_many_cells").alias("reason"),
+        F.when(too_long, F.col("cells")).alias("cells"),
+        *(value.alias(name) for name, value in zip(FIELD_NAMES, values)),
     )
+
+
+def _accepted(records: DataFrame) -> DataFrame:
+    return records.where(F.isnull("reason")).drop("reason", "cells")
+
+
+def _rejected(records: DataFrame) -> DataFrame:
+    """Every rejected record, and each rejected drop once."""
+    rows = records.where(F.isnotnull("reason")).select(*REJECTED_INVESTIGATIONS.columns)
+    return union_all(rows.where(F.isnotnull("cells")), rows.where(F.isnull("cells")).distinct())

@@ -1,6 +1,10 @@
-"""Tab-separated records out of ZIP archives, which Spark cannot open by itself."""
+"""Tab-separated records out of ZIP archives, which Spark cannot open by itself.
 
-import csv
+An archive can only be inflated from its start, so that much is one task. The task only cuts the text into blocks
+of whole records. These are spread over the cluster and split into cells there, however large one archive is.
+"""
+
+import codecs
 import io
 import lzma
 import re
@@ -8,29 +12,30 @@ import sys
 import zipfile
 import zlib
 from collections.abc import Iterator
-from itertools import islice
 from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import ArrayType
 
 from roadledger.schemas import INT, TEXT, layout
 
 # Tasks receive this module's code with their closure, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-RECORDS_PER_CHUNK = 2_000
+BLOCK_BYTES = 2**18
 
-_CHUNK = layout(member_count=INT, records=ArrayType(ArrayType(TEXT)))
-_DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, OSError, RuntimeError, ValueError)
+# A cell that starts with a quote may hold tabs, line breaks and doubled quotes up to its closing one. Any other
+# quote is plain text, and so is a carriage return that no line feed follows.
+_INSIDE_QUOTES = r'(?:[^"]++|"")*+'
+_CELL = rf'(?:"{_INSIDE_QUOTES}"?+)?+(?:[^\t\r\n]++|\r(?!\n))*+'
+_RECORD = rf"{_CELL}(?:\t{_CELL})*+"
+_WHOLE_RECORDS = re.compile(rf"(?:{_RECORD}\r?\n)*+".encode())
 
-# `csv` would end a record at a lone carriage return. It is shown a code point that no decoded text holds instead.
-_LONE_RETURN = re.compile(r"\r(?!\n)")
-_MASK = "\ud800"
+_BLOCK = layout(member_count=INT, text=TEXT)
+_DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, OSError, RuntimeError, ValueError)
 
 
 def read_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
@@ -39,61 +44,65 @@ def read_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
     return files.select("path", F.regexp_replace("path", r"/[^/]*\z", "").alias("folder"), "content")
 
 
-def zip_scan(archives: DataFrame, member: str, records_per_chunk: int = RECORDS_PER_CHUNK) -> DataFrame:
+def zip_scan(archives: DataFrame, member: str, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Replace `zip_bytes` with `member_count` and `records`, a list of the member's records, each a list of cells.
 
-    A member is streamed, and gives as many rows as its records need, at least one. `records` is null
-    if the member is absent, and `member_count` is null too if the archive is damaged anywhere.
+    A member gives one row per block, and at least one. `records` is null if the member is absent, and
+    `member_count` is null too if the archive is damaged anywhere.
     """
-    carried = archives.drop("zip_bytes").schema
-    chunk = to_arrow_schema(_CHUNK)
-
-    def assemble(batch: pa.RecordBatch, origins: list[int], chunks: list[dict]) -> pa.RecordBatch:
-        columns = batch.select(carried.names).take(origins).columns + pa.RecordBatch.from_pylist(chunks, chunk).columns
-        return pa.record_batch(columns, names=carried.names + chunk.names)
-
-    def open_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            origins, chunks, held = [], [], 0
-            for index, content in enumerate(batch["zip_bytes"]):
-                for piece in _chunks(content.as_py(), member, records_per_chunk):
-                    origins.append(index)
-                    chunks.append(piece)
-                    held += len(piece.get("records", ()))
-                    if held >= records_per_chunk:
-                        yield assemble(batch, origins, chunks)
-                        origins, chunks, held = [], [], 0
-            if chunks:
-                yield assemble(batch, origins, chunks)
-
-    # Archives inflate many times over, so they are spread by their size first, however they were stored.
-    return archives.hint("rebalance").mapInArrow(open_partition, layout(*carried, *_CHUNK))
-
-
-def _chunks(content: bytes, member: str, size: int) -> Iterator[dict]:
+    schema = layout(*archives.drop("zip_bytes").schema, *_BLOCK)
+    arrow_schema = to_arrow_schema(schema)
+
+    def inflate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pending, held = [], 0
+        for archive in (row for batch in batches for row in batch.to_pylist()):
+            for member_count, text in _open(archive.pop("zip_bytes"), member, block_bytes):
+                pending.append({**archive, "member_count": member_count, "text": text})
+                held += len(text or "") + 1
+                if held >= block_bytes:
+                    yield pa.RecordBatch.from_pylist(pending, arrow_schema)
+                    pending, held = [], 0
+        yield pa.RecordBatch.from_pylist(pending, arrow_schema)
+
+    blocks = archives.hint("rebalance").mapInArrow(inflate, schema).hint("rebalance")
+    records = F.array_remove(F.regexp_extract_all("text", F.lit(rf"({_RECORD})(?:\r?\n|\z)"), 1), "")
+    return blocks.withColumn("records", F.transform(records, _cells)).drop("text")
+
+
+def _cells(record: Column) -> Column:
+    def unquote(cell: Column) -> Column:
+        # After the opening quote, two quotes stand for one. A single one closes, and the rest is plain text.
+        unquoted = F.regexp_replace(F.substr(cell, F.lit(2)), r'(?s)"(?:(")|(.*))', "$1$2")
+        return F.when(cell.startswith('"'), unquoted).otherwise(cell)
+
+    cells = F.regexp_extract_all(F.concat(F.lit("\t"), record), F.lit(rf"\t({_CELL})"), 1)
+    return F.when(record.contains('"'), F.transform(cells, unquote)).otherwise(F.split(record, "\t"))
+
+
+def _open(content: bytes, member: str, block_bytes: int) -> Iterator[tuple[int | None, str | None]]:
     try:
         archive = zipfile.ZipFile(io.BytesIO(content))
         # Checksums are verified up front, so that a damaged archive never yields a part of its records.
-        intact = archive.testzip() is None
+        member_count = len(archive.infolist()) if archive.testzip() is None else None
     except _DAMAGE:
-        intact = False
-    if not intact:
-        yield {}
-        return
-    counted = {"member_count": len(archive.infolist())}
-    if member not in archive.namelist():
-        yield counted
+        member_count = None
+    if member_count is None or member not in archive.namelist():
+        yield member_count, None
         return
     with archive.open(member) as stream:
-        records = _records(stream)
-        yield {**counted, "records": list(islice(records, size))}
-        while more := list(islice(records, size)):
-            yield {**counted, "records": more}
-
-
-def _records(stream: BinaryIO) -> Iterator[list[str]]:
-    csv.field_size_limit(2**31 - 1)
-    lines = io.TextIOWrapper(stream, encoding="utf-8-sig", errors="replace", newline="\n")
-    for cells in csv.reader((_LONE_RETURN.sub(_MASK, line) for line in lines), delimiter="\t"):
-        if cells:
-            yield [cell.replace(_MASK, "\r") for cell in cells]
+        for block in _blocks(stream, block_bytes):
+            yield member_count, block.decode(errors="replace")
+
+
+def _blocks(stream: BinaryIO, size: int) -> Iterator[bytes]:
+    text = stream.read(size).removeprefix(codecs.BOM_UTF8)
+    while True:
+        end = _WHOLE_RECORDS.match(text).end()
+        # Reads grow with a record that is longer than a block, so that it is not searched over and over.
+        more = stream.read(max(size, len(text) - end))
+        if not more:
+            yield text
+            return
+        if end:
+            yield text[:end]
+        text = text[end:] + more

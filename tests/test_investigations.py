@@ -1,14 +1,21 @@
 """Archives, their layout sheets, and the load."""
 
+import csv
+import io
 import json
 import zipfile
+from itertools import product
+
+import pytest
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from roadledger.plans.investigations import MEMBER, audit_archives, load_investigations, read_drops
 from roadledger.queries import building_blocks, ingestion, monitoring
 from roadledger.schemas import INVESTIGATION_DROPS, INVESTIGATIONS, REJECTED_INVESTIGATIONS
 from roadledger.sources.archives import zip_scan
 from roadledger.sources.dictionary import dictionary_fields
-from tests.builders import archive, dicts, drop, frame, layout_sheet, read_rows
+from tests.builders import archive, drop, frame, layout_sheet, read_rows
 from tests.comparison import assert_same_rows
 from tests.drops_by_hand import loaded_rows, open_drops
 
@@ -21,13 +28,25 @@ def test_only_lines_of_four_pieces_are_fields(spark):
     assert_same_rows(dictionary_fields(drops, "drop_id", "dictionary_text"), expected)
 
 
-def test_a_member_is_streamed_whole_in_chunks(spark):
-    long_cell = "x" * 300_000
-    text = f'a\rb\t5" \\\r\n\r\n"q\t""\r\n"\t\n{long_cell}\n""\nlast'
-    drops = frame(spark, INVESTIGATION_DROPS, [drop(1, text), drop(2)]).select("drop_id", "zip_bytes")
-    chunks = sorted(dicts(zip_scan(drops, MEMBER, records_per_chunk=2)), key=lambda chunk: chunk["drop_id"])
-    expected = [[["a\rb", '5" \\'], ['q\t"\r\n', ""]], [[long_cell], [""]], [["last"]], []]
-    assert [chunk["records"] for chunk in chunks] == expected
+def scanned_records(spark, texts: list[str], block_bytes: int) -> DataFrame:
+    drops = frame(spark, INVESTIGATION_DROPS, [drop(number, text) for number, text in enumerate(texts)])
+    return zip_scan(drops.select("drop_id", "zip_bytes"), MEMBER, block_bytes).select("drop_id", F.explode("records"))
+
+
+@pytest.mark.parametrize("block_bytes", [5, 2**20])
+def test_a_member_is_read_whole_wherever_its_blocks_end(spark, block_bytes):
+    long_cell = 'x"\n' * 100_000
+    quoted = long_cell.replace('"', '""')
+    text = f'\ufeffa\rb\t5" \\\r\n\r\n"q\t""\r\n"\t\n"{quoted}"\n""\nlast'
+    expected = [["a\rb", '5" \\'], ['q\t"\r\n', ""], [long_cell], [""], ["last"]]
+    assert_same_rows(scanned_records(spark, [text, ""], block_bytes), [(0, cells) for cells in expected])
+
+
+def test_every_short_text_is_split_as_the_csv_module_does(spark):
+    texts = ["".join(pieces) + "\nend" for pieces in product(['"', "\t", "\n", "\r\n", "é"], repeat=5)]
+    readers = (csv.reader(io.StringIO(text, newline=""), delimiter="\t") for text in texts)
+    expected = [(number, cells) for number, reader in enumerate(readers) for cells in reader if cells]
+    assert_same_rows(scanned_records(spark, texts, block_bytes=3), expected)
 
 
 def test_an_archive_with_a_bad_checksum_gives_no_records(spark):
