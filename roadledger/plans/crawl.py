@@ -96,7 +96,7 @@ class Crawl:
         merged = union_all(known.select(F.lit(True).alias("is_known"), "*"), entries)
         run_together(
             self.store.spark,
-            lambda: tracking.merge_listing(self.store, feed, endpoint, entries, step),
+            lambda: tracking.add_listing(self.store, feed, endpoint, entries, step),
             lambda: tracking.register_keys(self.store, tracker, merged, self.run.as_of, step),
         )
 

@@ -47,12 +47,12 @@ def replace_years(store: Store, years: DataFrame, step: str | None = None) -> No
     store.replace(MODEL_YEARS, union_all(new_keys(store.read(MODEL_YEARS), years, ["feed"]), years), step)
 
 
-def merge_listings(store: Store, responses: DataFrame) -> DataFrame:
+def merge_all_listings(store: Store, responses: DataFrame) -> DataFrame:
     """Rewrite the catalog, without repeats, with all that any responses list. Returns it, with `is_new`."""
     return store.replace(VEHICLE_CATALOG, merge_catalog(store.read(VEHICLE_CATALOG), catalog_entries(responses)))
 
 
-def merge_listing(store: Store, feed: str, endpoint: str, entries: DataFrame, step: str | None = None) -> None:
+def add_listing(store: Store, feed: str, endpoint: str, entries: DataFrame, step: str | None = None) -> None:
     """Add the entries of one listing to the catalog.
 
     The first merge rewrites the catalog, to drop the repeats it may have come with. Later ones append what is new.

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from roadledger.concurrency import run_together
 from roadledger.operators.trackers import MAKES, MODELS, VARIANTS
 from roadledger.plans import due
-from roadledger.plans.tracking import acknowledge, all_trackers, merge_listings, register_catalog
+from roadledger.plans.tracking import acknowledge, all_trackers, merge_all_listings, register_catalog
 from roadledger.queries.defaults import RUN, with_text_times, working_store
 from roadledger.schemas import API_RESPONSES, MODEL_TRACKER
 
@@ -15,7 +15,7 @@ from roadledger.schemas import API_RESPONSES, MODEL_TRACKER
 def merge_catalogs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge every recorded listing into the catalog, and return it with its new entries marked."""
     store = working_store(spark, data_dir)
-    return merge_listings(store, store.read(API_RESPONSES))
+    return merge_all_listings(store, store.read(API_RESPONSES))
 
 
 def register_tracker_keys(spark: SparkSession, data_dir: str) -> DataFrame:
