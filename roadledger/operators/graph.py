@@ -27,7 +27,7 @@ LINKS_PER_BLOCK = 1_000_000
 
 
 def connected_components(edges: DataFrame, links_per_block: int = LINKS_PER_BLOCK) -> DataFrame:
-    """Given two text columns of linked nodes, each `node` with the smallest node of its `component`.
+    """Given two columns of linked names or numbers, each `node` with the smallest node of its `component`.
 
     An edge with a null end, or from a node to itself, is ignored.
     """
@@ -37,6 +37,15 @@ def connected_components(edges: DataFrame, links_per_block: int = LINKS_PER_BLOC
     return stars.union(stars.select("parent").distinct().select("parent", "parent")).toDF("node", "component")
 
 
+def merge_sets(root: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """Given the smallest member of each index's set, the same once the sets of each pair of indexes are joined."""
+    while not np.array_equal(root[first], root[second]):
+        np.minimum.at(root, np.maximum(root[first], root[second]), np.minimum(root[first], root[second]))
+        while not np.array_equal(root[root], root):
+            root = root[root]
+    return root
+
+
 def _flatten(links: DataFrame, links_per_block: int) -> DataFrame:
     blocks = links.hint("rebalance", "node").mapInArrow(partial(_stars_by_block, links_per_block), links.schema)
     links = materialize(blocks, "links")
@@ -87,10 +96,6 @@ def _stars_by_block(links_per_block: int, batches: Iterator[pa.RecordBatch]) ->
 def _stars(links: pa.Table) -> pa.Table:
     names = pc.unique(pa.chunked_array(links["node"].chunks + links["parent"].chunks)).sort()
     nodes, parents = (pc.index_in(links[side], names).to_numpy() for side in ("node", "parent"))
-    root = np.arange(len(names))
-    while not np.array_equal(root[nodes], root[parents]):
-        np.minimum.at(root, np.maximum(root[nodes], root[parents]), np.minimum(root[nodes], root[parents]))
-        while not np.array_equal(root[root], root):
-            root = root[root]
+    root = merge_sets(np.arange(len(names)), nodes, parents)
     leaves = np.flatnonzero(root != np.arange(len(names)))
     return pa.table({"node": names.take(leaves), "parent": names.take(root[leaves])})

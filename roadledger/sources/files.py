@@ -31,10 +31,13 @@ class Files:
 
     def write_note(self, path: str, text: str = "") -> None:
         """Create a small text file, with any missing folders above it."""
+        self.write_bytes(path, text.encode())
+
+    def write_bytes(self, path: str, content: bytes) -> None:
         system, located = self._locate(path)
         stream = system.create(located, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
