@@ -26,6 +26,9 @@ FOLDS = 4
 # An n-gram seen less often than this is left wholly to the level below it.
 MIN_USES = 3
 
+# Differences per token beyond about this many nats count logarithmically.
+_TYPICAL_DIFFERENCE = 0.02
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -68,13 +71,18 @@ def score_toxicity(
 
     def score(texts: pa.Array) -> tuple:
         ordinary, toxic = model.classes.mean_log_likelihoods(texts.to_pylist())
-        scores = np.where(ordinary < 0, model.calibration(toxic - ordinary), 0.0)
+        scores = np.where(ordinary < 0, model.calibration(_damped(toxic - ordinary)), 0.0)
         return scores, (scores >= threshold).astype(np.int32), toxic, ordinary
 
     added = "score double, predicted int, toxic_log_likelihood double, ordinary_log_likelihood double"
     return map_texts(documents, score, added, keep)
 
 
+def _damped(differences: np.ndarray) -> np.ndarray:
+    """The differences in the same order, without the extremes of very short texts, which would bend the calibration."""
+    return np.arcsinh(differences / _TYPICAL_DIFFERENCE)
+
+
 def _without_repeated_sentences(sample: DataFrame) -> DataFrame:
     """Leave each sentence to one text of its class, so that near copies do not make their words look typical."""
     sentences = sample.select("label", "digest", F.explode(F.split("text", r"[.!?\n]+")).alias("sentence"))
@@ -98,8 +106,11 @@ def _count_ngrams(texts: DataFrame, order: int) -> DataFrame:
 def _ngrams_per_text(order: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         owners, hashes = ngram_hashes(batch["text"].to_pylist(), order)
+        tokens_so_far = np.arange(1, len(owners) + 1) - np.searchsorted(owners, owners)
+        text_hashes = scramble(owners.astype(np.uint64))
         for length, (grams, contexts) in enumerate(hashes):
-            _, first, uses = np.unique(grams + scramble(owners.astype(np.uint64)), return_index=True, return_counts=True)
+            _, first, uses = np.unique(scramble(grams) + text_hashes, return_index=True, return_counts=True)
+            first, uses = (values[tokens_so_far[first] >= length] for values in (first, uses))
             columns = {"gram": grams, "context": contexts, "suffix": hashes[max(length - 1, 0)][0]}
             yield pa.record_batch(
                 {"length": np.full(len(first), length)}
@@ -121,5 +132,5 @@ def _ratios_out_of_fold(models: Sequence[ClassModels], texts: pa.Array, folds: p
     for fold, model in enumerate(models):
         inside = folds.to_numpy() == fold
         ordinary, toxic = model.mean_log_likelihoods(texts.filter(inside).to_pylist())
-        ratios[inside] = toxic - ordinary
+        ratios[inside] = _damped(toxic - ordinary)
     return (ratios,)

@@ -3,8 +3,8 @@
     P(w | h, class) = max(count(h w, class) - D, 0) / count(h, class) + leftover(h, class) * P(w | shorter h, class)
 
 Below the class's own unigrams lies one distribution from the counts of both classes. An expression keeps counts of
-its own only where its spread over documents shows that the classes differ. Rare and neutral ones hand their counts
-down, as in the pruned models of Siivola, Hirsimäki and Virpioja (2007), so they cannot tip a comparison by chance.
+its own only as far as they show that the classes differ. Rare and neutral ones hand theirs down, as in the pruned
+models of Siivola, Hirsimäki and Virpioja (2007), so that they cannot tip a comparison by chance.
 """
 
 from collections.abc import Iterator, Sequence
@@ -13,22 +13,30 @@ from dataclasses import dataclass
 import numpy as np
 
 from roadledger.llm.batches import find_sorted
+from roadledger.llm.calibration import sigmoid
 from roadledger.llm.letters import GAP, folded_letters, scramble
 
 DISCOUNT = 0.75
 
 # Longer words are cut into tokens of this many letters, so that the forms of a word share their first token.
-TOKEN_LETTERS = 6
+TOKEN_LETTERS = 5
 
-# The classes differ on an expression if a G-test says so at about p = 0.0001 and one uses it several times as often.
-MIN_G_STATISTIC = 15.0
-MIN_RATE_RATIO = 6.0
+# An expression marks class 1 if that uses it many times as often, which is true of few expressions.
+MIN_RATE_RATIO = 10.0
+PRIOR_LOG_ODDS = -12.0
+MIN_CONFIDENCE = 0.02
+
+# Uses within one document are not independent, so only so many of them count as evidence.
+EVIDENCE_PER_DOCUMENT = 4
 
 _UNSEEN_TOKEN_PROBABILITY = 2.0**-20
 
 
 def ngram_hashes(texts: Sequence[str], order: int) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
-    """The text of each token, and for n from 0 to `order`, hashes of the n-gram that ends there and of its context."""
+    """The text of each token, and for n from 0 to `order`, hashes of the n-gram that ends there and of its context.
+
+    The first n - 1 tokens of a text end no n-gram, and get hashes that stand for none.
+    """
     codes, owners = folded_letters(texts)
     places = np.arange(len(codes))
     in_token = (places - np.maximum.accumulate(np.where(codes == GAP, places, 0)) - 1) % TOKEN_LETTERS
@@ -102,11 +110,13 @@ def _estimate(counts: Sequence[Counts]) -> Iterator[_Level]:
         context = find_sorted(shorter.grams, table.contexts)
         totals = shorter.uses.copy()
         np.subtract.at(totals, context, table.uses - continuations)
-        kept = extended | _classes_differ(table.documents, shorter.documents[context])
-        yield _level(length, table.grams[kept], table.contexts[kept], continuations[kept], totals[context][kept])
+        confidence = _confidence_of_difference(table, shorter.uses[context])
+        kept = extended | (confidence >= MIN_CONFIDENCE)
+        own = confidence[:, None] * _discounted(continuations, totals[context])
+        yield _level(length, table.grams[kept], table.contexts[kept], own[kept])
         if length == 1:
-            pooled, pooled_totals = continuations.sum(1, keepdims=True), totals[context].sum(1, keepdims=True)
-            yield _level(length, table.grams, table.contexts, pooled, pooled_totals)
+            shared = _discounted(continuations.sum(1, keepdims=True), totals[context].sum(1, keepdims=True))
+            yield _level(length, table.grams, table.contexts, shared)
             return
         # For its suffix, a kept n-gram is one more context that it continues, however often it was seen.
         suffix = find_sorted(shorter.grams, table.suffixes[kept])
@@ -115,16 +125,24 @@ def _estimate(counts: Sequence[Counts]) -> Iterator[_Level]:
         extended = np.bincount(suffix, minlength=len(continuations)) > 0
 
 
-def _level(length: int, grams: np.ndarray, contexts: np.ndarray, counts: np.ndarray, totals: np.ndarray) -> _Level:
-    own = (counts - DISCOUNT).clip(min=0) / totals.clip(min=1)
+def _discounted(counts: np.ndarray, totals: np.ndarray) -> np.ndarray:
+    return (counts - DISCOUNT).clip(min=0) / totals.clip(min=1)
+
+
+def _level(length: int, grams: np.ndarray, contexts: np.ndarray, own: np.ndarray) -> _Level:
     distinct, context = np.unique(contexts, return_inverse=True)
     leftover = np.ones((len(distinct) + 1, own.shape[1]))
     np.subtract.at(leftover, context, own)
     return _Level(length, grams, np.vstack([own, np.zeros(own.shape[1])]), distinct, leftover)
 
 
-def _classes_differ(seen: np.ndarray, chances: np.ndarray) -> np.ndarray:
-    expected = chances * (seen.sum(1, keepdims=True) / chances.sum(1, keepdims=True).clip(min=1))
-    g_statistic = 2 * (seen * np.log(seen.clip(min=1) / expected.clip(min=1e-9))).sum(1)
-    rates = (seen + 0.5 * expected / expected.sum(1, keepdims=True).clip(min=1)) / chances.clip(min=1)
-    return (g_statistic >= MIN_G_STATISTIC) & (rates.max(1) >= MIN_RATE_RATIO * rates.min(1))
+def _confidence_of_difference(table: Counts, chances: np.ndarray) -> np.ndarray:
+    """How likely it is that class 1 uses each n-gram far more often than class 0, from a likelihood-ratio test.
+
+    The reverse is not asked: class 0 is the background, and no amount of its words should outweigh the others.
+    """
+    seen = np.minimum(table.uses, EVIDENCE_PER_DOCUMENT * table.documents)
+    shares = chances / chances.sum(1, keepdims=True).clip(min=1)
+    log_ratio = (seen * np.log(seen.clip(min=1) / (shares * seen.sum(1, keepdims=True)).clip(min=1e-9))).sum(1)
+    rates = table.uses / chances.clip(min=1)
+    return sigmoid(log_ratio + PRIOR_LOG_ODDS) * (rates[:, 1] >= MIN_RATE_RATIO * rates[:, 0])
