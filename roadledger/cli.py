@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 
 from roadledger.config import FetchPolicy, RunConfig
 from roadledger.learning import accounts, recall_risk, themes
-from roadledger.plans import backlog, daily, feeds, investigations, publish, sales
-from roadledger.reports import complaints, crawl_health, defects, estimates, parents, quality, vehicles
+from roadledger.plans import backlog, daily, feeds, flat_files, investigations, publish, sales
+from roadledger.reports import changes, complaints, crawl_health, defects, estimates, parents, quality, vehicles
 from roadledger.schemas import (
     API_RESPONSES,
     CAR_SALES,
@@ -22,6 +22,7 @@ from roadledger.schemas import (
     TABLES,
 )
 from roadledger.session import build_session
+from roadledger.sources.field_names import USUAL_NAMES
 from roadledger.sources.service import LiveService, RecordedService, Service
 from roadledger.sources.store import Store
 from roadledger.streaming.complaints import stream_complaint_rate, stream_urgent_recall_alerts
@@ -37,9 +38,18 @@ REPORTS: dict[str, Callable[[Store, RunConfig], DataFrame]] = {
     "crawl_backlog": lambda store, run: crawl_health.crawl_backlog(store, run),
     "quarantine_summary": lambda store, run: crawl_health.quarantine_summary(store.read(REJECTED_RESPONSES)),
     "response_schema_drift": lambda store, run: crawl_health.response_schema_drift(store.read(LANDED_RESPONSES)),
-    "vanished_models": lambda store, run: crawl_health.vanished_models(store, store.read(LANDED_RESPONSES)),
-    "audit_archives": lambda store, run: investigations.audit_archives(store.read(INVESTIGATION_DROPS)),
-    "investigation_changes": lambda store, run: quality.investigation_changes(store, store.read(INVESTIGATION_DROPS)),
+    "vanished_models": lambda store, run: crawl_health.vanished_models(
+        store, store.read(LANDED_RESPONSES), run.field_names
+    ),
+    "audit_archives": lambda store, run: investigations.audit_archives(
+        store.read(INVESTIGATION_DROPS), run.field_names
+    ),
+    "investigation_changes": lambda store, run: quality.investigation_changes(
+        store, store.read(INVESTIGATION_DROPS), run.field_names
+    ),
+    "complaint_revisions": lambda store, run: changes.complaint_revisions(
+        store, [store.read(LANDED_RESPONSES)], run.field_names
+    ),
     "validate_declared_types": lambda store, run: quality.validate_declared_types(store),
     "complaint_conflicts": lambda store, run: quality.complaint_conflicts(store),
     "recall_conflicts": lambda store, run: quality.recall_conflicts(store),
@@ -90,6 +100,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     if options.seed is None:
         options.seed = options.as_of.toordinal()
     options.make_aliases = dict(options.alias)
+    options.field_names = USUAL_NAMES.renamed(dict(options.field_name))
 
     store = Store.open(build_session(options.master), options.store, options.inputs)
     result = options.command(store, _settings(RunConfig, options), options)
@@ -103,7 +114,10 @@ def _daily(store: Store, run: RunConfig, options: argparse.Namespace) -> DataFra
     """Refresh complaints, the rate, ratings, recalls and investigations, then publish."""
     sections = options.section or list(daily.SECTIONS)
     crawls = any(name in _FEEDS for name in sections)
-    daily.run_daily(store, _service(store, options) if crawls else None, run, sections)
+    try:
+        daily.run_daily(store, _service(store, options) if crawls else None, run, sections)
+    except investigations.NoUsableDrop as error:
+        raise SystemExit(f"nothing was published: {error}") from error
     return daily.summarize_run(store, run) if "publish" in sections else None
 
 
@@ -125,7 +139,17 @@ def _import_sales(store: Store, run: RunConfig, options: argparse.Namespace) ->
 def _import_drops(store: Store, run: RunConfig, options: argparse.Namespace) -> DataFrame:
     """Take in downloaded investigation archives for the next run to load, and audit them."""
     drops = store.replace(INVESTIGATION_DROPS, investigations.read_drops(store.spark, options.folder))
-    return drops.select("drop_id", "file_name").join(investigations.audit_archives(drops), "drop_id")
+    return drops.select("drop_id", "file_name").join(investigations.audit_archives(drops, run.field_names), "drop_id")
+
+
+def _import_tsv(store: Store, run: RunConfig, options: argparse.Namespace) -> DataFrame:
+    """Store headerless tab-separated files as a table, with the types that their cells show."""
+    return flat_files.load_unnamed_tsv(store, options.path, options.name)
+
+
+def _release_changes(store: Store, run: RunConfig, options: argparse.Namespace) -> DataFrame:
+    """Log the keys that were added, removed or changed between two release folders."""
+    return changes.release_changes(store, options.old, options.new)
 
 
 def _compact(store: Store, run: RunConfig, options: argparse.Namespace) -> DataFrame:
@@ -189,6 +213,12 @@ def _parser() -> argparse.ArgumentParser:
     add("catch-up", _catch_up, crawling).add_argument("--days", type=int, default=7)
     add("import-sales", _import_sales).add_argument("sheet")
     add("import-drops", _import_drops).add_argument("folder")
+    import_tsv = add("import-tsv", _import_tsv)
+    import_tsv.add_argument("path")
+    import_tsv.add_argument("name")
+    releases = add("release-changes", _release_changes)
+    releases.add_argument("old")
+    releases.add_argument("new")
     add("compact", _compact).add_argument("feed", choices=_FEEDS)
     add("export", _export).add_argument("dataset", choices=publish.DATASETS)
     add("report", _report).add_argument("name", choices=REPORTS, metavar="NAME", help=", ".join(REPORTS))
@@ -214,6 +244,7 @@ def _common_options() -> argparse.ArgumentParser:
     options.add_argument("--seed", type=int, help="decides which keys are drawn (default: one per day)")
     options.add_argument("--priority-make", help="a make whose complaints are fetched every day")
     options.add_argument("--alias", action="append", type=_pair, default=[], metavar="SPELLING=MAKE")
+    options.add_argument("--field-name", action="append", type=_pair, default=[], metavar="KIND.COLUMN=NAME")
     return options
 
 

@@ -4,6 +4,8 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 from datetime import datetime, timedelta, timezone
 
+from roadledger.sources.field_names import FieldNames
+
 
 @dataclass(frozen=True)
 class RunConfig:
@@ -20,6 +22,8 @@ class RunConfig:
         recheck_cap: Unrated variants of the current year to ask for again.
         recall_cap: Vehicles whose recalls are fetched.
         acknowledge_failures: Whether a failed fetch counts as fresh with no records, or stays due.
+        require_usable_drop: Whether the run stops, before it empties the investigations, if no drop can be loaded.
+        field_names: What the service and its layout sheets call each column.
     """
 
     as_of: datetime
@@ -32,6 +36,8 @@ class RunConfig:
     recheck_cap: int | None = 50
     recall_cap: int | None = 750
     acknowledge_failures: bool = True
+    require_usable_drop: bool = True
+    field_names: FieldNames = field(default_factory=FieldNames)
 
     def __post_init__(self) -> None:
         if self.as_of.tzinfo is None:

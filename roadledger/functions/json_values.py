@@ -1,28 +1,40 @@
-"""Strict reading of JSON text. Names are case-sensitive, and a bad value never fails a job."""
+"""Strict reading of JSON text, under any session settings. Names are case-sensitive, and bad input never fails a job.
 
-from itertools import chain
+Spark's parser stops after the first value, and reads `"[1]"` and `[1]` as the same text. A word that no input can
+know makes up for both. Found again after a text, it proves that all of the text was read. Put at the start of each
+string that would pass for another type, it keeps the type.
+"""
+
+import secrets
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-
-# What JSON calls the types of a variant. All its other types are numbers.
-_JSON_TYPE_NAMES = {"ARRAY": "array", "BOOLEAN": "boolean", "OBJECT": "object", "STRING": "string", "VOID": "null"}
+_SECRET = f"s{secrets.token_hex(8)}"
+_NUMBER = r"-?[0-9][0-9.eE+-]*+"
+_OPENS_MISLEADING_STRING = rf'"(?=[{{\[]|(?:true|false|{_NUMBER})"|\\u00(?:2[dD]|3[0-9]|[57][bB]))'
 
 
 def json_elements(text: Column, field: str | None = None) -> Column:
-    """The elements of a JSON list, each as JSON text; null if `text` is invalid or has no such list.
+    """The elements of a JSON list, each as JSON text or null; null if `text` is invalid or has no such list.
 
     With `field`, the list is looked for under that name in a top-level object.
     """
     elements = T.ArrayType(T.StringType())
     document = T.StructType().add(field, elements) if field else elements
-    # Spark stops reading after the first value. Inside a wrapper, whatever follows it is a syntax error.
-    wrapped = F.concat(F.lit('{"document":'), text, F.lit("}"))
-    parsed = F.from_json(wrapped, T.StructType().add("document", document), _STRICT)["document"]
-    return parsed[field] if field else parsed
+    proof = f'{{"{field}":["{_SECRET}"]}}' if field else f'["{_SECRET}"]'
+    wrapped = F.concat(F.lit(f'{{"{_SECRET}":['), _marked(text), F.lit(f",{proof}]}}"))
+    schema = T.StructType().add(_SECRET, T.ArrayType(document)).add("fault", T.StringType())
+
+    def if_proven(parsed: Column) -> Column:
+        lists = parsed[_SECRET][field] if field else parsed[_SECRET]
+        whole = parsed["fault"].isNull() & (F.get(lists, 1) == F.array(F.lit(_SECRET)))
+        return F.when(whole, F.transform(F.get(lists, 0), _unmarked_json))
+
+    return bind(F.from_json(wrapped, schema, _STRICT | {"columnNameOfCorruptRecord": "fault"}), if_proven)
 
 
 def json_fields(text: Column, fields: T.StructType) -> Column:
@@ -30,25 +42,66 @@ def json_fields(text: Column, fields: T.StructType) -> Column:
     return F.from_json(text, fields, _STRICT)
 
 
-def parsed_once(parse: Column) -> Column:
-    """The same value from a generator. As a plain projection, it would be parsed again in every filter on it."""
-    return F.explode(F.array(parse))
+def json_field_types(record: Column) -> Column:
+    """The `field_name` and `type` of each field of a JSON object. Of fields with the same name, the last counts.
+
+    The types are `array`, `boolean`, `null`, `number`, `object` and `string`.
+    """
+
+    def described(entries: Column) -> Column:
+        names = entries["key"]
+        last = F.filter(entries, lambda entry, index: F.array_position(names, entry["key"]) == index + 1)
+        return F.transform(
+            F.when(F.size(F.array_distinct(names)) == F.size(names), entries).otherwise(last),
+            lambda entry: F.struct(_unmarked(entry["key"]).alias("field_name"), _type_of(entry["value"]).alias("type")),
+        )
+
+    return bind(F.reverse(F.map_entries(F.from_json(_marked(record), "map<string,string>", _STRICT))), described)
 
 
 def json_text(record: Column, field: str, value: Column | None = None) -> Column:
-    """A nested field of a JSON record as JSON text, or `{}` if it is absent or null.
+    """A field of a JSON record as JSON text, or `{}` if it is absent or null.
 
-    Give `value` if the field has already been read as a string, to save parsing the record again.
+    For a record from `json_elements` whose field has already been read as text, give that `value`. The record is
+    then parsed again only if the field may hold a string.
     """
-    if value is None:
-        value = F.get_json_object(record, f"$.{field}")
-    scalar = F.to_json(F.try_variant_get(F.try_parse_json(record), f"$.{field}", "variant"))
-    written = F.when(F.substring(value, 1, 1).isin("[", "{"), value).when(value.isNotNull(), scalar)
+    written = bind(json_fields(_marked(record), T.StructType().add(field, T.StringType()))[field], _unmarked_json)
+    if value is not None:
+        written = F.when(record.contains(f'"{field}":"'), written).otherwise(value)
     return F.coalesce(written, F.lit("{}"))
 
 
-def json_type(value: Column) -> Column:
-    """The JSON name for the type of a variant: `array`, `boolean`, `null`, `number`, `object` or `string`."""
-    kind = F.substring_index(F.schema_of_variant(value), "<", 1)
-    names = F.create_map(*map(F.lit, chain.from_iterable(_JSON_TYPE_NAMES.items())))
-    return F.coalesce(F.try_element_at(names, kind), F.lit("number"))
+def bind(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with the value computed once however often it is mentioned."""
+    return F.transform(F.array(value), use)[0]
+
+
+def parsed_once(parse: Column) -> Column:
+    """The same value from a generator. As a plain projection, it would be parsed again in every filter on it."""
+    return F.explode(F.array(parse))
+
+
+def _marked(text: Column) -> Column:
+    return F.regexp_replace(text, _OPENS_MISLEADING_STRING, f'"{_SECRET}')
+
+
+def _unmarked(text: Column) -> Column:
+    return F.replace(text, F.lit(_SECRET))
+
+
+def _type_of(value: Column) -> Column:
+    """The JSON type of a value that was read as text from marked JSON."""
+    return (
+        F.when(value.startswith("{"), "object")
+        .when(value.startswith("["), "array")
+        .when(value.isNull(), "null")
+        .when(value.isin("true", "false"), "boolean")
+        .when(value.rlike(rf"\A{_NUMBER}\z"), "number")
+        .otherwise("string")
+    )
+
+
+def _unmarked_json(value: Column) -> Column:
+    plain = _unmarked(value)
+    quoted = F.regexp_extract(F.to_json(F.array(plain)), r"(?s)\[(.*)\]", 1)
+    return F.when(_type_of(value) == "string", quoted).otherwise(plain)

@@ -8,43 +8,60 @@ from datetime import date
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, NGram, SQLTransformer
+from pyspark.ml.feature import HashingTF, NGram, SQLTransformer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadledger.functions.dates import strict_date
 from roadledger.learning.models import load_model, save_model, stated_component, word_splitter
-from roadledger.operators.dedup import first_complaint
+from roadledger.operators.aggregates import count_by_key, with_group_totals
+from roadledger.operators.dedup import distinct_on, first_complaint
+from roadledger.operators.joins import join_on
 from roadledger.plans.feeds import unique_rows
-from roadledger.schemas import COMPLAINTS
+from roadledger.schemas import COMPLAINTS, COMPONENT_MODEL
 from roadledger.scratch import materialize
 from roadledger.sources.store import Store
 
-# A model has one weight per hashed term and class, so together these bound it to 128 MB.
 HASHED_TERMS = 2**16
-MAX_CLASSES = 256
+
+# A term votes for a component if its weight is at least this. No term can reach it for more than 100 components.
+MIN_WEIGHT = 0.01
 
 
 def learn_crash_reports(store: Store, train_before: date) -> DataFrame:
     """Each complaint's `crash_score`, from 0 to 1. A high score without the `crash` flag is worth a look."""
     accounts = _accounts(store, train_before, F.col("crash"))
-    model = _train(store, "crash_reports", accounts, F.col("crash").cast("string"), NaiveBayes(smoothing=0.1))
-    classes = model.stages[-1].getLabels() if model else []
-    score = F.lit(0.0)
-    if "true" in classes:
-        accounts, score = model.transform(accounts), vector_to_array("probability")[classes.index("true")]
+    examples = accounts.where(~F.col("held_out")).select("summary", F.col("crash").cast("double").alias("label")).dropna()
+    labels = [label for (label,) in examples.select("label").distinct().collect()]
+    score = F.lit(max(labels, default=0.0))
+    if len(labels) == 2:
+        hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=HASHED_TERMS, binary=True)
+        # Every task sends in a full set of counts, so there is one task per core and not one per file.
+        examples = examples.coalesce(store.spark.sparkContext.defaultParallelism)
+        save_model(store, "crash_reports", Pipeline(stages=[_terms(), hashing, NaiveBayes(smoothing=0.1)]).fit(examples))
+        accounts, score = load_model(store, "crash_reports").transform(accounts), vector_to_array("probability")[1]
     return accounts.select("odi_number", "held_out", "crash", score.alias("crash_score"))
 
 
 def learn_complaint_component(store: Store, train_before: date) -> DataFrame:
-    """Each complaint's `predicted_component`, beside the `stated_component`, which is null if it was unknown."""
+    """Each complaint's `predicted_component`, beside the `stated_component`, which is null if it was unknown.
+
+    The model is a stored table and scoring is a join, so any number of components and terms can be learned.
+    An account without a telling term gets the commonest component.
+    """
     accounts = _accounts(store, train_before, stated_component().alias("stated_component"))
-    # The complement form does not favour the components that have the most complaints.
-    classifier = NaiveBayes(modelType="complement")
-    model = _train(store, "complaint_component", accounts, F.col("stated_component"), classifier)
-    answered = model.transform(accounts) if model else accounts.withColumn("answer", F.lit(None).cast("string"))
-    return answered.select("odi_number", "held_out", "stated_component", F.col("answer").alias("predicted_component"))
+    mentions = _terms().transform(accounts).withColumn("term", F.explode(F.array_distinct("terms")))
+    labelled = ~F.col("held_out") & F.isnotnull("stated_component")
+    model = store.replace(COMPONENT_MODEL, _term_votes(mentions.where(labelled)))
+    commonest = accounts.where(labelled).groupBy("stated_component").count().orderBy(F.desc("count"), "stated_component")
+    fallback = F.lit(next((row.stated_component for row in commonest.take(1)), None))
+
+    votes = join_on(mentions.select("odi_number", "term"), model, ["term"])
+    totals = votes.groupBy("odi_number", "component").agg(F.sum("votes").alias("votes"))
+    answered = accounts.join(distinct_on(totals, ["odi_number"], [F.desc("votes")]), "odi_number", "left")
+    predicted = F.coalesce("component", fallback).alias("predicted_component")
+    return answered.select("odi_number", "held_out", "stated_component", predicted)
 
 
 def _accounts(store: Store, train_before: date, target: Column) -> DataFrame:
@@ -54,25 +71,23 @@ def _accounts(store: Store, train_before: date, target: Column) -> DataFrame:
     return materialize(complaints.select("odi_number", (~trains).alias("held_out"), target, "summary"), "accounts")
 
 
-def _train(
-    store: Store, name: str, accounts: DataFrame, target: Column, classifier: NaiveBayes
-) -> PipelineModel | None:
-    """Fit and save a model whose `answer` predicts `target`, and return the saved copy. None if nothing is labelled."""
-    examples = accounts.where(~F.col("held_out") & target.isNotNull()).select("summary", target.alias("target"))
-    commonest = examples.groupBy("target").count().orderBy(F.desc("count"), "target").take(MAX_CLASSES)
-    classes = [row.target for row in commonest]
-    if not classes:
-        return None
-    labelled = examples.withColumn("label", F.array_position(F.lit(classes), F.col("target")) - 1.0).where("label >= 0")
-    stages = [
-        word_splitter(),
-        # Pairs of words are what tells "nearly hit" from "hit", and "brake line" from "help line".
-        NGram(n=2, inputCol="words", outputCol="pairs"),
-        SQLTransformer(statement="SELECT *, concat(words, pairs) AS terms FROM __THIS__"),
-        HashingTF(inputCol="terms", outputCol="features", numFeatures=HASHED_TERMS, binary=True),
-        classifier,
-        IndexToString(inputCol="prediction", outputCol="answer", labels=classes),
-    ]
-    # Every task sends in a full set of counts, so there is one task per core and not one per file.
-    save_model(store, name, Pipeline(stages=stages).fit(labelled.coalesce(store.spark.sparkContext.defaultParallelism)))
-    return load_model(store, name)
+def _terms() -> PipelineModel:
+    """Adds the words and word pairs of `summary` as `terms`. Pairs are what tells "brake line" from "help line"."""
+    pairs = NGram(n=2, inputCol="words", outputCol="pairs")
+    both = SQLTransformer(statement="SELECT *, concat(words, pairs) AS terms FROM __THIS__")
+    return PipelineModel([word_splitter(), pairs, both])
+
+
+def _term_votes(mentions: DataFrame) -> DataFrame:
+    """Complement naive Bayes weights: how much rarer a term is outside a component than overall.
+
+    That form does not favour the components with the most complaints. Votes are whole millionths, so that their
+    sums do not depend on the order of addition.
+    """
+    pairs = count_by_key(mentions.withColumnRenamed("stated_component", "component"), COMPONENT_MODEL.key, "n")
+    counts = materialize(pairs, "term-counts")
+    overall = counts.agg(F.sum("n")).first()[0] or 0
+    totals = with_group_totals(counts, ["term"], F.sum("n").alias("of_term"))
+    totals = join_on(totals, counts.groupBy("component").agg(F.sum("n").alias("of_component")), ["component"])
+    weight = F.log1p(-F.col("of_component") / (overall + HASHED_TERMS)) - F.log1p(-F.col("n") / (F.col("of_term") + 1))
+    return totals.where(weight >= MIN_WEIGHT).select(*COMPONENT_MODEL.key, (weight * 1e6).cast("long").alias("votes"))

@@ -8,10 +8,6 @@ from pyspark.sql import functions as F
 
 from roadledger.operators.aggregates import count_by_key
 from roadledger.schemas import COMPLAINTS, RATINGS, RECALLS, VEHICLE
-from roadledger.scratch import materialize_counted
-
-# Contested keys travel as 8-byte hashes; this many make a broadcast table of roughly 100 MB.
-MAX_BROADCAST_KEYS = 2_000_000
 
 
 def distinct_rows(rows: DataFrame) -> DataFrame:
@@ -49,29 +45,6 @@ class SurvivorRule:
         survivors = distinct_on(keyed, ["_key"], [self.direction(self.by)])
         return survivors.join(count_by_key(keyed, ["_key"], "copies"), "_key").drop("_key")
 
-    def select(self, rows: DataFrame, columns: Sequence[str], max_broadcast: int = MAX_BROADCAST_KEYS) -> DataFrame:
-        """Some columns of the survivors, without sorting and shuffling the others for most keys.
-
-        The other columns, long texts among them, only break ties, and a tie matters only where the tied
-        rows disagree on `columns`. A narrow first pass, run at once, finds those contested keys. If they
-        are too many to broadcast, all rows are compared whole.
-        """
-        key_hash = F.xxhash64(*self.keys)
-        content = F.xxhash64(*columns, *map(F.isnull, columns))
-        differ = F.min(content) < F.max(content)
-        tied = rows.groupBy(key_hash.alias("_contested"), self.by).agg(differ.alias("differ"))
-        contested, count = materialize_counted(tied.where("differ").select("_contested"), "contested")
-        if count > max_broadcast:
-            return self(rows).select(*columns)
-
-        narrow = rows.select(*(name for name in rows.columns if name in {*self.keys, self.by, *columns}))
-        if count == 0:
-            return self(narrow).select(*columns)
-        is_contested = key_hash == F.col("_contested")
-        settled = self(narrow.join(F.broadcast(contested), is_contested, "left_anti"))
-        decided = self(rows.join(F.broadcast(contested), is_contested, "left_semi"))
-        return settled.select(*columns).union(decided.select(*columns))
-
 
 # A complaint stays as it was first stored, under the vehicle for which it was first returned.
 first_complaint = SurvivorRule(COMPLAINTS.key, "ingested_at", F.asc_nulls_last)

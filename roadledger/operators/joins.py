@@ -34,16 +34,16 @@ def exclude_completed(rows: DataFrame, progress: DataFrame, key: str, completed:
     return new_keys(rows, progress.where(completed & all_present(key)), [key])
 
 
-def update_by_key(target: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
+def update_by_key(target: DataFrame, updates: DataFrame, keys: Sequence[str], only_matches: bool = False) -> DataFrame:
     """Overwrite the other columns of `updates`, which has one row per key, in every matching target row.
 
-    No row is added or removed, and a key with a null matches nothing.
+    A key with a null matches nothing. No row is added, and unless `only_matches` is set, none is removed.
     """
     changed = [name for name in updates.columns if name not in keys]
     packed = updates.where(all_present(*keys)).select(*keys, F.struct(*changed).alias("_update"))
     update = F.col("_update")
     values = {name: F.when(update.isNotNull(), update[name]).otherwise(F.col(name)) for name in changed}
-    return join_on(target, packed, keys, "left").withColumns(values).drop("_update")
+    return join_on(target, packed, keys, "inner" if only_matches else "left").withColumns(values).drop("_update")
 
 
 def lookup_counts(rows: DataFrame, counts: DataFrame, keys: Sequence[str]) -> DataFrame:

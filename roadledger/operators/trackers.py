@@ -84,7 +84,12 @@ def select_due(rows: DataFrame, keys: Sequence[str], *tiers: Tier) -> DataFrame:
 
 
 def tracker_ack(
-    rows: DataFrame, outcomes: DataFrame, keys: Sequence[str], as_of: datetime, acknowledge_failures: bool = True
+    rows: DataFrame,
+    outcomes: DataFrame,
+    keys: Sequence[str],
+    as_of: datetime,
+    acknowledge_failures: bool = True,
+    only_changed: bool = False,
 ) -> DataFrame:
     """Give each fetched key the run time and the `record_count` of its latest outcome.
 
@@ -93,14 +98,15 @@ def tracker_ack(
     latest = _latest(outcomes, keys, "record_count")
     if acknowledge_failures:
         latest = latest.fillna(0, subset=["record_count"])
-    return update_by_key(rows, stamp_run(latest.where(all_present("record_count")), "last_updated", as_of), keys)
+    updates = stamp_run(latest.where(all_present("record_count")), "last_updated", as_of)
+    return update_by_key(rows, updates, keys, only_changed)
 
 
-def tracker_ack_ratings(rows: DataFrame, outcomes: DataFrame, as_of: datetime) -> DataFrame:
+def tracker_ack_ratings(rows: DataFrame, outcomes: DataFrame, as_of: datetime, only_changed: bool = False) -> DataFrame:
     """Mark each answered variant as fetched, and as `rated` by its latest answer. Failures, null, change nothing."""
     latest = _latest(outcomes, VARIANTS.required, "rated", F.isnull("rated")).where(all_present("rated"))
     updates = stamp_run(latest, "last_updated", as_of).withColumn("fetched_ratings", F.lit(True))
-    return update_by_key(rows, updates, VARIANTS.required)
+    return update_by_key(rows, updates, VARIANTS.required, only_changed)
 
 
 def _latest(outcomes: DataFrame, keys: Sequence[str], column: str, *preference: Column) -> DataFrame:

@@ -27,7 +27,7 @@ def backfill_ratings(store: Store, service: Service, run: RunConfig) -> DataFram
     variants = crawl.fetch("variants", select_due(store.read(MODEL_TRACKER), VEHICLE, past))
     crawl.store_listing("variants", variants.responses)
 
-    listed = listed_entries(variants.responses, "ratings", "variants").select("vehicle_id")
+    listed = listed_entries(variants.responses).select("vehicle_id")
     lacking = new_keys(listed.where(all_present("vehicle_id")).distinct(), store.read(RATINGS), RATINGS.key)
     records = crawl.fetch("records", lacking)
     added = crawl.store_records(records.responses, only_unseen=True)

@@ -14,11 +14,11 @@ from roadledger.operators.sets import union_all
 from roadledger.operators.trackers import TRACKERS
 from roadledger.plans import tracking
 from roadledger.plans.due import DUE_RULES
-from roadledger.plans.feeds import Feed, store_unseen
+from roadledger.plans.feeds import Feed, store_best, store_unseen
 from roadledger.schemas import ISSUED_REQUESTS, MODEL_YEARS, REJECTED_RESPONSES, VEHICLE_CATALOG
 from roadledger.sources.endpoints import requests_for
-from roadledger.sources.listings import listed_entries
-from roadledger.sources.records import accepted, rejected
+from roadledger.sources.listings import listed_entries, open_listing
+from roadledger.sources.records import accepted, rejected, unnest_records
 from roadledger.sources.service import Service, land_responses
 from roadledger.sources.store import Store
 
@@ -27,7 +27,7 @@ def refresh_feed(store: Store, service: Service, run: RunConfig, feed: Feed) ->
     """Crawl what is due in one feed. Returns its table, now with one row per key.
 
     Keys are acknowledged only once what came for them is stored, so a stop can repeat work but not lose any.
-    The complaints, by far the largest table, are rewritten once; from then on, a run only adds the unseen ones.
+    A table with repeats is rewritten once. From then on a run writes only the keys that it fetched.
     """
     crawl = Crawl(store, service, run, feed, "refresh")
     crawl.list_makes()
@@ -45,7 +45,7 @@ def refresh_feed(store: Store, service: Service, run: RunConfig, feed: Feed) ->
 
 @dataclass(frozen=True)
 class Fetch:
-    """The stored requests to one endpoint, and their landed responses."""
+    """The stored requests to one endpoint, and their landed responses with the records read from them."""
 
     endpoint: str
     requests: DataFrame
@@ -72,7 +72,7 @@ class Crawl:
     def list_makes(self) -> None:
         """List the model years, and the makes of each that is recent enough. No tracker steers these."""
         responses = self._land("years", requests_for(self.feed.name, "years", self.store.spark.range(0, 1, 1, 1)))
-        years = listed_entries(responses, self.feed.name, "years").select(*MODEL_YEARS.columns).distinct()
+        years = listed_entries(responses).select(*MODEL_YEARS.columns).distinct()
         recent = requests_for(self.feed.name, "makes", years.where(year_floor(self.feed.first_year)))
         run_together(
             self.store.spark,
@@ -90,7 +90,7 @@ class Crawl:
         """Merge listed entries into the catalog, and register every key of that listing that its tracker lacks."""
         feed, step = self.feed.name, self.step(endpoint)
         tracker = next(tracker for tracker in TRACKERS if tracker.listing == endpoint)
-        entries = listed_entries(responses, feed, endpoint)
+        entries = listed_entries(responses)
         known = self.store.read(VEHICLE_CATALOG).where(state_filter(feed=feed))
         # Of several entries for a key, the first by its columns is registered. The leading one prefers a known entry.
         merged = union_all(known.select(F.lit(True).alias("is_known"), "*"), entries)
@@ -101,8 +101,8 @@ class Crawl:
         )
 
     def store_records(self, responses: DataFrame, only_unseen: bool) -> DataFrame:
-        """Append the usable records, or one for each unseen key, and quarantine the rest. Returns the added rows."""
-        unpacked, step = self.feed.unpack(responses), self.step("records")
+        """Store the usable records, or one for each unseen key, and quarantine the rest. Returns the written rows."""
+        unpacked, step = unnest_records(responses), self.step("records")
         records = accepted(unpacked)
         if self.feed.stamp:
             records = stamp_run(records, self.feed.stamp, self.run.as_of)
@@ -111,6 +111,8 @@ class Crawl:
         def add() -> DataFrame:
             if only_unseen:
                 return store_unseen(self.store, self.feed, records, step)
+            if self.store.is_compact(self.feed.table):
+                return store_best(self.store, self.feed, records, step)
             return self.store.append(self.feed.table, records, step)
 
         quarantine = partial(self.store.append, REJECTED_RESPONSES, rejected(unpacked), step)
@@ -129,4 +131,9 @@ class Crawl:
         tracking.acknowledge(self.store, tracker, tries, self.run, self.step(fetch.endpoint))
 
     def _land(self, endpoint: str, requests: DataFrame) -> DataFrame:
-        return land_responses(self.store, self.service, requests, self.step(endpoint))
+        def open_bodies(responses: DataFrame) -> DataFrame:
+            if endpoint == "records":
+                return self.feed.open(responses, self.run.field_names)
+            return open_listing(responses, self.feed.name, endpoint, self.run.field_names)
+
+        return land_responses(self.store, self.service, requests, self.step(endpoint), open_bodies)

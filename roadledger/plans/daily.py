@@ -28,12 +28,17 @@ from roadledger.sources.store import Store
 
 logger = logging.getLogger(__name__)
 
+# The tables that a run keeps up to date beside the published ones.
+WORKING_TABLES = (COMPLAINT_RATE, VEHICLE_CATALOG, MAKE_TRACKER, MODEL_TRACKER, RATING_TRACKER)
+
 SECTIONS: dict[str, Callable[[Store, Service, RunConfig], object]] = {
     "complaints": lambda store, service, run: refresh_feed(store, service, run, COMPLAINT_FEED),
     "complaint_rate": lambda store, service, run: refresh_complaint_rate(store, run.make_aliases),
     "ratings": lambda store, service, run: refresh_feed(store, service, run, RATING_FEED),
     "recalls": lambda store, service, run: refresh_feed(store, service, run, RECALL_FEED),
-    "investigations": lambda store, service, run: load_investigations(store, store.read(INVESTIGATION_DROPS)),
+    "investigations": lambda store, service, run: load_investigations(
+        store, store.read(INVESTIGATION_DROPS), run.field_names, run.require_usable_drop
+    ),
     "publish": lambda store, service, run: publish_release(store),
 }
 
@@ -67,6 +72,5 @@ def summarize_run(store: Store, run: RunConfig) -> DataFrame:
             refreshed.alias("refreshed_count"),
         )
 
-    tables = (COMPLAINT_RATE, VEHICLE_CATALOG, MAKE_TRACKER, MODEL_TRACKER, RATING_TRACKER)
-    outputs = read_release(store) | {table.name: store.read(table) for table in tables}
+    outputs = read_release(store) | {table.name: store.read(table) for table in WORKING_TABLES}
     return union_all(*(measure(name, rows) for name, rows in outputs.items()))

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 
 from roadledger.operators.dedup import SurvivorRule, first_complaint, latest_rating, recall_per_campaign
 from roadledger.schemas import COMPLAINTS, RATINGS, RECALLS, Table
-from roadledger.sources.records import unpack_complaints, unpack_ratings, unpack_recalls
+from roadledger.sources.field_names import USUAL_NAMES, FieldNames
+from roadledger.sources.records import open_complaints, open_ratings, open_recalls, record_answers, unnest_records
 from roadledger.sources.store import Store
 
 
@@ -18,7 +19,7 @@ class Feed:
     Attributes:
         table: Where its records go. The feed has the same name.
         first_year: The oldest model year whose makes are listed.
-        unpack: Turns its landed responses into records.
+        open: Adds the typed records to its responses.
         survivor: Which of a key's records is kept.
         stamp: The column that gets the run time, if any.
         keeps_first: Whether a stored row always beats one that is fetched later.
@@ -26,7 +27,7 @@ class Feed:
 
     table: Table
     first_year: int
-    unpack: Callable[[DataFrame], DataFrame]
+    open: Callable[[DataFrame, FieldNames], DataFrame]
     survivor: SurvivorRule
     stamp: str | None = None
     keeps_first: bool = False
@@ -35,10 +36,14 @@ class Feed:
     def name(self) -> str:
         return self.table.name
 
+    def unpack(self, responses: DataFrame, names: FieldNames = USUAL_NAMES) -> DataFrame:
+        """The feed's records, usable or not, in raw responses of any kind."""
+        return unnest_records(self.open(record_answers(responses, self.name), names))
 
-COMPLAINT_FEED = Feed(COMPLAINTS, 2016, unpack_complaints, first_complaint, "ingested_at", keeps_first=True)
-RATING_FEED = Feed(RATINGS, 2019, unpack_ratings, latest_rating, "rating_updated_on")
-RECALL_FEED = Feed(RECALLS, 2019, unpack_recalls, recall_per_campaign)
+
+COMPLAINT_FEED = Feed(COMPLAINTS, 2016, open_complaints, first_complaint, "ingested_at", keeps_first=True)
+RATING_FEED = Feed(RATINGS, 2019, open_ratings, latest_rating, "rating_updated_on")
+RECALL_FEED = Feed(RECALLS, 2019, open_recalls, recall_per_campaign)
 FEEDS = (COMPLAINT_FEED, RATING_FEED, RECALL_FEED)
 
 
@@ -52,14 +57,14 @@ def store_unseen(store: Store, feed: Feed, records: DataFrame, step: str | None
     return store.extend(feed.table, feed.survivor(records), step)
 
 
+def store_best(store: Store, feed: Feed, records: DataFrame, step: str | None = None) -> DataFrame:
+    """Rank records against the stored rows of their keys, and write only those keys' survivors. Returns them."""
+    return store.upsert(feed.table, feed.survivor(records.unionByName(store.look_up(feed.table, records))), step)
+
+
 def unique_complaints(store: Store, *columns: str) -> DataFrame:
     """Some columns of each complaint, once. On a compacted table this is a scan of just those columns."""
-    rows = store.read(COMPLAINTS)
-    if store.is_compact(COMPLAINTS):
-        return rows.select(*columns)
-    if store.is_large(COMPLAINTS):
-        return first_complaint.select(rows, columns)
-    return first_complaint(rows).select(*columns)
+    return unique_rows(store, COMPLAINTS, first_complaint).select(*columns)
 
 
 def unique_rows(store: Store, table: Table, rule: SurvivorRule) -> DataFrame:

@@ -12,27 +12,18 @@ from roadledger.scratch import materialize
 from roadledger.sources.archives import read_files, zip_scan
 from roadledger.sources.delimited import null_if_missing
 from roadledger.sources.dictionary import field_names
+from roadledger.sources.field_names import USUAL_NAMES, FieldNames
 from roadledger.sources.store import Store
 
 # The data file inside each archive, and the layout sheet that is downloaded with it.
 MEMBER = "FLAT_INV.txt"
 SHEET = "INV.txt"
 
-# What the layout sheets call each column.
-FIELD_NAMES = {
-    "action_number": "ACTION NUMBER",
-    "make": "MAKE",
-    "model": "MODEL",
-    "model_year": "YEAR",
-    "compname": "COMPNAME",
-    "mfr_name": "MFR_NAME",
-    "odate": "ODATE",
-    "cdate": "CDATE",
-    "campno": "CAMPNO",
-    "subject": "SUBJECT",
-    "summary": "SUMMARY",
-}
-_WIDTH = len(FIELD_NAMES)
+_WIDTH = len(INVESTIGATIONS.columns)
+
+
+class NoUsableDrop(RuntimeError):
+    """Nothing of the day's download can be loaded, so a load would empty the table."""
 
 
 def read_drops(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,12 +37,19 @@ def read_drops(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def load_investigations(store: Store, drops: DataFrame) -> DataFrame:
+def load_investigations(
+    store: Store, drops: DataFrame, names: FieldNames = USUAL_NAMES, require_usable_drop: bool = False
+) -> DataFrame:
     """Replace the stored investigations with the drops' records, and quarantine what cannot be loaded.
 
-    Returns the loaded rows, with the `drop_id` of each.
+    Returns the loaded rows, with the `drop_id` of each. With `require_usable_drop`, a load in which every drop is
+    rejected raises `NoUsableDrop` and leaves the stored investigations as they were.
     """
-    records = materialize(_records(_open(drops)), "unzipped")
+    blocks = _open(drops, names)
+    records = materialize(_records(blocks, names), "unzipped")
+    if require_usable_drop and blocks.where(state_filter(verdict="ok")).isEmpty():
+        store.replace(REJECTED_INVESTIGATIONS, _rejected(records))
+        raise NoUsableDrop(f"no investigation drop can be loaded; {REJECTED_INVESTIGATIONS.name} says why")
     _, loaded = run_together(
         store.spark,
         lambda: store.replace(REJECTED_INVESTIGATIONS, _rejected(records)),
@@ -60,12 +58,12 @@ def load_investigations(store: Store, drops: DataFrame) -> DataFrame:
     return loaded
 
 
-def read_investigations(drops: DataFrame) -> DataFrame:
+def read_investigations(drops: DataFrame, names: FieldNames = USUAL_NAMES) -> DataFrame:
     """The rows that `load_investigations` would store, without storing anything."""
-    return _accepted(_records(_open(drops)))
+    return _accepted(_records(_open(drops, names), names))
 
 
-def audit_archives(drops: DataFrame) -> DataFrame:
+def audit_archives(drops: DataFrame, names: FieldNames = USUAL_NAMES) -> DataFrame:
     """One row per drop: whether it can be loaded, and how many of its records are too short or too long."""
     widths = F.transform("records", lambda cells: F.size(cells))
     counts = {
@@ -74,40 +72,41 @@ def audit_archives(drops: DataFrame) -> DataFrame:
         "long_count": F.filter(widths, lambda width: width > _WIDTH),
     }
     return (
-        _open(drops)
+        _open(drops, names)
         .groupBy("drop_id", "verdict", F.size("names").alias("field_count"), "member_count")
         .agg(*(F.sum(F.array_size(counted)).alias(name) for name, counted in counts.items()))
     )
 
 
-def _open(drops: DataFrame) -> DataFrame:
+def _open(drops: DataFrame, names: FieldNames) -> DataFrame:
     """Blocks of records, each with its drop's field `names` and `verdict`."""
-    blocks = zip_scan(drops.select("drop_id", field_names("dictionary_text").alias("names"), "zip_bytes"), MEMBER)
+    archives = drops.select("drop_id", field_names("dictionary_text").alias("names"), "zip_bytes")
+    blocks = zip_scan(archives, "drop_id", MEMBER)
     verdict = (
         F.when(F.isnull("member_count"), "bad_archive")
         .when(F.isnull("records"), "no_member")
-        .when(F.sort_array("names") != F.lit(sorted(FIELD_NAMES.values())), "bad_dictionary")
+        .when(F.sort_array("names") != F.lit(sorted(names.investigations.values())), "bad_dictionary")
         .otherwise("ok")
     )
     return blocks.withColumn("verdict", verdict)
 
 
-def _records(blocks: DataFrame) -> DataFrame:
+def _records(blocks: DataFrame, names: FieldNames) -> DataFrame:
     """One row per record of a usable drop and per block of any other, with a `reason` if it cannot be loaded.
 
     Cells are found by the drop's own sheet. Those that a short record lacks are null.
     """
     usable = state_filter(verdict="ok")
-    places = F.array(*(F.array_position("names", field).cast("int") - 1 for field in FIELD_NAMES.values()))
+    places = F.array(*(F.array_position("names", field).cast("int") - 1 for field in names.investigations.values()))
     listed = F.when(usable, F.col("records")).otherwise(F.array(F.lit(None)))
     records = blocks.withColumn("places", places).withColumn("cells", F.explode(listed))
-    too_long = F.size("cells") > _WIDTH
+    fault = F.coalesce("fault", F.when(F.size("cells") > _WIDTH, "too_many_cells"))
     values = (null_if_missing(F.get("cells", F.col("places")[index])) for index in range(_WIDTH))
     return records.select(
         "drop_id",
-        F.when(~usable, F.col("verdict")).when(too_long, "too_many_cells").alias("reason"),
-        F.when(too_long, F.col("cells")).alias("cells"),
-        *(value.alias(name) for name, value in zip(FIELD_NAMES, values)),
+        F.when(~usable, F.col("verdict")).otherwise(fault).alias("reason"),
+        F.when(fault.isNotNull(), F.col("cells")).alias("cells"),
+        *(value.alias(name) for name, value in zip(names.investigations, values)),
     )
 
 

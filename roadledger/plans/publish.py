@@ -25,10 +25,11 @@ RELEASES = "releases"
 
 @dataclass(frozen=True)
 class Dataset:
-    """A published dataset: its declared columns, and how its rows come from the store."""
+    """A published dataset: its declared columns, those that identify a record, and how its rows come from the store."""
 
     name: str
     schema: StructType
+    key: tuple[str, ...]
     rows: Callable[[Store], DataFrame]
 
     def write(self, store: Store, folder: str) -> DataFrame:
@@ -45,8 +46,11 @@ def _car_models(store: Store) -> DataFrame:
     return store.read(VEHICLE_CATALOG).where(listed).select(*VEHICLE).distinct()
 
 
-def _sorted_survivors(store: Store, table: Table, rule: SurvivorRule) -> DataFrame:
-    return sort_by_keys(unique_rows(store, table, rule), rule.keys)
+def _sorted_survivors(table: Table, rule: SurvivorRule) -> Dataset:
+    def rows(store: Store) -> DataFrame:
+        return sort_by_keys(unique_rows(store, table, rule), rule.keys)
+
+    return Dataset(table.name, table.schema, rule.keys, rows)
 
 
 DATASETS = {
@@ -55,12 +59,18 @@ DATASETS = {
         Dataset(
             "complaints",
             layout(*(field for field in COMPLAINTS.schema if field.name != "ingested_at")),
+            COMPLAINTS.key,
             partial(unique_rows, table=COMPLAINTS, rule=first_complaint),
         ),
-        Dataset("car_models", layout(*(VEHICLE_CATALOG.schema[name] for name in VEHICLE)), _car_models),
-        Dataset("ratings", RATINGS.schema, partial(_sorted_survivors, table=RATINGS, rule=latest_rating_by_model)),
-        Dataset("recalls", RECALLS.schema, partial(_sorted_survivors, table=RECALLS, rule=recall_per_component)),
-        Dataset("investigations", INVESTIGATIONS.schema, lambda store: store.read(INVESTIGATIONS)),
+        Dataset("car_models", layout(*(VEHICLE_CATALOG.schema[name] for name in VEHICLE)), VEHICLE, _car_models),
+        _sorted_survivors(RATINGS, latest_rating_by_model),
+        _sorted_survivors(RECALLS, recall_per_component),
+        Dataset(
+            "investigations",
+            INVESTIGATIONS.schema,
+            (*VEHICLE, "action_number", "compname", "campno"),
+            lambda store: store.read(INVESTIGATIONS),
+        ),
     )
 }
 

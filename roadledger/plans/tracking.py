@@ -24,6 +24,7 @@ from roadledger.operators.trackers import (
 from roadledger.schemas import MODEL_YEARS, VEHICLE_CATALOG
 from roadledger.scratch import materialize
 from roadledger.sources.listings import catalog_entries
+from roadledger.sources.records import open_ratings
 from roadledger.sources.responses import rated_flag, rows_per_request
 from roadledger.sources.store import Store
 
@@ -60,7 +61,7 @@ def add_listing(store: Store, feed: str, endpoint: str, entries: DataFrame, step
     catalog = store.read(VEHICLE_CATALOG)
     if store.is_rewritten(VEHICLE_CATALOG):
         known = catalog.where(state_filter(feed=feed, endpoint=endpoint))
-        store.append(VEHICLE_CATALOG, merge_catalog(known, entries).where("is_new"), step)
+        store.add_new(VEHICLE_CATALOG, merge_catalog(known, entries).where("is_new"), step)
     else:
         store.replace(VEHICLE_CATALOG, merge_catalog(catalog, entries).drop("is_new"), step)
 
@@ -68,7 +69,7 @@ def add_listing(store: Store, feed: str, endpoint: str, entries: DataFrame, step
 def register_keys(store: Store, tracker: Tracker, catalog: DataFrame, as_of: datetime, step: str | None = None) -> None:
     """Add the unknown keys among some catalog entries to one tracker, creating it if need be."""
     added = tracker_register(tracker, store.read(tracker.table), catalog, as_of)
-    store.append(tracker.table, tracker.as_rows(added), step)
+    store.add_new(tracker.table, tracker.as_rows(added), step)
 
 
 def register_catalog(store: Store, as_of: datetime) -> DataFrame:
@@ -77,25 +78,30 @@ def register_catalog(store: Store, as_of: datetime) -> DataFrame:
 
     def register(tracker: Tracker) -> DataFrame:
         added = materialize(tracker_register(tracker, store.read(tracker.table), catalog, as_of), "new_keys")
-        store.append(tracker.table, tracker.as_rows(added))
+        store.add_new(tracker.table, tracker.as_rows(added))
         return added.select(F.lit(tracker.name).alias("tracker"), "*").drop("endpoint")
 
     return union_all(*run_together(store.spark, *(partial(register, tracker) for tracker in TRACKERS)))
 
 
-def acknowledge(
-    store: Store, tracker: Tracker, responses: DataFrame, run: RunConfig, step: str | None = None
-) -> DataFrame:
-    """Update a tracker from those responses that it steered. Returns the whole tracker."""
-    steered = (kind for kind, steering in STEERED_BY.items() if steering is tracker)
-    own = responses.where(any_of(state_filter(feed=feed, endpoint=endpoint) for feed, endpoint in steered))
+def acknowledge(store: Store, tracker: Tracker, opened: DataFrame, run: RunConfig, step: str | None = None) -> None:
+    """Update a tracker from opened responses that it steered, writing only the rows of their keys."""
     rows = store.read(tracker.table)
     if tracker is VARIANTS:
-        return store.replace(tracker.table, tracker_ack_ratings(rows, rated_flag(own), run.as_of), step)
-    count = F.when(state_filter(http_status=_NO_MATCH), 0).otherwise(F.col("record_count"))
-    outcomes = rows_per_request(own).withColumn("record_count", count)
-    updated = tracker_ack(rows, outcomes, tracker.required, run.as_of, run.acknowledge_failures)
-    return store.replace(tracker.table, updated, step)
+        changed = tracker_ack_ratings(rows, rated_flag(opened), run.as_of, only_changed=True)
+    else:
+        count = F.when(state_filter(http_status=_NO_MATCH), 0).otherwise(F.col("record_count"))
+        outcomes = opened.withColumn("record_count", count)
+        changed = tracker_ack(rows, outcomes, tracker.required, run.as_of, run.acknowledge_failures, only_changed=True)
+    store.upsert(tracker.table, changed, step)
+
+
+def acknowledge_responses(store: Store, tracker: Tracker, responses: DataFrame, run: RunConfig) -> DataFrame:
+    """Update a tracker from raw responses of any kind, ignoring those that it did not steer. Returns the tracker."""
+    steered = (kind for kind, steering in STEERED_BY.items() if steering is tracker)
+    own = responses.where(any_of(state_filter(feed=feed, endpoint=endpoint) for feed, endpoint in steered))
+    acknowledge(store, tracker, open_ratings(own, run.field_names) if tracker is VARIANTS else rows_per_request(own), run)
+    return store.read(tracker.table)
 
 
 def all_trackers(store: Store, trackers: tuple[Tracker, ...] = TRACKERS) -> DataFrame:

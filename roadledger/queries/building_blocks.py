@@ -10,7 +10,7 @@ from roadledger.functions.predicates import all_present, state_filter
 from roadledger.functions.text import split_list
 from roadledger.operators import aggregates, columns, dedup, joins, ordering, sets, trackers
 from roadledger.plans import sales
-from roadledger.plans.feeds import unique_complaints
+from roadledger.plans.feeds import RATING_FEED, RECALL_FEED, unique_complaints
 from roadledger.plans.investigations import MEMBER
 from roadledger.queries.defaults import BASE_URL, RUN, read_input, with_text_times, working_store
 from roadledger.schemas import (
@@ -32,6 +32,7 @@ from roadledger.scratch import new_folder
 from roadledger.sources import endpoints, listings, records, responses
 from roadledger.sources.archives import zip_scan
 from roadledger.sources.delimited import csv_export, csv_scan
+from roadledger.sources.field_names import RATING_FIELDS
 from roadledger.sources.store import Store
 
 # Sources and sinks
@@ -51,26 +52,26 @@ def response_record_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def rated_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each rating response carries a rating; null if it failed."""
     answers = _responses(working_store(spark, data_dir), "ratings", "records")
-    return responses.rated_flag(answers).select("response_id", "vehicle_id", "rated")
+    return responses.rated_flag(records.open_ratings(answers)).select("response_id", "vehicle_id", "rated")
 
 
 def listed_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every listed variant, under the vehicle that was requested."""
     answers = _responses(working_store(spark, data_dir), "ratings", "variants")
-    return listings.listed_entries(answers, "ratings", "variants")
+    return listings.listed_entries(listings.open_listing(answers, "ratings", "variants"))
 
 
 def archive_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record in the readable archives, before its cells are named: their number, and the cells as JSON."""
-    chunks = zip_scan(read_input(spark, data_dir, INVESTIGATION_DROPS).select("drop_id", "zip_bytes"), MEMBER)
-    rows = chunks.select("drop_id", F.explode("records").alias("cells"))
+    archives = read_input(spark, data_dir, INVESTIGATION_DROPS).select("drop_id", "zip_bytes")
+    rows = zip_scan(archives, "drop_id", MEMBER).select("drop_id", F.explode("records").alias("cells"))
     return rows.select("drop_id", F.size("cells").alias("cell_count"), F.to_json("cells").alias("cells"))
 
 
 def appended_recalls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored recalls after all recorded ones are appended, repeats included."""
     store = working_store(spark, data_dir)
-    store.append(RECALLS, records.accepted(records.unpack_recalls(store.read(API_RESPONSES))))
+    store.append(RECALLS, records.accepted(RECALL_FEED.unpack(store.read(API_RESPONSES))))
     return store.read(RECALLS)
 
 
@@ -145,7 +146,7 @@ def parents_with_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rating_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exactly the 24 fields that the service gives for a rating."""
-    return columns.project_strict(read_input(spark, data_dir, RATINGS), list(records.RATING_FIELDS))
+    return columns.project_strict(read_input(spark, data_dir, RATINGS), list(RATING_FIELDS))
 
 
 def investigations_as_recalls(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,7 +156,7 @@ def investigations_as_recalls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stamped_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The overall rating of each complete fetched record, with the run time."""
-    fetched = records.accepted(records.unpack_ratings(read_input(spark, data_dir, API_RESPONSES)))
+    fetched = records.accepted(RATING_FEED.unpack(read_input(spark, data_dir, API_RESPONSES)))
     return columns.stamp_run(fetched.select("vehicle_id", "overall_rating"), "rating_updated_on", RUN.as_of)
 
 
@@ -350,7 +351,7 @@ def make_tracker_without_failures(spark: SparkSession, data_dir: str) -> DataFra
 def acknowledged_rating_tracker(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rating tracker as the recorded answers would leave it, without storing it."""
     store = working_store(spark, data_dir)
-    outcomes = responses.rated_flag(_responses(store, "ratings", "records"))
+    outcomes = responses.rated_flag(records.open_ratings(_responses(store, "ratings", "records")))
     return with_text_times(trackers.tracker_ack_ratings(store.read(RATING_TRACKER), outcomes, RUN.as_of))
 
 

@@ -1,15 +1,29 @@
 """Whole crawls, against the recorded service."""
 
+from contextlib import suppress
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from roadledger.plans import backlog
 from roadledger.plans.crawl import refresh_feed
-from roadledger.plans.daily import run_daily, summarize_run
+from roadledger.plans.daily import WORKING_TABLES, run_daily, summarize_run
 from roadledger.plans.feeds import COMPLAINT_FEED, FEEDS, RATING_FEED, RECALL_FEED
+from roadledger.plans.investigations import NoUsableDrop
+from roadledger.plans.publish import RELEASES, publish_release
 from roadledger.plans.tracking import all_trackers
-from roadledger.queries.defaults import RUN, recorded_service, with_text_times, working_store
-from roadledger.schemas import MODEL_TRACKER
+from roadledger.queries.defaults import (
+    NEXT_DAY_DROPS,
+    NEXT_DAY_RESPONSES,
+    RUN,
+    recorded_service,
+    with_text_times,
+    working_store,
+)
+from roadledger.reports import changes
+from roadledger.schemas import INVESTIGATION_DROPS, INVESTIGATIONS, MODEL_TRACKER
 from roadledger.scratch import new_folder
+from roadledger.sources.service import RecordedService
 from roadledger.sources.store import Store
 
 
@@ -20,6 +34,30 @@ def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return summarize_run(store, RUN)
 
 
+def second_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run two days on one store, and count per table and make the rows that the second gained and lost.
+
+    If none of the second day's drops can be loaded, the first day's investigations and release stay.
+    """
+    store = working_store(spark, data_dir)
+    tables = (*(feed.table for feed in FEEDS), INVESTIGATIONS, *WORKING_TABLES)
+    run_daily(store, recorded_service(store), RUN)
+    before = {table.name: store.read(table) for table in tables}
+    store.replace(INVESTIGATION_DROPS, store.read(NEXT_DAY_DROPS))
+    next_day = replace(RUN.days_later(1), require_usable_drop=True)
+    with suppress(NoUsableDrop):
+        run_daily(store, RecordedService(store.read(NEXT_DAY_RESPONSES)), next_day)
+    return changes.table_changes(before, {table.name: store.read(table) for table in tables})
+
+
+def release_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the tables as they stand, run the day, and log the keys that differ between the two releases."""
+    store = working_store(spark, data_dir)
+    publish_release(store)
+    run_daily(store, recorded_service(store), RUN)
+    return changes.release_changes(store, *(release.path for release in store.versions(RELEASES).complete()))
+
+
 def refresh_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Crawl the due complaints, and return the store's first copy of each complaint."""
     store = working_store(spark, data_dir)

@@ -1,12 +1,13 @@
 """The fixed settings of the ready-made queries, which make their results repeatable."""
 
+from dataclasses import replace
 from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
 from roadledger.config import RunConfig
 from roadledger.functions.dates import utc_text
-from roadledger.schemas import API_RESPONSES, REQUEST, Table
+from roadledger.schemas import API_RESPONSES, INVESTIGATION_DROPS, REQUEST, Table
 from roadledger.scratch import new_folder
 from roadledger.sources.service import RecordedService
 from roadledger.sources.store import Store
@@ -16,11 +17,16 @@ RUN = RunConfig(
     seed=42,
     priority_make="ZEVARRO",
     make_aliases={"ORLUND VESKA": "ORLUND-VESKA"},
+    require_usable_drop=False,
 )
 BASE_URL = "https://api.safety.example"
 TRAIN_BEFORE = date(2023, 7, 1)
 RISK_YEAR = 2023
 
+# The service and the investigation file as they were recorded a day after `RUN`.
+NEXT_DAY_RESPONSES = replace(API_RESPONSES, name="next_day_responses")
+NEXT_DAY_DROPS = replace(INVESTIGATION_DROPS, name="next_day_drops")
+
 
 def working_store(spark: SparkSession, data_dir: str) -> Store:
     """A new store whose tables start from those in `data_dir`. Nothing is copied."""

@@ -4,10 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadledger.operators.columns import stamp_run
 from roadledger.plans import investigations
+from roadledger.plans.feeds import RATING_FEED, RECALL_FEED
 from roadledger.queries.defaults import BASE_URL, RUN, read_input, recorded_requests, working_store
 from roadledger.schemas import API_RESPONSES, INVESTIGATION_DROPS, REJECTED_RESPONSES, REQUEST
+from roadledger.scratch import materialize
 from roadledger.sources import dictionary, records
 from roadledger.sources.endpoints import with_urls
+from roadledger.sources.field_names import COMPLAINT_FIELDS, RATING_FIELDS, RECALL_FIELDS
 from roadledger.sources.service import ReplayedService, land_responses
 from roadledger.sources.store import Store
 
@@ -27,21 +30,21 @@ def fetch_with_retries(spark: SparkSession, data_dir: str) -> DataFrame:
 def parse_complaint_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every complaint record of the recorded responses, under the vehicle that was requested."""
     store = working_store(spark, data_dir)
-    unpacked = records.unpack_complaints(store.read(API_RESPONSES), require_id=False)
-    return _sort_out(store, unpacked, *records.COMPLAINT_FIELDS, "make", "model", "model_year")
+    opened = records.open_complaints(records.record_answers(store.read(API_RESPONSES), "complaints"), require_id=False)
+    return _sort_out(store, records.unnest_records(opened), *COMPLAINT_FIELDS, "make", "model", "model_year")
 
 
 def parse_rating_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every complete rating record of the recorded responses, stamped with the run time."""
     store = working_store(spark, data_dir)
-    ratings = _sort_out(store, records.unpack_ratings(store.read(API_RESPONSES)), *records.RATING_FIELDS)
+    ratings = _sort_out(store, RATING_FEED.unpack(store.read(API_RESPONSES)), *RATING_FIELDS)
     return stamp_run(ratings, "rating_updated_on", RUN.as_of)
 
 
 def parse_recall_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every recall record of the recorded responses, with absent fields null."""
     store = working_store(spark, data_dir)
-    return _sort_out(store, records.unpack_recalls(store.read(API_RESPONSES)), *records.RECALL_FIELDS)
+    return _sort_out(store, RECALL_FEED.unpack(store.read(API_RESPONSES)), *RECALL_FIELDS)
 
 
 def dictionary_fields(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,5 +65,6 @@ def load_investigations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _sort_out(store: Store, unpacked: DataFrame, *columns: str) -> DataFrame:
     """Quarantine what was rejected, and return the rest with its place in the responses."""
-    store.append(REJECTED_RESPONSES, records.rejected(unpacked))
-    return records.accepted(unpacked).select("response_id", "record_index", *columns)
+    parsed = materialize(unpacked, "records")
+    store.append(REJECTED_RESPONSES, records.rejected(parsed))
+    return records.accepted(parsed).select("response_id", "record_index", *columns)

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadledger.operators.sets import union_all
 from roadledger.plans.feeds import FEEDS
-from roadledger.queries.defaults import RUN, read_input, working_store
-from roadledger.reports import crawl_health, quality
+from roadledger.queries.defaults import NEXT_DAY_RESPONSES, RUN, read_input, working_store
+from roadledger.reports import changes, crawl_health, quality
 from roadledger.schemas import API_RESPONSES, INVESTIGATION_DROPS
 from roadledger.sources.records import rejected
 
@@ -66,3 +66,9 @@ def investigation_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What loading the day's drops would change in the stored investigations."""
     store = working_store(spark, data_dir)
     return quality.investigation_changes(store, store.read(INVESTIGATION_DROPS))
+
+
+def complaint_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored complaints that two days of responses show as revised or no longer listed."""
+    store = working_store(spark, data_dir)
+    return changes.complaint_revisions(store, [store.read(API_RESPONSES), store.read(NEXT_DAY_RESPONSES)])

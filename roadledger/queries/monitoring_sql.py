@@ -1,9 +1,11 @@
 """What the reports on the crawl must return, in DuckDB's SQL."""
 
 from roadledger.queries.shared_sql import (
+    FIRST_COMPLAINTS,
     RESPONSES,
     RUN_TIME,
     YEAR,
+    complaints_in,
     day,
     field,
     recalls_per_campaign,
@@ -11,7 +13,8 @@ from roadledger.queries.shared_sql import (
     text_list,
 )
 from roadledger.queries.tracking_sql import DUE_REQUESTS
-from roadledger.sources.records import RATING_FIELDS
+from roadledger.schemas import COMPLAINTS
+from roadledger.sources.field_names import RATING_FIELDS
 
 TRACKER_FRESHNESS = f"""
 WITH keys AS (
@@ -160,3 +163,29 @@ WINDOW alike AS (PARTITION BY translate(make, 'abcdefghijklmnopqrstuvwxyz -', 'A
                  ORDER BY count(*) DESC, make)
 QUALIFY make <> usual_make
 """
+
+_REVISABLE = COMPLAINTS.columns[1:11]
+
+COMPLAINT_REVISIONS = f"""
+WITH both_days AS (SELECT *, 1 AS day FROM api_responses UNION ALL SELECT *, 2 FROM next_day_responses),
+latest AS (
+    SELECT * REPLACE (row_number() OVER (ORDER BY day, response_id) AS response_id)
+    FROM (
+        FROM (WITH api_responses AS (FROM both_days) {RESPONSES})
+        WHERE feed = 'complaints' AND endpoint = 'records' AND records IS NOT NULL
+        QUALIFY row_number() OVER (
+            PARTITION BY model_year, make, model ORDER BY day DESC, fetched_at DESC, response_id DESC) = 1)),
+listed AS (
+    FROM ({complaints_in("latest")})
+    QUALIFY row_number() OVER (PARTITION BY response_id, odi_number ORDER BY record_index) = 1)
+SELECT odi_number, model_year, make, model, if(c.response_id IS NULL, 'unlisted', 'revised') AS verdict,
+       fetched_at AS checked_at,
+       if(c.response_id IS NULL, NULL,
+          concat_ws(',', {", ".join(f"if(s.{name} IS DISTINCT FROM c.{name}, '{name}', NULL)" for name in _REVISABLE)})
+       ) AS changed_columns,
+       c.number_of_injuries - s.number_of_injuries AS injuries_change,
+       c.number_of_deaths - s.number_of_deaths AS deaths_change
+FROM ({FIRST_COMPLAINTS}) s JOIN latest USING (model_year, make, model)
+LEFT JOIN listed c USING (model_year, make, model, odi_number)
+WHERE changed_columns IS DISTINCT FROM ''
+"""

@@ -5,7 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql.types import StructType
 
 from roadledger.schemas import COMPLAINTS, RATINGS, RECALLS, TEXT, VEHICLE, Table
-from roadledger.sources.records import COMPLAINT_FIELDS, RATING_FIELDS, RECALL_FIELDS
+from roadledger.sources.field_names import COMPLAINT_FIELDS, RATING_FIELDS, RECALL_FIELDS
 
 RUN_TIME = "TIMESTAMPTZ '2024-01-31 12:00:00+00'"
 NEVER = "to_timestamp(epoch(TIMESTAMP '1024-01-31 12:00:00'))"

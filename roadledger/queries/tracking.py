@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from roadledger.concurrency import run_together
 from roadledger.operators.trackers import MAKES, MODELS, VARIANTS
 from roadledger.plans import due
-from roadledger.plans.tracking import acknowledge, all_trackers, merge_all_listings, register_catalog
+from roadledger.plans.tracking import acknowledge_responses, all_trackers, merge_all_listings, register_catalog
 from roadledger.queries.defaults import RUN, with_text_times, working_store
 from roadledger.schemas import API_RESPONSES, MODEL_TRACKER
 
@@ -67,11 +67,11 @@ def acknowledge_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record every recorded fetch in the make and model trackers, and return both."""
     store = working_store(spark, data_dir)
     responses = store.read(API_RESPONSES)
-    run_together(spark, *(partial(acknowledge, store, tracker, responses, RUN) for tracker in (MAKES, MODELS)))
+    run_together(spark, *(partial(acknowledge_responses, store, each, responses, RUN) for each in (MAKES, MODELS)))
     return with_text_times(all_trackers(store, (MAKES, MODELS)), "tracker", *MODEL_TRACKER.columns)
 
 
 def acknowledge_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record every recorded rating answer in the rating tracker, and return it."""
     store = working_store(spark, data_dir)
-    return with_text_times(acknowledge(store, VARIANTS, store.read(API_RESPONSES), RUN))
+    return with_text_times(acknowledge_responses(store, VARIANTS, store.read(API_RESPONSES), RUN))

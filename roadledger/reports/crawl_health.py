@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from roadledger.config import RunConfig
 from roadledger.functions.dates import instant, whole_days_since
-from roadledger.functions.json_values import json_type
+from roadledger.functions.json_values import json_field_types
 from roadledger.functions.predicates import all_present, state_filter
 from roadledger.operators.aggregates import count_by_key, with_group_totals
 from roadledger.operators.joins import join_on, lookup_counts, new_keys
@@ -17,6 +17,7 @@ from roadledger.plans.due import due_requests
 from roadledger.plans.tracking import all_trackers
 from roadledger.schemas import COMPLAINTS, MAKE_TRACKER, MODEL_TRACKER, VEHICLE, VEHICLE_CATALOG
 from roadledger.scratch import materialize
+from roadledger.sources.field_names import USUAL_NAMES, FieldNames
 from roadledger.sources.listings import catalog_entries
 from roadledger.sources.responses import envelope_unnest, record_list
 from roadledger.sources.store import Store
@@ -87,11 +88,10 @@ def tracker_reconciliation(store: Store) -> DataFrame:
 def response_schema_drift(responses: DataFrame) -> DataFrame:
     """Per feed, endpoint and field of the records: how often it is present, null and absent, and its JSON types."""
     source = ["feed", "endpoint"]
-    fields = F.try_variant_get(F.try_parse_json("record"), "$", "map<string,variant>")
     objects = envelope_unnest(responses, source).where(F.col("record").startswith("{"))
-    values = objects.select(*source, F.posexplode_outer(fields).alias("place", "field_name", "value"))
+    fields = objects.select(*source, F.posexplode_outer(json_field_types(F.col("record"))).alias("place", "field"))
     # Each record has exactly one first field, or a single row without any, so the same pass counts the records.
-    per_type = values.groupBy(*source, "field_name", json_type(F.col("value")).alias("type")).agg(
+    per_type = fields.groupBy(*source, "field.field_name", "field.type").agg(
         F.count("*").alias("seen"), F.count_if(F.coalesce("place", F.lit(0)) == 0).alias("first")
     )
     kinds = [F.when(F.bool_or(state_filter(type=kind)), kind) for kind in _JSON_TYPES]
@@ -109,12 +109,12 @@ def response_schema_drift(responses: DataFrame) -> DataFrame:
     )
 
 
-def vanished_models(store: Store, responses: DataFrame) -> DataFrame:
+def vanished_models(store: Store, responses: DataFrame, names: FieldNames = USUAL_NAMES) -> DataFrame:
     """Catalog models that no good listing of their make and year names any more, and when that was last checked."""
     model = ["feed", *VEHICLE]
     listings = responses.where(state_filter(endpoint="models"))
     good = listings.where(record_list().isNotNull())
     checked = good.groupBy(*MAKE_TRACKER.key).agg(F.max("fetched_at").alias("checked_at"))
-    still_listed = catalog_entries(listings, from_request=("model_year", "make"))
+    still_listed = catalog_entries(listings, names, from_request=("model_year", "make"))
     known = store.read(VEHICLE_CATALOG).where(state_filter(endpoint="models") & all_present(*VEHICLE))
     return join_on(new_keys(known.select(*model).distinct(), still_listed, model), checked, MAKE_TRACKER.key)

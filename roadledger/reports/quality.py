@@ -19,6 +19,7 @@ from roadledger.schemas import (
     VEHICLE_CATALOG,
     Table,
 )
+from roadledger.sources.field_names import USUAL_NAMES, FieldNames
 from roadledger.sources.store import Store
 
 _TABLES_WITH_TYPED_TEXT = (COMPLAINTS, RECALLS, INVESTIGATIONS, VEHICLE_CATALOG)
@@ -104,7 +105,7 @@ def make_spellings(store: Store) -> DataFrame:
     return grouped.where(F.col("make") != F.col("usual_make")).drop("letters")
 
 
-def investigation_changes(store: Store, drops: DataFrame) -> DataFrame:
+def investigation_changes(store: Store, drops: DataFrame, names: FieldNames = USUAL_NAMES) -> DataFrame:
     """Investigations that loading `drops` would change: `new`, `gone`, `closed` or `revised`, with row counts."""
 
     def versions(rows: DataFrame, is_new: bool) -> DataFrame:
@@ -115,7 +116,7 @@ def investigation_changes(store: Store, drops: DataFrame) -> DataFrame:
             F.lit(is_new).alias("is_new"),
         )
 
-    both = union_all(versions(store.read(INVESTIGATIONS), False), versions(read_investigations(drops), True))
+    both = union_all(versions(store.read(INVESTIGATIONS), False), versions(read_investigations(drops, names), True))
     rows = both.groupBy("action_number", "row", "closed").agg(
         F.bool_or(~F.col("is_new")).alias("old"), F.bool_or("is_new").alias("new")
     )
@@ -153,3 +154,17 @@ def _filled_counts(table: Table, rows: DataFrame) -> DataFrame:
     names = _typed_text(table)
     counts = rows.agg(F.count("*").alias("row_count"), *(F.count(non_empty(name)).alias(name) for name in names))
     return counts.unpivot("row_count", names, "column_name", "filled").withColumn("table_name", F.lit(table.name))
+
+
+def value_counts(table: DataFrame) -> DataFrame:
+    """The `row_count` of each value, null included, in each column. A value stands in the column named for its type."""
+
+    def cell(position: int, name: str, kind: str) -> Column:
+        values = (
+            (table[f"`{name}`"] if kind == other else F.lit(None).cast(other)).alias(f"{other}_value")
+            for other in ("bigint", "double", "boolean", "string")
+        )
+        return F.struct(F.lit(position).alias("column_position"), F.lit(kind).alias("column_type"), *values)
+
+    cells = table.select(F.inline(F.array(*(cell(position, *column) for position, column in enumerate(table.dtypes)))))
+    return cells.groupBy(*cells.columns).agg(F.count("*").alias("row_count"))

@@ -20,11 +20,15 @@ REQUEST = ("feed", "endpoint", *VEHICLE, "vehicle_id")
 
 @dataclass(frozen=True)
 class Table:
-    """A named table. `key` identifies a row once repeats are removed; some tables have none."""
+    """A named table. `key` identifies a row once repeats are removed; some tables have none.
+
+    A table that is `looked_up` by key is laid out, whenever it is compacted, so that few keys touch few files.
+    """
 
     name: str
     schema: T.StructType
     key: tuple[str, ...] = ()
+    looked_up: bool = False
 
     @property
     def columns(self) -> list[str]:
@@ -94,6 +98,7 @@ RATINGS = Table(
         rating_updated_on=INSTANT,
     ),
     key=("vehicle_id",),
+    looked_up=True,
 )
 
 # Recall records per campaign, vehicle and component. `action_number` names a related investigation.
@@ -116,6 +121,7 @@ RECALLS = Table(
         action_number=TEXT,
     ),
     key=("campaign_number", *VEHICLE),
+    looked_up=True,
 )
 
 # Defect investigations per vehicle, component and campaign (`campno`), opened on `odate` and closed on `cdate`.
@@ -245,6 +251,7 @@ VEHICLE_TALLY = Table(
         new_complaints=LONG,
     ),
     key=VEHICLE,
+    looked_up=True,
 )
 
 # Tries by outcome, per window of time.
@@ -268,6 +275,27 @@ RECALL_ALERTS = Table(
     "recall_alerts", layout(odi_number=LONG, campaign_number=TEXT), key=("odi_number", "campaign_number")
 )
 
+# How strongly a word or word pair of an owner's account speaks for a component.
+COMPONENT_MODEL = Table("component_model", layout(term=TEXT, component=TEXT, votes=LONG), key=("term", "component"))
+
+# The keys whose rows differ between two releases. Each dataset fills only the key columns that it has.
+RELEASE_CHANGES = Table(
+    "release_changes",
+    layout(
+        *layout(dataset=TEXT, odi_number=LONG),
+        *_VEHICLE,
+        vehicle_id=LONG,
+        campaign_number=TEXT,
+        report_received_date=TEXT,
+        component=TEXT,
+        action_number=TEXT,
+        change_kind=TEXT,
+        old_rows=LONG,
+        new_rows=LONG,
+        changed_columns=TEXT,
+    ),
+)
+
 INPUT_TABLES = (
     COMPLAINTS,
     RATINGS,
@@ -296,4 +324,6 @@ TABLES = (
     VEHICLE_TALLY,
     FETCH_HEALTH,
     RECALL_ALERTS,
+    COMPONENT_MODEL,
+    RELEASE_CHANGES,
 )

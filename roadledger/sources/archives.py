@@ -1,40 +1,25 @@
-"""Tab-separated records out of ZIP archives, which Spark cannot open by itself.
+"""Tab-separated records out of ZIP archives, which Spark cannot open by itself."""
 
-An archive can only be inflated from its start, so that much is one task. The task only cuts the text into blocks
-of whole records. These are spread over the cluster and split into cells there, however large one archive is.
-"""
-
-import codecs
 import io
 import lzma
-import re
 import sys
 import zipfile
 import zlib
 from collections.abc import Iterator
-from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from roadledger.schemas import INT, TEXT, layout
+from roadledger.scratch import materialize
+from roadledger.sources.tab_records import BLOCK_BYTES, block_batches, record_blocks, split_records
 
 # Tasks receive this module's code with their closure, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-BLOCK_BYTES = 2**18
-
-# A cell that starts with a quote may hold tabs, line breaks and doubled quotes up to its closing one. Any other
-# quote is plain text, and so is a carriage return that no line feed follows.
-_INSIDE_QUOTES = r'(?:[^"]++|"")*+'
-_CELL = rf'(?:"{_INSIDE_QUOTES}"?+)?+(?:[^\t\r\n]++|\r(?!\n))*+'
-_RECORD = rf"{_CELL}(?:\t{_CELL})*+"
-_WHOLE_RECORDS = re.compile(rf"(?:{_RECORD}\r?\n)*+".encode())
-
-_BLOCK = layout(member_count=INT, text=TEXT)
 _DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, OSError, RuntimeError, ValueError)
 
 
@@ -44,65 +29,42 @@ def read_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
     return files.select("path", F.regexp_replace("path", r"/[^/]*\z", "").alias("folder"), "content")
 
 
-def zip_scan(archives: DataFrame, member: str, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def zip_scan(archives: DataFrame, key: str, member: str, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Replace `zip_bytes` with `member_count` and `records`, a list of the member's records, each a list of cells.
 
-    A member gives one row per block, and at least one. `records` is null if the member is absent, and
-    `member_count` is null too if the archive is damaged anywhere.
+    A member gives one row per block, and at least one; a record that never ends has a row with a `fault`. `records`
+    is null if the member is absent, and `member_count` is null too if the archive is damaged anywhere.
+
+    Each archive is inflated once, so a bad checksum shows only after its blocks have been handed on. They are
+    stored, and those of a damaged archive are then left out by the unique column `key`.
     """
-    schema = layout(*archives.drop("zip_bytes").schema, *_BLOCK)
+    schema = layout(*archives.drop("zip_bytes").schema, member_count=INT, fault=TEXT, text=TEXT)
     arrow_schema = to_arrow_schema(schema)
 
     def inflate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pending, held = [], 0
-        for archive in (row for batch in batches for row in batch.to_pylist()):
-            for member_count, text in _open(archive.pop("zip_bytes"), member, block_bytes):
-                pending.append({**archive, "member_count": member_count, "text": text})
-                held += len(text or "") + 1
-                if held >= block_bytes:
-                    yield pa.RecordBatch.from_pylist(pending, arrow_schema)
-                    pending, held = [], 0
-        yield pa.RecordBatch.from_pylist(pending, arrow_schema)
-
-    blocks = archives.hint("rebalance").mapInArrow(inflate, schema).hint("rebalance")
-    records = F.array_remove(F.regexp_extract_all("text", F.lit(rf"({_RECORD})(?:\r?\n|\z)"), 1), "")
-    return blocks.withColumn("records", F.transform(records, _cells)).drop("text")
+        rows = (row for batch in batches for row in batch.to_pylist())
+        blocks = (row | block for row in rows for block in _open(row.pop("zip_bytes"), member, block_bytes))
+        return block_batches(blocks, arrow_schema)
 
+    stored = materialize(archives.hint("rebalance").mapInArrow(inflate, schema), "inflated")
+    damaged = stored.where(F.isnull("member_count")).select(F.col(key).alias("_damaged"))
+    sound = stored.join(damaged, (F.col(key) == F.col("_damaged")) & F.isnotnull("member_count"), "left_anti")
+    return sound.withColumn("records", split_records("text")).drop("text")
 
-def _cells(record: Column) -> Column:
-    def unquote(cell: Column) -> Column:
-        # After the opening quote, two quotes stand for one. A single one closes, and the rest is plain text.
-        unquoted = F.regexp_replace(F.substr(cell, F.lit(2)), r'(?s)"(?:(")|(.*))', "$1$2")
-        return F.when(cell.startswith('"'), unquoted).otherwise(cell)
 
-    cells = F.regexp_extract_all(F.concat(F.lit("\t"), record), F.lit(rf"\t({_CELL})"), 1)
-    return F.when(record.contains('"'), F.transform(cells, unquote)).otherwise(F.split(record, "\t"))
-
-
-def _open(content: bytes, member: str, block_bytes: int) -> Iterator[tuple[int | None, str | None]]:
+def _open(content: bytes, member: str, block_bytes: int) -> Iterator[dict]:
     try:
         archive = zipfile.ZipFile(io.BytesIO(content))
-        # Checksums are verified up front, so that a damaged archive never yields a part of its records.
-        member_count = len(archive.infolist()) if archive.testzip() is None else None
+        counted = {"member_count": len(archive.infolist())}
+        wanted = archive.getinfo(member) if member in archive.namelist() else None
+        for entry in archive.infolist():
+            with archive.open(entry) as stream:
+                if entry is wanted:
+                    yield from (counted | block for block in record_blocks(stream, block_bytes))
+                # A member's checksum is verified when its end is reached.
+                while stream.read(BLOCK_BYTES):
+                    pass
+        if wanted is None:
+            yield counted
     except _DAMAGE:
-        member_count = None
-    if member_count is None or member not in archive.namelist():
-        yield member_count, None
-        return
-    with archive.open(member) as stream:
-        for block in _blocks(stream, block_bytes):
-            yield member_count, block.decode(errors="replace")
-
-
-def _blocks(stream: BinaryIO, size: int) -> Iterator[bytes]:
-    text = stream.read(size).removeprefix(codecs.BOM_UTF8)
-    while True:
-        end = _WHOLE_RECORDS.match(text).end()
-        # Reads grow with a record that is longer than a block, so that it is not searched over and over.
-        more = stream.read(max(size, len(text) - end))
-        if not more:
-            yield text
-            return
-        if end:
-            yield text[:end]
-        text = text[end:] + more
+        yield {"member_count": None}

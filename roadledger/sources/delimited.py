@@ -1,12 +1,22 @@
 """Comma- and tab-separated files in UTF-8, with RFC 4180 quoting and no trimming."""
 
-from collections.abc import Collection, Sequence
+import sys
+from collections.abc import Collection, Iterator, Sequence
 
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from roadledger.schemas import TEXT, layout
+from roadledger.scratch import materialize
+from roadledger.sources.files import arrow_file_system
+from roadledger.sources.tab_records import block_batches, record_blocks, split_records
+
+# Tasks receive this module's code with their closure, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Cells that stand for a missing value in tab-separated files: the default marks of pandas.
 MISSING_MARKS = (
@@ -37,6 +47,10 @@ ROWS_PER_FILE = 500_000
 # Only a doubled quote is an escape. By default Spark would also treat backslashes and NUL characters as such.
 _QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"', "multiLine": True}
 
+_BLOCK = layout(path=TEXT, fault=TEXT, text=TEXT)
+_INTEGER = r"\A[+-]?[0-9]+\z"
+_REAL = r"\A[+-]?(?:Infinity|(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?)\z"
+
 
 def csv_export(rows: DataFrame, path: str, *, separator: str = ",", header: bool = True) -> None:
     """Write a new folder of files, whose name order is the order of `rows`. Null and empty text are empty cells."""
@@ -74,15 +88,52 @@ def tsv_scan(
     path: str,
     names: Sequence[str] | None = None,
     *,
+    infer_types: bool | None = None,
     missing: Collection[str] = MISSING_MARKS,
-    line_end: str | None = "\n",
 ) -> DataFrame:
-    """Read headerless tab-separated files as text. Without `names`, the columns are `_c0`, `_c1` and so on."""
-    schema = layout(**dict.fromkeys(names, TEXT)) if names else None
-    cells = spark.read.csv(path, schema, sep="\t", lineSep=line_end, **_QUOTING)
-    return cells.select(*(null_if_missing(cells[f"`{name}`"], missing).alias(name) for name in cells.columns))
+    """Read headerless tab-separated files, with either line end. A quote that never closes is an error.
+
+    There are as many columns as the longest record has cells, and shorter records are padded with nulls. Columns
+    without one of the `names` are called `_c0`, `_c1` and so on by position. Unless `infer_types` says otherwise,
+    named files stay text and unnamed ones go through `with_inferred_types`.
+    """
+    files = spark.read.format("binaryFile").load(path).select("path")
+    blocks = files.mapInArrow(_read_blocks, _BLOCK).hint("rebalance")
+    fault = F.raise_error(F.concat_ws(": ", "path", "fault", F.left("text", F.lit(80))))
+    listed = F.when(F.isnull("fault"), split_records("text")).otherwise(fault)
+    records = materialize(blocks.select(F.explode(listed).alias("cells")).withColumn("width", F.size("cells")), "cells")
+    given = list(names or ())
+    columns = given + [f"_c{place}" for place in range(len(given), records.agg(F.max("width")).first()[0] or 1)]
+    text = records.select(*(null_if_missing(F.get("cells", place), missing).alias(name) for place, name in enumerate(columns)))
+    return with_inferred_types(text) if infer_types or (infer_types is None and not names) else text
+
+
+def with_inferred_types(text: DataFrame) -> DataFrame:
+    """Convert each text column to the first of bigint, double and boolean that all its values are written as.
+
+    Every row counts. A column of nulls alone becomes double, and one that fits no type stays text.
+    """
+    cells = [text[f"`{name}`"] for name in text.columns]
+
+    def type_of(cell: Column) -> Column:
+        return (
+            F.when(F.bool_and(cell.rlike(_INTEGER) & (cell.isNull() | cell.try_cast("bigint").isNotNull())), "bigint")
+            .when(F.bool_and(cell.isNull() | cell.rlike(_REAL)) | (F.count(cell) == 0), "double")
+            .when(F.bool_and(F.lower(cell).isin("true", "false")), "boolean")
+            .otherwise("string")
+        )
+
+    kinds = text.agg(*map(type_of, cells)).first() if cells else ()
+    return text.select(*(cell.cast(kind) for cell, kind in zip(cells, kinds)))
 
 
 def null_if_missing(cell: Column, missing: Collection[str] = MISSING_MARKS) -> Column:
     """The cell, or null if all of it is a missing-value mark."""
     return F.when(~cell.isin(*missing), cell)
+
+
+def _read_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for file in (row for batch in batches for row in batch.to_pylist()):
+        system, inner = arrow_file_system(file["path"])
+        with system.open_input_stream(inner) as stream:
+            yield from block_batches((file | block for block in record_blocks(stream)), to_arrow_schema(_BLOCK))

@@ -4,7 +4,7 @@ import sys
 import time
 import urllib.error
 import urllib.request
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import asdict
 from http.client import HTTPException
 from typing import Protocol
@@ -21,7 +21,7 @@ from roadledger.schemas import INSTANT, INT, TEXT, layout
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Takes an address and a timeout in seconds. Returns the status and body, or raises `OSError` if no answer comes.
-Transport = Callable[[str, float], tuple[int, str]]
+Transport = Callable[..., tuple[int, str]]
 
 _OUTCOME = layout(fetched_at=INSTANT, http_status=INT, error_text=TEXT, body_text=TEXT, attempts=INT)
 _BODIES_PER_BATCH = 64
@@ -46,11 +46,16 @@ def http_get(url: str, timeout: float) -> tuple[int, str]:
 
 
 def keyed_fetch(
-    requests: DataFrame, policy: FetchPolicy, transport: Transport = http_get, clock: Clock = time
+    requests: DataFrame,
+    policy: FetchPolicy,
+    transport: Transport = http_get,
+    clock: Clock = time,
+    arguments: Sequence[str] = (),
 ) -> DataFrame:
     """Fetch each row's `url`, adding `fetched_at`, `http_status`, `error_text`, `body_text` and `attempts`.
 
     A failure is a row, never an error. Every action on the result fetches again, so write it once and read that.
+    The columns named in `arguments` go to the transport by name, and are not returned.
     """
     settings = asdict(policy)
     outcome = to_arrow_schema(_OUTCOME)
@@ -60,11 +65,12 @@ def keyed_fetch(
         for batch in batches:
             for start in range(0, batch.num_rows, _BODIES_PER_BATCH):
                 asked = batch.slice(start, _BODIES_PER_BATCH)
-                got = pa.RecordBatch.from_pylist([worker.fetch(url) for url in asked["url"].to_pylist()], outcome)
-                yield pa.record_batch(asked.columns + got.columns, names=asked.schema.names + outcome.names)
+                answers = [worker.fetch(**row) for row in asked.select(["url", *arguments]).to_pylist()]
+                keys, got = asked.drop_columns(list(arguments)), pa.RecordBatch.from_pylist(answers, outcome)
+                yield pa.record_batch(keys.columns + got.columns, names=keys.schema.names + outcome.names)
 
     spread = requests.repartition(policy.workers, "url")
-    return spread.mapInArrow(fetch_partition, layout(*requests.schema, *_OUTCOME))
+    return spread.mapInArrow(fetch_partition, layout(*requests.drop(*arguments).schema, *_OUTCOME))
 
 
 class _Worker:
@@ -92,7 +98,7 @@ class _Worker:
         self._period = workers / requests_per_second
         self._turn = -1
 
-    def fetch(self, url: str | None) -> dict:
+    def fetch(self, url: str | None, **arguments: object) -> dict:
         if url is None:
             return {"fetched_at": self._now(), "error_text": "the request has no address", "attempts": 0}
         for attempt in range(1, self._tries + 1):
@@ -101,7 +107,7 @@ class _Worker:
             self._await_slot()
             sent = {"fetched_at": self._now(), "attempts": attempt}
             try:
-                status, body = self._transport(url, self._timeout)
+                status, body = self._transport(url, self._timeout, **arguments)
             except (OSError, HTTPException) as error:
                 sent["error_text"] = str(error) or type(error).__name__
             else:

@@ -1,7 +1,24 @@
 """The few file operations that the DataFrame API lacks, on any file system that Spark can write to."""
 
+import os
+import re
+import sys
+
+from pyarrow import fs
+from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
+# Tasks receive this module's code with their closure, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def arrow_file_system(path: str) -> tuple[fs.FileSystem, str]:
+    """For use inside tasks: the file system of a path as Hadoop spells it, and the path within that system."""
+    local = re.sub("^file:(//)?", "", path)
+    if "://" in local:
+        return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", path))
+    return fs.LocalFileSystem(), os.path.abspath(local)
+
 
 class Files:
     """Access through the session's Hadoop configuration. Nothing here overwrites or removes a file."""

@@ -1,5 +1,7 @@
 """The years, makes, models and variants that the service lists."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,39 +9,37 @@ from roadledger.functions.predicates import state_filter
 from roadledger.operators.columns import conform
 from roadledger.operators.sets import union_all
 from roadledger.schemas import VEHICLE, VEHICLE_CATALOG
-from roadledger.sources.responses import envelope_unnest, lateral_records
-
-# The JSON name of each catalog column, by kind of listing.
-PRODUCT_FIELDS = {"model_year": "modelYear", "make": "make", "model": "model"}
-RATING_FIELDS = {"model_year": "ModelYear", "make": "Make", "model": "Model", "vehicle_id": "VehicleId"}
-VARIANT_FIELDS = {"vehicle_id": "VehicleId", "vehicle_description": "VehicleDescription"}
-
-
-def listed_entries(responses: DataFrame, feed: str, endpoint: str) -> DataFrame:
-    """One catalog row per record in the responses of one listing, repeats included."""
-    if endpoint == "variants":
-        return _variant_entries(responses)
-    return _entries(responses, RATING_FIELDS if feed == "ratings" else PRODUCT_FIELDS)
+from roadledger.sources.field_names import USUAL_NAMES, FieldNames
+from roadledger.sources.responses import open_responses, typed_record
 
 
-def catalog_entries(responses: DataFrame, from_request: tuple[str, ...] = ()) -> DataFrame:
-    """One catalog row per listed make, model or variant in responses of any kind, repeats included.
+def open_listing(
+    responses: DataFrame, feed: str, endpoint: str, names: FieldNames = USUAL_NAMES, from_request: Sequence[str] = ()
+) -> DataFrame:
+    """Add the typed `records` to the responses of one listing.
 
-    Makes and models are as their records spell them, but for the columns in `from_request`.
+    Makes and models are as their records spell them, but for the columns in `from_request`. A variant belongs to
+    the vehicle that was asked for, whatever its record says.
     """
-    vehicles = responses.where(F.col("endpoint").isin("makes", "models"))
-    return union_all(
-        _entries(vehicles.where(~state_filter(feed="ratings")), PRODUCT_FIELDS, *from_request),
-        _entries(vehicles.where(state_filter(feed="ratings")), RATING_FIELDS, *from_request),
-        _variant_entries(responses.where(state_filter(endpoint="variants"))),
-    )
+    fields = names.rating_listings if feed == "ratings" else names.listings
+    if endpoint == "variants":
+        fields, from_request = names.variants, VEHICLE
+    return open_responses(responses, feed, lambda text: typed_record(text, fields, VEHICLE_CATALOG.schema, from_request))
 
 
-def _variant_entries(responses: DataFrame) -> DataFrame:
-    """A variant belongs to the vehicle that was asked for, whatever its record says."""
-    return _entries(responses, VARIANT_FIELDS, *VEHICLE)
+def listed_entries(opened: DataFrame) -> DataFrame:
+    """One catalog row per record of an opened listing, repeats included."""
+    return conform(opened.select("feed", "endpoint", F.inline("records")), VEHICLE_CATALOG.schema)
 
 
-def _entries(responses: DataFrame, fields: dict[str, str], *from_request: str) -> DataFrame:
-    records = envelope_unnest(responses, ["feed", "endpoint", *from_request])
-    return conform(lateral_records(records, fields, VEHICLE_CATALOG.schema), VEHICLE_CATALOG.schema)
+def catalog_entries(
+    responses: DataFrame, names: FieldNames = USUAL_NAMES, from_request: Sequence[str] = ()
+) -> DataFrame:
+    """One catalog row per listed make, model or variant in raw responses of any kind, repeats included."""
+    vehicles, is_rating = responses.where(F.col("endpoint").isin("makes", "models")), state_filter(feed="ratings")
+    listings = (
+        open_listing(vehicles.where(~is_rating), "complaints", "models", names, from_request),
+        open_listing(vehicles.where(is_rating), "ratings", "models", names, from_request),
+        open_listing(responses.where(is_rating & state_filter(endpoint="variants")), "ratings", "variants", names),
+    )
+    return union_all(*map(listed_entries, listings))

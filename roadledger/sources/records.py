@@ -1,122 +1,95 @@
-"""Complaints, ratings and recalls out of landed responses.
+"""Complaints, ratings and recalls out of responses.
 
-Each `unpack_*` function gives one row per record, and one per status-200 response that cannot be read.
-Rows that must not be stored carry a `reason`. `accepted` and `rejected` part the two kinds.
+An `open_*` function adds the typed records to each response, so that a crawl can land both and parse nothing twice.
+`unnest_records` then gives one row per record, and one per status-200 response that cannot be read. Rows that must
+not be stored carry a `reason`, and `accepted` and `rejected` part the two kinds.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadledger.functions.json_values import json_text, parsed_once
+from roadledger.functions.json_values import bind, json_text
 from roadledger.functions.predicates import state_filter
 from roadledger.schemas import COMPLAINTS, RATINGS, RECALLS, TEXT, VEHICLE
-from roadledger.sources.responses import OK, lateral_records, record_list
-
-# The JSON name of each column, for the three kinds of record.
-COMPLAINT_FIELDS = {
-    "odi_number": "odiNumber",
-    "manufacturer": "manufacturer",
-    "crash": "crash",
-    "fire": "fire",
-    "number_of_injuries": "numberOfInjuries",
-    "number_of_deaths": "numberOfDeaths",
-    "date_of_incident": "dateOfIncident",
-    "date_complaint_filed": "dateComplaintFiled",
-    "vin": "vin",
-    "components": "components",
-    "summary": "summary",
-    "products": "products",
-}
-RATING_FIELDS = {
-    "overall_rating": "OverallRating",
-    "overall_front_crash_rating": "OverallFrontCrashRating",
-    "front_crash_driverside_rating": "FrontCrashDriversideRating",
-    "front_crash_passengerside_rating": "FrontCrashPassengersideRating",
-    "overall_side_crash_rating": "OverallSideCrashRating",
-    "side_crash_driverside_rating": "SideCrashDriversideRating",
-    "side_crash_passengerside_rating": "SideCrashPassengersideRating",
-    "barrier_and_pole_rating_front": "combinedSideBarrierAndPoleRating-Front",
-    "barrier_and_pole_rating_rear": "combinedSideBarrierAndPoleRating-Rear",
-    "side_barrier_rating_overall": "sideBarrierRating-Overall",
-    "rollover_rating": "RolloverRating",
-    "rollover_rating2": "RolloverRating2",
-    "rollover_possibility": "RolloverPossibility",
-    "rollover_possibility2": "RolloverPossibility2",
-    "dynamic_tip_result": "dynamicTipResult",
-    "side_pole_crash_rating": "SidePoleCrashRating",
-    "electronic_stability_control": "ElectronicStabilityControl",
-    "forward_collision_warning": "ForwardCollisionWarning",
-    "lane_departure_warning": "LaneDepartureWarning",
-    "model_year": "ModelYear",
-    "make": "Make",
-    "model": "Model",
-    "vehicle_description": "VehicleDescription",
-    "vehicle_id": "VehicleId",
-}
-RECALL_FIELDS = {
-    "manufacturer": "Manufacturer",
-    "campaign_number": "CampaignNumber",
-    "park_it": "parkIt",
-    "park_outside": "parkOutSide",
-    "report_received_date": "ReportReceivedDate",
-    "component": "Component",
-    "summary": "Summary",
-    "consequence": "Consequence",
-    "remedy": "Remedy",
-    "notes": "Notes",
-    "model_year": "ModelYear",
-    "make": "Make",
-    "model": "Model",
-    "action_number": "ActionNumber",
-}
-
-
-def unpack_complaints(responses: DataFrame, require_id: bool = True) -> DataFrame:
+from roadledger.sources.field_names import USUAL_NAMES, FieldNames
+from roadledger.sources.responses import OK, open_responses, typed_record
+
+
+def record_answers(responses: DataFrame, feed: str) -> DataFrame:
+    """The responses that should hold records of a feed."""
+    return responses.where(state_filter(feed=feed, endpoint="records", http_status=OK))
+
+
+def open_complaints(responses: DataFrame, names: FieldNames = USUAL_NAMES, require_id: bool = True) -> DataFrame:
     """Complaints, each under the vehicle that was requested. One without an id could never be deduplicated."""
-    rows = lateral_records(_records(responses, "complaints", *VEHICLE), COMPLAINT_FIELDS, COMPLAINTS.schema)
-    rows = rows.withColumn("products", json_text(F.col("record"), "products", F.col("products")))
-    return _reject(rows, F.when(F.isnull("odi_number"), "no odi_number")) if require_id else rows
 
+    def read(record: Column) -> Column:
+        def judge(values: Column) -> Column:
+            products = json_text(record, names.complaints["products"], values["products"])
+            reason = F.when(F.lit(require_id) & values["odi_number"].isNull(), "no odi_number")
+            return _judged(record, values.withField("products", products), reason)
+
+        return bind(typed_record(record, names.complaints, COMPLAINTS.schema, VEHICLE), judge)
 
-def unpack_ratings(responses: DataFrame) -> DataFrame:
+    return open_responses(responses, "complaints", read)
+
+
+def open_ratings(responses: DataFrame, names: FieldNames = USUAL_NAMES) -> DataFrame:
     """Ratings. A record must have every field, if only as a null, or it would replace a complete one."""
-    rows = lateral_records(_records(responses, "ratings"), RATING_FIELDS, RATINGS.schema)
-    expected = F.lit(list(RATING_FIELDS.values()))
-    missing = F.array_join(F.coalesce(F.array_except(expected, F.json_object_keys("record")), expected), ", ")
-    incomplete = F.when(missing != "", F.concat(F.lit("missing fields: "), missing))
-    return _reject(rows, incomplete.when(F.isnull("vehicle_id"), "VehicleId is not an integer"))
+    expected = F.lit(list(names.ratings.values()))
+
+    def read(record: Column) -> Column:
+        def judge(values: Column) -> Column:
+            missing = F.array_join(F.coalesce(F.array_except(expected, F.json_object_keys(record)), expected), ", ")
+            reason = F.when(missing != "", F.concat(F.lit("missing fields: "), missing))
+            reason = reason.when(values["vehicle_id"].isNull(), f"{names.ratings['vehicle_id']} is not an integer")
+            return bind(reason, lambda found: _judged(record, values, found))
+
+        return bind(typed_record(record, names.ratings, RATINGS.schema), judge)
+
+    return open_responses(responses, "ratings", read)
 
 
-def unpack_recalls(responses: DataFrame) -> DataFrame:
+def open_recalls(responses: DataFrame, names: FieldNames = USUAL_NAMES) -> DataFrame:
     """Recalls, each under the vehicle that it names itself. Absent fields are null."""
-    return lateral_records(_records(responses, "recalls"), RECALL_FIELDS, RECALLS.schema)
+
+    def read(record: Column) -> Column:
+        return _judged(record, typed_record(record, names.recalls, RECALLS.schema), F.lit(None).cast(TEXT))
+
+    return open_responses(responses, "recalls", read)
+
+
+def unnest_records(opened: DataFrame) -> DataFrame:
+    """The columns of each record, with its `response_id`, `fetched_at`, `record_index`, `reason` and `payload`."""
+    unreadable = state_filter(http_status=OK) & F.isnull("record_count")
+    rows = opened.select(
+        "feed",
+        "response_id",
+        "fetched_at",
+        F.when(unreadable, "no readable list").alias("fault"),
+        F.when(unreadable, F.col("body_text")).alias("body"),
+        F.posexplode_outer("records").alias("record_index", "record"),
+    )
+    return rows.where(F.isnotnull("record_index") | F.isnotnull("fault")).select(
+        "feed",
+        "response_id",
+        "fetched_at",
+        "record_index",
+        "record.values.*",
+        F.coalesce("fault", "record.reason").alias("reason"),
+        F.coalesce("body", "record.payload").alias("payload"),
+    )
 
 
 def accepted(unpacked: DataFrame) -> DataFrame:
     """The records fit to store, with the `response_id`, `fetched_at` and `record_index` they came from."""
-    return unpacked.where(F.isnull("reason")).drop("feed", "reason", "record")
+    return unpacked.where(F.isnull("reason")).drop("feed", "reason", "payload")
 
 
 def rejected(unpacked: DataFrame) -> DataFrame:
     """The rest, with the raw text of the record or, if `record_index` is null, of the whole body."""
-    rows = unpacked.where(F.isnotnull("reason"))
-    return rows.select("feed", "response_id", "record_index", "reason", F.col("record").alias("payload"))
-
-
-def _records(responses: DataFrame, feed: str, *from_request: str) -> DataFrame:
-    answers = responses.where(state_filter(feed=feed, endpoint="records", http_status=OK))
-    keep = ["feed", "response_id", "fetched_at", *from_request]
-    unreadable = F.isnull("records")
-    opened = answers.withColumn("records", parsed_once(record_list())).select(
-        *keep,
-        "records",
-        F.when(unreadable, "no readable list").alias("reason"),
-        F.when(unreadable, F.col("body_text")).alias("body"),
-    )
-    rows = opened.select(*keep, "reason", "body", F.posexplode_outer("records").alias("record_index", "record"))
-    rows = rows.where(F.isnotnull("record_index") | F.isnotnull("reason"))
-    return rows.withColumn("record", F.coalesce("record", "body")).drop("body")
+    return unpacked.where(F.isnotnull("reason")).select("feed", "response_id", "record_index", "reason", "payload")
 
 
-def _reject(rows: DataFrame, reason: Column) -> DataFrame:
-    return rows.withColumn("reason", F.coalesce("reason", reason.cast(TEXT)))
+def _judged(record: Column, values: Column, reason: Column) -> Column:
+    return F.struct(values.alias("values"), reason.alias("reason"), F.when(reason.isNotNull(), record).alias("payload"))

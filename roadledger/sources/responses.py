@@ -4,23 +4,30 @@ A response is good if its status is 200 and its body is a JSON object with a lis
 `Results` in the ratings feed. The elements of that list are its records. Any other response has failed.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from roadledger.functions.json_values import json_elements, json_fields, parsed_once
+from roadledger.functions.json_values import bind, json_elements, json_fields, parsed_once
 from roadledger.functions.predicates import state_filter
 
 OK = 200
 
 
-def record_list() -> Column:
-    """The records of a response as JSON texts, or null if it has failed."""
-    body = F.col("body_text")
-    listed = F.when(state_filter(feed="ratings"), json_elements(body, "Results"))
-    return F.when(state_filter(http_status=OK), listed.otherwise(json_elements(body, "results")))
+def record_list(feed: str | None = None) -> Column:
+    """The records of a response as JSON texts, or null if it has failed. Without `feed`, each row says its own."""
+    if feed is None:
+        return F.when(state_filter(feed="ratings"), record_list("ratings")).otherwise(record_list("complaints"))
+    listed = json_elements(F.col("body_text"), "Results" if feed == "ratings" else "results")
+    return F.when(state_filter(http_status=OK), listed)
+
+
+def open_responses(responses: DataFrame, feed: str, read: Callable[[Column], Column]) -> DataFrame:
+    """Add to each response of a feed its `records`, as `read` makes them, and `record_count`. A failure has nulls."""
+    opened = responses.withColumn("records", parsed_once(F.transform(record_list(feed), read)))
+    return opened.withColumn("record_count", F.array_size("records").cast("long"))
 
 
 def rows_per_request(responses: DataFrame) -> DataFrame:
@@ -28,15 +35,13 @@ def rows_per_request(responses: DataFrame) -> DataFrame:
     return responses.withColumn("record_count", F.array_size(record_list()).cast("long")).drop("body_text")
 
 
-def rated_flag(responses: DataFrame) -> DataFrame:
-    """Each rating response with `rated` in place of its body. It is null for a failure.
+def rated_flag(opened: DataFrame) -> DataFrame:
+    """Add `rated` to each opened rating response. It is null for a failure.
 
     A variant is rated unless it has no record, or its first record says `Not Rated`.
     """
-    records = F.col("_records")
-    unrated = F.get_json_object(F.get(records, 0), "$.OverallRating").eqNullSafe("Not Rated")
-    rated = (F.array_size(records) > 0) & ~unrated
-    return responses.withColumn("_records", record_list()).withColumn("rated", rated).drop("_records", "body_text")
+    unrated = F.get("records.values.overall_rating", 0).eqNullSafe("Not Rated")
+    return opened.withColumn("rated", (F.col("record_count") > 0) & ~unrated)
 
 
 def envelope_unnest(responses: DataFrame, keep: Sequence[str]) -> DataFrame:
@@ -44,13 +49,23 @@ def envelope_unnest(responses: DataFrame, keep: Sequence[str]) -> DataFrame:
     return responses.select(*keep, F.posexplode(record_list()).alias("record_index", "record"))
 
 
+def typed_record(
+    record: Column, fields: Mapping[str, str], schema: StructType, from_request: Sequence[str] = ()
+) -> Column:
+    """A JSON record as a struct. `fields` maps column names to JSON names; the `from_request` columns win over them."""
+    own = StructType([schema[name] for name in fields if name not in from_request])
+    wanted = StructType([StructField(fields[column.name], column.dataType) for column in own])
+    values = json_fields(F.when(record.startswith("{"), record).otherwise("{}"), wanted).cast(own)
+    if not from_request:
+        return values
+    return bind(values, lambda found: F.struct(*(found[name].alias(name) for name in own.names), *from_request))
+
+
 def lateral_records(records: DataFrame, fields: Mapping[str, str], schema: StructType) -> DataFrame:
     """Add a typed column for each JSON field of `record`. `fields` maps column names to JSON names.
 
     A column that `records` already has, such as a key of the request, wins over the record's own value.
     """
-    present = set(records.columns)
-    kinds = {name: schema[name].dataType for name in fields if name not in present}
-    wanted = StructType([StructField(fields[name], kind) for name, kind in kinds.items()])
-    parsed = records.withColumn("_fields", parsed_once(json_fields(F.col("record"), wanted)))
-    return parsed.select("*", "_fields.*").toDF(*parsed.columns, *kinds).drop("_fields")
+    absent = {name: field for name, field in fields.items() if name not in records.columns}
+    parsed = records.withColumn("_fields", parsed_once(typed_record(F.col("record"), absent, schema)))
+    return parsed.select("*", "_fields.*").drop("_fields")

@@ -1,6 +1,7 @@
 """The remote service, live or recorded. Crawls see only `Service`, so one can stand in for another."""
 
 import time
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -8,8 +9,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadledger.config import FetchPolicy
-from roadledger.operators.dedup import distinct_on
+from roadledger.operators.columns import conform
 from roadledger.operators.joins import join_on
+from roadledger.operators.sets import union_all
 from roadledger.schemas import LANDED_RESPONSES, REQUEST
 from roadledger.sources.endpoints import with_urls
 from roadledger.sources.fetching import Clock, Transport, http_get, keyed_fetch
@@ -57,12 +59,37 @@ class ReplayedService:
     policy: FetchPolicy = FetchPolicy()
 
     def fetch(self, requests: DataFrame) -> DataFrame:
-        attempt = F.row_number().over(Window.partitionBy(*REQUEST).orderBy("fetched_at", "response_id"))
-        tries = self.recording.withColumn("attempts", attempt).where(F.col("attempts") <= self.policy.tries)
-        answers = distinct_on(tries.where(F.isnotnull("http_status")), REQUEST, [F.asc("attempts")])
-        return join_on(requests, answers, REQUEST, "left").fillna(self.policy.tries, subset=["attempts"])
+        answered = F.transform("tries.http_status", lambda status: status.isNotNull())
+        first_answer = F.array_position(answered, True).cast("int")
+        attempts = F.when(first_answer > 0, first_answer).otherwise(self.policy.tries)
+        tried = recorded_tries(self.recording, requests, self.policy.tries)
+        settled = tried.select(*REQUEST, attempts.alias("attempts"), F.get("tries", first_answer - 1).alias("answer"))
+        return settled.select(*REQUEST, "attempts", "answer.*")
 
 
-def land_responses(store: Store, service: Service, requests: DataFrame, step: str | None = None) -> DataFrame:
-    """Fetch distinct requests and store the responses. Reading the result fetches nothing again."""
-    return store.append(LANDED_RESPONSES, service.fetch(requests.select(*REQUEST)), step)
+def recorded_tries(recording: DataFrame, requests: DataFrame, limit: int) -> DataFrame:
+    """Each distinct request with its first `limit` recorded rows, in time order, as the list `tries`.
+
+    Requests and rows meet in one shuffle, and later rows are dropped before it.
+    """
+    details = [name for name in recording.columns if name not in (*REQUEST, "fetched_at", "response_id")]
+    both = union_all(requests, recording.select(*REQUEST, F.struct("fetched_at", "response_id", *details).alias("try")))
+    place = F.row_number().over(Window.partitionBy(*REQUEST).orderBy("try.fetched_at", "try.response_id"))
+    early = both.withColumn("place", place).where(F.col("place") <= limit + 1)
+    tries = F.sort_array(F.collect_list("try")).alias("tries")
+    return early.groupBy(*REQUEST).agg(F.bool_or(F.isnull("try")).alias("asked"), tries).where("asked").drop("asked")
+
+
+def land_responses(
+    store: Store,
+    service: Service,
+    requests: DataFrame,
+    step: str | None = None,
+    open_bodies: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
+    """Fetch distinct requests and store the responses as they came. Reading the result fetches nothing again.
+
+    The columns that `open_bodies` adds are stored in the same write, so reading them parses nothing again.
+    """
+    responses = conform(service.fetch(requests.select(*REQUEST)), LANDED_RESPONSES.schema)
+    return store.append_whole(LANDED_RESPONSES, open_bodies(responses) if open_bodies else responses, step)

@@ -2,29 +2,28 @@
 
 import os
 from collections.abc import Callable, Mapping, Sequence
-from itertools import accumulate
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadledger.operators.columns import conform, pad_columns
-from roadledger.operators.dedup import distinct_on
-from roadledger.operators.joins import join_on, matching_keys, new_keys
-from roadledger.operators.sets import union_all
-from roadledger.schemas import TABLES, Table
+from roadledger.operators.joins import join_on, matching_keys
+from roadledger.schemas import INT, TABLES, Table, layout
 from roadledger.sources.files import Files
 from roadledger.sources.versions import Version, Versions
 
 Location = str | os.PathLike
 
 _INPUTS_NOTE = "_INPUTS"
-_APPEND, _EXTEND, _UPSERT, _REPLACE, _COMPACT = "append", "extend", "upsert", "replace", "compact"
+_APPEND, _EXTEND, _UPSERT = "append", "extend", "upsert"
+_REPLACE, _COMPACT, _BUCKETED = "replace", "compact", "bucketed"
 
-# Reads pay for each pending upsert, so after this many the table is written out whole.
-MAX_PENDING_UPSERTS = 16
+# Reads pay for each folder, so before a table gets more than this many, the newer and smaller ones are merged.
+MAX_LIVE_FOLDERS = 16
 
-# From about this size on, an extra pass that spares a table a shuffle saves more than it costs.
-LARGE_TABLE_BYTES = 32 * 2**20
+# The rows of a table that is looked up by key are grouped into this many hash buckets, few to a file.
+KEY_BUCKETS = 16_384
+_BUCKET_FILTER = {"parquet.bloom.filter.enabled#_bucket": True, "parquet.bloom.filter.expected.ndv#_bucket": KEY_BUCKETS}
 
 
 class Store:
@@ -60,14 +59,30 @@ class Store:
 
     def read(self, table: Table) -> DataFrame:
         """The table as it stands now. Later writes do not change the result."""
-        live = self._live(table)
-        rows = self._scan(table, [version.path for version in live if _kind(version) != _UPSERT])
-        upserts = [version for version in live if _kind(version) == _UPSERT]
-        if not upserts:
-            return rows
-        changes = union_all(*(self._scan(table, [v.path]).withColumn("_version", F.lit(v.number)) for v in upserts))
-        newest = distinct_on(changes, table.key, [F.desc("_version")]).drop("_version")
-        return new_keys(rows, changes, table.key).unionByName(newest)
+        return self._combine(table, self._live(table))
+
+    def look_up(self, table: Table, wanted: DataFrame) -> DataFrame:
+        """The stored rows of the keys in `wanted`. Row groups of a compacted table that cannot hold any are skipped."""
+        live, buckets = self._live(table), None
+        if live and _kind(live[0]) == _BUCKETED:
+            buckets = [bucket for (bucket,) in wanted.select(_bucket(table)).distinct().collect()]
+        return matching_keys(self._combine(table, live, buckets), wanted, table.key)
+
+    def revision(self, table: Table) -> int:
+        """A number that grows with every write to the table."""
+        return max((version.number for version in self.versions(table.name).complete()), default=0)
+
+    def last_step(self, table: Table) -> str:
+        """The name of the last write to the table, or empty text."""
+        return "".join(map(_step, self.versions(table.name).complete()[-1:]))
+
+    def added_since(self, table: Table, revision: int) -> DataFrame | None:
+        """The rows of the keys that the table has gained since a revision, or None if it may have changed otherwise."""
+        later = [version for version in self.versions(table.name).complete() if version.number > revision]
+        none_expired = all(version.number == revision + place for place, version in enumerate(later, 1))
+        if none_expired and all(_kind(version) == _EXTEND for version in later):
+            return self._scan(table, [version for version in later if _merged_from(version) is None])
+        return None
 
     def sql(
         self, statement: str, parameters: Mapping[str, object] | None = None, tables: Sequence[Table] = TABLES
@@ -79,23 +94,26 @@ class Store:
 
     def append(self, table: Table, rows: DataFrame, step: str | None = None) -> DataFrame:
         """Add rows by column name: absent columns are null and undeclared ones are dropped."""
-        self._fold_upserts(table, at_least=1)
         return self._write(table, _APPEND, conform(rows, table.schema), step)
 
+    def append_whole(self, table: Table, rows: DataFrame, step: str | None = None) -> DataFrame:
+        """`append`, except that undeclared columns are stored and returned here, though not by `read`."""
+        return self._write(table, _APPEND, pad_columns(rows, table.schema), step)
+
+    def add_new(self, table: Table, rows: DataFrame, step: str | None = None) -> DataFrame:
+        """Append rows, one per key, whose keys the table is known to lack. A compact table stays compact."""
+        return self._write(table, _EXTEND, conform(rows, table.schema), step)
+
     def extend(self, table: Table, rows: DataFrame, step: str | None = None) -> DataFrame:
-        """Append those of the rows, one per key, whose key is not stored yet. A compact table stays compact."""
-        self._fold_upserts(table, at_least=1)
-        taken = self.read(table).select(*table.key)
+        """`add_new` for those of the rows, one per key, whose key is not stored yet."""
+        # Narrowing to the keys at hand lets Spark check a small batch without shuffling the table's keys.
+        taken = join_on(self.read(table).select(*table.key), rows, table.key, "left_semi")
         if not self.is_compact(table):
             taken = taken.distinct()
-        if self.is_large(table):
-            # Narrowing to the keys at hand lets Spark check a small batch without shuffling the table's keys.
-            taken = matching_keys(taken, rows, table.key)
-        return self._write(table, _EXTEND, conform(join_on(rows, taken, table.key, "left_anti"), table.schema), step)
+        return self.add_new(table, join_on(rows, taken, table.key, "left_anti"), step)
 
     def upsert(self, table: Table, rows: DataFrame, step: str | None = None) -> DataFrame:
-        """Put rows, one per key, in the place of the stored rows of those keys, writing only them."""
-        self._fold_upserts(table, at_least=MAX_PENDING_UPSERTS)
+        """Put rows in the place of all stored rows of their keys, writing only them."""
         return self._write(table, _UPSERT, conform(rows, table.schema), step)
 
     def replace(self, table: Table, rows: DataFrame, step: str | None = None) -> DataFrame:
@@ -108,12 +126,7 @@ class Store:
 
     def is_compact(self, table: Table) -> bool:
         """Whether the table is known to have one row per key, so that readers need not look for repeats."""
-        return all(_kind(version) in (_COMPACT, _EXTEND, _UPSERT) for version in self._live(table))
-
-    def is_large(self, table: Table) -> bool:
-        """Whether the table's files take `LARGE_TABLE_BYTES` or more."""
-        running_sizes = accumulate(self._files.size(version.path) for version in self._live(table))
-        return any(size >= LARGE_TABLE_BYTES for size in running_sizes)
+        return all(_kind(version) in (_COMPACT, _BUCKETED, _EXTEND, _UPSERT) for version in self._live(table))
 
     def is_rewritten(self, table: Table) -> bool:
         """Whether the table was ever written whole, and so no longer rests on the input folder."""
@@ -129,34 +142,83 @@ class Store:
         return [version.path for version in self.versions(table.name).complete() if version not in live]
 
     def _live(self, table: Table) -> list[Version]:
-        versions = self.versions(table.name).complete()
-        whole = [index for index, version in enumerate(versions) if _is_whole(version)]
-        if whole:
-            return versions[whole[-1] :]
         given = f"{self.inputs}/{table.name}.parquet"
-        return [Version(0, _APPEND, given), *versions] if self.inputs and self._files.exists(given) else versions
-
-    def _scan(self, table: Table, paths: Sequence[str]) -> DataFrame:
-        if not paths:
+        live = [Version(0, _APPEND, given)] if self.inputs and self._files.exists(given) else []
+        for version in self.versions(table.name).complete():
+            first_covered = 0 if _is_whole(version) else _merged_from(version) or version.number
+            live = [*(earlier for earlier in live if earlier.number < first_covered), version]
+        return live
+
+    def _combine(self, table: Table, versions: Sequence[Version], buckets: Sequence[int] | None = None) -> DataFrame:
+        """The rows of successive versions, less those whose key a later upsert has."""
+        upserts = [version for version in versions[1:] if _kind(version) == _UPSERT]
+        if not upserts:
+            return self._scan(table, versions, buckets)
+        split = versions.index(upserts[0])
+        changed, later = self._scan(table, upserts), self._scan(table, versions[split:])
+        if len(upserts) > 1:
+            key, number = F.struct(*table.key), F.substring_index("_metadata.file_path", "/", -2).substr(1, 8)
+            changed_in = changed.select(key.alias("_key"), number.alias("_changed_in"))
+            outdated = (key == F.col("_key")) & (F.col("_written_in") < F.col("_changed_in"))
+            later = later.withColumn("_written_in", number).join(changed_in, outdated, "left_anti").drop("_written_in")
+        return join_on(self._scan(table, versions[:split], buckets), changed, table.key, "left_anti").union(later)
+
+    def _scan(self, table: Table, versions: Sequence[Version], buckets: Sequence[int] | None = None) -> DataFrame:
+        """The rows of the versions. With `buckets`, only those of the first version that lie in them."""
+        if not versions:
             return conform(self.spark.range(0).select(), table.schema).limit(0)
-        return self.spark.read.schema(table.schema).parquet(*paths)
+        if buckets is None:
+            return self.spark.read.schema(table.schema).parquet(*(version.path for version in versions))
+        first = self.spark.read.schema(layout(*table.schema, _bucket=INT)).parquet(versions[0].path)
+        wanted = first.where(f"_bucket IN ({', '.join(map(str, buckets)) or 'NULL'})").drop("_bucket")
+        return wanted.union(self._scan(table, versions[1:]))
+
+    def _merge_folders(self, table: Table) -> None:
+        """Merge the newest folders, back to the oldest that is no larger than all after it together.
 
-    def _fold_upserts(self, table: Table, at_least: int) -> None:
-        if sum(_kind(version) == _UPSERT for version in self._live(table)) >= at_least:
-            self._write(table, _COMPACT if self.is_compact(table) else _REPLACE, self.read(table), None)
+        A row is thus written again only when its folder about doubles, so a large table is seldom touched.
+        """
+        live = self._live(table)
+        if len(live) < MAX_LIVE_FOLDERS:
+            return
+        sizes = [self._files.size(version.path) for version in live]
+        start = next((place for place, size in enumerate(sizes) if size <= sum(sizes[place + 1 :])), len(live) - 2)
+        kinds = {_kind(version) for version in live[start:]}
+        if start == 0 or {_APPEND, _UPSERT} <= kinds:
+            self._create(table, _COMPACT if self.is_compact(table) else _REPLACE, self.read(table))
+        else:
+            kind = next(kind for kind in (_UPSERT, _APPEND, _EXTEND) if kind in kinds)
+            self._create(table, kind, self._combine(table, live[start:]), f"-{live[start].number}")
 
     def _write(self, table: Table, kind: str, rows: DataFrame, step: str | None) -> DataFrame:
         _check_types(table, rows)
-        versions = self.versions(table.name)
-        path = step and next((done.path for done in versions.complete() if _step(done) == step), None)
+        written = self.versions(table.name).complete()
+        path = step and next((done.path for done in written if _step(done) == step), None)
         if not path:
-            with versions.create(f"{kind}.{step}" if step else kind) as path:
-                rows.write.parquet(path)
+            if kind in (_APPEND, _EXTEND, _UPSERT) and len(written) + 1 >= MAX_LIVE_FOLDERS:
+                self._merge_folders(table)
+            path = self._create(table, kind, rows, f".{step}" if step else "")
         return self.spark.read.schema(rows.schema).parquet(path)
 
+    def _create(self, table: Table, kind: str, rows: DataFrame, suffix: str = "") -> str:
+        if kind == _COMPACT and table.looked_up:
+            grouped = rows.withColumn("_bucket", _bucket(table)).hint("rebalance", "_bucket")
+            kind, rows = _BUCKETED, grouped.sortWithinPartitions("_bucket")
+        with self.versions(table.name).create(kind + suffix) as path:
+            rows.write.options(**_BUCKET_FILTER).parquet(path)
+        return path
+
+
+# A version's label is its kind, then "-" and the first version that it merges, or "." and the name of its step.
+
 
 def _kind(version: Version) -> str:
-    return version.label.partition(".")[0]
+    return version.label.partition(".")[0].partition("-")[0]
+
+
+def _merged_from(version: Version) -> int | None:
+    first = version.label.partition(".")[0].partition("-")[2]
+    return int(first) if first else None
 
 
 def _step(version: Version) -> str:
@@ -164,7 +226,12 @@ def _step(version: Version) -> str:
 
 
 def _is_whole(version: Version) -> bool:
-    return _kind(version) in (_REPLACE, _COMPACT)
+    return _kind(version) in (_REPLACE, _COMPACT, _BUCKETED)
+
+
+def _bucket(table: Table) -> Column:
+    key = (F.col(name).cast(table.schema[name].dataType) for name in table.key)
+    return F.pmod(F.hash(*key), F.lit(KEY_BUCKETS))
 
 
 def _check_types(table: Table, rows: DataFrame) -> None:

@@ -14,23 +14,19 @@ from roadledger.schemas import CAR_SALES, COMPLAINT_COUNTS, COMPLAINT_RATE, COMP
 from roadledger.sources.store import Store
 from roadledger.streaming.landing import Landing, drain
 
+_COUNTED_THROUGH = "through-"
+
 
 def stream_complaint_rate(store: Store, landing: Landing, make_aliases: Mapping[str, str]) -> DataFrame:
     """Store unseen complaints, and renew the rate table after each batch. Returns that table.
 
-    The stored complaints are counted once, at the first batch. Later batches only add their own, so this
-    stream has to be the only writer of the store's complaints.
+    A batch counts only the complaints that the store has gained since the last, whichever job added them.
     """
 
     def update(batch: DataFrame, step: str) -> None:
-        added = store_unseen(store, COMPLAINT_FEED, batch, step)
-        if store.is_rewritten(COMPLAINT_COUNTS):
-            both = store.read(COMPLAINT_COUNTS).unionByName(count_complaints(added))
-            counts = both.groupBy(*COMPLAINT_COUNTS.key).agg(F.sum("complaint_count").alias("complaint_count"))
-        else:
-            counts = count_complaints(unique_complaints(store, *COMPLAINT_COUNTS.key))
-        counts = store.replace(COMPLAINT_COUNTS, counts, step)
-        store.replace(COMPLAINT_RATE, complaint_rate(store.read(CAR_SALES), counts, make_aliases), step)
+        store_unseen(store, COMPLAINT_FEED, batch, step)
+        counts = _update_counts(store)
+        store.replace(COMPLAINT_RATE, complaint_rate(store.read(CAR_SALES), counts, make_aliases))
 
     drain(store, "complaint_rate", landing.stream(store.spark, COMPLAINTS), update)
     return store.read(COMPLAINT_RATE)
@@ -58,3 +54,15 @@ def incidents_under_urgent_recall(complaints: DataFrame, recalls: DataFrame) ->
     incidents = complaints.groupBy("odi_number", *VEHICLE).agg(latest_incident)
     covered = join_on(incidents, urgent, VEHICLE).where(F.col("incident_on") >= F.col("reported_on"))
     return covered.select(*RECALL_ALERTS.key).distinct()
+
+
+def _update_counts(store: Store) -> DataFrame:
+    """Bring the stored counts up to date. Each write of them is named after the revision of the complaints it covers."""
+    _, recorded, revision = store.last_step(COMPLAINT_COUNTS).partition(_COUNTED_THROUGH)
+    added = store.added_since(COMPLAINTS, int(revision)) if recorded else None
+    if added is None:
+        counts = count_complaints(unique_complaints(store, *COMPLAINT_COUNTS.key))
+    else:
+        both = store.read(COMPLAINT_COUNTS).unionByName(count_complaints(added))
+        counts = both.groupBy(*COMPLAINT_COUNTS.key).agg(F.sum("complaint_count").alias("complaint_count"))
+    return store.replace(COMPLAINT_COUNTS, counts, f"{_COUNTED_THROUGH}{store.revision(COMPLAINTS)}")

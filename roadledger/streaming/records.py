@@ -4,8 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from roadledger.operators.joins import matching_keys
-from roadledger.plans.feeds import Feed, store_unseen
+from roadledger.plans.feeds import Feed, store_best, store_unseen
 from roadledger.sources.store import Store
 from roadledger.streaming.landing import Landing, drain
 
@@ -20,12 +19,8 @@ def stream_dedup(store: Store, landing: Landing, feed: Feed) -> DataFrame:
 def stream_upsert(store: Store, landing: Landing, feed: Feed) -> DataFrame:
     """Keep the best of each key's stored and landed records, in whatever order they come. Returns the table.
 
-    A batch ranks and writes only the keys that it holds.
+    A batch looks up, ranks and writes only the keys that it holds.
     """
-
-    def keep_best(batch: DataFrame, step: str) -> None:
-        rivals = matching_keys(store.read(feed.table), batch, feed.table.key)
-        store.upsert(feed.table, feed.survivor(batch.unionByName(rivals)), step)
-
-    drain(store, f"best_{feed.name}", landing.stream(store.spark, feed.table), keep_best)
+    records = landing.stream(store.spark, feed.table)
+    drain(store, f"best_{feed.name}", records, partial(store_best, store, feed))
     return store.read(feed.table)

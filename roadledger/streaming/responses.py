@@ -19,7 +19,7 @@ from roadledger.schemas import (
     VEHICLE,
     VEHICLE_TALLY,
 )
-from roadledger.sources.records import accepted, rejected, unpack_complaints
+from roadledger.sources.records import accepted, open_complaints, rejected, unnest_records
 from roadledger.sources.responses import OK, rows_per_request
 from roadledger.sources.store import Store
 from roadledger.streaming.landing import Landing, drain
@@ -55,8 +55,9 @@ def stream_response_ingest(store: Store, landing: Landing) -> DataFrame:
     """Store the unseen complaints of landed responses, and keep a tally per requested vehicle. Returns the tally."""
 
     def ingest(batch: DataFrame, step: str) -> None:
-        unpacked = unpack_complaints(batch).persist()
+        opened = open_complaints(batch).persist()
         try:
+            unpacked = unnest_records(opened)
             records = conform(accepted(unpacked).withColumnRenamed("fetched_at", "ingested_at"), COMPLAINTS.schema)
             added, _ = run_together(
                 store.spark,
@@ -64,9 +65,9 @@ def stream_response_ingest(store: Store, landing: Landing) -> DataFrame:
                 lambda: store.append(REJECTED_RESPONSES, rejected(unpacked), step),
             )
             sightings = store.extend(COMPLAINT_SIGHTINGS, _sightings_of_new(store, records, added), step)
+            store.upsert(VEHICLE_TALLY, _updated_tally(store.look_up(VEHICLE_TALLY, opened), opened, sightings), step)
         finally:
-            unpacked.unpersist()
-        store.upsert(VEHICLE_TALLY, _updated_tally(store.read(VEHICLE_TALLY), batch, sightings), step)
+            opened.unpersist()
 
     responses = landing.stream(store.spark, API_RESPONSES).where(state_filter(feed="complaints", endpoint="records"))
     drain(store, "response_ingest", responses, ingest)
@@ -78,15 +79,14 @@ def _sightings_of_new(store: Store, records: DataFrame, added: DataFrame) -> Dat
 
     A complaint thus counts for a second vehicle in a later batch, just as it would have in the same one.
     """
-    new = union_all(added, store.read(COMPLAINT_SIGHTINGS))
+    new = union_all(added, matching_keys(store.read(COMPLAINT_SIGHTINGS), records, COMPLAINTS.key))
     return matching_keys(records.select(*COMPLAINT_SIGHTINGS.key).distinct(), new, COMPLAINTS.key)
 
 
-def _updated_tally(tally: DataFrame, responses: DataFrame, sightings: DataFrame) -> DataFrame:
-    """The new tally rows of the vehicles in a batch."""
-    arrived = rows_per_request(responses).select(
+def _updated_tally(tally: DataFrame, opened: DataFrame, sightings: DataFrame) -> DataFrame:
+    """The new tally rows of the vehicles in a batch, given their old ones."""
+    arrived = opened.select(
         *VEHICLE,
-        F.lit(True).alias("in_batch"),
         F.lit(1).alias("response_count"),
         F.col("fetched_at").alias("last_fetched_at"),
         F.col("response_id").alias("last_response_id"),
@@ -96,10 +96,9 @@ def _updated_tally(tally: DataFrame, responses: DataFrame, sightings: DataFrame)
         union_all(arrived, sightings.select(*VEHICLE, F.lit(1).alias("new_complaints")), tally)
         .groupBy(*VEHICLE)
         .agg(
-            F.bool_or("in_batch").alias("in_batch"),
             total("response_count").alias("response_count"),
             F.max(F.struct("last_fetched_at", "last_response_id", "record_count")).alias("latest"),
             total("new_complaints").alias("new_complaints"),
         )
     )
-    return merged.where("in_batch").select(*VEHICLE, "response_count", "latest.*", "new_complaints")
+    return merged.select(*VEHICLE, "response_count", "latest.*", "new_complaints")

@@ -10,10 +10,10 @@ from pathlib import Path
 from random import Random
 
 from roadledger import schemas
-from roadledger.plans.investigations import FIELD_NAMES
+from roadledger.queries.defaults import NEXT_DAY_DROPS, NEXT_DAY_RESPONSES
 from roadledger.schemas import DOUBLE, FLAG, LONG, TEXT, Table
-from roadledger.sources.records import COMPLAINT_FIELDS, RATING_FIELDS, RECALL_FIELDS
-from tests.builders import NOW, ago, archive, drop, layout_sheet, response, write_inputs
+from roadledger.sources.field_names import COMPLAINT_FIELDS, INVESTIGATION_FIELDS, RATING_FIELDS, RECALL_FIELDS
+from tests.builders import NOW, ago, archive, drop, layout_sheet, response, write_inputs, write_rows
 
 FEEDS = ["complaints", "ratings", "recalls"]
 YEARS = ["2016", "2017", "2023", "2023", "2024", "2024", "2025", "9999", "UNKN", "", "2024\n", "２０２４"]
@@ -81,7 +81,9 @@ BY_TYPE = {TEXT: NOTES, FLAG: [True, False, None], LONG: [0, 3, None], DOUBLE: [
 
 
 def write_awkward_inputs(folder: Path, seed: int = 1) -> str:
-    draw = _Draw(seed)
+    draw, next_day = _Draw(seed), _Draw(seed + 1)
+    write_rows(folder / f"{NEXT_DAY_RESPONSES.name}.parquet", NEXT_DAY_RESPONSES, next_day.responses())
+    write_rows(folder / f"{NEXT_DAY_DROPS.name}.parquet", NEXT_DAY_DROPS, next_day.drops())
     return write_inputs(
         folder,
         complaints=draw.rows(schemas.COMPLAINTS, 600),
@@ -133,15 +135,15 @@ class _Draw(Random):
             records = ([self._cell(row[name]) for name in (columns * 2)[: self.choice(widths)]] for row in rows)
             return "".join("\t".join(cells) + self.choice(["\n", "\r\n", "\n\r\n"]) for cells in records)
 
-        usual, shuffled = list(FIELD_NAMES), self.sample(list(FIELD_NAMES), len(FIELD_NAMES))
-        padded_sheet = layout_sheet(map(FIELD_NAMES.get, shuffled)).replace("\n", " \r\n\t")
+        usual, shuffled = list(INVESTIGATION_FIELDS), self.sample(list(INVESTIGATION_FIELDS), len(INVESTIGATION_FIELDS))
+        padded_sheet = layout_sheet(map(INVESTIGATION_FIELDS.get, shuffled)).replace("\n", " \r\n\t")
         return [
             drop(1, text(usual)),
             drop(2, text(shuffled), dictionary_text=padded_sheet),
             drop(3, zip_bytes=archive(text(usual))[:-30]),
             drop(4, zip_bytes=archive(text(usual), "OTHER.txt")),
             drop(5, text(usual), dictionary_text=None),
-            drop(6, text(usual), dictionary_text=layout_sheet([*FIELD_NAMES.values(), "MAKE"])),
+            drop(6, text(usual), dictionary_text=layout_sheet([*INVESTIGATION_FIELDS.values(), "MAKE"])),
             drop(7, text(usual), dictionary_text=layout_sheet().replace("-" * 31, "-" * 32)),
             drop(8, text(usual), dictionary_text=layout_sheet() + "  in five pieces"),
             drop(9),

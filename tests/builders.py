@@ -13,9 +13,10 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from roadledger.plans.investigations import FIELD_NAMES, MEMBER
+from roadledger.plans.investigations import MEMBER
 from roadledger.queries.defaults import RUN
 from roadledger.schemas import INPUT_TABLES, Table
+from roadledger.sources.field_names import INVESTIGATION_FIELDS
 
 NOW = RUN.as_of
 VEHICLE_A = {"model_year": "2024", "make": "ACME", "model": "A"}
@@ -47,7 +48,7 @@ def response(feed: str, endpoint: str, records: list | None = None, **values) ->
     return {**request, "fetched_at": NOW, "http_status": 200, "body_text": body, **values}
 
 
-def layout_sheet(names: Iterable[str] = FIELD_NAMES.values()) -> str:
+def layout_sheet(names: Iterable[str] = INVESTIGATION_FIELDS.values()) -> str:
     header = "About the file\nField#  Name  Type/Size  Description\n" + "  ".join("-" * n for n in (6, 10, 9, 31))
     return "\n".join([header, *(f"{number}  {name}  CHAR(9)  Some text" for number, name in enumerate(names, 1))])
 

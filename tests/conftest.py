@@ -10,7 +10,7 @@ from tests.awkward import write_awkward_inputs
 from tests.builders import write_inputs
 
 settings.register_profile(
-    "spark", max_examples=5, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck)
+    "spark", max_examples=25, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck)
 )
 settings.load_profile("spark")
 
@@ -60,12 +60,8 @@ def awkward_dir(tmp_path_factory) -> str:
 
 
 @pytest.fixture(scope="module", params=["awkward_dir", "sample_dir"])
-def data_dir(request) -> Iterator[str]:
-    """Both sets of tables. The awkward ones count as large, so that they meet the plans that are used at scale."""
-    with pytest.MonkeyPatch.context() as patch:
-        if request.param == "awkward_dir":
-            patch.setattr("roadledger.sources.store.LARGE_TABLE_BYTES", 0)
-        yield request.getfixturevalue(request.param)
+def data_dir(request) -> str:
+    return request.getfixturevalue(request.param)
 
 
 @pytest.fixture

@@ -5,10 +5,11 @@ import re
 import zipfile
 from dataclasses import dataclass
 
-from roadledger.plans.investigations import FIELD_NAMES, MEMBER
+from roadledger.plans.investigations import MEMBER
 from roadledger.queries.ingestion_sql import DICTIONARY_FIELDS
 from roadledger.schemas import INVESTIGATION_DROPS
 from roadledger.sources.delimited import MISSING_MARKS
+from roadledger.sources.field_names import INVESTIGATION_FIELDS
 from tests.builders import read_rows
 from tests.comparison import run_sql
 
@@ -26,7 +27,7 @@ class Drop:
     def verdict(self) -> str:
         if self.records is None:
             return "bad_archive" if self.member_count is None else "no_member"
-        return "ok" if sorted(self.names) == sorted(FIELD_NAMES.values()) else "bad_dictionary"
+        return "ok" if sorted(self.names) == sorted(INVESTIGATION_FIELDS.values()) else "bad_dictionary"
 
 
 def open_drops(data_dir: str) -> list[Drop]:
@@ -48,8 +49,8 @@ def loaded_rows(data_dir: str) -> list[tuple]:
     for drop in open_drops(data_dir):
         for record in drop.records if drop.verdict == "ok" else ():
             values = {name: cell for name, cell in zip(drop.names, record) if cell not in MISSING_MARKS}
-            if len(record) <= len(FIELD_NAMES):
-                rows.append((drop.drop_id, *map(values.get, FIELD_NAMES.values())))
+            if len(record) <= len(INVESTIGATION_FIELDS):
+                rows.append((drop.drop_id, *map(values.get, INVESTIGATION_FIELDS.values())))
     return rows
 
 

@@ -6,7 +6,8 @@ import pytest
 
 from roadledger import cli, schemas
 from roadledger.plans.publish import read_release
-from tests.builders import VEHICLE_A, ago, archive, complaint, layout_sheet, response, tracked, write_rows
+from roadledger.sources.field_names import USUAL_NAMES
+from tests.builders import VEHICLE_A, ago, archive, complaint, drop, layout_sheet, response, tracked, write_rows
 from tests.comparison import assert_same_rows
 
 
@@ -36,6 +37,42 @@ def test_downloaded_files_become_a_release(run, store_with, tmp_path, capsys):
     assert "rating_tracker" in capsys.readouterr().out
 
 
+def test_a_cut_off_download_leaves_the_last_release_in_place(run, store_with):
+    # The archive is cut off on purpose for the test.
+    cut_off = drop(1, zip_bytes=archive("PE2\tACME\n")[:-9])
+    store = store_with(investigations=[{"action_number": "PE1"}], investigation_drops=[cut_off])
+    run(store, "daily", "--section=publish")
+    with pytest.raises(SystemExit, match="nothing was published"):
+        run(store, "daily", "--section=investigations", "--section=publish")
+    assert_same_rows(read_release(store)["investigations"].select("action_number"), [("PE1",)])
+    assert_same_rows(store.read(schemas.INVESTIGATIONS).select("action_number"), [("PE1",)])
+    assert_same_rows(store.read(schemas.REJECTED_INVESTIGATIONS), [(1, "bad_archive", None)])
+
+
+def test_field_names_reach_the_crawl_and_the_load(run, store_with):
+    names = {"recalls.campaign_number": "Id", "ratings.overall_rating": "Stars", "investigations.action_number": "CASE"}
+    renamed = USUAL_NAMES.renamed(names)
+    campaigns = [{"Id": number, "ModelYear": "2024", "Make": "ACME", "Model": "A"} for number in ("V1", "V2", "V3")]
+    unrated = dict.fromkeys(renamed.ratings.values()) | {"Stars": "Not Rated", "VehicleId": 7}
+    store = store_with(
+        model_tracker=[tracked("recalls", ago(days=99))],
+        rating_tracker=[{"vehicle_id": 7, "last_updated": ago(days=99), "fetched_ratings": False, "rated": False}],
+        api_responses=[
+            response("recalls", "records", campaigns, **VEHICLE_A),
+            response("ratings", "records", [unrated], vehicle_id=7),
+        ],
+        investigation_drops=[drop(1, "PE1", dictionary_text=layout_sheet(renamed.investigations.values()))],
+    )
+    sections = [f"--section={name}" for name in ("ratings", "recalls", "investigations")]
+    run(store, "daily", *sections, *(f"--field-name={column}={name}" for column, name in names.items()))
+    assert_same_rows(store.read(schemas.RECALLS).select("campaign_number"), [("V1",), ("V2",), ("V3",)])
+    assert_same_rows(store.read(schemas.RATINGS).select("vehicle_id", "overall_rating"), [(7, "Not Rated")])
+    assert_same_rows(store.read(schemas.RATING_TRACKER).select("fetched_ratings", "rated"), [(True, False)])
+    assert_same_rows(store.read(schemas.INVESTIGATIONS).select("action_number"), [("PE1",)])
+    with pytest.raises(ValueError, match="recalls.campaign is not a column"):
+        run(store, "daily", "--field-name=recalls.campaign=Id")
+
+
 def test_caps_reach_the_crawl(run, store_with):
     tracker = [tracked("complaints", ago(days=9), model=model) for model in "ABC"]
     store = store_with(model_tracker=tracker, api_responses=[response("complaints", "records", **VEHICLE_A)])

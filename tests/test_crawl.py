@@ -13,7 +13,7 @@ from roadledger.plans.daily import run_daily
 from roadledger.plans.feeds import COMPLAINT_FEED, compact_feed
 from roadledger.queries import crawling, crawling_sql
 from roadledger.queries.defaults import RUN, recorded_service, working_store
-from roadledger.sources.records import RATING_FIELDS
+from roadledger.sources.field_names import RATING_FIELDS
 from roadledger.sources.service import RecordedService
 from tests.builders import NOW, VEHICLE_A, VEHICLE_B, ago, complaint, frame, rating, response, tracked
 from tests.comparison import assert_matches_sql, assert_same_rows
@@ -72,10 +72,10 @@ def assert_crawled_once(store: Store) -> None:
 @pytest.mark.parametrize(
     ("table", "write"),
     [
-        (schemas.VEHICLE_CATALOG, "append"),
+        (schemas.VEHICLE_CATALOG, "add_new"),
         (schemas.COMPLAINTS, "append"),
         (schemas.COMPLAINTS, "compact"),
-        (schemas.MODEL_TRACKER, "replace"),
+        (schemas.MODEL_TRACKER, "upsert"),
     ],
     ids=lambda value: getattr(value, "name", value),
 )

@@ -6,7 +6,9 @@ from pathlib import Path
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.errors import PySparkException
 
+from roadledger.plans.flat_files import load_unnamed_tsv
 from roadledger.plans.sales import read_sales_sheet
 from roadledger.reports.quality import profile_columns
 from roadledger.sources.delimited import csv_export, csv_scan, tsv_scan
@@ -57,4 +59,36 @@ def test_tab_separated_cells_stay_text(spark, tmp_path):
     expected = [("001", None, None, "two\nlines"), ("-7", None, ' 5" \\', 'a\t"b"')]
     assert_same_rows(tsv_scan(spark, path, ["CASE ID", "b.c", "c", "d"]), expected)
     profile = [(0, 2, 0, 3, "integer"), (1, 2, 2, None, "empty"), (2, 2, 1, 5, "text"), (3, 2, 0, 9, "text")]
-    assert_same_rows(profile_columns(tsv_scan(spark, path)), profile)
+    assert_same_rows(profile_columns(tsv_scan(spark, path, infer_types=False)), profile)
+
+
+@pytest.mark.parametrize(("names", "columns"), [(None, ["_c0", "_c1"]), (["key", "n"], ["key", "n"])])
+def test_no_cell_of_a_long_record_is_lost_and_short_ones_are_padded(spark, tmp_path, names, columns):
+    rows = tsv_scan(spark, write(tmp_path, "a\nb\t2\tx\ty\n"), names, infer_types=False)
+    assert rows.columns == [*columns, "_c2", "_c3"]
+    assert_same_rows(rows, [("a", None, None, None), ("b", "2", "x", "y")])
+
+
+def test_either_line_end_is_accepted_and_quoted_ones_are_unchanged(spark, tmp_path):
+    path = write(tmp_path, 'a\t1\r\nb\tN/A\r\n\r\nc\t"x\r\ny\nz\r"\r\nd\t4\n')
+    assert_same_rows(tsv_scan(spark, path, ["key", "n"]), [("a", "1"), ("b", None), ("c", "x\r\ny\nz\r"), ("d", "4")])
+
+
+def test_unnamed_columns_get_the_first_type_that_all_their_cells_fit(store, tmp_path):
+    columns = [
+        ("bigint", ["+7", "NULL", str(-(2**63))], [7, None, -(2**63)]),
+        ("double", ["1", str(2**63), ""], [1.0, 2.0**63, None]),
+        ("double", ["-Infinity", ".5", "1e-3"], [float("-inf"), 0.5, 0.001]),
+        ("boolean", ["TRUE", "false", "N/A"], [True, False, None]),
+        ("double", ["", "nan", ""], [None] * 3),
+        ("string", ["1", "2", " 3"], ["1", "2", " 3"]),
+    ]
+    kinds, cells, values = zip(*columns)
+    loaded = load_unnamed_tsv(store, write(tmp_path, "\n".join(map("\t".join, zip(*cells)))), "bare")
+    assert tuple(kind for _, kind in loaded.dtypes) == kinds
+    assert_same_rows(loaded, zip(*values))
+
+
+def test_a_quote_that_never_closes_is_refused(spark, tmp_path):
+    with pytest.raises(PySparkException, match="unclosed_quote"):
+        tsv_scan(spark, write(tmp_path, 'a\t"open\nb\t2\n'))

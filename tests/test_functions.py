@@ -121,3 +121,51 @@ def test_nested_json_keeps_its_content_and_order(evaluate):
     records = ['{"p": [{"z": "é", "a": null}]}', '{"p": "text"}', '{"p": 5}', '{"p": null}', '{"P": [1]}']
     expected = ['[{"z":"é","a":null}]', '"text"', "5", "{}", "{}"]
     assert evaluate(json_values.json_text(F.col("value"), "p"), records) == expected
+
+
+def test_a_body_cannot_pass_by_closing_what_surrounds_it(evaluate):
+    endings = ["}", "}<html>oops", ',"x":1', "]}", ',{"results":[2]}', ',{"results":[2]}]}', '],"document":[{}', ",null"]
+    bodies = ['{"results":[{"odiNumber":1}]}' + ending for ending in endings]
+    assert evaluate(json_values.json_elements(F.col("value"), "results"), bodies) == [None] * len(bodies)
+    assert evaluate(json_values.json_elements(F.col("value")), ["[1]}", "[1],[2]", "[1]]}", "[1]"]) == [*[None] * 3, ["1"]]
+
+
+def test_a_string_is_never_taken_for_what_it_spells(evaluate):
+    strings = ['{"odiNumber":5}', "[see notes", ' {"a":1}', "5", "true", "null", ""]
+    [elements] = evaluate(json_values.json_elements(F.col("value")), [json.dumps(strings)])
+    assert list(map(json.loads, elements)) == strings
+    assert evaluate(json_values.json_elements(F.col("value")), [r'["{}"]']) == [['"{}"']]
+    records = [json.dumps({"p": string}) for string in strings]
+    assert list(map(json.loads, evaluate(json_values.json_text(F.col("value"), "p"), records))) == strings
+
+
+def test_of_a_repeated_field_the_last_gives_the_type(evaluate):
+    [fields] = evaluate(json_values.json_field_types(F.col("value")), ['{"a":1,"7":"7","a":"[","b":null,"c":[],"d":1e3}'])
+    types = {"a": "string", "7": "string", "b": "null", "c": "array", "d": "number"}
+    assert sorted((field["field_name"], field["type"]) for field in fields) == sorted(types.items())
+
+
+json_strings = st.text(alphabet='{}[]":,\\1 é', max_size=4) | st.sampled_from(["true", "-1.5", "results"])
+json_documents = st.recursive(
+    st.none() | st.booleans() | st.integers(-9, 9) | json_strings,
+    lambda inner: st.lists(inner, max_size=3) | st.dictionaries(json_strings, inner, max_size=3),
+    max_leaves=6,
+)
+
+
+@given(st.lists(json_documents, min_size=1, max_size=4))
+def test_lists_are_read_as_the_json_module_reads_them(evaluate, elements):
+    def by_python(body: str) -> list | None:
+        try:
+            listed = json.loads(body)["results"]
+        except (ValueError, KeyError, TypeError):
+            return None
+        return listed if isinstance(listed, list) else None
+
+    # Each body is corrupted for the test: at every place, a character is removed, or one of JSON's own is put in.
+    whole = json.dumps({"results": elements, "n": 1})
+    places = range(len(whole) + 1)
+    bodies = [whole[:place] + whole[place + 1 :] for place in places]
+    bodies += [whole[:place] + extra + whole[place:] for place in places for extra in '{}[]",']
+    found = evaluate(json_values.json_elements(F.col("value"), "results"), bodies)
+    assert [texts and [json.loads(text or "null") for text in texts] for texts in found] == list(map(by_python, bodies))

@@ -15,10 +15,13 @@ from roadledger.queries import building_blocks, ingestion, monitoring
 from roadledger.schemas import INVESTIGATION_DROPS, INVESTIGATIONS, REJECTED_INVESTIGATIONS
 from roadledger.sources.archives import zip_scan
 from roadledger.sources.dictionary import dictionary_fields
+from roadledger.sources.tab_records import record_blocks
 from tests.builders import archive, drop, frame, layout_sheet, read_rows
 from tests.comparison import assert_same_rows
 from tests.drops_by_hand import loaded_rows, open_drops
 
+FAULTS = (None, "unclosed_quote", "record_too_long")
+
 
 def test_only_lines_of_four_pieces_are_fields(spark):
     more_lines = "\n       wrapped text\n\t2 \tMAKE  CHAR(25)  Make\r\n3  NOTE  CHAR(9)  Two  spaces"
@@ -28,9 +31,10 @@ def test_only_lines_of_four_pieces_are_fields(spark):
     assert_same_rows(dictionary_fields(drops, "drop_id", "dictionary_text"), expected)
 
 
-def scanned_records(spark, texts: list[str], block_bytes: int) -> DataFrame:
+def scanned_records(spark, texts: list[str], block_bytes: int, *columns: str) -> DataFrame:
     drops = frame(spark, INVESTIGATION_DROPS, [drop(number, text) for number, text in enumerate(texts)])
-    return zip_scan(drops.select("drop_id", "zip_bytes"), MEMBER, block_bytes).select("drop_id", F.explode("records"))
+    blocks = zip_scan(drops.select("drop_id", "zip_bytes"), "drop_id", MEMBER, block_bytes)
+    return blocks.select("drop_id", F.explode("records"), *columns)
 
 
 @pytest.mark.parametrize("block_bytes", [5, 2**20])
@@ -44,9 +48,36 @@ def test_a_member_is_read_whole_wherever_its_blocks_end(spark, block_bytes):
 
 def test_every_short_text_is_split_as_the_csv_module_does(spark):
     texts = ["".join(pieces) + "\nend" for pieces in product(['"', "\t", "\n", "\r\n", "é"], repeat=5)]
-    readers = (csv.reader(io.StringIO(text, newline=""), delimiter="\t") for text in texts)
-    expected = [(number, cells) for number, reader in enumerate(readers) for cells in reader if cells]
-    assert_same_rows(scanned_records(spark, texts, block_bytes=3), expected)
+    expected = [list(filter(None, csv.reader(io.StringIO(text, newline=""), delimiter="\t"))) for text in texts]
+    # Where a quote never closes, the csv module takes the rest of the text for one cell.
+    unclosed = [number for number, records in enumerate(expected) if records[-1] != ["end"]]
+    found = scanned_records(spark, texts, 3, "fault").collect()
+    assert sorted({number for number, _, fault in found if fault}) == unclosed
+    assert {number for number, cells, _ in found if cells == ["end"]} == set(range(len(texts)))
+    closed = [(number, cells) for number, records in enumerate(expected) if number not in unclosed for cells in records]
+    assert_same_rows([(number, cells) for number, cells, _ in found if number not in unclosed], closed)
+
+
+def test_a_record_that_never_ends_is_set_aside_in_bounded_pieces():
+    text = b'ok\n"open\tx\n' + b"line\n" * 500 + b"y" * 1000 + b"\nlast"
+    blocks = list(record_blocks(io.BytesIO(text), block_bytes=16, max_record_bytes=64))
+    assert max(len(block["text"]) for block in blocks) <= 64
+    by_fault = {fault: "".join(block["text"] for block in blocks if block["fault"] == fault) for fault in FAULTS}
+    assert by_fault == dict(zip(FAULTS, ["ok\n" + "line\n" * 500 + "last", '"open\tx', "y" * 1000]))
+
+
+def test_an_unclosed_quote_is_quarantined_and_the_rest_is_loaded(store_with):
+    store = store_with(investigation_drops=[drop(1, 'PE1\nPE2\t"ACME\nPE3\n')])
+    assert_same_rows(load_investigations(store, store.read(INVESTIGATION_DROPS)).select("action_number"), [("PE1",), ("PE3",)])
+    assert_same_rows(store.read(REJECTED_INVESTIGATIONS), [(1, "unclosed_quote", ["PE2", "ACME"])])
+
+
+def test_damage_at_the_end_of_a_large_member_takes_back_its_earlier_blocks(spark):
+    # The damage is made up for the test: the last record of a stored member is changed.
+    damaged = archive("PE1\n" * 9000 + "LAST\n", compression=zipfile.ZIP_STORED).replace(b"LAST", b"LOST")
+    drops = frame(spark, INVESTIGATION_DROPS, [drop(1, zip_bytes=damaged), drop(2, "PE2")])
+    blocks = zip_scan(drops.select("drop_id", "zip_bytes"), "drop_id", MEMBER, block_bytes=1000)
+    assert_same_rows(blocks.select("drop_id", "member_count", F.array_size("records")), [(1, None, None), (2, 1, 1)])
 
 
 def test_an_archive_with_a_bad_checksum_gives_no_records(spark):

@@ -1,6 +1,7 @@
 """Models are accurate on held-out rows, and learn nothing from them."""
 
 from datetime import date
+from itertools import product
 
 import pandas as pd
 import pytest
@@ -115,3 +116,24 @@ def test_planted_themes_are_found_among_small_talk(store_with):
         if row["theme_id"]:
             assert row["theme_share"] == pytest.approx(1)
             assert all(term in failures[row["model"]][1].lower() for term in row["theme_terms"].split(", "))
+
+
+def test_two_failures_of_one_component_are_two_themes(store_with):
+    failures = {"A": "Coolant leaked from the engine", "B": "The timing chain of the engine snapped"}
+    accounts = list(failures.items()) * 100
+    rows = [complaint(n, model=model, components="ENGINE", summary=text) for n, (model, text) in enumerate(accounts)]
+    found = {row["model"]: row for row in dicts(complaint_themes(store_with(complaints=rows), seed=1))}
+    assert {row["theme_id"] for row in found.values()} == {1, 2}
+    assert "coolant" in found["A"]["theme_terms"] and "chain" in found["B"]["theme_terms"]
+
+
+def test_hundreds_of_components_are_all_learned(store_with):
+    parts = ["".join(letters) for letters in product("abcdefghijklmnopqrst", repeat=2)]
+    filings = list(product([EARLY] * 14 + [LATE], parts))
+    rows = [
+        complaint(number, components=part.upper(), summary=f"The {part} failed on the road", **filed)
+        for number, (filed, part) in enumerate(filings)
+    ]
+    held_out = dicts(learn_complaint_component(store_with(complaints=rows), CUT_OFF).where("held_out"))
+    assert len(held_out) == 400
+    assert all(row["predicted_component"] == row["stated_component"] for row in held_out)

@@ -34,13 +34,12 @@ def test_the_survivor_is_the_same_whole_row_under_any_partitioning(spark, rows,
     assert_same_rows(EARLIEST.with_copies(table), [(*row, copies[row[0]]) for row in expected])
 
 
-@pytest.mark.parametrize("max_broadcast", [0, 1000])
 @given(rows=small_tables)
-def test_unselected_columns_still_break_ties(spark, max_broadcast, rows):
+def test_unselected_columns_still_break_ties(spark, rows):
     rows += [("settled", 0, "z", "kept"), ("settled", 1, "a", "lost"), ("tied", 0, "a", "z"), ("tied", 0, "b", "a")]
     table = spark.createDataFrame(rows, "key string, time int, wide string, wanted string")
     expected = [(key, wanted) for key, _, _, wanted in earliest_by_hand(rows)]
-    assert_same_rows(EARLIEST.select(table, ["key", "wanted"], max_broadcast), expected)
+    assert_same_rows(EARLIEST(table).select("key", "wanted"), expected)
 
 
 def test_the_first_copy_of_a_complaint_survives(spark):

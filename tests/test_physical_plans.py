@@ -3,15 +3,18 @@
 import re
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from roadledger.operators.aggregates import with_group_totals
-from roadledger.plans.feeds import COMPLAINT_FEED, compact_feed, unique_complaints
+from roadledger.plans.crawl import refresh_feed
+from roadledger.plans.feeds import COMPLAINT_FEED, FEEDS, RATING_FEED, compact_feed, unique_complaints
 from roadledger.queries import analysis, building_blocks, ingestion, monitoring, tracking
-from roadledger.queries.defaults import recorded_service, working_store
-from roadledger.schemas import MAKE_TRACKER
+from roadledger.queries.defaults import RUN, read_input, recorded_service, working_store
+from roadledger.schemas import API_RESPONSES, LANDED_RESPONSES, MAKE_TRACKER
 from roadledger.sources.endpoints import requests_for
+from roadledger.sources.records import accepted
+from roadledger.sources.service import ReplayedService
 
 JVM_ONLY = [
     analysis.complaints_around_recalls,
@@ -70,10 +73,35 @@ def test_a_fetch_reads_only_its_endpoint_of_the_recording(spark, sample_dir, pla
     assert "EqualNullSafe(feed,recalls), EqualNullSafe(endpoint,models)" in plan
 
 
-@pytest.mark.parametrize("query", [ingestion.parse_rating_responses, ingestion.parse_recall_responses])
-def test_bodies_and_records_are_parsed_once(spark, sample_dir, plan_of, query):
-    plan = plan_of(query(spark, sample_dir))
-    assert (plan.count("StructField(results,"), plan.count("StructField(ModelYear,")) == (1, 1)
+@pytest.mark.parametrize("feed", FEEDS, ids=lambda feed: feed.name)
+def test_a_body_is_parsed_once_when_it_is_unpacked(spark, sample_dir, plan_of, feed):
+    plan = plan_of(accepted(feed.unpack(read_input(spark, sample_dir, API_RESPONSES))))
+    assert plan.lower().count("structfield(results,") == 1
+
+
+@pytest.mark.parametrize("query", [ingestion.parse_complaint_responses, ingestion.parse_rating_responses])
+def test_records_that_were_sorted_out_are_not_parsed_again(spark, awkward_dir, plan_of, query):
+    assert "from_json" not in plan_of(query(spark, awkward_dir))
+
+
+def test_a_crawl_parses_only_in_the_writes_that_land_responses(spark, awkward_dir, monkeypatch):
+    store, parsing = working_store(spark, awkward_dir), []
+    write = DataFrameWriter.parquet
+
+    def watched(writer: DataFrameWriter, path: str) -> None:
+        if "from_json" in writer._df._jdf.queryExecution().analyzed().toString():
+            parsing.append(path.split("/")[-2])
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    refresh_feed(store, recorded_service(store), RUN, RATING_FEED)
+    assert parsing == [LANDED_RESPONSES.name] * len(["years", "makes", "models", "variants", "records"])
+
+
+def test_a_replay_settles_its_requests_in_one_shuffle(spark, sample_dir, plan_of):
+    store = working_store(spark, sample_dir)
+    requests = requests_for("recalls", "models", store.read(MAKE_TRACKER))
+    assert plan_of(ReplayedService(store.read(API_RESPONSES)).fetch(requests)).count(") Exchange") == 1
 
 
 def test_a_hot_group_is_split_over_tasks(spark, configure, plan_of):

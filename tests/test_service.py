@@ -7,9 +7,11 @@ from itertools import pairwise
 import pytest
 
 from roadledger import FetchPolicy
+from roadledger.plans.feeds import COMPLAINT_FEED, RATING_FEED
 from roadledger.schemas import API_RESPONSES, ISSUED_REQUESTS, REQUEST
 from roadledger.sources.fetching import http_get
-from roadledger.sources.records import RATING_FIELDS, accepted, rejected, unpack_complaints, unpack_ratings
+from roadledger.sources.field_names import RATING_FIELDS
+from roadledger.sources.records import accepted, open_ratings, rejected
 from roadledger.sources.responses import rated_flag
 from roadledger.sources.service import LiveService, ReplayedService, land_responses
 from tests.builders import VEHICLE_A, ago, dicts, frame, response
@@ -116,7 +118,7 @@ def test_a_variant_is_rated_by_its_first_record(spark):
     lists = [[{"OverallRating": "Not Rated"}, {"OverallRating": "5"}], [{"OverallRating": "5"}], [{}], []]
     responses = [response("ratings", "records", records) for records in lists]
     responses += [response("ratings", "records", http_status=400)]
-    flags = [row["rated"] for row in dicts(rated_flag(frame(spark, API_RESPONSES, responses)))]
+    flags = [row["rated"] for row in dicts(rated_flag(open_ratings(frame(spark, API_RESPONSES, responses))))]
     assert flags == [False, True, True, False, None]
 
 
@@ -124,7 +126,7 @@ def test_a_complaint_belongs_to_the_requested_vehicle(spark):
     records = [{"odiNumber": 1, "make": "OTHER", "numberOfInjuries": "2", "crash": True}, {"summary": "no id"}]
     responses = [response("complaints", "records", records, **VEHICLE_A)]
     responses += [response("complaints", "records", body_text="<html>")]
-    unpacked = unpack_complaints(frame(spark, API_RESPONSES, responses))
+    unpacked = COMPLAINT_FEED.unpack(frame(spark, API_RESPONSES, responses))
     kept = accepted(unpacked).select("odi_number", "make", "number_of_injuries", "crash", "products")
     assert_same_rows(kept, [(1, "ACME", None, True, "{}")])
     set_aside = [(1, "no odi_number", '{"summary":"no id"}'), (None, "no readable list", "<html>")]
@@ -135,7 +137,8 @@ def test_a_rejected_rating_names_what_it_lacks(spark):
     complete = dict.fromkeys(RATING_FIELDS.values()) | {"VehicleId": 7}
     partial = {name: value for name, value in complete.items() if name not in ("Make", "dynamicTipResult")}
     records = [complete | {"Extra": 1}, partial | {"make": "ACME"}, complete | {"VehicleId": "7"}]
-    unpacked = unpack_ratings(frame(spark, API_RESPONSES, [response("ratings", "records", records, vehicle_id=1)]))
+    responses = [response("ratings", "records", records, vehicle_id=1)]
+    unpacked = RATING_FEED.unpack(frame(spark, API_RESPONSES, responses))
     assert_same_rows(accepted(unpacked).select("record_index", "vehicle_id"), [(0, 7)])
     reasons = [(1, "missing fields: dynamicTipResult, Make"), (2, "VehicleId is not an integer")]
     assert_same_rows(rejected(unpacked).select("record_index", "reason"), reasons)

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from roadledger import Store
 from roadledger.concurrency import run_together
 from roadledger.operators.dedup import distinct_rows
-from roadledger.schemas import COMPLAINTS, LONG, TEXT, Table, layout
+from roadledger.schemas import COMPLAINTS, LONG, RATINGS, TEXT, Table, layout
 from roadledger.scratch import new_folder
+from roadledger.sources.store import MAX_LIVE_FOLDERS
 from tests.builders import complaint, frame
 from tests.comparison import assert_same_rows
 
@@ -52,11 +53,8 @@ def test_a_table_can_be_replaced_with_a_function_of_itself(store, notes):
     assert not store.is_compact(NOTES)
 
 
-@pytest.mark.parametrize("large_from", [1, 2**20])
-def test_extending_adds_only_unknown_keys_and_keeps_a_table_compact(store, notes, monkeypatch, large_from):
-    monkeypatch.setattr("roadledger.sources.store.LARGE_TABLE_BYTES", large_from)
+def test_extending_adds_only_unknown_keys_and_keeps_a_table_compact(store, notes):
     store.extend(NOTES, notes(("a", 1), (None, 1)))
-    assert store.is_large(NOTES) == (large_from == 1)
     assert_same_rows(store.extend(NOTES, notes(("a", 2), (None, 2), ("b", 2))), [("b", 2)])
     assert_same_rows(store.read(NOTES), [("a", 1), (None, 1), ("b", 2)])
     assert store.is_compact(NOTES)
@@ -79,7 +77,7 @@ def test_a_named_step_is_written_once_and_returns_its_first_rows(spark, store, n
 
 
 def test_upserts_appends_and_folding_agree(store, notes, monkeypatch):
-    monkeypatch.setattr("roadledger.sources.store.MAX_PENDING_UPSERTS", 2)
+    monkeypatch.setattr("roadledger.sources.store.MAX_LIVE_FOLDERS", 3)
     store.append(NOTES, notes(("a", 0), ("a", 0), ("b", 0), (None, 0)))
     for n in (3, 2, 1):
         store.upsert(NOTES, notes(("a", n), (None, n)))
@@ -88,6 +86,45 @@ def test_upserts_appends_and_folding_agree(store, notes, monkeypatch):
     assert_same_rows(store.read(NOTES), [("a", 1), ("a", 9), ("b", 0), (None, 1)])
 
 
+def live_folders(store: Store, table: Table) -> int:
+    return len(store.versions(table.name).complete()) - len(store.superseded(table))
+
+
+def test_a_hundred_batches_leave_few_folders_and_spare_the_large_one(spark, store):
+    def numbered(start: int, end: int):
+        return spark.range(start, end, 1, 1).select(F.md5(F.col("id").cast("string")).alias("key"), F.col("id").alias("n"))
+
+    store.replace(NOTES, numbered(100, 20_000))
+    for batch in range(100):
+        store.append(NOTES, numbered(batch, batch + 1), f"batch-{batch}")
+    store.append(NOTES, numbered(0, 1), "batch-0")
+    assert live_folders(store, NOTES) <= MAX_LIVE_FOLDERS
+    assert not any(path.endswith("replace") for path in store.superseded(NOTES))
+    assert_same_rows(store.read(NOTES), numbered(0, 20_000))
+
+
+def test_merging_newer_folders_keeps_what_upserts_replaced(spark, store, notes, monkeypatch):
+    monkeypatch.setattr("roadledger.sources.store.MAX_LIVE_FOLDERS", 5)
+    expected = {str(number): number for number in range(5000)}
+    store.add_new(NOTES, notes(*expected.items()))
+    for n, key in enumerate(["1", "x", "x", "1", "y", "2", "y", "x"]):
+        (store.upsert if key in expected else store.extend)(NOTES, notes((key, n)))
+        expected[key] = n
+    assert live_folders(store, NOTES) <= 5 and not store.is_rewritten(NOTES)
+    assert_same_rows(store.read(NOTES), expected.items())
+
+
+def test_a_look_up_reads_only_its_part_of_a_compacted_table(spark, store, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    store.append(RATINGS, spark.range(8000).toDF("vehicle_id"))
+    store.compact(RATINGS, distinct_rows)
+    configure({"spark.sql.adaptive.enabled": "false"})
+    found = store.look_up(RATINGS, spark.range(7, 9).toDF("vehicle_id")).select("vehicle_id")
+    assert sorted(row.vehicle_id for row in found.collect()) == [7, 8]
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() < 8000 / 3
+
+
 def test_inputs_are_only_read(spark, store_with):
     store = store_with(complaints=[complaint(1), complaint(1)])
     given = Path(store.inputs, "complaints.parquet").read_bytes()

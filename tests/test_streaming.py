@@ -7,6 +7,7 @@ from pyspark.errors import StreamingQueryException
 
 from roadledger import schemas
 from roadledger.plans.feeds import COMPLAINT_FEED, RATING_FEED, RECALL_FEED
+from roadledger.plans.sales import refresh_complaint_rate
 from roadledger.streaming.complaints import stream_complaint_rate, stream_urgent_recall_alerts
 from roadledger.streaming.landing import Landing
 from roadledger.streaming.records import stream_dedup, stream_upsert
@@ -58,6 +59,18 @@ def test_the_rate_follows_each_batch_and_a_replay_counts_nothing_twice(store_wit
     assert_same_rows(stream_complaint_rate(store, landing, {}), [("Group", "ACME", 2024, 10, None, 3, 0.3)])
 
 
+@pytest.mark.parametrize("write", ["extend", "append"])
+def test_the_rate_also_counts_what_another_job_stored_between_batches(spark, store_with, landing, land, write):
+    store = store_with(car_sales=[{"automaker": "ACME", "umbrella": "Group", "sales_year": 2024, "sold_autos": 10}])
+    land(schemas.COMPLAINTS, [complaint(1)])
+    stream_complaint_rate(store, landing, {})
+    getattr(store, write)(schemas.COMPLAINTS, frame(spark, schemas.COMPLAINTS, [complaint(n) for n in (1, 2, 3)]))
+    land(schemas.COMPLAINTS, [complaint(3), complaint(4)])
+    streamed = stream_complaint_rate(store, landing, {})
+    assert_same_rows(streamed, [("Group", "ACME", 2024, 10, None, 4, 0.4)])
+    assert_same_rows(streamed, refresh_complaint_rate(store, {}))
+
+
 def test_an_alert_is_raised_once(store_with, landing, land):
     recall = VEHICLE_A | {"report_received_date": "02/01/2024"}
     recalls = [recall | {"campaign_number": "V1", "park_outside": True}] * 2 + [recall | {"campaign_number": "V2"}]
