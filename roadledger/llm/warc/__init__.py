@@ -20,9 +20,10 @@ from pyspark.sql.types import StructType
 
 from roadledger.llm.batches import slices
 from roadledger.llm.hot_keys import salted_lookup, shuffle_partitions
-from roadledger.llm.warc.records import GZIP, RECORD_COLUMNS, file_system, parse_record
+from roadledger.llm.warc.records import GZIP, RECORD_COLUMNS, parse_record
 from roadledger.llm.warc.zip_directory import DEFLATED, STORED, DamagedArchive, Member, read_members, read_range
 from roadledger.operators.dedup import distinct_on
+from roadledger.sources.files import arrow_file_system
 
 # Records that start within the same stretch of this size go to one task, which fetches neighbours in one read.
 RANGE_BYTES = 2**21
@@ -82,7 +83,7 @@ def _expand_in_batches(expand: Callable, schema: pa.Schema, batches: Iterator[pa
 
 def _index_entries(packages: Iterator[dict]) -> Iterator[dict]:
     for package in packages:
-        system, inner = file_system(package["path"])
+        system, inner = arrow_file_system(package["path"])
         with system.open_input_file(inner) as file:
             try:
                 yield from (package | entry for entry in _package_entries(file))
@@ -183,7 +184,7 @@ def _continues(neighbours: list[dict], entry: dict) -> bool:
 
 def _read_together(entries: list[dict]) -> Iterator[dict]:
     path, start = entries[0]["path"], entries[0]["start"]
-    system, inner = file_system(path)
+    system, inner = arrow_file_system(path)
     with system.open_input_file(inner) as file:
         data = file.read_at(max(entry["start"] + entry["length"] for entry in entries) - start, start)
     for entry in entries:

@@ -1,14 +1,11 @@
 """WARC 1.1 records, each compressed on its own so that it can be read from its byte range."""
 
 import hashlib
-import os
 import re
 import zlib
 from collections.abc import Mapping
 from typing import NamedTuple
 
-from pyarrow import fs
-
 from roadledger.llm.warc.zip_directory import DamagedArchive
 
 GZIP = 16 + zlib.MAX_WBITS
@@ -33,12 +30,6 @@ RECORD_COLUMNS = (
 )
 
 
-def file_system(path: str) -> tuple[fs.FileSystem, str]:
-    """The file system of a path or address, as Hadoop or Arrow spells it, and the path within that."""
-    local = re.sub("^file:(//)?", "", path)
-    return fs.FileSystem.from_uri(path) if "://" in local else (fs.LocalFileSystem(), os.path.abspath(local))
-
-
 def format_record(fields: Mapping[str, object], block: bytes) -> bytes:
     """One gzip member with the fields that are not None, a digest and the length of the block, and the block."""
     fields = {**fields, "WARC-Block-Digest": f"sha256:{hashlib.sha256(block).hexdigest()}", "Content-Length": len(block)}

@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 
 from roadledger.llm.batches import slices
 from roadledger.llm.hot_keys import salted_lookup
-from roadledger.llm.warc.records import file_system, format_record
+from roadledger.llm.warc.records import format_record
 from roadledger.scratch import materialize
+from roadledger.sources.files import arrow_file_system
 
 MIN_REVISIT_BYTES = 100
 
@@ -61,7 +62,7 @@ def _write_packages(folder: str, when: datetime, limit: int, batches: Iterator[p
     rows = (row for batch in slices(batches) for row in batch.to_pylist())
     for first in rows:
         path = f"{folder.rstrip('/')}/{uuid.uuid4().hex}.wacz"
-        system, inner = file_system(path)
+        system, inner = arrow_file_system(path)
         system.create_dir(posixpath.dirname(inner))
         with system.open_output_stream(inner) as stream, zipfile.ZipFile(stream, "w") as package:
             records = _fill(package, chain([first], rows), when, limit)
