@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadledger.llm.batches import map_columns
-from roadledger.llm.documents import document_key, trimmed_lines
+from roadledger.llm.documents import WHITESPACE, document_key, trimmed_lines
 from roadledger.llm.hot_keys import salted_lookup
 from roadledger.llm.line_dedup.patience import common_blocks
 from roadledger.scratch import materialize
@@ -26,7 +26,7 @@ from roadledger.scratch import materialize
 MIN_BLOCK_CHARS = 20
 SECTION_LINES = 256
 
-_BLOCKS = "array<struct<line:int, n_lines:int, n_chars:int, source_id:long, source_digest:long, source_line:int>>"
+_BLOCKS = "array<struct<line:int, n_lines:int, source_id:long, source_line:int>>"
 
 
 def delete_shared_blocks(
@@ -72,7 +72,7 @@ def _partners(sections: DataFrame) -> DataFrame:
     earlier = leads.where(F.col("source._document") < F.col("section._document"))
     pairs = materialize(earlier.groupBy("section", "source").agg(F.min("holders").alias("holders")), "section-pairs")
     sources = sections.select(F.col("section").alias("source"), F.col("lines.hash").alias("hashes"))
-    partner = F.struct("holders", "source._document.doc_id", "source._document.digest", "source.start", "hashes")
+    partner = F.struct("holders", "source._document.doc_id", "source.start", "hashes")
     with_lines = salted_lookup(pairs, sources, ["source"], ["section"])
     return with_lines.groupBy("section").agg(F.sort_array(F.collect_list(partner)).alias("partners"))
 
@@ -88,7 +88,6 @@ def _align(min_chars: int, start: int, lines: list[dict], partners: list[dict])
     """
     left = [line["hash"] for line in lines]
     for partner in partners:
-        source = partner["doc_id"], partner["digest"]
         deleted_some = True
         while deleted_some and not set(left).isdisjoint(partner["hashes"]):
             deleted_some = False
@@ -97,36 +96,35 @@ def _align(min_chars: int, start: int, lines: list[dict], partners: list[dict])
                 if chars >= min_chars:
                     left[own : own + size] = [None] * size
                     deleted_some = True
-                if chars >= min_chars or min(own, other) == 0 or max(own, other) + size == SECTION_LINES:
-                    yield start + own, size, chars, *source, partner["start"] + other
+                line, source_line = start + own, partner["start"] + other
+                ends = (line, line + size, source_line, source_line + size)
+                if chars >= min_chars or any(end and end % SECTION_LINES == 0 for end in ends):
+                    yield line, size, partner["doc_id"], source_line
 
 
 def _delete_blocks(min_chars: int, texts: pa.Array, found: pa.Array) -> tuple:
-    results = []
-    for text, parts in zip(texts.to_pylist(), found.to_pylist()):
-        blocks = [block for block in _join_parts(parts or []) if block["n_chars"] >= min_chars]
-        if not blocks:
-            results.append((text, 0, []))
-            continue
-        lines = text.split("\n")
-        stays = [True] * len(lines)
-        for block in blocks:
-            stays[block["line"] : block["line"] + block["n_lines"]] = [False] * block["n_lines"]
-        results.append(("\n".join(compress(lines, stays)), stays.count(False), blocks))
-    return tuple(zip(*results))
-
-
-def _join_parts(parts: list[dict]) -> list[dict]:
-    """Rejoin the blocks that section borders have cut, in the order of their lines."""
-    blocks, last_on_diagonal = [], {}
-    for part in sorted(parts, key=lambda part: (part["line"], -part["n_lines"], part["source_digest"])):
-        diagonal = part["source_digest"], part["source_line"] - part["line"]
-        last = last_on_diagonal.get(diagonal)
-        end = last["line"] + last["n_lines"] if last else -1
-        if end == part["line"]:
-            last["n_lines"] += part["n_lines"]
-            last["n_chars"] += part["n_chars"]
-        elif end < part["line"] + part["n_lines"]:
-            blocks.append(part)
-            last_on_diagonal[diagonal] = part
-    return blocks
+    rows = zip(texts.to_pylist(), found.to_pylist())
+    return tuple(zip(*(_delete(min_chars, text, blocks) if blocks else (text, 0, []) for text, blocks in rows)))
+
+
+def _delete(min_chars: int, text: str, blocks: list[dict]) -> tuple[str, int, list[dict]]:
+    lines = text.split("\n")
+    stays, deleted = [True] * len(lines), []
+    for start, end, members in _stretches(blocks):
+        if sum(len(line.strip(WHITESPACE)) for line in lines[start:end]) >= min_chars:
+            stays[start:end] = [False] * (end - start)
+            deleted += members
+    return "\n".join(compress(lines, stays)), stays.count(False), deleted
+
+
+def _stretches(blocks: list[dict]) -> list[list]:
+    """The start, end and members of each run of touching blocks, which rejoins those that a section border has cut."""
+    stretches = []
+    for block in sorted(blocks, key=lambda block: (block["line"], -block["n_lines"])):
+        start, end = block["line"], block["line"] + block["n_lines"]
+        if not stretches or start > stretches[-1][1]:
+            stretches.append([start, end, [block]])
+        elif end > stretches[-1][1]:
+            stretches[-1][1] = end
+            stretches[-1][2].append(block)
+    return stretches
