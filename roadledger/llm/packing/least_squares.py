@@ -22,7 +22,7 @@ def fit_repeats(patterns: np.ndarray, wanted: np.ndarray, weights: np.ndarray) -
         repeats = np.append(repeats, 0.0)
         while ((unconstrained := basis.solve()) <= 0).any():
             # Go towards the unconstrained solution until a pattern's repeats reach zero, and drop that pattern.
-            room = np.where(unconstrained <= 0, repeats / (repeats - unconstrained).clip(min=1e-300), np.inf)
+            room = np.where(unconstrained <= 0, repeats / (repeats - unconstrained).clip(min=1e-12), np.inf)
             leaving = int(room.argmin())
             repeats = np.delete(repeats + room[leaving] * (unconstrained - repeats), leaving)
             basis.remove(leaving)
