@@ -20,7 +20,9 @@ from roadledger.scratch import materialize
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn from the labelled documents and drop the rows predicted toxic. Texts without letters always stay."""
     model = toxicity_model(docs, sf_dir)
-    return with_same_columns(docs, lambda rows: score_toxicity(rows, model, keep=["text", "details"]).where("predicted = 0"))
+    return with_same_columns(
+        docs, lambda rows: score_toxicity(rows, model, keep=["text", "details"]).where("predicted = 0")
+    )
 
 
 def delete_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -29,7 +31,7 @@ def delete_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the row with the smallest id of each SimHash group. Texts without words are one group, as are repeated rows."""
+    """Keep one row of each SimHash group, that with the smallest id. All texts without words are one group."""
     return drop_near_duplicates(docs)
 
 

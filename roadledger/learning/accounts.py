@@ -32,14 +32,20 @@ MIN_WEIGHT = 0.01
 def learn_crash_reports(store: Store, train_before: date) -> DataFrame:
     """Each complaint's `crash_score`, from 0 to 1. A high score without the `crash` flag is worth a look."""
     accounts = _accounts(store, train_before, F.col("crash"))
-    examples = accounts.where(~F.col("held_out")).select("summary", F.col("crash").cast("double").alias("label")).dropna()
+    examples = (
+        accounts.where(~F.col("held_out"))
+        .select("summary", F.col("crash").cast("double").alias("label"))
+        .dropna()
+    )
     labels = [label for (label,) in examples.select("label").distinct().collect()]
     score = F.lit(max(labels, default=0.0))
     if len(labels) == 2:
         hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=HASHED_TERMS, binary=True)
         # Every task sends in a full set of counts, so there is one task per core and not one per file.
         examples = examples.coalesce(store.spark.sparkContext.defaultParallelism)
-        save_model(store, "crash_reports", Pipeline(stages=[_terms(), hashing, NaiveBayes(smoothing=0.1)]).fit(examples))
+        save_model(
+            store, "crash_reports", Pipeline(stages=[_terms(), hashing, NaiveBayes(smoothing=0.1)]).fit(examples)
+        )
         accounts, score = load_model(store, "crash_reports").transform(accounts), vector_to_array("probability")[1]
     return accounts.select("odi_number", "held_out", "crash", score.alias("crash_score"))
 
@@ -54,7 +60,12 @@ def learn_complaint_component(store: Store, train_before: date) -> DataFrame:
     mentions = _terms().transform(accounts).withColumn("term", F.explode(F.array_distinct("terms")))
     labelled = ~F.col("held_out") & F.isnotnull("stated_component")
     model = store.replace(COMPONENT_MODEL, _term_votes(mentions.where(labelled)))
-    commonest = accounts.where(labelled).groupBy("stated_component").count().orderBy(F.desc("count"), "stated_component")
+    commonest = (
+        accounts.where(labelled)
+        .groupBy("stated_component")
+        .count()
+        .orderBy(F.desc("count"), "stated_component")
+    )
     fallback = F.lit(next((row.stated_component for row in commonest.take(1)), None))
 
     votes = join_on(mentions.select("odi_number", "term"), model, ["term"])

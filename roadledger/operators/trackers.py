@@ -11,7 +11,7 @@ from roadledger.functions.dates import never_refreshed, year_as_int
 from roadledger.functions.predicates import all_present, any_of, state_filter
 from roadledger.operators.columns import project_strict, stamp_run
 from roadledger.operators.dedup import distinct_on
-from roadledger.operators.joins import new_keys, update_by_key
+from roadledger.operators.joins import join_on, update_by_key
 from roadledger.operators.ordering import limit_n, sample_n
 from roadledger.operators.sets import union_tiers
 from roadledger.schemas import MAKE_TRACKER, MODEL_TRACKER, RATING_TRACKER, TEXT, VEHICLE, Table
@@ -65,7 +65,7 @@ def tracker_init(tracker: Tracker, catalog: DataFrame, as_of: datetime) -> DataF
 
 def tracker_register(tracker: Tracker, rows: DataFrame, catalog: DataFrame, as_of: datetime) -> DataFrame:
     """The entries from `tracker_init` that have to be added, because the tracker's `rows` lack their key."""
-    return new_keys(tracker_init(tracker, catalog, as_of), rows, tracker.table.key)
+    return tracker_init(tracker, join_on(catalog, rows, tracker.table.key, "left_anti"), as_of)
 
 
 def select_due(rows: DataFrame, keys: Sequence[str], *tiers: Tier) -> DataFrame:

@@ -80,6 +80,14 @@ DUE_RULES: dict[str, dict[str, Callable[[Store, RunConfig], DataFrame]]] = {
     "recalls": {"models": due_recall_models, "records": due_recalls},
 }
 
+# The tier that a rule caps, if it has several, and the setting that holds the cap.
+CAPPED_TIERS = {
+    ("complaints", "models"): ("backfill", "backfill_cap"),
+    ("complaints", "records"): ("sampled", "complaint_cap"),
+    ("ratings", "records"): ("recheck", "recheck_cap"),
+    ("recalls", "records"): (None, "recall_cap"),
+}
+
 
 def due_requests(store: Store, run: RunConfig) -> DataFrame:
     """The requests that all seven rules call for, as the trackers stand now."""

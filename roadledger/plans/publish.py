@@ -94,7 +94,8 @@ def publish_release(store: Store) -> dict[str, DataFrame]:
 def read_release(store: Store) -> dict[str, DataFrame]:
     """The datasets of the newest complete release, by name."""
     folder = store.versions(RELEASES).latest()
-    return {name: dataset.read(store.spark, folder) for name, dataset in DATASETS.items()}
+    read = run_together(store.spark, *(partial(dataset.read, store.spark, folder) for dataset in DATASETS.values()))
+    return dict(zip(DATASETS, read))
 
 
 def describe_release(release: dict[str, DataFrame]) -> DataFrame:

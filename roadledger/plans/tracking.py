@@ -100,7 +100,8 @@ def acknowledge_responses(store: Store, tracker: Tracker, responses: DataFrame,
     """Update a tracker from raw responses of any kind, ignoring those that it did not steer. Returns the tracker."""
     steered = (kind for kind, steering in STEERED_BY.items() if steering is tracker)
     own = responses.where(any_of(state_filter(feed=feed, endpoint=endpoint) for feed, endpoint in steered))
-    acknowledge(store, tracker, open_ratings(own, run.field_names) if tracker is VARIANTS else rows_per_request(own), run)
+    opened = open_ratings(own, run.field_names) if tracker is VARIANTS else rows_per_request(own)
+    acknowledge(store, tracker, opened, run)
     return store.read(tracker.table)
 
 

@@ -10,7 +10,7 @@ from roadledger.concurrency import run_together
 from roadledger.functions.predicates import all_present
 from roadledger.functions.text import fingerprint
 from roadledger.operators.columns import conform
-from roadledger.operators.dedup import distinct_on, first_complaint
+from roadledger.operators.dedup import distinct_on
 from roadledger.operators.joins import join_on
 from roadledger.operators.sets import union_all
 from roadledger.plans.feeds import unique_complaints
@@ -31,7 +31,10 @@ def table_changes(before: Mapping[str, DataFrame], after: Mapping[str, DataFrame
     """Per table and make: the rows that it has now, and the whole rows that it gained and lost, repeats counted."""
 
     def compare(name: str) -> DataFrame:
-        digests = _both_sides(before[name], after[name], ["make"]).select("make", "is_new", fingerprint("values").alias("row"))
+        digests = (
+            _both_sides(before[name], after[name], ["make"])
+            .select("make", "is_new", fingerprint("values").alias("row"))
+        )
         return digests.withColumn("table_name", F.lit(name))
 
     rows = union_all(*map(compare, before)).groupBy("table_name", "make", "row").agg(*_rows_per_side())
@@ -51,7 +54,11 @@ def release_changes(store: Store, old_folder: str, new_folder: str) -> DataFrame
 
     def compare(dataset: Dataset) -> DataFrame:
         old, new = (dataset.read(store.spark, folder) for folder in (old_folder, new_folder))
-        log = _key_changes(old, new, dataset.key).withColumnsRenamed(_LOG_COLUMNS).withColumn("dataset", F.lit(dataset.name))
+        log = (
+            _key_changes(old, new, dataset.key)
+            .withColumnsRenamed(_LOG_COLUMNS)
+            .withColumn("dataset", F.lit(dataset.name))
+        )
         return conform(log, RELEASE_CHANGES.schema).withColumn("model_year", F.col("model_year").cast("string"))
 
     logs = run_together(store.spark, *(partial(compare, dataset) for dataset in DATASETS.values()))
@@ -89,7 +96,9 @@ def _latest_answers(recordings: Sequence[DataFrame], names: FieldNames) -> DataF
     opened = open_complaints(record_answers(answers, "complaints").where(all_present(*VEHICLE)), names)
     good = opened.where(all_present("record_count")).withColumnRenamed("fetched_at", "checked_at")
     order = ["recording", "checked_at", "response_id"]
-    return distinct_on(good.select(*VEHICLE, *order, F.col("records.values").alias("complaints")), VEHICLE, [*map(F.desc, order)])
+    return distinct_on(
+        good.select(*VEHICLE, *order, F.col("records.values").alias("complaints")), VEHICLE, [*map(F.desc, order)]
+    )
 
 
 def _key_changes(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -105,7 +114,9 @@ def _key_changes(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFram
     cells = changed.select(*key, "is_new", F.posexplode("values").alias("place", "value"))
     one_sided = cells.groupBy(*key, "place", "value").agg((F.min("is_new") == F.max("is_new")).alias("one_sided"))
     others = [name for name in old.columns if name not in key]
-    named = (F.when(F.bool_or(F.col("one_sided") & (F.col("place") == place)), name) for place, name in enumerate(others))
+    named = (
+        F.when(F.bool_or(F.col("one_sided") & (F.col("place") == place)), name) for place, name in enumerate(others)
+    )
     columns = one_sided.groupBy(*key).agg(F.concat_ws(",", *named).alias("changed_columns"))
     listed = F.when(F.col("change_kind") == "changed", F.coalesce("changed_columns", F.lit("")))
     return join_on(log, columns, key, "left").withColumn("changed_columns", listed)

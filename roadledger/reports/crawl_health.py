@@ -12,8 +12,8 @@ from roadledger.functions.json_values import json_field_types
 from roadledger.functions.predicates import all_present, state_filter
 from roadledger.operators.aggregates import count_by_key, with_group_totals
 from roadledger.operators.joins import join_on, lookup_counts, new_keys
-from roadledger.operators.sets import union_all, union_tiers
-from roadledger.plans.due import due_requests
+from roadledger.operators.sets import union_all
+from roadledger.plans.due import CAPPED_TIERS, DUE_RULES
 from roadledger.plans.tracking import all_trackers
 from roadledger.schemas import COMPLAINTS, MAKE_TRACKER, MODEL_TRACKER, VEHICLE, VEHICLE_CATALOG
 from roadledger.scratch import materialize
@@ -48,12 +48,20 @@ def tracker_freshness(store: Store, as_of: datetime, promised_days: int = PROMIS
 
 def crawl_backlog(store: Store, run: RunConfig) -> DataFrame:
     """Per feed and endpoint: the keys that are waiting, those that the caps let a run take, and those left over."""
-    uncapped = replace(run, backfill_cap=None, complaint_cap=None, recheck_cap=None, recall_cap=None)
-    keys = union_tiers(waiting=due_requests(store, uncapped), taken=due_requests(store, run))
-    waiting, taken = (F.count_if(state_filter(tier=tier)) for tier in ("waiting", "taken"))
-    return keys.groupBy("feed", "endpoint").agg(
-        waiting.alias("waiting_keys"), taken.alias("taken_keys"), (waiting - taken).alias("deferred_keys")
-    )
+    uncapped = replace(run, **{setting: None for _, setting in CAPPED_TIERS.values()})
+
+    def backlog(feed: str, endpoint: str, keys: DataFrame) -> DataFrame:
+        tier, setting = CAPPED_TIERS.get((feed, endpoint), (None, None))
+        competing = F.count_if(state_filter(tier=tier)) if tier else F.count("*")
+        deferred = F.greatest(competing - F.lit(setting and getattr(run, setting)), F.lit(0))
+        return keys.groupBy(F.lit(feed).alias("feed"), F.lit(endpoint).alias("endpoint")).agg(
+            F.count("*").alias("waiting_keys"),
+            (F.count("*") - deferred).alias("taken_keys"),
+            deferred.alias("deferred_keys"),
+        )
+
+    rules = ((feed, endpoint, rule) for feed, steered in DUE_RULES.items() for endpoint, rule in steered.items())
+    return union_all(*(backlog(feed, endpoint, rule(store, uncapped)) for feed, endpoint, rule in rules))
 
 
 def quarantine_summary(rejected: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from roadledger.functions.predicates import all_present, state_filter
 from roadledger.functions.text import non_empty
 from roadledger.operators.aggregates import count_by_key, with_group_totals
 from roadledger.operators.graph import connected_components
+from roadledger.operators.hot_keys import with_salted_totals
 from roadledger.operators.joins import join_on, lookup_counts, new_keys
 from roadledger.operators.timeline import days_around, totals_around
 from roadledger.plans.feeds import unique_complaints
@@ -112,7 +113,8 @@ def defect_families(store: Store) -> DataFrame:
         F.coalesce("component", "node").alias("family_id"),
     )
     sizes = {f"{kind}_count": F.count_if(state_filter(member_kind=kind)) for kind in links.columns}
-    families = with_group_totals(members, ["family_id"], *(size.alias(name) for name, size in sizes.items()))
+    totals = (size.alias(name) for name, size in sizes.items())
+    families = with_salted_totals(members, ["family_id"], ["member_number"], *totals)
     return families.select(*members.columns, *sizes)
 
 

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from roadledger.functions.numbers import ratio, stars, total
 from roadledger.functions.predicates import all_present, state_filter
-from roadledger.operators.aggregates import count_by_key, with_group_totals
+from roadledger.operators.aggregates import count_by_key
 from roadledger.operators.dedup import latest_rating
 from roadledger.operators.graph import connected_components
+from roadledger.operators.hot_keys import with_salted_totals
 from roadledger.operators.joins import join_on
 from roadledger.operators.sets import union_all
 from roadledger.operators.timeline import value_periods
@@ -95,9 +96,10 @@ def linked_vehicles(store: Store) -> DataFrame:
         F.coalesce(F.min("component"), "node").alias("component"),
         F.sum("complaints").alias("complaints"),
     )
-    groups = with_group_totals(
+    groups = with_salted_totals(
         members,
         ["component"],
+        ["node"],
         F.min("vehicle").alias("lead"),
         F.count("*").alias("vehicle_count"),
         F.sum("complaints").alias("complaint_count"),

@@ -6,6 +6,8 @@ from pyspark.sql import SparkSession
 
 SETTINGS = {
     "spark.ui.enabled": "false",
+    # Spark describes a plan anew after each of its stages, also when nothing displays it.
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.session.timeZone": "UTC",
     # Staleness filters reach the Parquet statistics only with this encoding.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",

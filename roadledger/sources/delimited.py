@@ -104,7 +104,9 @@ def tsv_scan(
     records = materialize(blocks.select(F.explode(listed).alias("cells")).withColumn("width", F.size("cells")), "cells")
     given = list(names or ())
     columns = given + [f"_c{place}" for place in range(len(given), records.agg(F.max("width")).first()[0] or 1)]
-    text = records.select(*(null_if_missing(F.get("cells", place), missing).alias(name) for place, name in enumerate(columns)))
+    text = records.select(
+        *(null_if_missing(F.get("cells", place), missing).alias(name) for place, name in enumerate(columns))
+    )
     return with_inferred_types(text) if infer_types or (infer_types is None and not names) else text
 
 

@@ -24,7 +24,9 @@ def open_listing(
     fields = names.rating_listings if feed == "ratings" else names.listings
     if endpoint == "variants":
         fields, from_request = names.variants, VEHICLE
-    return open_responses(responses, feed, lambda text: typed_record(text, fields, VEHICLE_CATALOG.schema, from_request))
+    return open_responses(
+        responses, feed, lambda text: typed_record(text, fields, VEHICLE_CATALOG.schema, from_request)
+    )
 
 
 def listed_entries(opened: DataFrame) -> DataFrame:

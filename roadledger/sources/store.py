@@ -23,7 +23,13 @@ MAX_LIVE_FOLDERS = 16
 
 # The rows of a table that is looked up by key are grouped into this many hash buckets, few to a file.
 KEY_BUCKETS = 16_384
-_BUCKET_FILTER = {"parquet.bloom.filter.enabled#_bucket": True, "parquet.bloom.filter.expected.ndv#_bucket": KEY_BUCKETS}
+
+_WRITE_OPTIONS = {
+    "parquet.bloom.filter.enabled#_bucket": True,
+    "parquet.bloom.filter.expected.ndv#_bucket": KEY_BUCKETS,
+    # A version gets a marker of its own.
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": False,
+}
 
 
 class Store:
@@ -205,7 +211,7 @@ class Store:
             grouped = rows.withColumn("_bucket", _bucket(table)).hint("rebalance", "_bucket")
             kind, rows = _BUCKETED, grouped.sortWithinPartitions("_bucket")
         with self.versions(table.name).create(kind + suffix) as path:
-            rows.write.options(**_BUCKET_FILTER).parquet(path)
+            rows.write.options(**_WRITE_OPTIONS).parquet(path)
         return path
 
 

@@ -57,7 +57,7 @@ def incidents_under_urgent_recall(complaints: DataFrame, recalls: DataFrame) ->
 
 
 def _update_counts(store: Store) -> DataFrame:
-    """Bring the stored counts up to date. Each write of them is named after the revision of the complaints it covers."""
+    """Bring the stored counts up to date. Each write is named after the revision of the complaints it covers."""
     _, recorded, revision = store.last_step(COMPLAINT_COUNTS).partition(_COUNTED_THROUGH)
     added = store.added_since(COMPLAINTS, int(revision)) if recorded else None
     if added is None:

@@ -20,7 +20,9 @@ def tally(store: Store, table: schemas.Table) -> Counter:
     return Counter((row["make"], *row.values()) for row in dicts(store.read(table)))
 
 
-def test_a_second_day_writes_only_fetched_keys_and_ends_as_a_whole_rewrite_would(spark, awkward_dir, tmp_path, monkeypatch):
+def test_a_second_day_writes_only_fetched_keys_and_ends_as_a_whole_rewrite_would(
+    spark, awkward_dir, tmp_path, monkeypatch
+):
     store = working_store(spark, awkward_dir)
 
     def run_and_keep_the_first_day(store: Store, service, run) -> None:
@@ -79,10 +81,14 @@ def test_the_change_log_lists_each_key_that_differs(spark, awkward_dir, monkeypa
 
 def test_a_complaint_is_held_against_the_latest_good_response_for_its_vehicle(spark, store_with):
     stored = [complaint(1, number_of_injuries=1), complaint(2), complaint(3, summary="same"), complaint(4, **VEHICLE_B)]
-    listed = [{"odiNumber": 1, "numberOfInjuries": 3, "fire": True}, {"odiNumber": 1}, {"odiNumber": 3, "summary": "same"}]
+    listed = [
+        {"odiNumber": 1, "numberOfInjuries": 3, "fire": True}, {"odiNumber": 1}, {"odiNumber": 3, "summary": "same"}
+    ]
     first_day = [response("complaints", "records", [{"odiNumber": 2}], fetched_at=ago(hours=-5), **VEHICLE_A)]
     next_day = [response("complaints", "records", listed, **VEHICLE_A)]
     next_day += [response("complaints", "records", http_status=500, **vehicle) for vehicle in (VEHICLE_A, VEHICLE_B)]
     recordings = [frame(spark, schemas.API_RESPONSES, day) for day in (first_day, next_day)]
     found = complaint_revisions(store_with(complaints=stored), recordings).drop(*schemas.VEHICLE)
-    assert_same_rows(found, [(1, "revised", NOW, "fire,number_of_injuries", 2, None), (2, "unlisted", NOW, None, None, None)])
+    assert_same_rows(
+        found, [(1, "revised", NOW, "fire,number_of_injuries", 2, None), (2, "unlisted", NOW, None, None, None)]
+    )

@@ -124,10 +124,14 @@ def test_nested_json_keeps_its_content_and_order(evaluate):
 
 
 def test_a_body_cannot_pass_by_closing_what_surrounds_it(evaluate):
-    endings = ["}", "}<html>oops", ',"x":1', "]}", ',{"results":[2]}', ',{"results":[2]}]}', '],"document":[{}', ",null"]
+    endings = [
+        "}", "}<html>oops", ',"x":1', "]}", ',{"results":[2]}', ',{"results":[2]}]}', '],"document":[{}', ",null"
+    ]
     bodies = ['{"results":[{"odiNumber":1}]}' + ending for ending in endings]
     assert evaluate(json_values.json_elements(F.col("value"), "results"), bodies) == [None] * len(bodies)
-    assert evaluate(json_values.json_elements(F.col("value")), ["[1]}", "[1],[2]", "[1]]}", "[1]"]) == [*[None] * 3, ["1"]]
+    assert evaluate(
+        json_values.json_elements(F.col("value")), ["[1]}", "[1],[2]", "[1]]}", "[1]"]
+    ) == [*[None] * 3, ["1"]]
 
 
 def test_a_string_is_never_taken_for_what_it_spells(evaluate):
@@ -140,7 +144,9 @@ def test_a_string_is_never_taken_for_what_it_spells(evaluate):
 
 
 def test_of_a_repeated_field_the_last_gives_the_type(evaluate):
-    [fields] = evaluate(json_values.json_field_types(F.col("value")), ['{"a":1,"7":"7","a":"[","b":null,"c":[],"d":1e3}'])
+    [fields] = evaluate(
+        json_values.json_field_types(F.col("value")), ['{"a":1,"7":"7","a":"[","b":null,"c":[],"d":1e3}']
+    )
     types = {"a": "string", "7": "string", "b": "null", "c": "array", "d": "number"}
     assert sorted((field["field_name"], field["type"]) for field in fields) == sorted(types.items())
 

@@ -68,7 +68,9 @@ def test_a_record_that_never_ends_is_set_aside_in_bounded_pieces():
 
 def test_an_unclosed_quote_is_quarantined_and_the_rest_is_loaded(store_with):
     store = store_with(investigation_drops=[drop(1, 'PE1\nPE2\t"ACME\nPE3\n')])
-    assert_same_rows(load_investigations(store, store.read(INVESTIGATION_DROPS)).select("action_number"), [("PE1",), ("PE3",)])
+    assert_same_rows(
+        load_investigations(store, store.read(INVESTIGATION_DROPS)).select("action_number"), [("PE1",), ("PE3",)]
+    )
     assert_same_rows(store.read(REJECTED_INVESTIGATIONS), [(1, "unclosed_quote", ["PE2", "ACME"])])
 
 

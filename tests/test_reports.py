@@ -44,11 +44,17 @@ def test_tied_components_rank_by_name_and_shares_count_every_complaint(store_wit
 
 
 def test_a_scorecard_counts_each_record_once_and_shares_ranks(store_with):
-    sheet = [("One", "ACME,ACME,", 100), ("One", "ACME", 200), ("Two", "BOLT", 100), ("Three", " ACME", 5), ("Nil", "X", 0)]
+    sheet = [
+        ("One", "ACME,ACME,", 100), ("One", "ACME", 200), ("Two", "BOLT", 100), ("Three", " ACME", 5), ("Nil", "X", 0)
+    ]
     store = store_with(
-        car_sales=[dict(umbrella=name, automaker=makes, sold_autos=sold, sales_year=2024) for name, makes, sold in sheet],
+        car_sales=[
+            dict(umbrella=name, automaker=makes, sold_autos=sold, sales_year=2024) for name, makes, sold in sheet
+        ],
         complaints=[*several(2), *several(1, make="BOLT"), *several(1, model_year="2023")],
-        recalls=[vehicle | {"campaign_number": number} for vehicle in (VEHICLE_A, VEHICLE_B) for number in ("V1", None)],
+        recalls=[
+            vehicle | {"campaign_number": number} for vehicle in (VEHICLE_A, VEHICLE_B) for number in ("V1", None)
+        ],
         investigations=[VEHICLE_A | {"make": "BOLT", "action_number": number} for number in ("PE1", "PE2")],
     )
     expected = [("One", 2024, 200, 2, 1, 0, 1000.0, 1), ("Two", 2024, 100, 1, 0, 2, 1000.0, 1)]
@@ -72,7 +78,9 @@ def test_a_complaint_gets_the_least_stars_of_its_vehicles_newest_ratings(store_w
 def test_an_investigation_is_summed_up_over_its_rows_and_campaigns(store_with):
     cases = [("PE1", "20230110", "20230120", "V1"), ("PE1", "20230101", None, "V2"), ("PE1", "20220230", None, "V9")]
     cases += [("PE1", None, None, ""), ("PE2", "20240130", None, None), (None, "20240101", None, "V1")]
-    recalled = [("V1", VEHICLE_A, "01/03/2023"), ("V2", VEHICLE_A, "02/01/2023"), ("V2", {}, None), ("V3", VEHICLE_B, None)]
+    recalled = [
+        ("V1", VEHICLE_A, "01/03/2023"), ("V2", VEHICLE_A, "02/01/2023"), ("V2", {}, None), ("V3", VEHICLE_B, None)
+    ]
     store = store_with(
         investigations=[dict(zip(["action_number", "odate", "cdate", "campno"], case)) for case in cases],
         recalls=[car | {"campaign_number": number, "report_received_date": day} for number, car, day in recalled],

@@ -92,7 +92,10 @@ def live_folders(store: Store, table: Table) -> int:
 
 def test_a_hundred_batches_leave_few_folders_and_spare_the_large_one(spark, store):
     def numbered(start: int, end: int):
-        return spark.range(start, end, 1, 1).select(F.md5(F.col("id").cast("string")).alias("key"), F.col("id").alias("n"))
+        return (
+            spark.range(start, end, 1, 1)
+            .select(F.md5(F.col("id").cast("string")).alias("key"), F.col("id").alias("n"))
+        )
 
     store.replace(NOTES, numbered(100, 20_000))
     for batch in range(100):
