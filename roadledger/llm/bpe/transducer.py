@@ -24,7 +24,7 @@ def compile_lexicon(entries: Mapping[bytes, Sequence[int]]) -> bytes:
     states = {(): 0}
 
     def state_for(words: list[tuple[tuple, tuple]], depth: int, written: int) -> int:
-        """The state after a prefix that `words` share. States with equal arcs are one, which makes the whole minimal."""
+        """The state after a prefix that `words` share. Making equal states one keeps the whole minimal."""
         arcs = []
         for label, branch in groupby(words, key=lambda word: word[0][depth]):
             branch = list(branch)
@@ -51,7 +51,7 @@ class Lexicon:
         self._outputs = pa.LargeListArray.from_arrays(bounds, ids)
 
     def look_up(self, words: Sequence[bytes]) -> tuple[np.ndarray, pa.ListArray]:
-        """Which words the lexicon has, and the ids of those. All words advance through it together, a byte at a time."""
+        """Which words the lexicon has, and the ids of those. All words advance together, a byte at a time."""
         bounds = offsets_of([len(word) for word in words])
         labels = np.insert(np.frombuffer(b"".join(words), np.uint8).astype(np.int64), bounds[1:], _WORD_END)
         walking = np.arange(len(words))
@@ -67,5 +67,7 @@ class Lexicon:
 
         walkers, arcs = np.hstack(steps)
         walkers, arcs = walkers[known[walkers]], arcs[known[walkers]]
-        paths = pa.ListArray.from_arrays(offsets_of(np.diff(bounds)[known] + 1), arcs[np.argsort(walkers, kind="stable")])
+        paths = pa.ListArray.from_arrays(
+            offsets_of(np.diff(bounds)[known] + 1), arcs[np.argsort(walkers, kind="stable")]
+        )
         return known, concat_lists(self._outputs, paths).cast(pa.list_(pa.int32()))

@@ -17,9 +17,11 @@ class WordSplitter:
 
     def __init__(self, tokenizer: dict):
         steps = (tokenizer["pre_tokenizer"] or {}).get("pretokenizers", [])
-        if [step["type"] for step in steps] != ["Split", "ByteLevel"] or not steps[0]["invert"] or steps[1]["use_regex"]:
+        kinds = [step["type"] for step in steps]
+        if kinds != ["Split", "ByteLevel"] or not steps[0]["invert"] or steps[1]["use_regex"]:
             raise ValueError("the tokenizer must pick out words with one pattern and then map their bytes")
-        without_model = {"pre_tokenizer": steps[0], "added_tokens": [], "model": {"type": "BPE", "vocab": {}, "merges": []}}
+        empty_model = {"type": "BPE", "vocab": {}, "merges": []}
+        without_model = {"pre_tokenizer": steps[0], "added_tokens": [], "model": empty_model}
         rules = Tokenizer.from_str(json.dumps(tokenizer | without_model))
         self._normalizer, self._splitter = rules.normalizer, rules.pre_tokenizer
         if self._splitter.pre_tokenize_str(" \t\n"):
@@ -44,7 +46,9 @@ class WordSplitter:
         is_word = pc.not_equal(parts, " ").to_numpy(zero_copy_only=False)
         words = parts.filter(is_word).dictionary_encode()
         by_stretch = pa.ListArray.from_arrays(np.append(0, np.cumsum(is_word)[~is_word]), words.indices)
-        picks = pa.ListArray.from_arrays(offsets_of(by_text.value_lengths()), stretches.indices[len(self.special_ids) :])
+        picks = pa.ListArray.from_arrays(
+            offsets_of(by_text.value_lengths()), stretches.indices[len(self.special_ids) :]
+        )
         return words.dictionary.cast(pa.binary()), concat_lists(by_stretch, picks)
 
     def _words_and_spaces(self, stretches: tuple[str, ...]) -> list[str]:

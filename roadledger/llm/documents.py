@@ -30,4 +30,6 @@ def with_same_columns(documents: DataFrame, step: Callable[[DataFrame], DataFram
     details = [name for name in documents.columns if name != "text"]
     quoted = ["`" + name.replace("`", "``") + "`" for name in details]
     result = step(documents.select("doc_id", "text", F.struct(*quoted).alias("details")))
-    return result.select(*(F.col("details")[name].alias(name) if name in details else name for name in documents.columns))
+    return result.select(
+        *(F.col("details")[name].alias(name) if name in details else name for name in documents.columns)
+    )

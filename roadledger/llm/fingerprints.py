@@ -72,7 +72,9 @@ def compare_versions(
 
     inputs = ["text", *versions]
     added = ", ".join(["fingerprint string", *(f"`{name}` {_CHANGE}" for name in versions)])
-    return map_columns(documents.withColumns({name: F.make_valid_utf8(name) for name in inputs}), inputs, compare, added, keep)
+    return map_columns(
+        documents.withColumns({name: F.make_valid_utf8(name) for name in inputs}), inputs, compare, added, keep
+    )
 
 
 def _reconcile(old_digests: list[int], old: LookupSketch, new_digests: list[int]) -> tuple:

@@ -90,7 +90,7 @@ def fit_language_model(documents: DataFrame, max_training_chars: int = 3_000_000
 def identify_languages(
     documents: DataFrame, model: LanguageModel, min_lead: float = 0.5, keep: Sequence[str] = ("doc_id",)
 ) -> DataFrame:
-    """Each row's `lang_pred`, its `score` from 0 to 1, and whether it is `ambiguous`: under `min_lead` ahead of the next.
+    """Each row's `lang_pred`, its `score` from 0 to 1, and `ambiguous` if its lead over the next is under `min_lead`.
 
     Only the text counts, and of tied languages the first by name wins. A text that is null or has no letter is `und`
     with score 0, and ambiguous. So is every text if the model has learned no language.

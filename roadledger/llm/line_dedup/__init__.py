@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from roadledger.llm.batches import map_columns
 from roadledger.llm.documents import WHITESPACE, document_key, trimmed_lines
-from roadledger.llm.hot_keys import salted_lookup
 from roadledger.llm.line_dedup.patience import common_blocks
+from roadledger.operators.hot_keys import salted_lookup
 from roadledger.scratch import materialize
 
 MIN_BLOCK_CHARS = 20
@@ -59,7 +59,10 @@ def _sections(keyed: DataFrame) -> DataFrame:
     )
     starts = F.sequence(F.lit(0), F.size("lines") - 1, F.lit(SECTION_LINES))
     cut = F.transform(starts, lambda start: F.struct(start, F.slice("lines", start + 1, SECTION_LINES)))
-    sections = keyed.select("_document", lines.alias("lines")).select("_document", F.inline(cut).alias("start", "lines"))
+    sections = (
+        keyed.select("_document", lines.alias("lines"))
+        .select("_document", F.inline(cut).alias("start", "lines"))
+    )
     return sections.select(F.struct("_document", "start").alias("section"), "lines").distinct()
 
 

@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from roadledger.llm.batches import slices
-from roadledger.llm.hot_keys import salt
 from roadledger.llm.packing.patterns import PATTERN_PIECES, Run, plan_packing
 from roadledger.llm.packing.token_ids import ByteLevelEncoder, check_byte_level
 from roadledger.llm.vocabulary import read_tokenizer
+from roadledger.operators.hot_keys import salt
 from roadledger.scratch import materialize
 
 CAPACITY = 2048
@@ -84,10 +84,15 @@ def _rank_by_length(stored: DataFrame) -> DataFrame:
     parts = salted.groupBy("length", "salt").count().select("length", "salt", earlier.alias("earlier"))
     # The order is total, so that a task that is run again gives every piece the same rank.
     within = F.row_number().over(Window.partitionBy("length", "salt").orderBy("order", F.xxhash64(F.to_json("piece"))))
-    return salted.join(parts, ["length", "salt"]).select("length", "piece", (F.col("earlier") + within - 1).alias("rank"))
+    return (
+        salted.join(parts, ["length", "salt"])
+        .select("length", "piece", (F.col("earlier") + within - 1).alias("rank"))
+    )
 
 
-def _cut(tokenizer_json: str, capacity: int, end_id: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _cut(
+    tokenizer_json: str, capacity: int, end_id: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     encoder = ByteLevelEncoder(tokenizer_json)
     for batch in slices(batches):
         pieces = []

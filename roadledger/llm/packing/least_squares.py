@@ -17,7 +17,8 @@ def fit_repeats(patterns: np.ndarray, wanted: np.ndarray, weights: np.ndarray) -
     for _ in range(10 * len(wanted)):
         gains = (weights * (target - repeats @ basis.columns))[patterns].sum(axis=1)
         best = int(gains.argmax())
-        if gains[best] <= tolerance or not basis.add(best, weights * np.bincount(patterns[best], minlength=len(wanted))):
+        column = weights * np.bincount(patterns[best], minlength=len(wanted))
+        if gains[best] <= tolerance or not basis.add(best, column):
             break
         repeats = np.append(repeats, 0.0)
         while ((unconstrained := basis.solve()) <= 0).any():

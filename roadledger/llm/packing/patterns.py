@@ -21,7 +21,7 @@ SIZES = 512
 
 
 class Run(NamedTuple):
-    """`count` pieces of one length, from the `first_rank`-th on, go `per_sequence` at a time into successive sequences."""
+    """`count` pieces of one length, from `first_rank` on, go `per_sequence` at a time into successive sequences."""
 
     length: int
     first_rank: int

@@ -41,7 +41,9 @@ class ByteLevelEncoder:
         self._special = {token["content"]: token["id"] for token in tokenizer["added_tokens"]}
         ordinary = {token: rank for token, rank in tokenizer["model"]["vocab"].items() if token not in self._special}
         ranks = {bytes(map(byte_of.get, token)): rank for token, rank in ordinary.items()}
-        self._fast = tiktoken.Encoding("packing", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=self._special)
+        self._fast = tiktoken.Encoding(
+            "packing", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=self._special
+        )
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of a text. The spelling of a special token gives its id, and none is added."""

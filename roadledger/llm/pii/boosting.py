@@ -30,7 +30,9 @@ class BoostedTrees:
         return self.leaves[trees, nodes - width].sum(axis=1)
 
 
-def fit_trees(rows: np.ndarray, positive: np.ndarray, trees: int = 60, depth: int = 5, rate: float = 0.3) -> BoostedTrees:
+def fit_trees(
+    rows: np.ndarray, positive: np.ndarray, trees: int = 60, depth: int = 5, rate: float = 0.3
+) -> BoostedTrees:
     """Fit each tree to the gradient of the logistic loss that the trees before it leave."""
     edges = np.array([_bin_edges(column) for column in rows.T])
     bins = np.array([np.searchsorted(own, column) for own, column in zip(edges, rows.T)])
@@ -60,10 +62,12 @@ def _bin_edges(values: np.ndarray) -> np.ndarray:
 
 def _best_splits(cells: np.ndarray, nodes: int, gradient: np.ndarray, curvature: np.ndarray) -> tuple:
     """For each node of a level, the feature and the bin after which a split lowers the loss most."""
-    left_gradient, left_curvature = (
-        np.stack([np.bincount(own, values, nodes * _BINS).reshape(nodes, _BINS) for own in cells], axis=1).cumsum(axis=2)
-        for values in (gradient, curvature)
-    )
+
+    def running_sums(values: np.ndarray) -> np.ndarray:
+        histograms = [np.bincount(own, values, nodes * _BINS).reshape(nodes, _BINS) for own in cells]
+        return np.stack(histograms, axis=1).cumsum(axis=2)
+
+    left_gradient, left_curvature = running_sums(gradient), running_sums(curvature)
     right_gradient, right_curvature = left_gradient[..., -1:] - left_gradient, left_curvature[..., -1:] - left_curvature
     gain = left_gradient**2 / (left_curvature + _RIDGE) + right_gradient**2 / (right_curvature + _RIDGE)
     return np.divmod(gain.reshape(nodes, -1).argmax(axis=1), _BINS)

@@ -15,7 +15,8 @@ from roadledger.llm.pii.features import COMMON_DOMAINS, CUES, OTHER_CUES
 SHAPES = {
     "email": "w@w.z|w.w##@w.w.z|w @ w.z|w [at] w [dot] z|w.w(at)w(dot)z|w[at]w.z|w at w dot z|w.w at w dot w dot z",
     "ip": "o.o.o.o|o[.]o[.]o[.]o|o.o.o[.]o|o dot o dot o dot o|2001:h:h:h:h:h:h:h|2001:h::h|fe80::h:h:h:h|2a0#:h:h::#",
-    "card": "4###############|5### #### #### ####|4###-####-####-####|37#############|34## ###### #####|4###.####.####.####",
+    "card": "4###############|5### #### #### ####|4###-####-####-####|37#############|34## ###### #####|"
+    "4###.####.####.####",
     "phone": "(N##) N##-####|N##-N##-####|N##.N##.####|N## N## ####|1-N##-N##-####|+1 (N##) N##-####|+N# ### #######|"
     "+N##########|0N## ######|0N# #### ####|0N ## ## ## ##|0N##/#######|00N# ### ### ###|(0N#) #######",
     "iban": "DE## #### #### #### #### ##|DE####################|GB## BANK #### #### #### ##|NL##BANK##########|"
@@ -55,7 +56,8 @@ def planted_examples(prose: Sequence[str], count: int, seed: int = 0) -> Iterato
         if announced:
             before.insert(len(before) - chance.randrange(3), chance.choice(CUES[kind] if kind else OTHER_CUES))
         opening = " ".join(before) + chance.choice([" ", " ", " ", ": ", ", ", " (", "=", ". "]) * bool(before)
-        closing = chance.choice([" ", " ", " ", ". ", ", ", ") ", "; "]) + " ".join(words[place : place + chance.randrange(8)])
+        after = words[place : place + chance.randrange(8)]
+        closing = chance.choice([" ", " ", " ", ". ", ", ", ") ", "; "]) + " ".join(after)
         yield opening + value + closing.rstrip(), [Span(kind, len(opening), len(opening + value))] if kind else []
 
 
@@ -69,7 +71,9 @@ def _valid_value(kind: str | None, shape: str, words: Sequence[str], chance: ran
         "z": lambda: chance.choice(COMMON_DOMAINS),
     }
     while True:
-        value = re.sub("dot|BANK|NL|[#Nohwz]", lambda part: fillers[part[0]]() if part[0] in fillers else part[0], shape)
+        value = re.sub(
+            "dot|BANK|NL|[#Nohwz]", lambda part: fillers[part[0]]() if part[0] in fillers else part[0], shape
+        )
         if kind == "iban":
             return f"{value[:2]}{98 - iban_remainder(f'{value[:2]}00{value[4:]}'):02d}{value[4:]}"
         if kind != "card" or passes_luhn(digits_of(value)):

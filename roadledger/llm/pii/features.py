@@ -16,7 +16,7 @@ CUES = {
     "iban": ("iban", "account", "bank", "transfer", "konto", "compte", "cuenta"),
     "ssn": ("ssn", "social", "security", "taxpayer"),
 }
-OTHER_CUES = ("order", "invoice", "isbn", "version", "build", "serial", "tracking", "ref", "total", "date", "part", "id")
+OTHER_CUES = tuple("order invoice isbn version build serial tracking ref total date part id".split())
 COMMON_DOMAINS = ("com", "org", "net", "edu", "gov", "io", "info", "uk", "de", "fr", "es")
 
 _WORD = re.compile(r"[^\W\d_]+")
@@ -26,7 +26,8 @@ _NEIGHBOURS = " .,-/:=#$(["
 def describe(text: str, span: Span) -> list[float]:
     before = text[max(0, span.start - CONTEXT_CHARS) : span.start]
     after = text[span.end : span.end + CONTEXT_CHARS]
-    return [KINDS.index(span.kind), *_format(span.kind, text[span.start : span.end]), *_context(span.kind, before, after)]
+    value = text[span.start : span.end]
+    return [KINDS.index(span.kind), *_format(span.kind, value), *_context(span.kind, before, after)]
 
 
 def _format(kind: str, value: str) -> list[float]:

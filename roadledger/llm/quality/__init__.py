@@ -93,7 +93,9 @@ def learn_thresholds(sketches: DataFrame, tolerance: float = 3.0, min_peers: int
         level = quartiles.select(*keys, F.struct("count", "lower", "upper").alias(name))
         groups = level if groups is None else join_on(groups, level, keys)
 
-    peers = F.coalesce(*(F.when(F.col(name)["count"] >= min_peers, F.col(name)) for name in ("own", "language")), "corpus")
+    peers = F.coalesce(
+        *(F.when(F.col(name)["count"] >= min_peers, F.col(name)) for name in ("own", "language")), "corpus"
+    )
     min_spread = F.create_map(*(F.lit(part) for rule in RULES for part in (rule.name, rule.min_spread)))[F.col("rule")]
     margin = tolerance * F.greatest(peers["upper"] - peers["lower"], min_spread)
     limits = F.struct((peers["lower"] - margin).alias("low"), (peers["upper"] + margin).alias("high"))

@@ -62,7 +62,9 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.size(F.filter(base, lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
     def spelled(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+        return F.array_join(
+            F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ","
+        )
 
     return found.select(
         "doc_id",
@@ -77,7 +79,9 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its counts, whether it is kept, and which rules of its language and source it breaks."""
     judged = judge_quality(read_table(spark, data_dir, "documents"))
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-    return judged.select("doc_id", *counts, "base_failed", "kept", F.array_join("broken_rules", ",").alias("broken_rules"))
+    return judged.select(
+        "doc_id", *counts, "base_failed", "kept", F.array_join("broken_rules", ",").alias("broken_rules")
+    )
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +91,9 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all pages, with repeated payloads stored once, and list each as the packages give it back."""
-    packages = write_packages(read_table(spark, data_dir, "pages"), new_folder(spark, "archives"), datetime.now(timezone.utc))
+    packages = write_packages(
+        read_table(spark, data_dir, "pages"), new_folder(spark, "archives"), datetime.now(timezone.utc)
+    )
     measures = {"payload_bytes": F.length("payload").cast("long"), "payload_digest": F.sha2("payload", 256)}
     records = warc.read_records(warc.read_index(packages)).withColumns(measures).drop("payload")
     resolved = warc.resolve_revisits(materialize(records, "records"), list(measures))

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from roadledger.llm.batches import map_texts
 from roadledger.llm.documents import document_key, with_same_columns
-from roadledger.llm.hot_keys import salted_lookup
 from roadledger.llm.simhash.trie_join import link_close_values
 from roadledger.operators.graph import connected_components
+from roadledger.operators.hot_keys import salted_lookup
 from roadledger.scratch import materialize
 
 SHINGLE_WORDS = 3
@@ -81,7 +81,10 @@ def _first_of_group(rows: DataFrame, max_distance: int) -> DataFrame:
     distinct = materialize(rows.groupBy("fingerprint").agg(F.min("document").alias("first")), "distinct-simhashes")
     links = link_close_values(distinct.select("fingerprint"), max_distance)
     components = connected_components(links).toDF("fingerprint", "component")
-    labelled = distinct.join(components, "fingerprint", "left").withColumn("group", F.coalesce("component", "fingerprint"))
+    labelled = (
+        distinct.join(components, "fingerprint", "left")
+        .withColumn("group", F.coalesce("component", "fingerprint"))
+    )
     firsts = labelled.groupBy("group").agg(F.min("first").alias("first"))
     return salted_lookup(labelled.select("fingerprint", "group"), firsts, ["group"], ["fingerprint"]).drop("group")
 

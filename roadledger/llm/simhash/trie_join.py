@@ -18,8 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadledger.llm.batches import offsets_of, slices
-from roadledger.llm.hot_keys import salted_lookup
 from roadledger.operators.graph import merge_sets
+from roadledger.operators.hot_keys import salted_lookup
 from roadledger.operators.sets import union_all
 from roadledger.scratch import materialize
 
@@ -101,7 +101,9 @@ def _spanning_links(depth: int, max_distance: int, batches: Iterator[pa.RecordBa
             for first, second in _close_leaves(keys, pairs, depth, max_distance):
                 root = merge_sets(root, index[first], index[second])
             linked = np.flatnonzero(root != np.arange(len(root)))
-            yield pa.record_batch({"trie": np.full(len(linked), trie), "a": distinct[linked], "b": distinct[root[linked]]})
+            yield pa.record_batch(
+                {"trie": np.full(len(linked), trie), "a": distinct[linked], "b": distinct[root[linked]]}
+            )
 
 
 def _as_ranges(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:

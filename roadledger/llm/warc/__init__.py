@@ -19,10 +19,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from roadledger.llm.batches import slices
-from roadledger.llm.hot_keys import salted_lookup, shuffle_partitions
 from roadledger.llm.warc.records import GZIP, RECORD_COLUMNS, parse_record
 from roadledger.llm.warc.zip_directory import DEFLATED, STORED, DamagedArchive, Member, read_members, read_range
 from roadledger.operators.dedup import distinct_on
+from roadledger.operators.hot_keys import salted_lookup, shuffle_partitions
 from roadledger.sources.files import arrow_file_system
 
 # Records that start within the same stretch of this size go to one task, which fetches neighbours in one read.
@@ -43,10 +43,13 @@ def read_index(packages: DataFrame) -> DataFrame:
 
 
 def read_records(index: DataFrame) -> DataFrame:
-    """One row per row of the index: the record's `path`, type, id, url, time, page, status and `payload`, or an `error`."""
+    """Per row of the index, the record's `path`, type, id, url, time, page, status and `payload`, or an `error`."""
     stretch = F.expr(f"start div {RANGE_BYTES}")
     ranges = index.select("path", "start", "length", "error")
-    ordered = ranges.repartition(shuffle_partitions(index.sparkSession), "path", stretch).sortWithinPartitions("path", "start")
+    ordered = (
+        ranges.repartition(shuffle_partitions(index.sparkSession), "path", stretch)
+        .sortWithinPartitions("path", "start")
+    )
     return _map_rows(ordered, _records, f"path string, {RECORD_COLUMNS}, error string")
 
 
@@ -56,11 +59,16 @@ def resolve_revisits(records: DataFrame, columns: Sequence[str] = ("payload",))
     Where the response is not among `records`, they are null. The table is read several times, so store it first.
     """
     original = F.struct("page_id", *columns).alias("_original")
-    responses = records.where(F.col("record_type") == "response").select(F.col("record_id").alias("refers_to_record"), original)
+    responses = (
+        records.where(F.col("record_type") == "response")
+        .select(F.col("record_id").alias("refers_to_record"), original)
+    )
     is_revisit = F.col("record_type").eqNullSafe("revisit")
     originals = distinct_on(responses, ["refers_to_record"])
     found = salted_lookup(records.where(is_revisit), originals, ["refers_to_record"], ["record_id"], "left")
-    resolved = found.withColumns({name: F.col("_original")[name] for name in columns} | {"refers_to": F.col("_original.page_id")})
+    resolved = found.withColumns(
+        {name: F.col("_original")[name] for name in columns} | {"refers_to": F.col("_original.page_id")}
+    )
     return records.where(~is_revisit).unionByName(resolved.drop("_original"), allowMissingColumns=True)
 
 
@@ -69,7 +77,9 @@ def _map_rows(rows: DataFrame, expand: Callable[[Iterator[dict]], Iterator[dict]
     return rows.mapInArrow(partial(_expand_in_batches, expand, to_arrow_schema(schema)), schema)
 
 
-def _expand_in_batches(expand: Callable, schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _expand_in_batches(
+    expand: Callable, schema: pa.Schema, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     waiting, size = [], 0
     for row in expand(row for batch in slices(batches) for row in batch.to_pylist()):
         waiting.append(row)

@@ -32,7 +32,9 @@ RECORD_COLUMNS = (
 
 def format_record(fields: Mapping[str, object], block: bytes) -> bytes:
     """One gzip member with the fields that are not None, a digest and the length of the block, and the block."""
-    fields = {**fields, "WARC-Block-Digest": f"sha256:{hashlib.sha256(block).hexdigest()}", "Content-Length": len(block)}
+    fields = {
+        **fields, "WARC-Block-Digest": f"sha256:{hashlib.sha256(block).hexdigest()}", "Content-Length": len(block)
+    }
     head = "".join(f"{name}: {value}\r\n" for name, value in fields.items() if value is not None)
     return zlib.compress(b"WARC/1.1\r\n%b\r\n%b\r\n\r\n" % (head.encode(), block), level=3, wbits=GZIP)
 

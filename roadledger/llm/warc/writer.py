@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadledger.llm.batches import slices
-from roadledger.llm.hot_keys import salted_lookup
 from roadledger.llm.warc.records import format_record
+from roadledger.operators.hot_keys import salted_lookup
 from roadledger.scratch import materialize
 from roadledger.sources.files import arrow_file_system
 
@@ -29,6 +29,7 @@ PACKAGE_BYTES = 2**30
 PACKAGE_RECORDS = 100_000
 
 _ARCHIVE, _INDEX = "archive/data.warc.gz", "indexes/index.cdxj"
+_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
@@ -58,7 +59,9 @@ def write_packages(
     return materialize(marked.mapInArrow(write, "path string, records long"), "packages")
 
 
-def _write_packages(folder: str, when: datetime, limit: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _write_packages(
+    folder: str, when: datetime, limit: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     rows = (row for batch in slices(batches) for row in batch.to_pylist())
     for first in rows:
         path = f"{folder.rstrip('/')}/{uuid.uuid4().hex}.wacz"
@@ -102,7 +105,7 @@ def _record(row: dict, when: datetime) -> bytes:
         "Content-Type": "application/http; msgtype=response",
         "Page-ID": row["page"]["page_id"],
     }
-    head = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n" % len(row["payload"])
+    head = _HTTP_HEAD % len(row["payload"])
     if not _is_revisit(row):
         return format_record(fields, head + row["payload"])
     reference = {

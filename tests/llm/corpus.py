@@ -37,7 +37,9 @@ def documents(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:
     """Rows of `doc_id`, `text` and optionally `lang` and `source`, with an extra column under each clashing name."""
     schema = pa.schema({"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string()})
     table = spark.createDataFrame(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema))
-    return table.withColumns({"n_chars": F.length("text").cast("long")} | dict.fromkeys(CLASHING_COLUMNS, F.lit("extra")))
+    return table.withColumns(
+        {"n_chars": F.length("text").cast("long")} | dict.fromkeys(CLASHING_COLUMNS, F.lit("extra"))
+    )
 
 
 def odd_rows() -> list[tuple]:

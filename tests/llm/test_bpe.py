@@ -24,7 +24,9 @@ def tokenizer() -> Tokenizer:
 
 @pytest.fixture(scope="module")
 def codec(spark) -> bpe.Codec:
-    return bpe.build_codec(documents(spark, odd_rows()), queries.tokenizer_path(queries.WORD_TOKENIZER), lexicon_words=100)
+    return bpe.build_codec(
+        documents(spark, odd_rows()), queries.tokenizer_path(queries.WORD_TOKENIZER), lexicon_words=100
+    )
 
 
 @pytest.fixture
@@ -67,12 +69,14 @@ def test_an_empty_corpus_gives_a_codec_and_another_kind_of_tokenizer_is_refused(
 @settings(max_examples=200)
 @given(st.lists(st.text() | st.text("aesT' \ń ßİ1."), min_size=1))
 def test_any_texts(codec, tokenizer, texts):
-    assert codec.encode(pa.array(texts)).to_pylist() == [ids for _, ids, _ in by_library(tokenizer, list(enumerate(texts)))]
+    expected = [ids for _, ids, _ in by_library(tokenizer, list(enumerate(texts)))]
+    assert codec.encode(pa.array(texts)).to_pylist() == expected
 
 
 def test_every_printable_character(codec, tokenizer):
     texts = [f"a{chr(code)}1{chr(code)}!" for code in range(0x20000) if chr(code).isprintable()]
-    assert codec.encode(pa.array(texts)).to_pylist() == [ids for _, ids, _ in by_library(tokenizer, list(enumerate(texts)))]
+    expected = [ids for _, ids, _ in by_library(tokenizer, list(enumerate(texts)))]
+    assert codec.encode(pa.array(texts)).to_pylist() == expected
 
 
 def test_short_and_long_words_are_merged_alike(tokenizer):

@@ -51,8 +51,10 @@ def test_odd_rows_against_an_edit_and_against_nothing(spark):
 
 def test_stored_fingerprints_are_compared_without_their_texts(spark):
     lines = [f"line {number}" for number in range(999)]
-    whole, edited, unrelated = (
-        LookupSketch.of(paragraph_digests("\n".join(part)), CELLS).to_text() for part in (lines, [*lines, "new"], ["other"])
+    texts = map("\n".join, (lines, [*lines, "new"], ["other"]))
+    whole, edited, unrelated = (LookupSketch.of(paragraph_digests(text), CELLS).to_text() for text in texts)
+    pairs = spark.createDataFrame(
+        [(1, whole, edited), (2, whole, unrelated), (3, None, whole)], ["doc_id", "old", "new"]
     )
-    pairs = spark.createDataFrame([(1, whole, edited), (2, whole, unrelated), (3, None, whole)], ["doc_id", "old", "new"])
-    assert_same_rows(compare_fingerprints(pairs, "old", "new").select("doc_id", "change.likeness"), [(1, 0.999), (2, None), (3, None)])
+    compared = compare_fingerprints(pairs, "old", "new")
+    assert_same_rows(compared.select("doc_id", "change.likeness"), [(1, 0.999), (2, None), (3, None)])

@@ -31,7 +31,9 @@ def test_many_languages_are_told_apart_and_a_mixture_is_flagged(spark):
     asked = [(language, invented(language, 1000, words=12)) for language in range(20)]
     asked += [(-1, " ".join(invented(language, 1000) for language in range(20))), (-2, "漢字だけの文")]
     found = identify_languages(documents(spark, asked), model).collect()
-    assert {row.doc_id: row.lang_pred for row in found if not row.ambiguous} == {number: f"l{number}" for number in range(20)}
+    assert {
+        row.doc_id: row.lang_pred for row in found if not row.ambiguous
+    } == {number: f"l{number}" for number in range(20)}
 
 
 @pytest.mark.parametrize(("taught", "answer"), [([], ("und", 0.0)), ([(1, "words", "en")], ("en", 1.0))])
@@ -39,7 +41,9 @@ def test_odd_rows_with_no_or_one_language(spark, taught, answer):
     model = fit_language_model(documents(spark, taught))
     found = identify_languages(documents(spark, odd_rows()), model).drop("ambiguous")
     without_letters = (None, "", " \t\n\r\x0b\x0c", "12 34 !?")
-    assert_same_rows(found, [(number, *(("und", 0.0) if text in without_letters else answer)) for number, text in odd_rows()])
+    assert_same_rows(
+        found, [(number, *(("und", 0.0) if text in without_letters else answer)) for number, text in odd_rows()]
+    )
     assert identify_languages(documents(spark, []), model).isEmpty()
 
 

@@ -36,7 +36,8 @@ def test_the_given_documents_lose_every_long_repeat_and_no_first_occurrence(spar
     seen = set()
     for doc_id, text in sorted(given_rows(sample_dir, "documents", "doc_id", "text")):
         before, after = text.split("\n"), remaining[doc_id].text.split("\n")
-        assert [line for line in after if line and line.strip() not in seen] == [line for line in before if line and line.strip() not in seen]
+        new_lines = [[line for line in lines if line and line.strip() not in seen] for lines in (before, after)]
+        assert new_lines[0] == new_lines[1]
         assert not any(line.strip() in seen and len(line.strip()) >= MIN_BLOCK_CHARS for line in after)
         assert all(source < doc_id for source in remaining[doc_id].source_ids)
         seen.update(map(str.strip, before))
@@ -56,7 +57,8 @@ def test_a_passage_of_short_lines_goes_from_thousands_of_documents(spark):
 
 def test_a_block_is_found_across_the_borders_of_sections(spark):
     block = ["abcde", "fghij", "klmno", "pqrst"]
-    first, second = ([f"{name} {line}" for line in range(size)] for name, size in (("a", SECTION_LINES - 1), ("b", 2 * SECTION_LINES - 2)))
+    first = [f"a {line}" for line in range(SECTION_LINES - 1)]
+    second = [f"b {line}" for line in range(2 * SECTION_LINES - 2)]
     assert cleaned(spark, [first + block, second + block, second + block]) == [first + block, second, [""]]
 
 

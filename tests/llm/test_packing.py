@@ -31,8 +31,8 @@ def pieces_by_hand(tokenizer: Tokenizer, rows: list[tuple], capacity: int) -> li
     for doc_id, text in rows:
         ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 0], "<u4")
         starts = sorted({0, *range(len(ids) - capacity, 0, -capacity)})
-        parts = np.split(ids, starts[1:])
-        pieces += [(doc_id, number, start, len(part), part.tobytes()) for number, (start, part) in enumerate(zip(starts, parts))]
+        parts = enumerate(zip(starts, np.split(ids, starts[1:])))
+        pieces += [(doc_id, number, start, len(part), part.tobytes()) for number, (start, part) in parts]
     return pieces
 
 
@@ -65,7 +65,9 @@ def test_the_given_documents(spark, sample_dir, tokenizer):
 
 def test_odd_rows_are_packed_and_assembled(spark, tokenizer):
     rows = [*odd_rows(), (60, "a" + " a" * 254), (61, "a" + " a" * 255), (62, "x<|endoftext|>y")]
-    packed = pack_pieces(cut_pieces(documents(spark, rows), queries.tokenizer_path(queries.PACKING_TOKENIZER), 256), 256)
+    packed = pack_pieces(
+        cut_pieces(documents(spark, rows), queries.tokenizer_path(queries.PACKING_TOKENIZER), 256), 256
+    )
     placed = packed.collect()
     assert_same_rows([row[:5] for row in placed], pieces_by_hand(tokenizer, rows, 256))
     assert_gapless(placed, 256)
@@ -104,7 +106,9 @@ def test_a_plan_places_each_piece_once_and_overfills_nothing(capacity, shares):
 
 @pytest.mark.parametrize("typical", [150, 700])
 def test_a_plan_for_billions_of_pieces_is_small_and_tight(typical):
-    histogram = {length: int(1e8 * np.exp(-np.log(length / typical) ** 2) * typical / length) + 1 for length in range(1, 2049)}
+    histogram = {
+        length: int(1e8 * np.exp(-np.log(length / typical) ** 2) * typical / length) + 1 for length in range(1, 2049)
+    }
     runs = plan_packing(histogram, 2048)
     sequences = max(run.first_sequence + run.count // run.per_sequence for run in runs)
     assert len(runs) < 20_000

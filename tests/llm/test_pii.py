@@ -81,7 +81,9 @@ REDACTIONS = {
     "send it to DE89 3704 0044 0532 0130 00 now": "send it to [IBAN] now",
     "+12025550143@example.com": "[EMAIL]",
 }
-HARMLESS = ["order 2025550143 shipped", "on 2024-01-15 at noon", "pi is 3.14159265", "ISBN 978-3-16-148410-0", "std::map"]
+HARMLESS = [
+    "order 2025550143 shipped", "on 2024-01-15 at noon", "pi is 3.14159265", "ISBN 978-3-16-148410-0", "std::map"
+]
 
 
 def test_redaction_changes_only_personal_data(spark, detector):
@@ -92,7 +94,9 @@ def test_redaction_changes_only_personal_data(spark, detector):
 
 
 def test_long_runs_are_read_to_their_end(detector):
-    runs = ["a" * 200_000, "1" * 200_000, "@" * 50_000, "+1" + " " * 100_000, "7 " * 50_000, "a:" * 50_000, "a.@" * 30_000]
+    runs = [
+        "a" * 200_000, "1" * 200_000, "@" * 50_000, "+1" + " " * 100_000, "7 " * 50_000, "a:" * 50_000, "a.@" * 30_000
+    ]
     for run, findings in zip(runs, detector.find(pa.array([f"{run}, kim@example.com" for run in runs]))):
         assert findings[0][:3] == ("email", len(run) + 2, len(run) + 17)
 

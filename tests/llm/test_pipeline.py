@@ -10,7 +10,8 @@ def test_planted_cases_are_caught_stage_by_stage(spark, tmp_path):
     insulting = [(number, f"{prose(number, 20)} you clod {prose(-number, 20)}") for number in range(100, 160)]
     clean = [(number, prose(number)) for number in range(200, 300)]
     long_line = prose(7, 5000)
-    planted = [(300, f"{prose(200)}\n{prose(300)}"), (301, long_line), (302, f"{long_line} more"), (303, "Mail kim@example.com")]
+    planted = [(300, f"{prose(200)}\n{prose(300)}"), (301, long_line), (302, f"{long_line} more")]
+    planted += [(303, "Mail kim@example.com")]
     taught = [(number, int(number < 200)) for number, _ in insulting[:-5] + clean]
     spark.createDataFrame(taught, "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
 

@@ -66,7 +66,10 @@ def test_odd_rows_near_copies_and_a_large_group(spark):
     rows = [*odd_rows(), (60, long_text.upper() + " more"), *((number, prose(2)) for number in range(100, 1100))]
     table = documents(spark, rows)
     group_of = {1: 0, 2: 0, 60: 50} | dict.fromkeys(range(100, 1100), 51)
-    expected = [(number, fingerprint_by_hand(text), 0 if text is None else group_of.get(number, number)) for number, text in rows]
+    expected = [
+        (number, fingerprint_by_hand(text), 0 if text is None else group_of.get(number, number))
+        for number, text in rows
+    ]
     found = near_duplicate_groups(table).collect()
     assert_same_rows([(number, value % 2**64, group) for number, value, group in found], expected)
 

@@ -35,7 +35,9 @@ def test_a_phrase_of_harmless_words_is_learned_and_odd_rows_are_scored(spark):
 
     asked = [*odd_rows(), (90, f"{prose(900, 18)} GET, LOST!"), (91, "Lost, get up")]
     scored = score_toxicity(documents(spark, asked), model).collect()
-    assert_same_rows([(row.doc_id, row.predicted) for row in scored], [(number, int(number == 90)) for number, _ in asked])
+    assert_same_rows(
+        [(row.doc_id, row.predicted) for row in scored], [(number, int(number == 90)) for number, _ in asked]
+    )
     assert [row.score for row in scored if row.doc_id in (0, 1, 2, 5)] == [0.0] * 4
 
 

@@ -57,12 +57,15 @@ def test_odd_pages_come_back_and_repeated_payloads_are_revisits(spark, tmp_path)
 
     index = read_index(written)
     found = resolve_revisits(read_records(index)).select("page_id", "record_type", "refers_to", F.md5("payload"))
+    kinds = dict.fromkeys([9, None], ("revisit", -4))
     expected = [
-        (page_id, *(("revisit", -4) if page_id in (9, None) else ("response", None)), hashlib.md5((html or "").encode()).hexdigest())
+        (page_id, *kinds.get(page_id, ("response", None)), hashlib.md5((html or "").encode()).hexdigest())
         for page_id, _, html in rows
     ]
     assert_same_rows(found, expected)
-    assert_same_rows(read_records(index.where("mime = 'warc/revisit'")).select("page_id", "payload"), [(9, b""), (None, b"")])
+    assert_same_rows(
+        read_records(index.where("mime = 'warc/revisit'")).select("page_id", "payload"), [(9, b""), (None, b"")]
+    )
     assert read_records(read_index(write_packages(pages(spark, []), str(tmp_path), CAPTURED))).isEmpty()
 
 
@@ -73,7 +76,9 @@ def test_members_are_located_past_a_misleading_comment(monkeypatch, zip64):
     members = {"empty": b"", "first.txt": b"0123456789", "é/second": b"PK\x05\x06" * 9}
     data = package(members, comment=b"PK\x05\x06" + b"made up" * 9)
     assert (b"PK\x06\x06" in data) == zip64
-    assert {each.name: data[each.start : each.start + each.size] for each in read_members(pa.BufferReader(data))} == members
+    assert {
+        each.name: data[each.start : each.start + each.size] for each in read_members(pa.BufferReader(data))
+    } == members
     for length in (0, 10, len(data) - 1):
         with pytest.raises(DamagedArchive):
             list(read_members(pa.BufferReader(data[:length])))
@@ -81,7 +86,8 @@ def test_members_are_located_past_a_misleading_comment(monkeypatch, zip64):
 
 def test_other_layouts_are_read_and_damage_is_reported(spark, tmp_path):
     records = [format_record({"WARC-Type": "resource", "Page-ID": number}, prose(number).encode()) for number in (1, 2)]
-    entries = [{"filename": "a.warc.gz", "offset": str(at), "length": len(each)} for at, each in zip([0, len(records[0])], records)]
+    placed = zip([0, len(records[0])], records)
+    entries = [{"filename": "a.warc.gz", "offset": str(offset), "length": len(record)} for offset, record in placed]
     index = "".join(f"key 2024 {json.dumps(entry)}\n" for entry in entries).encode()
     archive = {"archive/a.warc.gz": b"".join(records)}
     # The last three packages are corrupted on purpose for the test.
@@ -95,7 +101,9 @@ def test_other_layouts_are_read_and_damage_is_reported(spark, tmp_path):
     }
     for name, content in packages.items():
         (tmp_path / name).write_bytes(content)
-    paths = spark.createDataFrame([(None,), *((str(tmp_path / name),) for name in [*packages, "gzipped"])], "path string")
+    paths = spark.createDataFrame(
+        [(None,), *((str(tmp_path / name),) for name in [*packages, "gzipped"])], "path string"
+    )
     found = read_records(read_index(paths)).select(F.substring_index("path", "/", -1), "page_id", F.isnotnull("error"))
     expected = [(name, number, False) for name in list(packages)[:4] for number in (1, 2)] + [("bad_record", 1, False)]
     assert_same_rows(found, expected + [(name, None, True) for name in list(packages)[3:]])
