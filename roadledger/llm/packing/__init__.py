@@ -46,13 +46,13 @@ def pack_pieces(
 ) -> DataFrame:
     """Add to each piece its `sequence_id`, its `offset` there, and whether it was placed `by_pattern` or as a residual.
 
-    `pieces` needs a `length` from 1 to `capacity` and the `identity` columns, which may be null or repeated. All its
-    columns are stored once and carried along. Sequences are numbered from 0 and filled from 0, both without gaps.
+    `pieces` needs a `length` from 1 to `capacity` and the `identity` columns, which may be null or repeated. Its other
+    columns are stored, and rejoin only at the end. Sequences are numbered from 0 and filled from 0, without gaps.
     """
     spark = pieces.sparkSession
     pieces = pieces.drop("sequence_id", "offset", "by_pattern")
-    wrapped = pieces.select("length", F.xxhash64(*identity).alias("order"), F.struct("*").alias("piece"))
-    stored = materialize(wrapped, "pieces")
+    order, row = F.xxhash64(*identity).alias("order"), F.monotonically_increasing_id().alias("row")
+    stored = materialize(pieces.select("length", order, row, F.struct("*").alias("piece")), "pieces")
     checked = F.when(F.col("length").between(1, capacity), F.col("length"))
     histogram = dict(stored.groupBy(checked).count().collect())
     if None in histogram:
@@ -66,7 +66,8 @@ def pack_pieces(
     placed = _rank_by_length(stored).join(runs, "length").where((into_run >= 0) & (into_run < F.col("count")))
     numbered = placed.withColumn("sequence_id", F.expr("first_sequence + (rank - first_rank) div per_sequence"))
     end = F.sum("length").over(Window.partitionBy("sequence_id").orderBy(F.desc("length"), "rank"))
-    return numbered.withColumn("offset", end - F.col("length")).select("piece.*", "sequence_id", "offset", "by_pattern")
+    places = numbered.select("row", "sequence_id", (end - F.col("length")).alias("offset"), "by_pattern")
+    return stored.join(places, "row").select("piece.*", "sequence_id", "offset", "by_pattern")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
@@ -83,11 +84,8 @@ def _rank_by_length(stored: DataFrame) -> DataFrame:
     earlier = F.sum("count").over(Window.partitionBy("length").orderBy("salt")) - F.col("count")
     parts = salted.groupBy("length", "salt").count().select("length", "salt", earlier.alias("earlier"))
     # The order is total, so that a task that is run again gives every piece the same rank.
-    within = F.row_number().over(Window.partitionBy("length", "salt").orderBy("order", F.xxhash64(F.to_json("piece"))))
-    return (
-        salted.join(parts, ["length", "salt"])
-        .select("length", "piece", (F.col("earlier") + within - 1).alias("rank"))
-    )
+    within = F.row_number().over(Window.partitionBy("length", "salt").orderBy("order", "row"))
+    return salted.join(parts, ["length", "salt"]).select("length", "row", (F.col("earlier") + within - 1).alias("rank"))
 
 
 def _cut(
