@@ -39,3 +39,5 @@ FROM ({FIRST_COMPLAINTS}) LEFT JOIN (
 ) USING (model_year, make, model)
 WHERE model IS NOT NULL AND year({_FILED}) < 2023 GROUP BY ALL
 """
+
+COMPLAINTS_PER_MODEL = f"SELECT make, model, count(*) AS n FROM ({FIRST_COMPLAINTS}) GROUP BY ALL"

@@ -5,6 +5,7 @@ from itertools import product
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from roadledger.learning.accounts import learn_complaint_component, learn_crash_reports
 from roadledger.learning.models import load_model
@@ -50,6 +51,14 @@ def test_recall_risk_on_the_following_year(spark, large_dir):
     assert area_under_curve(rows.risk_score, rows.recalled_2023) >= 0.62
 
 
+def test_themes_cover_every_complaint_once_and_are_named(spark, sample_dir):
+    found = estimation.complaint_themes(spark, sample_dir)
+    per_model = found.groupBy("make", "model").agg(F.sum("complaint_count").alias("n"))
+    assert_matches_sql(per_model, estimation_sql.COMPLAINTS_PER_MODEL, sample_dir)
+    sizes = found.where("theme_id > 0").toPandas().groupby("theme_terms").complaint_count.sum()
+    assert len(sizes) >= 20 and "" not in sizes and sizes.max() < sizes.sum() / 4
+
+
 # The owners' accounts below are made up for the tests.
 
 
