@@ -23,6 +23,7 @@ from roadledger.llm.pii.boosting import BoostedTrees, fit_trees
 from roadledger.llm.pii.candidates import KINDS, TRIGGER, Span, base_spans, propose
 from roadledger.llm.pii.examples import planted_examples
 from roadledger.llm.pii.features import describe
+from roadledger.llm.sampling import training_sample
 
 _FINDINGS = "array<struct<kind:string, start:int, end:int, base:boolean, probability:double>>"
 _CANDIDATES_AT_ONCE = 4096
@@ -47,7 +48,9 @@ class Detector:
         lines = list(_suspect_lines(texts))
         found = [[] for _ in texts]
         for row, offset, line in lines:
-            found[row] += [Finding(kind, offset + start, offset + end, True, 1.0) for kind, start, end in base_spans(line)]
+            found[row] += [
+                Finding(kind, offset + start, offset + end, True, 1.0) for kind, start, end in base_spans(line)
+            ]
         proposals = ((row, offset, line, span) for row, offset, line in lines for span in propose(line))
         for some in batched(proposals, _CANDIDATES_AT_ONCE):
             features = np.array([describe(line, span) for _, _, line, span in some], float)
@@ -79,11 +82,10 @@ def fit_detector(examples: Iterable[tuple[str, Sequence[Span]]], precision: floa
     return Detector(trees, calibration, thresholds)
 
 
-def fit_detector_to_corpus(documents: DataFrame, examples: int = 8000, context_documents: int = 200) -> Detector:
-    """Learn without annotations, from invented values among the words of up to `context_documents` drawn by hash."""
-    drawn = documents.select("doc_id", "text").dropna(subset="text").orderBy(F.xxhash64("doc_id", "text"))
-    prose = drawn.limit(context_documents).select(F.make_valid_utf8("text")).collect()
-    return fit_detector(planted_examples([text for (text,) in prose], examples))
+def fit_detector_to_corpus(documents: DataFrame, examples: int = 8000, max_context_chars: int = 300_000) -> Detector:
+    """Learn without annotations, from invented values among the words of about `max_context_chars` of text."""
+    prose = training_sample(documents, F.lit("prose"), max_context_chars).select("text").collect()
+    return fit_detector(planted_examples(sorted(text for (text,) in prose), examples))
 
 
 def find_personal_data(documents: DataFrame, detector: Detector, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
