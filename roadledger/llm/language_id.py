@@ -22,6 +22,7 @@ from roadledger.llm.sampling import training_sample
 UNDETERMINED = "und"
 LONGEST_NGRAM = 4
 FEATURE_BITS = 17
+MAX_CODE_BITS = 63
 
 # Training texts are cut into snippets of these sizes in turn, so that short texts are recognised as well as long ones.
 _SNIPPET_CHARS = (12, 24, 24, 48, 96, 400)
@@ -49,7 +50,9 @@ def design_codewords(languages: int) -> np.ndarray:
     """Codewords of which any two differ in about half their bits: all splits of a few languages, else Hadamard rows."""
     if languages <= 5:
         return np.where(np.arange(1, 2 ** max(languages - 1, 0)) >> np.arange(languages)[:, None] & 1, 1, -1)
-    bits = np.arange(1, 2 ** (languages - 1).bit_length())
+    columns = np.random.default_rng(0).permutation(np.arange(1, 2 ** (languages - 1).bit_length()))
+    # The columns with a single bit come first, since they alone already tell all rows apart.
+    bits = columns[np.argsort(np.bitwise_count(columns) > 1, kind="stable")][:MAX_CODE_BITS]
     return np.where(np.bitwise_count(np.arange(languages)[:, None] & bits) % 2, 1, -1)
 
 

@@ -9,8 +9,9 @@ from roadledger.sources.files import Files
 
 
 def read_tokenizer(spark: SparkSession, path: str) -> dict:
-    """The content of a tokenizer file. A path without a scheme is local; executors need not be able to reach it."""
-    return json.loads(Files(spark).read_note(path if "://" in path else f"file://{os.path.abspath(path)}"))
+    """A tokenizer file without its truncation and padding. A bare path is local; executors need not reach it."""
+    content = Files(spark).read_note(path if "://" in path else f"file://{os.path.abspath(path)}")
+    return json.loads(content) | {"truncation": None, "padding": None}
 
 
 def byte_alphabet() -> list[str]:

@@ -47,7 +47,7 @@ def test_odd_rows_with_no_or_one_language(spark, taught, answer):
     assert identify_languages(documents(spark, []), model).isEmpty()
 
 
-@pytest.mark.parametrize(("languages", "wrong_bits"), [(2, 0), (4, 1), (5, 3), (7, 1), (20, 7)])
+@pytest.mark.parametrize(("languages", "wrong_bits"), [(2, 0), (4, 1), (5, 3), (7, 1), (20, 7), (300, 7)])
 def test_decoding_corrects_wrong_bits(languages, wrong_bits):
     codewords = design_codewords(languages)
     margins = 3.0 * codewords * np.where(np.arange(codewords.shape[1]) < wrong_bits, -1, 1)
