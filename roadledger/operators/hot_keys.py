@@ -18,7 +18,7 @@ def salt(spark: SparkSession, *spread_by: str) -> Column:
 def salted_lookup(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Add the columns of `table`, which has one row per key, spreading the rows of a key by `spread_by`.
+    """Join `table`, which has one or a few rows per key, spreading the rows of a key by `spread_by`.
 
     A row of `table` is copied only to the salts under which its key occurs: once for a rare key, and once
     per shuffle partition for a hot one. `rows` is read twice.

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from roadledger.functions.dates import strict_date
 from roadledger.functions.predicates import all_present
-from roadledger.operators.joins import join_on
+from roadledger.operators.hot_keys import salted_lookup
 from roadledger.plans.feeds import COMPLAINT_FEED, store_unseen, unique_complaints
 from roadledger.plans.sales import complaint_rate, count_complaints
 from roadledger.schemas import CAR_SALES, COMPLAINT_COUNTS, COMPLAINT_RATE, COMPLAINTS, RECALL_ALERTS, RECALLS, VEHICLE
@@ -52,8 +52,8 @@ def incidents_under_urgent_recall(complaints: DataFrame, recalls: DataFrame) ->
     )
     latest_incident = F.max(strict_date("date_of_incident")).alias("incident_on")
     incidents = complaints.groupBy("odi_number", *VEHICLE).agg(latest_incident)
-    covered = join_on(incidents, urgent, VEHICLE).where(F.col("incident_on") >= F.col("reported_on"))
-    return covered.select(*RECALL_ALERTS.key).distinct()
+    covered = salted_lookup(incidents, urgent, VEHICLE, ["odi_number"])
+    return covered.where(F.col("incident_on") >= F.col("reported_on")).select(*RECALL_ALERTS.key).distinct()
 
 
 def _update_counts(store: Store) -> DataFrame:
