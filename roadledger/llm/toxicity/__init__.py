@@ -23,7 +23,7 @@ from roadledger.scratch import materialize
 THRESHOLD = 0.3
 FOLDS = 4
 
-# An n-gram seen less often than this is left wholly to the level below it.
+# A token with fewer uses, or a longer n-gram with fewer toxic ones, is left wholly to the level below it.
 MIN_USES = 3
 
 # Differences per token beyond about this many nats count logarithmically.
@@ -87,7 +87,10 @@ def _without_repeated_sentences(sample: DataFrame) -> DataFrame:
     """Leave each sentence to one text of its class, so that near copies do not make their words look typical."""
     sentences = sample.select("label", "digest", F.explode(F.split("text", r"[.!?\n]+")).alias("sentence"))
     owned = sentences.groupBy("label", "sentence").agg(F.min("digest").alias("digest"))
-    texts = owned.groupBy("label", "digest").agg(F.array_join(F.array_sort(F.collect_list("sentence")), " ").alias("text"))
+    texts = (
+        owned.groupBy("label", "digest")
+        .agg(F.array_join(F.array_sort(F.collect_list("sentence")), " ").alias("text"))
+    )
     return texts.select("text", (F.pmod("digest", F.lit(FOLDS)) * 2 + F.col("label")).alias("part"))
 
 
@@ -95,12 +98,14 @@ def _count_ngrams(texts: DataFrame, order: int) -> DataFrame:
     """Per n-gram, its `uses` and the `documents` that hold it, each as a list with an entry per fold and class."""
     schema = "length long, gram long, context long, suffix long, part long, uses long"
     parts = [F.col("part") == part for part in range(2 * FOLDS)]
-    counts = texts.mapInArrow(partial(_ngrams_per_text, order), schema).groupBy("length", "gram", "context", "suffix")
-    return counts.agg(
-        F.sum("uses").alias("total"),
-        F.array(*(F.sum(F.when(part, F.col("uses")).otherwise(0)) for part in parts)).alias("uses"),
-        F.array(*(F.count_if(part) for part in parts)).alias("documents"),
-    ).where(F.col("total") >= MIN_USES)
+    grams = texts.mapInArrow(partial(_ngrams_per_text, order), schema).groupBy("length", "gram", "context", "suffix")
+    counts_as_use = (F.col("length") <= 1) | (F.col("part") % 2 == 1)
+    counts = grams.agg(
+        F.sum(F.when(counts_as_use, F.col("uses"))).alias("total"),
+        F.array(*(F.sum(F.when(part, F.col("uses")).otherwise(0)) for part in parts)).cast("array<int>").alias("uses"),
+        F.array(*map(F.count_if, parts)).cast("array<int>").alias("documents"),
+    )
+    return counts.where(F.col("total") >= MIN_USES).drop("total")
 
 
 def _ngrams_per_text(order: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -123,7 +128,9 @@ def _counts_of(counts: pa.Table, length: int, folds: list[int]) -> Counts:
     table = counts.filter(counts["length"].to_numpy() == length)
     table = table.take(np.argsort(table["gram"].to_numpy().view(np.uint64)))
     hashes = (table[name].to_numpy().view(np.uint64) for name in ("gram", "context", "suffix"))
-    tallies = (table[name].combine_chunks().flatten().to_numpy().reshape(-1, FOLDS, 2) for name in ("uses", "documents"))
+    tallies = (
+        table[name].combine_chunks().flatten().to_numpy().reshape(-1, FOLDS, 2) for name in ("uses", "documents")
+    )
     return Counts(*hashes, *(tally[:, folds].sum(axis=1) for tally in tallies))
 
 
