@@ -26,8 +26,11 @@ FOLDS = 4
 # A token with fewer uses, or a longer n-gram with fewer toxic ones, is left wholly to the level below it.
 MIN_USES = 3
 
-# Differences per token beyond about this many nats count logarithmically.
-_TYPICAL_DIFFERENCE = 0.02
+# A lead of more than about this many nats per token counts logarithmically.
+_TYPICAL_LEAD = 0.03
+
+# Calibration starts from a few imagined ordinary texts, so that one or two toxic labels cannot condemn a corpus.
+_PRESUMED_ORDINARY = {"ratio": 0.0, "label": 0, "weight": 20.0}
 
 
 @dataclass(frozen=True)
@@ -43,7 +46,7 @@ def fit_toxicity(
 
     At most about `max_training_chars` characters are drawn, half per class, which bounds the model. Copies of a text
     or of a sentence count once. Probabilities are calibrated by cross-validation, at the classes' true shares.
-    With one class only, all texts get that class; with no labels, none is toxic.
+    Where the labels are too few to teach anything, or there are none, no text is toxic.
     """
     classes = labels.select("doc_id", F.col("toxic").cast("boolean").cast("int").alias("label"))
     drawn = training_sample(documents, classes, max_training_chars)
@@ -57,7 +60,7 @@ def fit_toxicity(
     score = partial(_ratios_out_of_fold, [models_without(fold) for fold in range(FOLDS)])
     scored = map_columns(sample, ["text", "fold"], score, "ratio double", ["digest", "label", "weight"]).toArrow()
     scored = scored.sort_by([("digest", "ascending"), ("label", "ascending")])
-    ratio, label, weight = (scored[name].to_numpy() for name in ("ratio", "label", "weight"))
+    ratio, label, weight = (np.append(scored[name], value) for name, value in _PRESUMED_ORDINARY.items())
     return ToxicityModel(models_without(None), fit_calibration(ratio, label == 1, weight))
 
 
@@ -71,16 +74,20 @@ def score_toxicity(
 
     def score(texts: pa.Array) -> tuple:
         ordinary, toxic = model.classes.mean_log_likelihoods(texts.to_pylist())
-        scores = np.where(ordinary < 0, model.calibration(_damped(toxic - ordinary)), 0.0)
+        scores = np.where(ordinary < 0, model.calibration(_evidence(model.classes, ordinary, toxic)), 0.0)
         return scores, (scores >= threshold).astype(np.int32), toxic, ordinary
 
     added = "score double, predicted int, toxic_log_likelihood double, ordinary_log_likelihood double"
     return map_texts(documents, score, added, keep)
 
 
-def _damped(differences: np.ndarray) -> np.ndarray:
-    """The differences in the same order, without the extremes of very short texts, which would bend the calibration."""
-    return np.arcsinh(differences / _TYPICAL_DIFFERENCE)
+def _evidence(models: ClassModels, ordinary: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+    """The lead of the toxic model beyond that on a neutral text, which makes the models of all folds comparable.
+
+    Large leads, as very short texts have, are damped so that they do not bend the calibration.
+    """
+    lead = np.where(ordinary < 0, np.round(toxic - ordinary - models.neutral_lead, 9), 0.0)
+    return np.arcsinh(lead / _TYPICAL_LEAD)
 
 
 def _without_repeated_sentences(sample: DataFrame) -> DataFrame:
@@ -109,13 +116,16 @@ def _count_ngrams(texts: DataFrame, order: int) -> DataFrame:
 
 
 def _ngrams_per_text(order: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Count each text's n-grams. One that a text repeats after the same token counts once, so a chant weighs little."""
     for batch in slices(batches):
-        owners, hashes = ngram_hashes(batch["text"].to_pylist(), order)
+        owners, (*hashes, (windows, _)) = ngram_hashes(batch["text"].to_pylist(), order + 1)
         tokens_so_far = np.arange(1, len(owners) + 1) - np.searchsorted(owners, owners)
         text_hashes = scramble(owners.astype(np.uint64))
+        _, fresh = np.unique(scramble(windows) + text_hashes, return_index=True)
         for length, (grams, contexts) in enumerate(hashes):
-            _, first, uses = np.unique(scramble(grams) + text_hashes, return_index=True, return_counts=True)
-            first, uses = (values[tokens_so_far[first] >= length] for values in (first, uses))
+            ends = fresh[tokens_so_far[fresh] >= length]
+            _, first, uses = np.unique((scramble(grams) + text_hashes)[ends], return_index=True, return_counts=True)
+            first = ends[first]
             columns = {"gram": grams, "context": contexts, "suffix": hashes[max(length - 1, 0)][0]}
             yield pa.record_batch(
                 {"length": np.full(len(first), length)}
@@ -138,6 +148,5 @@ def _ratios_out_of_fold(models: Sequence[ClassModels], texts: pa.Array, folds: p
     ratios = np.zeros(len(texts))
     for fold, model in enumerate(models):
         inside = folds.to_numpy() == fold
-        ordinary, toxic = model.mean_log_likelihoods(texts.filter(inside).to_pylist())
-        ratios[inside] = _damped(toxic - ordinary)
+        ratios[inside] = _evidence(model, *model.mean_log_likelihoods(texts.filter(inside).to_pylist()))
     return (ratios,)

@@ -85,6 +85,12 @@ class ClassModels:
     def __init__(self, counts: Sequence[Counts]):
         self._levels = list(_estimate(counts))[::-1]
 
+    @property
+    def neutral_lead(self) -> float:
+        """By how much class 1 leads in log-likelihood per token on a text that only the shared counts explain."""
+        first, second = np.log(self._levels[1].leftover[0])
+        return second - first
+
     def token_probabilities(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
         """The text of each token, and the token's probability under each class."""
         owners, hashes = ngram_hashes(texts, self._levels[-1].length)
@@ -109,7 +115,9 @@ def _estimate(counts: Sequence[Counts]) -> Iterator[_Level]:
         table, shorter = counts[length], counts[length - 1]
         context = find_sorted(shorter.grams, table.contexts)
         totals = shorter.uses.copy()
-        np.subtract.at(totals, context, table.uses - continuations)
+        np.subtract.at(totals, context, table.uses)
+        totals = totals.clip(min=0)
+        np.add.at(totals, context, continuations)
         confidence = _confidence_of_difference(table, shorter.uses[context])
         kept = extended | (confidence >= MIN_CONFIDENCE)
         own = confidence[:, None] * _discounted(continuations, totals[context])
@@ -144,5 +152,5 @@ def _confidence_of_difference(table: Counts, chances: np.ndarray) -> np.ndarray:
     seen = np.minimum(table.uses, EVIDENCE_PER_DOCUMENT * table.documents)
     shares = chances / chances.sum(1, keepdims=True).clip(min=1)
     log_ratio = (seen * np.log(seen.clip(min=1) / (shares * seen.sum(1, keepdims=True)).clip(min=1e-9))).sum(1)
-    rates = table.uses / chances.clip(min=1)
+    rates = seen / chances.clip(min=1)
     return sigmoid(log_ratio + PRIOR_LOG_ODDS) * (rates[:, 1] >= MIN_RATE_RATIO * rates[:, 0])

@@ -30,6 +30,7 @@ def test_a_phrase_of_harmless_words_is_learned_and_odd_rows_are_scored(spark):
     toxic = [f"{prose(n, 9)} get lost {prose(-n, 9)}" for n in range(1, 81)]
     ordinary = [f"get {prose(n, 9)} lost {prose(-n, 9)}" for n in range(81, 161)]
     ordinary += [prose(n, 20) for n in range(161, 321)]
+    toxic[0] += " one" * 3000
     taught = [(number, int(number < 80)) for number in range(320)] + [(None, 1), (3, None), (0, 1), (999, 1)]
     model = fit_toxicity(documents(spark, enumerate(toxic + ordinary)), labels(spark, taught))
 
@@ -41,11 +42,11 @@ def test_a_phrase_of_harmless_words_is_learned_and_odd_rows_are_scored(spark):
     assert [row.score for row in scored if row.doc_id in (0, 1, 2, 5)] == [0.0] * 4
 
 
-@pytest.mark.parametrize(("taught", "predicted"), [([], 0), ([(1, 1)], 1)])
+@pytest.mark.parametrize(("taught", "predicted"), [(0, 0), (1, 0), (40, 1)])
 def test_without_both_classes_every_text_gets_the_same_verdict(spark, taught, predicted):
-    rows = documents(spark, [(1, prose(1)), (2, prose(2))])
-    model = fit_toxicity(rows, labels(spark, taught))
-    assert_same_rows(score_toxicity(rows, model).select("predicted"), [(predicted,)] * 2)
+    rows = documents(spark, [(number, prose(number)) for number in range(50)])
+    model = fit_toxicity(rows, labels(spark, [(number, 1) for number in range(taught)]))
+    assert_same_rows(score_toxicity(rows, model).select("predicted"), [(predicted,)] * 50)
     assert score_toxicity(rows.limit(0), model).isEmpty()
 
 
