@@ -69,7 +69,7 @@ def fit_language_model(documents: DataFrame, max_training_chars: int = 3_000_000
 
     At most about `max_training_chars` characters are drawn, in equal shares per language.
     """
-    drawn = training_sample(documents, F.col("lang"), max_training_chars).select("label", "text")
+    drawn = training_sample(documents, F.col("lang").cast("string"), max_training_chars).select("label", "text")
     sample = sorted(map(tuple, drawn.collect()))
     languages = {language: index for index, language in enumerate(dict.fromkeys(language for language, _ in sample))}
     codewords = design_codewords(len(languages))

@@ -69,7 +69,8 @@ def measure_quality(documents: DataFrame, keep: Sequence[str] = ("doc_id",)) ->
         return tuple(zip(*map(_count, texts.to_pylist())))
 
     added = ", ".join(f"{name} long" for name in COUNTS)
-    counted = map_texts(documents, count, added, list(dict.fromkeys([*keep, *GROUP])))
+    grouped = documents.withColumns({name: F.col(name).cast("string") for name in GROUP})
+    counted = map_texts(grouped, count, added, list(dict.fromkeys([*keep, *GROUP])))
     repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
     return counted.withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | repetitive)
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from roadledger.llm.batches import offsets_of, slices
 from roadledger.operators.graph import merge_sets
-from roadledger.operators.hot_keys import salted_lookup
+from roadledger.operators.hot_keys import salted_lookup, shuffle_partitions
 from roadledger.operators.sets import union_all
 from roadledger.scratch import materialize
 
@@ -87,6 +87,8 @@ def _keys_under(pairs: DataFrame, placed: DataFrame) -> DataFrame:
 def _walk_subtrees(pairs: DataFrame, placed: DataFrame, depth: int, max_distance: int) -> DataFrame:
     gathered = _keys_under(pairs, placed).groupBy("trie", "node").agg(F.collect_list("key").alias("keys"))
     subtrees = materialize(gathered, "subtrees")
+    # The pairs are few bytes and much work, so their number of tasks is not left to their size.
+    pairs = pairs.repartition(shuffle_partitions(pairs.sparkSession), "trie", "a")
     for side in "ab":
         pairs = pairs.join(subtrees.toDF("trie", side, f"keys_{side}"), ["trie", side])
     return pairs.mapInArrow(partial(_spanning_links, depth, max_distance), "trie int, a long, b long")
