@@ -65,7 +65,7 @@ def tracker_init(tracker: Tracker, catalog: DataFrame, as_of: datetime) -> DataF
 
 def tracker_register(tracker: Tracker, rows: DataFrame, catalog: DataFrame, as_of: datetime) -> DataFrame:
     """The entries from `tracker_init` that have to be added, because the tracker's `rows` lack their key."""
-    return tracker_init(tracker, join_on(catalog, rows, tracker.table.key, "left_anti"), as_of)
+    return join_on(tracker_init(tracker, catalog, as_of), rows, tracker.table.key, "left_anti")
 
 
 def select_due(rows: DataFrame, keys: Sequence[str], *tiers: Tier) -> DataFrame:

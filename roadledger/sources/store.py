@@ -120,7 +120,8 @@ class Store:
 
     def upsert(self, table: Table, rows: DataFrame, step: str | None = None) -> DataFrame:
         """Put rows in the place of all stored rows of their keys, writing only them."""
-        return self._write(table, _UPSERT, conform(rows, table.schema), step)
+        kind = _COMPACT if table.looked_up and not self._live(table) else _UPSERT
+        return self._write(table, kind, conform(rows, table.schema), step)
 
     def replace(self, table: Table, rows: DataFrame, step: str | None = None) -> DataFrame:
         """Make `rows` the whole table. Undeclared columns are stored and returned here, but not by `read`."""
