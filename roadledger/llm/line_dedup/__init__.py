@@ -14,7 +14,7 @@ from functools import partial
 from itertools import compress
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadledger.llm.batches import map_columns
@@ -42,7 +42,7 @@ def delete_shared_blocks(
     text are one document and get the same result. Lines repeated only within one document stay.
     """
     keyed = documents.select(*dict.fromkeys([*keep, "text"]), document_key().alias("_document"))
-    sections = materialize(_sections(keyed), "line-sections")
+    sections = materialize(_sections(keyed, min_block_chars), "line-sections")
     align = partial(_align_sections, max(min_block_chars, 1))
     paired = sections.join(_partners(sections), "section").select("section.*", "lines", "partners")
     aligned = map_columns(paired, ["start", "lines", "partners"], align, f"blocks {_BLOCKS}", ["_document"])
@@ -52,24 +52,43 @@ def delete_shared_blocks(
     return map_columns(marked, ["text", "_blocks"], partial(_delete_blocks, min_block_chars), added, keep)
 
 
-def _sections(keyed: DataFrame) -> DataFrame:
-    """Each `section`, as its document and first line, with the hash and length of its `lines`."""
+def _sections(keyed: DataFrame, min_chars: int) -> DataFrame:
+    """Each `section`, as its document and first line, with the hash and length of its `lines`, and its `anchors`."""
     lines = F.transform(
         trimmed_lines("text"), lambda line: F.struct(F.xxhash64(line).alias("hash"), F.length(line).alias("chars"))
     )
-    starts = F.sequence(F.lit(0), F.size("lines") - 1, F.lit(SECTION_LINES))
-    cut = F.transform(starts, lambda start: F.struct(start, F.slice("lines", start + 1, SECTION_LINES)))
-    sections = (
-        keyed.select("_document", lines.alias("lines"))
-        .select("_document", F.inline(cut).alias("start", "lines"))
-    )
-    return sections.select(F.struct("_document", "start").alias("section"), "lines").distinct()
+
+    def section(start: Column) -> Column:
+        own = F.slice("lines", start + 1, SECTION_LINES)
+        runs = F.transform(own, lambda line, place: _run_hash(line, start + place, min_chars))
+        anchors = F.array_union(F.filter(own, lambda line: line["chars"] > 0)["hash"], F.array_compact(runs))
+        return F.struct(F.struct("_document", start.alias("start")), own, anchors)
+
+    cut = F.transform(F.sequence(F.lit(0), F.size("lines") - 1, F.lit(SECTION_LINES)), section)
+    whole = keyed.select("_document", lines.alias("lines"))
+    return whole.select(F.inline(cut).alias("section", "lines", "anchors")).distinct()
+
+
+def _run_hash(line: Column, number: Column, min_chars: int) -> Column:
+    """For a short line, a hash of it and of enough lines after it to make a block.
+
+    Each short line of a passage may first occur somewhere else. Only together do they lead to the passage's source.
+    """
+
+    def extend(run: Column, following: Column) -> Column:
+        longer = run.withField("hash", F.xxhash64(run["hash"], following["hash"]))
+        return (
+            F.when(run["chars"] >= min_chars, run)
+            .otherwise(longer.withField("chars", run["chars"] + following["chars"]))
+        )
+
+    run = F.aggregate(F.slice("lines", number + 2, 2 * min_chars), line, extend)
+    return F.when(line["chars"].between(1, min_chars - 1), run["hash"])
 
 
 def _partners(sections: DataFrame) -> DataFrame:
-    """Per section, the sections of earlier documents that had one of its lines first, by that line's rarity."""
-    hashes = F.array_distinct(F.filter("lines", lambda line: line["chars"] > 0)["hash"])
-    lines = sections.select("section", F.explode(hashes).alias("hash"))
+    """Per section, the sections of earlier documents that had one of its anchors first, by that anchor's rarity."""
+    lines = sections.select("section", F.explode("anchors").alias("hash"))
     shared = lines.groupBy("hash").agg(F.min("section").alias("source"), F.count("*").alias("holders"))
     leads = salted_lookup(lines, shared.where(F.col("holders") > 1), ["hash"], ["section"])
     earlier = leads.where(F.col("source._document") < F.col("section._document"))

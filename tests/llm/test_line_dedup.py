@@ -55,6 +55,12 @@ def test_a_passage_of_short_lines_goes_from_thousands_of_documents(spark):
     assert cleaned(spark, texts) == [texts[0], *(lines[:1] for lines in texts[1:])]
 
 
+def test_a_passage_is_found_although_each_of_its_lines_first_occurs_elsewhere(spark):
+    passage = [f"step {number}" for number in range(10)]
+    texts = [*([line] for line in passage), [prose(1), *passage], [*passage, prose(2)]]
+    assert cleaned(spark, texts) == [*texts[:-1], [prose(2)]]
+
+
 def test_a_block_is_found_across_the_borders_of_sections(spark):
     block = ["abcde", "fghij", "klmno", "pqrst"]
     first = [f"a {line}" for line in range(SECTION_LINES - 1)]
