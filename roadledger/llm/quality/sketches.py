@@ -8,7 +8,7 @@ days can be stored and combined. A group has at most a few thousand buckets, how
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 RELATIVE_ERROR = 0.005
@@ -32,8 +32,15 @@ def merge_sketches(sketches: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def read_quantiles(sketches: DataFrame, keys: Sequence[str], ranks: Mapping[str, float]) -> DataFrame:
     """Per key, the `count` of values and a column for each named rank between 0 and 1."""
-    sketch = Window.partitionBy(*keys)
-    ranked = sketches.withColumn("rank", F.sum("count").over(sketch.orderBy("bucket")) / F.sum("count").over(sketch))
-    middle = F.pow(F.lit(_GROWTH), "bucket") * (1 - RELATIVE_ERROR)
-    quantiles = [F.min(F.when(F.col("rank") >= rank, middle)).alias(name) for name, rank in ranks.items()]
-    return ranked.groupBy(*keys).agg(F.sum("count").alias("count"), *quantiles)
+
+    def quantile(rank: float) -> Column:
+        def advance(reached: Column, entry: Column) -> Column:
+            passed = entry.withField("count", reached["count"] + entry["count"])
+            return F.when(reached["count"] < rank * F.col("count"), passed).otherwise(reached)
+
+        bucket = F.aggregate(F.slice("buckets", 2, F.size("buckets")), F.col("buckets")[0], advance)["bucket"]
+        return F.pow(F.lit(_GROWTH), bucket) * (1 - RELATIVE_ERROR)
+
+    buckets = F.sort_array(F.collect_list(F.struct("bucket", "count"))).alias("buckets")
+    whole = sketches.groupBy(*keys).agg(F.sum("count").alias("count"), buckets)
+    return whole.select(*keys, "count", *(quantile(rank).alias(name) for name, rank in ranks.items()))
