@@ -8,7 +8,7 @@ import pytest
 from roadledger import RunConfig
 from roadledger.operators.trackers import MAKES, MODELS, TRACKERS
 from roadledger.plans import due
-from roadledger.plans.tracking import acknowledge, register_keys
+from roadledger.plans.tracking import acknowledge_responses, register_keys
 from roadledger.queries.defaults import RUN
 from roadledger.schemas import API_RESPONSES, MAKE_TRACKER, RATING_TRACKER, VEHICLE_CATALOG
 from tests.builders import NOW, VEHICLE_A, ago, response, tracked
@@ -70,7 +70,11 @@ def test_failures_are_acknowledged_or_stay_due(store_with, acknowledge_failures,
     store = store_with(model_tracker=tracker, make_tracker=tracker[:1], api_responses=responses)
     run = replace(RUN, acknowledge_failures=acknowledge_failures)
 
-    updated = acknowledge(store, MODELS, store.read(API_RESPONSES), run).select("model", "last_updated", "record_count")
+    updated = (
+        acknowledge_responses(store, MODELS, store.read(API_RESPONSES), run)
+        .select("model", "last_updated", "record_count")
+    )
     states = [(NOW, 2), (NOW, 0), (NOW, 0), failed, (ago(days=9), 5)]
     assert_same_rows(updated, [(model, *state) for model, state in zip(models, states)])
-    assert_same_rows(acknowledge(store, MAKES, store.read(API_RESPONSES), run).select("record_count"), [(5,)])
+    makes = acknowledge_responses(store, MAKES, store.read(API_RESPONSES), run)
+    assert_same_rows(makes.select("record_count"), [(5,)])
