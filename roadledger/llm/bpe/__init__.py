@@ -22,7 +22,7 @@ from roadledger.llm.bpe.merges import SHORT_WORD_BYTES, Merger
 from roadledger.llm.bpe.transducer import Lexicon, compile_lexicon
 from roadledger.llm.bpe.words import WordSplitter
 from roadledger.llm.vocabulary import read_tokenizer
-from roadledger.scratch import new_folder
+from roadledger.scratch import materialize, new_folder
 from roadledger.sources.files import Files
 
 LEXICON_WORDS = 65_536
@@ -68,7 +68,9 @@ def build_codec(documents: DataFrame, tokenizer_path: str, lexicon_words: int =
     splitter, merger = WordSplitter(tokenizer), Merger(model)
 
     counts = count_words(documents, splitter).where((F.col("count") > 1) & (F.length("word") <= SHORT_WORD_BYTES))
-    frequent = [bytes(word) for word, _ in counts.orderBy(F.desc("count"), "word").limit(lexicon_words).collect()]
+    # Storing the top words merges every task's own top on the cluster, so only the final ones are collected.
+    commonest = materialize(counts.orderBy(F.desc("count"), "word").limit(lexicon_words), "commonest-words")
+    frequent = [bytes(word) for word, _ in commonest.collect()]
     entries = dict(zip(frequent, merger.merge(frequent).to_pylist()))
     entries |= {token.encode(): [token_id] for token, token_id in splitter.special_ids.items()}
     files = Files(spark)
@@ -77,7 +79,8 @@ def build_codec(documents: DataFrame, tokenizer_path: str, lexicon_words: int =
     spark.sparkContext.addFile(path)
 
     spelled = {token_id: token for token, token_id in (model["vocab"] | splitter.special_ids).items()}
-    return Codec(splitter, merger, pa.array([spelled[number] for number in range(len(spelled))]), posixpath.basename(path))
+    tokens = pa.array([spelled[number] for number in range(len(spelled))])
+    return Codec(splitter, merger, tokens, posixpath.basename(path))
 
 
 def count_words(documents: DataFrame, splitter: WordSplitter) -> DataFrame:
@@ -93,7 +96,7 @@ def encode(documents: DataFrame, codec: Codec, keep: Sequence[str] = ("doc_id",)
 
 
 def decode(rows: DataFrame, codec: Codec, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
-    """Each row's `ids` `decoded`: their tokens, special ones too, joined by spaces. Null and unknown ids are skipped."""
+    """Each row's `ids` `decoded`: all their tokens, joined by spaces. Null and unknown ids are skipped."""
     return map_columns(rows, ["ids"], lambda ids: (codec.decode(ids),), "decoded string", keep)
 
 
