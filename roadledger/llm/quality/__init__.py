@@ -13,7 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadledger.llm.batches import map_texts
+from roadledger.llm.documents import document_key, with_same_columns
 from roadledger.llm.quality.sketches import build_sketches, merge_sketches, read_quantiles
+from roadledger.operators.hot_keys import salted_lookup
 from roadledger.operators.joins import join_on
 from roadledger.scratch import materialize
 
@@ -24,6 +26,9 @@ SYMBOLS = b"#*$%&|<>"
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 
+TOLERANCE = 3.0
+MIN_PEERS = 50
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -48,8 +53,20 @@ RULES = (
 )
 
 
+def drop_low_quality(documents: DataFrame, tolerance: float = TOLERANCE, min_peers: int = MIN_PEERS) -> DataFrame:
+    """The rows that `judge_quality` keeps, with all their columns. Repeated rows stay or go together."""
+
+    def keep_good(packed: DataFrame) -> DataFrame:
+        grouped = packed.withColumns({name: F.col("details")[name].cast("string") for name in GROUP})
+        keyed = grouped.withColumn("row", F.struct(document_key().alias("document"), *GROUP))
+        rejected = judge_quality(keyed, tolerance, min_peers, keep=["doc_id", "row"]).where(~F.col("kept"))
+        return keyed.join(rejected.select("row").distinct(), "row", "left_anti")
+
+    return with_same_columns(documents, keep_good)
+
+
 def judge_quality(
-    documents: DataFrame, tolerance: float = 3.0, min_peers: int = 50, keep: Sequence[str] = ("doc_id",)
+    documents: DataFrame, tolerance: float = TOLERANCE, min_peers: int = MIN_PEERS, keep: Sequence[str] = ("doc_id",)
 ) -> DataFrame:
     """Measure documents, learn thresholds from all of them, and apply those. See the three steps for the details."""
     measured = materialize(measure_quality(documents, keep), "quality-counts")
@@ -82,7 +99,7 @@ def sketch_signals(measured: DataFrame) -> DataFrame:
     return build_sketches(values, [*GROUP, "rule"], "value")
 
 
-def learn_thresholds(sketches: DataFrame, tolerance: float = 3.0, min_peers: int = 50) -> DataFrame:
+def learn_thresholds(sketches: DataFrame, tolerance: float = TOLERANCE, min_peers: int = MIN_PEERS) -> DataFrame:
     """Per language and source, `limits`: for each rule, `tolerance` interquartile ranges beyond the quartiles.
 
     `sketches` may be the union of several runs. A group of fewer than `min_peers` documents uses the merged sketches
@@ -104,14 +121,22 @@ def learn_thresholds(sketches: DataFrame, tolerance: float = 3.0, min_peers: int
 
 
 def apply_thresholds(measured: DataFrame, thresholds: DataFrame) -> DataFrame:
-    """Add `kept`, and the names of the `broken_rules`. A group without thresholds is held to the base test alone."""
+    """Add `kept`, and the names of the `broken_rules`. A group without thresholds is held to the base test alone.
+
+    Sources may be too many to broadcast and one may have most documents, so the join is salted.
+    """
+    # As one struct, a null language or source matches its like.
+    group = F.struct(*GROUP).alias("_group")
+    spread_by = [name for name in ("doc_id", *COUNTS) if name in measured.columns]
+    by_group = thresholds.select(group, F.col("limits").alias("_limits"))
+    limited = salted_lookup(measured.withColumn("_group", group), by_group, ["_group"], spread_by, "left")
     broken = []
     for rule in RULES:
-        limits = F.try_element_at("limits", F.lit(rule.name))
+        limits = F.try_element_at("_limits", F.lit(rule.name))
         outside = (rule.signal() > limits["high"]) | (F.lit(rule.two_sided) & (rule.signal() < limits["low"]))
         broken.append(F.when(outside, rule.name))
-    judged = join_on(measured, thresholds, GROUP, "left").withColumn("broken_rules", F.array_compact(F.array(*broken)))
-    return judged.withColumn("kept", ~F.col("base_failed") & (F.size("broken_rules") == 0)).drop("limits")
+    judged = limited.withColumn("broken_rules", F.array_compact(F.array(*broken))).drop("_group", "_limits")
+    return judged.withColumn("kept", ~F.col("base_failed") & (F.size("broken_rules") == 0))
 
 
 def _count(text: str) -> tuple[int, ...]:

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from roadledger.llm import queries
-from roadledger.llm.quality import COUNTS, judge_quality
+from roadledger.llm.quality import COUNTS, drop_low_quality, judge_quality
 from roadledger.llm.quality.sketches import RELATIVE_ERROR, build_sketches, merge_sketches, read_quantiles
 from tests.comparison import assert_same_rows
 from tests.llm.corpus import documents, given_rows, odd_rows, prose
@@ -55,6 +55,22 @@ def test_what_is_usual_in_one_source_fails_in_another_and_a_small_source_borrows
     assert_same_rows(failed.select("doc_id", "broken_rules"), [(-1, ["symbols"]), (-2, ["symbols"])])
 
 
+def test_filtering_returns_the_kept_rows_whole(spark):
+    spam = prose(-1).replace("e", "#")
+    good = [(number, prose(number), "en", None) for number in range(100, 160)]
+    good += [(None, prose(1), None, None), (7, prose(2), "en", None), (7, prose(2), "en", None)]
+    bad = [(7, spam, "en", None), (None, None, None, None), (8, "", "en", "news")]
+    assert_same_rows(drop_low_quality(documents(spark, good + bad)), documents(spark, good))
+    assert drop_low_quality(documents(spark, [])).isEmpty()
+
+
+def test_copies_from_one_source_are_judged_by_many_tasks(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    judged = judge_quality(documents(spark, [(number, prose(0), "en", "news") for number in range(800)]))
+    shares = [count for _, count in judged.where("kept").groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(shares) == 800 and max(shares) < 400
+
+
 def test_merged_sketches_equal_one_sketch_of_everything_and_keep_their_error_bound(spark):
     values = spark.range(5000).select((F.col("id") % 7).alias("part"), F.lit(0).alias("key"), F.pow("id", 2).alias("x"))
     merged = merge_sketches(build_sketches(values, ["key", "part"], "x"), ["key"])
