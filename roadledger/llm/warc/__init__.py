@@ -9,6 +9,7 @@ reaches. Damage gives a row with an `error`, whereas a failed read fails the tas
 import json
 import posixpath
 import zlib
+from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 
@@ -19,7 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from roadledger.llm.batches import slices
-from roadledger.llm.warc.records import GZIP, RECORD_COLUMNS, parse_record
+from roadledger.llm.warc.records import BLANK_LINE, GZIP, RECORD_COLUMNS, parse_record, record_size
 from roadledger.llm.warc.zip_directory import DEFLATED, STORED, DamagedArchive, Member, read_members, read_range
 from roadledger.operators.dedup import distinct_on
 from roadledger.operators.hot_keys import salted_lookup, shuffle_partitions
@@ -35,7 +36,7 @@ _INDEX_COLUMNS = "path string, start long, length long, url string, mime string,
 def read_index(packages: DataFrame) -> DataFrame:
     """For a table of `path`s, each record's `start` and `length` in its package, with its `url`, `mime` and `digest`.
 
-    CDXJ indexes may be stored, deflated or gzipped. An archive that no index names is scanned for its gzip members.
+    CDXJ indexes may be stored, deflated or gzipped. An archive that no index names is scanned, be it gzipped or plain.
     A null path is ignored, and a repeated one read once.
     """
     paths = packages.select("path").dropna().repartition(shuffle_partitions(packages.sparkSession), "path").distinct()
@@ -95,43 +96,77 @@ def _index_entries(packages: Iterator[dict]) -> Iterator[dict]:
     for package in packages:
         system, inner = arrow_file_system(package["path"])
         with system.open_input_file(inner) as file:
-            try:
-                yield from (package | entry for entry in _package_entries(file))
-            except (DamagedArchive, zlib.error) as error:
-                yield package | {"error": str(error)}
+            yield from (package | entry for entry in _until_damage(_package_entries(file)))
+
+
+def _until_damage(entries: Iterator[dict]) -> Iterator[dict]:
+    try:
+        yield from entries
+    except (DamagedArchive, zlib.error) as error:
+        yield {"error": str(error)}
 
 
 def _package_entries(file: pa.NativeFile) -> Iterator[dict]:
     members = list(read_members(file))
-    archives = {posixpath.basename(each.name): each for each in members if each.name.endswith((".warc", ".warc.gz"))}
-    if squeezed := [archive.name for archive in archives.values() if archive.method != STORED]:
+    archives = [each for each in members if each.name.endswith((".warc", ".warc.gz"))]
+    if squeezed := [archive.name for archive in archives if archive.method != STORED]:
         raise DamagedArchive(f"{squeezed[0]} is compressed by the ZIP file, so its records have no byte ranges")
-    unindexed = dict(archives)
+    named, unindexed = _by_name(archives), dict.fromkeys(archives)
     for index in (each for each in members if each.name.removesuffix(".gz").endswith((".cdx", ".cdxj"))):
         for line in _lines(_content(file, index)):
             if line.strip() and not line.startswith(b"!"):
-                entry = _index_entry(line, archives)
+                entry = _index_entry(line, named)
                 unindexed.pop(entry.get("archive"), None)
                 yield entry
-    for archive in unindexed.values():
-        start = archive.start
-        for _, member_size in _inflate(_chunks(file, archive), GZIP):
-            if member_size:
-                yield {"start": start, "length": member_size}
-                start += member_size
+    for archive in unindexed:
+        yield from _until_damage(_scan(file, archive))
+
+
+def _by_name(archives: list[Member]) -> dict[str, Member]:
+    """An index may name an archive by its path in the package, or by a file name that no other archive has."""
+    short = [posixpath.basename(archive.name) for archive in archives]
+    uses = Counter(short)
+    unique = {name: archive for name, archive in zip(short, archives) if uses[name] == 1}
+    return unique | {archive.name: archive for archive in archives}
+
+
+def _scan(file: pa.NativeFile, archive: Member) -> Iterator[dict]:
+    """The byte range of each record, found by reading the archive through."""
+    chunks, start = _chunks(file, archive), archive.start
+    gzipped = archive.name.endswith(".gz")
+    for size in (size for _, size in _inflate(chunks, GZIP) if size) if gzipped else _plain_sizes(chunks):
+        if start + size > archive.start + archive.size:
+            raise DamagedArchive(f"the last record of {archive.name} is cut off")
+        yield {"start": start, "length": size}
+        start += size
+
+
+def _plain_sizes(chunks: Iterator[bytes]) -> Iterator[int]:
+    """The size of each uncompressed record, as its head declares it. Blocks are skipped, never held."""
+    waiting, to_skip = b"", 0
+    for chunk in chunks:
+        waiting, to_skip = waiting + chunk[to_skip:], max(to_skip - len(chunk), 0)
+        while BLANK_LINE in waiting:
+            size = record_size(waiting)
+            yield size
+            waiting, to_skip = waiting[size:], max(size - len(waiting), 0)
+        if len(waiting) > RANGE_BYTES:
+            break
+    if waiting:
+        raise DamagedArchive("the head of a record does not end")
 
 
 def _index_entry(line: bytes, archives: dict[str, Member]) -> dict:
     try:
         entry = json.loads(line.split(b" ", 2)[2])
-        name, offset, length = posixpath.basename(entry["filename"]), int(entry["offset"]), int(entry["length"])
-        archive = archives[name]
+        name, offset, length = entry["filename"], int(entry["offset"]), int(entry["length"])
+        archive = archives.get(name) or archives[posixpath.basename(name)]
     except (ValueError, LookupError, TypeError, OverflowError):
         return {"error": f"unusable index line: {line[:80]!r}"}
     if not 0 <= offset <= offset + length <= archive.size:
         return {"error": f"bytes {offset} to {offset + length} lie outside {name}"}
     described = {key: entry[key] for key in ("url", "mime", "digest") if isinstance(entry.get(key), str)}
-    return {"archive": name, "start": archive.start + offset, "length": length, **described}
+    return {"archive": archive, "start": archive.start + offset, "length": length, **described}
 
 
 def _content(file: pa.NativeFile, member: Member) -> Iterator[bytes]:

@@ -10,6 +10,9 @@ from roadledger.llm.warc.zip_directory import DamagedArchive
 
 GZIP = 16 + zlib.MAX_WBITS
 
+# Ends a record's head, and follows its block.
+BLANK_LINE = b"\r\n\r\n"
+
 
 class Record(NamedTuple):
     """`payload` is the block without its HTTP head, as it was sent."""
@@ -45,11 +48,9 @@ def parse_record(data: bytes) -> Record:
         data = data if data.startswith(b"WARC/") else zlib.decompress(data, GZIP)
     except zlib.error as error:
         raise DamagedArchive(f"a record does not inflate: {error}") from error
-    head, _, rest = data.partition(b"\r\n\r\n")
-    version, *lines = re.sub("\r\n[ \t]+", " ", head.decode(errors="replace")).split("\r\n")
-    fields = {name.lower(): value.strip(" \t") for name, _, value in (line.partition(":") for line in lines)}
-    length = _integer(fields.get("content-length"))
-    if not version.startswith("WARC/") or length is None or not 0 <= length <= len(rest):
+    head, _, rest = data.partition(BLANK_LINE)
+    fields, length = _parse_head(head)
+    if length > len(rest):
         raise DamagedArchive("not a whole WARC record")
 
     payload, status = rest[:length], None
@@ -61,5 +62,21 @@ def parse_record(data: bytes) -> Record:
     return Record(*named, _integer(fields.get("page-id")), fields.get("warc-refers-to"), status, payload)
 
 
+def record_size(data: bytes) -> int:
+    """The size of the uncompressed record whose head `data` starts with."""
+    head = data[: data.index(BLANK_LINE)]
+    return len(head) + _parse_head(head)[1] + 2 * len(BLANK_LINE)
+
+
+def _parse_head(head: bytes) -> tuple[dict[str, str], int]:
+    """The fields by lower-case name, and the length of the block."""
+    version, *lines = re.sub("\r\n[ \t]+", " ", head.decode(errors="replace")).split("\r\n")
+    fields = {name.lower(): value.strip(" \t") for name, _, value in (line.partition(":") for line in lines)}
+    length = _integer(fields.get("content-length"))
+    if not version.startswith("WARC/") or length is None or length < 0:
+        raise DamagedArchive("not a whole WARC record")
+    return fields, length
+
+
 def _integer(text: str | None) -> int | None:
     return int(text) if text and re.fullmatch("-?[0-9]{1,19}", text) and -(2**63) <= int(text) < 2**63 else None

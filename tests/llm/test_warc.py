@@ -107,3 +107,23 @@ def test_other_layouts_are_read_and_damage_is_reported(spark, tmp_path):
     found = read_records(read_index(paths)).select(F.substring_index("path", "/", -1), "page_id", F.isnotnull("error"))
     expected = [(name, number, False) for name in list(packages)[:4] for number in (1, 2)] + [("bad_record", 1, False)]
     assert_same_rows(found, expected + [(name, None, True) for name in list(packages)[3:]])
+
+
+def test_plain_and_equally_named_archives_are_read_past_a_damaged_one(spark, tmp_path):
+    def plain(number: int, block: bytes) -> bytes:
+        return gzip.decompress(format_record({"WARC-Type": "resource", "Page-ID": number}, block))
+
+    blocks = {1: b"", 2: plain(9, b"a record within a record"), 3: b"\r\n\r\n" * 30_000, 4: b"last", 5: b"other"}
+    records = {number: plain(number, block) for number, block in blocks.items()}
+    entry = {"filename": "late/data.warc", "offset": 0, "length": len(records[5])}
+    members = {
+        # This member is cut off on purpose for the test.
+        "cut_off.warc": plain(6, b"lost" * 9)[:-9],
+        "early/data.warc": b"".join(records[number] for number in range(1, 5)),
+        "late/data.warc": records[5],
+        "index.cdxj": f"key 2024 {json.dumps(entry)}\n".encode(),
+    }
+    (tmp_path / "mixed").write_bytes(package(members))
+    found = read_records(read_index(spark.createDataFrame([(str(tmp_path / "mixed"),)], "path string")))
+    expected = [(number, block, False) for number, block in blocks.items()] + [(None, None, True)]
+    assert_same_rows(found.select("page_id", "payload", F.isnotnull("error")), expected)
