@@ -39,10 +39,10 @@ def toxicity_model(documents: DataFrame, data_dir: str) -> ToxicityModel:
     return fit_toxicity(documents, read_table(documents.sparkSession, data_dir, "labels").where(~held_out()))
 
 
-def pack_documents(documents: DataFrame) -> DataFrame:
-    """The place of each piece of the documents in the training sequences, with a checksum of its token ids."""
-    pieces = cut_pieces(documents, tokenizer_path(PACKING_TOKENIZER))
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+def pack_documents(documents: DataFrame, with_ids: bool = False) -> DataFrame:
+    """Each piece's place in the training sequences and a checksum of its token `ids`, and on request those too."""
+    pieces = cut_pieces(documents, tokenizer_path(PACKING_TOKENIZER)).withColumn("ids_crc32", F.crc32("ids"))
+    return pack_pieces(pieces if with_ids else pieces.drop("ids"))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
