@@ -42,8 +42,11 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize every row and pack the pieces into sequences of 2,048 tokens. Returns one row per piece."""
-    return pack_documents(docs)
+    """Tokenize every row and pack the pieces into sequences of 2,048 tokens.
+
+    Returns one row per piece, with its place and its token `ids`, which `assemble_sequences` joins end to end.
+    """
+    return pack_documents(docs, with_ids=True)
 
 
 STAGES = [
