@@ -1,7 +1,11 @@
 """Each stage's decisions take effect, and odd tables pass through all of them."""
 
+import numpy as np
+from tokenizers import Tokenizer
+
 import corpus_pipeline
-from roadledger.llm.queries import read_table
+from roadledger.llm.packing import assemble_sequences
+from roadledger.llm.queries import PACKING_TOKENIZER, read_table, tokenizer_path
 from roadledger.scratch import materialize
 from tests.llm.corpus import documents, odd_rows, prose
 
@@ -29,7 +33,13 @@ def test_planted_cases_are_caught_stage_by_stage(spark, tmp_path):
     near_copies = {planted[2], odd_rows()[1], odd_rows()[2], (None, None)}
     assert outputs["simhash_near_dedup"] == sorted(set(outputs["line_dedup"]) - near_copies, key=repr)
     assert set(outputs["pii"]) ^ set(outputs["simhash_near_dedup"]) == {planted[3], (303, "Mail [EMAIL]")}
-    assert corpus_pipeline.pack(spark, docs, str(tmp_path)).where("piece = 0").count() == len(outputs["pii"])
+
+    pieces = materialize(corpus_pipeline.pack(spark, docs, str(tmp_path)), "pieces")
+    assert pieces.where("piece = 0").count() == len(outputs["pii"])
+    mail = pieces.where("doc_id = 303").first()
+    sequence = assemble_sequences(pieces).where(f"sequence_id = {mail.sequence_id}").first()
+    *ids, end = np.frombuffer(sequence.ids, "<u4")[mail.offset : mail.offset + mail.length].tolist()
+    assert Tokenizer.from_file(tokenizer_path(PACKING_TOKENIZER)).decode(ids) == "Mail [EMAIL]" and end == 0
 
 
 def test_an_empty_corpus_gives_no_pieces(spark, sample_dir, tmp_path):
