@@ -35,8 +35,8 @@ _IPV6 = re.compile(r"(?<![\w:])([0-9a-f]{0,4}(?::[0-9a-f]{0,4}){2,7})(?![\w:])",
 _IBAN = re.compile(r"\b([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)\b")
 _NUMBER_GROUP = re.compile(r"\+?[0-9]+|\([0-9]+\)")
 _NUMBER_RUN = re.compile(r"(?:\+?[0-9]++|\([0-9]++\))(?:[ ./-]{0,3}(?:[0-9]++|\([0-9]++\)))*+")
-_DIGITS_OF_KIND = {"phone": range(7, 16), "card": range(13, 20), "ssn": range(9, 10)}
-_MOST_GROUPS = 8
+DIGITS_OF_KIND = {"phone": range(7, 16), "card": range(13, 20), "ssn": range(9, 10)}
+_MOST_DIGITS = max(map(max, DIGITS_OF_KIND.values()))
 
 # A line without this has neither a base span nor a candidate. The syntax suits both Python and Arrow.
 TRIGGER = r"(?i)[0-9@]|[\[({](?:at|dot)[\])}]| dot |::"
@@ -68,12 +68,18 @@ def propose(text: str) -> Iterator[Span]:
     for kind, pattern in (("ip", _LOOSE_IP), ("ip", _IPV6), ("iban", _IBAN)):
         yield from (Span(kind, *match.span(1)) for match in pattern.finditer(text))
     for run in _NUMBER_RUN.finditer(text):
-        groups = [group.span() for group in _NUMBER_GROUP.finditer(text, *run.span())]
-        heads = [(run.start(), end) for _, end in groups[:_MOST_GROUPS]]
-        tails = [(start, run.end()) for start, _ in groups[1:][-_MOST_GROUPS:]]
-        for start, end in heads + tails:
-            digits = len(digits_of(text[start:end]))
-            yield from (Span(kind, start, end) for kind, allowed in _DIGITS_OF_KIND.items() if digits in allowed)
+        yield from _number_spans(text, *run.span())
+
+
+def _number_spans(text: str, run_start: int, run_end: int) -> Iterator[Span]:
+    """Every stretch of a run's digit groups with as many digits as some kind has, wherever in the run it lies."""
+    groups = [(*group.span(), len(digits_of(group[0]))) for group in _NUMBER_GROUP.finditer(text, run_start, run_end)]
+    for first, (start, _, _) in enumerate(groups):
+        digits = 0
+        # Each group has a digit, so a stretch of more groups is too long for every kind.
+        for _, end, size in groups[first : first + _MOST_DIGITS]:
+            digits += size
+            yield from (Span(kind, start, end) for kind, allowed in DIGITS_OF_KIND.items() if digits in allowed)
 
 
 def digits_of(text: str) -> str:

@@ -7,7 +7,7 @@ import random
 import re
 from collections.abc import Iterator, Sequence
 
-from roadledger.llm.pii.candidates import KINDS, Span, digits_of, iban_remainder, passes_luhn
+from roadledger.llm.pii.candidates import DIGITS_OF_KIND, KINDS, Span, digits_of, iban_remainder, passes_luhn
 from roadledger.llm.pii.features import COMMON_DOMAINS, CUES, OTHER_CUES
 
 # The ways in which each kind is written, separated by "|". In a shape, # is a digit, N a digit from 2 to 9, o a
@@ -16,7 +16,7 @@ SHAPES = {
     "email": "w@w.z|w.w##@w.w.z|w @ w.z|w [at] w [dot] z|w.w(at)w(dot)z|w[at]w.z|w at w dot z|w.w at w dot w dot z",
     "ip": "o.o.o.o|o[.]o[.]o[.]o|o.o.o[.]o|o dot o dot o dot o|2001:h:h:h:h:h:h:h|2001:h::h|fe80::h:h:h:h|2a0#:h:h::#",
     "card": "4###############|5### #### #### ####|4###-####-####-####|37#############|34## ###### #####|"
-    "4###.####.####.####",
+    "4###.####.####.####|4### #### #### ####",
     "phone": "(N##) N##-####|N##-N##-####|N##.N##.####|N## N## ####|1-N##-N##-####|+1 (N##) N##-####|+N# ### #######|"
     "+N##########|0N## ######|0N# #### ####|0N ## ## ## ##|0N##/#######|00N# ### ### ###|(0N#) #######",
     "iban": "DE## #### #### #### #### ##|DE####################|GB## BANK #### #### #### ##|NL##BANK##########|"
@@ -35,10 +35,15 @@ LOOK_ALIKES = (
     "w@#.#.#|w @ #.##|w at w.w|w at w dot w|w::w|a#:b#:c#:d#:e#:f#|N#########|N##-####|N## ### ###|#########"
 )
 
+# Harmless numbers that stand beside a value, and the gaps between the numbers of a run.
+NEIGHBOURS = "20##-0N-1#|1#/0N/20##|0N.1#.19##|1#/2#|0N/2#|20##|N|N#|N##|N####|N#.##"
+RUN_GAPS = (" ", " ", " ", " ", " ", " / ", " - ", "/", ". ", "  ")
+
 
 def planted_examples(prose: Sequence[str], count: int, seed: int = 0) -> Iterator[tuple[str, list[Span]]]:
     """Short texts with the spans of the personal data in them. Half hold a look-alike and have none.
 
+    Some numbers stand in a run: in a list of their like, between other numbers, or both.
     Only the words of `prose` are used, so personal data that it really has is not taught as harmless.
     """
     chance = random.Random(seed)
@@ -49,7 +54,9 @@ def planted_examples(prose: Sequence[str], count: int, seed: int = 0) -> Iterato
         shapes = SHAPES[kind] if kind else LOOK_ALIKES
         if announced and kind in BARE_SHAPES:
             shapes += "|" + BARE_SHAPES[kind]
-        value = _valid_value(kind, chance.choice(shapes.split("|")), words, chance)
+        parts = [(kind, chance.choice(shapes.split("|")))]
+        if kind in (None, *DIGITS_OF_KIND) and chance.random() < (0.6 if kind else 0.2):
+            parts = _in_a_run(parts[0], chance)
 
         place = chance.randrange(len(words))
         before = words[max(0, place - chance.randrange(8)) : place]
@@ -58,7 +65,26 @@ def planted_examples(prose: Sequence[str], count: int, seed: int = 0) -> Iterato
         opening = " ".join(before) + chance.choice([" ", " ", " ", ": ", ", ", " (", "=", ". "]) * bool(before)
         after = words[place : place + chance.randrange(8)]
         closing = chance.choice([" ", " ", " ", ". ", ", ", ") ", "; "]) + " ".join(after)
-        yield opening + value + closing.rstrip(), [Span(kind, len(opening), len(opening + value))] if kind else []
+        text, spans, gap = opening, [], chance.choice(RUN_GAPS)
+        for position, (part_kind, shape) in enumerate(parts):
+            value = _valid_value(part_kind, shape, words, chance)
+            text += gap * bool(position) + value
+            if part_kind:
+                spans.append(Span(part_kind, len(text) - len(value), len(text)))
+        yield text + closing.rstrip(), spans
+
+
+def _in_a_run(part: tuple[str | None, str], chance: random.Random) -> list[tuple[str | None, str]]:
+    """The kind and shape of each number of a run that holds `part`. A look-alike may also head a row of figures."""
+
+    def neighbours(likelihood: float) -> list[tuple[None, str]]:
+        return [(None, chance.choice(NEIGHBOURS.split("|")))] if chance.random() < likelihood else []
+
+    if part[0] is None and chance.random() < 0.3:
+        return [part, *((None, "N" + "#" * chance.randrange(4)) for _ in range(12))]
+    if chance.random() < 0.7:
+        return [*neighbours(0.8), *(each for _ in range(chance.randrange(1, 4)) for each in (part, *neighbours(0.9)))]
+    return [*neighbours(0.2), *[part] * chance.randrange(2, 5), *neighbours(0.2)]
 
 
 def _valid_value(kind: str | None, shape: str, words: Sequence[str], chance: random.Random) -> str:

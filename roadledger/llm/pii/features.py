@@ -21,13 +21,22 @@ COMMON_DOMAINS = ("com", "org", "net", "edu", "gov", "io", "info", "uk", "de", "
 
 _WORD = re.compile(r"[^\W\d_]+")
 _NEIGHBOURS = " .,-/:=#$(["
+_CARD_LAYOUT = re.compile(r"[4-6]\d{3}([ .-]?)\d{4}\1\d{4}\1\d{4}|3[47]\d\d([ .-]?)\d{6}\2\d{5}")
+_DATE = re.compile(r"(?<!\d)(?:(?:19|20)\d\d-[01]\d-[0-3]\d|[0-3]\d([./])[0-3]\d\1(?:19|20)\d\d)(?!\d)")
+_GAP = re.compile(r"[ ./-]+")
+_NEXT_GROUP = re.compile(r"([ ./-]{0,3})[()+]?([0-9]+)")
 
 
 def describe(text: str, span: Span) -> list[float]:
     before = text[max(0, span.start - CONTEXT_CHARS) : span.start]
     after = text[span.end : span.end + CONTEXT_CHARS]
     value = text[span.start : span.end]
-    return [KINDS.index(span.kind), *_format(span.kind, value), *_context(span.kind, before, after)]
+    return [
+        KINDS.index(span.kind),
+        *_format(span.kind, value),
+        *_context(span.kind, before, after),
+        *_place_in_run(value, before, after),
+    ]
 
 
 def _format(kind: str, value: str) -> list[float]:
@@ -48,6 +57,8 @@ def _format(kind: str, value: str) -> list[float]:
         *map(value.count, " .-/:(+@["),
         words.count("dot"),
         _is_well_formed(kind, value, groups, words),
+        # A tenth of all stretches of a run pass the checksum by chance, but few of those are laid out like a card.
+        kind == "card" and bool(_CARD_LAYOUT.fullmatch(value)) and passes_luhn(digits),
     ]
 
 
@@ -88,6 +99,26 @@ def _context(kind: str, before: str, after: str) -> list[float]:
     ]
 
 
+def _place_in_run(value: str, before: str, after: str) -> list[float]:
+    """How the gaps within a value compare with those to the digits beside it, which shows where a number ends."""
+    gaps = _GAP.findall(value)
+    widest = max(map(_gap_width, gaps), default=0)
+
+    def border(outside: str) -> tuple[int, int]:
+        neighbour = _NEXT_GROUP.match(outside)
+        return (len(neighbour[2]), min(_gap_width(neighbour[1]) - widest, 1)) if neighbour else (0, 1)
+
+    sizes, margins = zip(border(before[::-1]), border(after))
+    dates = _DATE.finditer(before + value + after)
+    in_date = any(date.start() < len(before + value) and date.end() > len(before) for date in dates)
+    return [widest, len(set(gaps)), *sizes, *margins, min(margins), in_date]
+
+
+def _gap_width(gap: str) -> int:
+    """A space parts numbers more than a dash, dot or slash does."""
+    return len(gap) + gap.count(" ")
+
+
 def _character_class(character: str) -> int:
     """The edge of the text counts as a space."""
     return len(_NEIGHBOURS) if character.isalnum() else _NEIGHBOURS.find(character)

@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from roadledger.llm import queries
 from roadledger.llm.pii import find_personal_data, fit_detector, redact_personal_data
 from roadledger.llm.pii.boosting import fit_trees
-from roadledger.llm.pii.candidates import base_spans
+from roadledger.llm.pii.candidates import Span, base_spans, propose
 from roadledger.llm.pii.examples import planted_examples
 from tests.comparison import assert_same_rows
 from tests.llm.corpus import documents, given_rows, odd_rows, prose
@@ -55,12 +55,19 @@ def test_base_spans_equal_those_of_the_plain_patterns(pieces):
 
 
 def test_the_given_documents(spark, sample_dir):
+    def spelled(spans: list[tuple]) -> str:
+        return ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
+
     expected = []
     for doc_id, text in given_rows(sample_dir, "documents", "doc_id", "text"):
         spans = plain_spans(text)
-        spelled = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
+        # Cards side by side are too many digits for the plain pattern. They alone are added.
+        cards = [match for match in re.finditer(r"\b[0-9]{16}\b", text) if luhn_sum([*map(int, match[0])]) % 10 == 0]
+        added = {("card", *match.span()) for match in cards} - set(spans)
+        every = sorted([*spans, *added], key=lambda span: (list(PLAIN_PATTERNS).index(span[0]), span[1]))
         counts = [sum(span[0] == kind for span in spans) for kind in PLAIN_PATTERNS]
-        expected.append((doc_id, *counts, hashlib.sha256(spelled.encode()).hexdigest(), spelled, 0))
+        digest = hashlib.sha256(spelled(spans).encode()).hexdigest()
+        expected.append((doc_id, *counts, digest, spelled(every), len(added)))
     assert_same_rows(queries.personal_data_spans(spark, sample_dir), expected)
 
 
@@ -93,6 +100,27 @@ def test_redaction_changes_only_personal_data(spark, detector):
     assert find_personal_data(documents(spark, []), detector).isEmpty()
 
 
+# The numbers in the next two tests are made up.
+
+
+def test_a_number_is_proposed_wherever_it_lies_in_a_run():
+    for kind, value in (("phone", "(202) 555-0143"), ("ssn", "123-45-6789"), ("card", " ".join("4" + "1" * 18))):
+        assert Span(kind, 90, 90 + len(value)) in propose("12 " * 30 + value + " 34" * 30)
+
+
+def test_values_in_the_middle_of_a_run_are_redacted(spark, detector):
+    phones = [f"202-555-01{number:02d}" for number in range(40)]
+    expected = {
+        "tel 202-555-0143 / 202-555-0144 / 202-555-0145": "tel [PHONE] / [PHONE] / [PHONE]",
+        "2024-01-15 4111 1111 1111 1111 12/26": "2024-01-15 [CARD] 12/26",
+        "row 17 123-45-6789 2024-01-15": "row 17 [SSN] 2024-01-15",
+        "on 2024-01-15 2024-01-16 2024-01-17": "on 2024-01-15 2024-01-16 2024-01-17",
+        **{gap.join(phones): gap.join(["[PHONE]"] * len(phones)) for gap in (" ", " / ", " - ")},
+    }
+    redacted = redact_personal_data(documents(spark, enumerate(expected)), detector)
+    assert_same_rows(redacted.select("doc_id", "text"), enumerate(expected.values()))
+
+
 def test_long_runs_are_read_to_their_end(detector):
     runs = [
         "a" * 200_000, "1" * 200_000, "@" * 50_000, "+1" + " " * 100_000, "7 " * 50_000, "a:" * 50_000, "a.@" * 30_000
