@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from roadledger.llm.batches import map_columns
 from roadledger.llm.documents import WHITESPACE, document_key, trimmed_lines
-from roadledger.llm.line_dedup.patience import common_blocks
+from roadledger.llm.line_dedup.patience import block_around, common_blocks
 from roadledger.operators.hot_keys import salted_lookup
 from roadledger.scratch import materialize
 
@@ -104,24 +104,43 @@ def _align_sections(min_chars: int, *columns: pa.Array) -> tuple[list]:
 
 
 def _align(min_chars: int, start: int, lines: list[dict], partners: list[dict]) -> Iterator[tuple]:
-    """The blocks that are long enough, and the shorter ones that may go on in a neighbouring section.
+    """The blocks that are long enough, and the shorter ones that may go on in a neighbouring section."""
+    left, chars = [line["hash"] for line in lines], [line["chars"] for line in lines]
+    for partner in partners:
+        for own, other, size in _shared_blocks(min_chars, left, chars, partner["hashes"]):
+            long_enough = sum(chars[own : own + size]) >= min_chars
+            if long_enough:
+                left[own : own + size] = [None] * size
+            line, source_line = start + own, partner["start"] + other
+            ends = (line, line + size, source_line, source_line + size)
+            if long_enough or any(end and end % SECTION_LINES == 0 for end in ends):
+                yield line, size, partner["doc_id"], source_line
+
+
+def _shared_blocks(min_chars: int, hashes: list, chars: list[int], partner: list[int]) -> list[tuple[int, int, int]]:
+    """Align with one partner until no common line is left, which finds the blocks that were moved or repeated.
 
-    What is left after an alignment is aligned again, which finds the blocks that were moved or repeated.
+    Short blocks are masked like long ones, or they would hide every block that crosses them. A later block grows
+    back over masked lines, and the lines of a short block are also tried at their other places in the partner.
     """
-    left = [line["hash"] for line in lines]
-    for partner in partners:
-        deleted_some = True
-        while deleted_some and not set(left).isdisjoint(partner["hashes"]):
-            deleted_some = False
-            for own, other, size in common_blocks(left, partner["hashes"]):
-                chars = sum(line["chars"] for line in lines[own : own + size])
-                if chars >= min_chars:
-                    left[own : own + size] = [None] * size
-                    deleted_some = True
-                line, source_line = start + own, partner["start"] + other
-                ends = (line, line + size, source_line, source_line + size)
-                if chars >= min_chars or any(end and end % SECTION_LINES == 0 for end in ends):
-                    yield line, size, partner["doc_id"], source_line
+
+    def is_long(block: tuple[int, int, int]) -> bool:
+        return sum(chars[block[0] : block[0] + block[2]]) >= min_chars
+
+    def long_block_with(line: int) -> tuple[int, int, int] | None:
+        places = (place for place, item in enumerate(partner) if item == hashes[line])
+        return next(filter(is_long, (block_around(hashes, partner, line, place) for place in places)), None)
+
+    blocks, unaligned = [], list(hashes)
+    while not set(unaligned).isdisjoint(partner):
+        for own, other, size in common_blocks(unaligned, partner):
+            unaligned[own : own + size] = [None] * size
+            blocks.append(block_around(hashes, partner, own, other))
+            if not is_long(blocks[-1]):
+                blocks += filter(None, (long_block_with(line) for line in range(own, own + size) if chars[line]))
+        # Blank lines make no block of their own, so they need no further pass.
+        unaligned = [item if length else None for item, length in zip(unaligned, chars)]
+    return list(dict.fromkeys(blocks))
 
 
 def _delete_blocks(min_chars: int, texts: pa.Array, found: pa.Array) -> tuple:

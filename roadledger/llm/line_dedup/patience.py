@@ -16,6 +16,16 @@ def common_blocks(a: Sequence[Hashable], b: Sequence[Hashable]) -> list[tuple[in
     return blocks
 
 
+def block_around(a: Sequence[Hashable], b: Sequence[Hashable], i: int, j: int) -> tuple[int, int, int]:
+    """The whole run of equal items that pairs `a[i]` with the equal `b[j]`, in the form of `common_blocks`."""
+    size = 1
+    while i and j and a[i - 1] == b[j - 1]:
+        i, j, size = i - 1, j - 1, size + 1
+    while i + size < len(a) and j + size < len(b) and a[i + size] == b[j + size]:
+        size += 1
+    return i, j, size
+
+
 def _matches(a: Sequence[Hashable], b: Sequence[Hashable]) -> list[tuple[int, int]]:
     matches, gaps = [], [(0, len(a), 0, len(b))]
     while gaps:

@@ -49,6 +49,17 @@ def test_moved_and_repeated_blocks_go_but_a_short_line_alone_stays(spark):
     assert cleaned(spark, texts) == [texts[0], [own, "new"], texts[2], [""]]
 
 
+def test_a_short_or_blank_line_that_crosses_a_passage_does_not_hide_it(spark):
+    texts = [[prose(1), "", prose(2)], [prose(2), "", prose(3)], [prose(4), "ok", prose(5)], [prose(5), "ok", prose(6)]]
+    assert cleaned(spark, texts) == [texts[0], ["", prose(3)], texts[2], ["ok", prose(6)]]
+
+
+def test_a_passage_goes_although_each_of_its_lines_first_aligns_alone(spark):
+    passage = ["first step", "next step", "last step"]
+    first = [passage[0], prose(1), passage[1], prose(2), passage[2], prose(3), *passage, prose(4)]
+    assert cleaned(spark, [first, [prose(5), *passage, prose(6)]]) == [first, [prose(5), prose(6)]]
+
+
 def test_a_passage_of_short_lines_goes_from_thousands_of_documents(spark):
     passage = prose(0).split()
     texts = [[prose(number), *passage] for number in range(1, 2001)]
