@@ -17,7 +17,7 @@ from roadledger.functions.dates import strict_date
 from roadledger.learning.models import load_model, save_model, stated_component, word_splitter
 from roadledger.operators.aggregates import count_by_key, with_group_totals
 from roadledger.operators.dedup import distinct_on, first_complaint
-from roadledger.operators.joins import join_on
+from roadledger.operators.joins import join_on, matching_keys
 from roadledger.plans.feeds import unique_rows
 from roadledger.schemas import COMPLAINTS, COMPONENT_MODEL
 from roadledger.scratch import materialize
@@ -25,9 +25,6 @@ from roadledger.sources.store import Store
 
 HASHED_TERMS = 2**16
 
-# A term votes for a component if its weight is at least this. No term can reach it for more than 100 components.
-MIN_WEIGHT = 0.01
-
 
 def learn_crash_reports(store: Store, train_before: date) -> DataFrame:
     """Each complaint's `crash_score`, from 0 to 1. A high score without the `crash` flag is worth a look."""
@@ -54,7 +51,7 @@ def learn_complaint_component(store: Store, train_before: date) -> DataFrame:
     """Each complaint's `predicted_component`, beside the `stated_component`, which is null if it was unknown.
 
     The model is a stored table and scoring is a join, so any number of components and terms can be learned.
-    An account without a telling term gets the commonest component.
+    An account without a known term gets the commonest component.
     """
     accounts = _accounts(store, train_before, stated_component().alias("stated_component"))
     mentions = _terms().transform(accounts).withColumn("term", F.explode(F.array_distinct("terms")))
@@ -68,8 +65,7 @@ def learn_complaint_component(store: Store, train_before: date) -> DataFrame:
     )
     fallback = F.lit(next((row.stated_component for row in commonest.take(1)), None))
 
-    votes = join_on(mentions.select("odi_number", "term"), model, ["term"])
-    totals = votes.groupBy("odi_number", "component").agg(F.sum("votes").alias("votes"))
+    totals = _total_votes(mentions.select("odi_number", "term"), model)
     answered = accounts.join(distinct_on(totals, ["odi_number"], [F.desc("votes")]), "odi_number", "left")
     predicted = F.coalesce("component", fallback).alias("predicted_component")
     return answered.select("odi_number", "held_out", "stated_component", predicted)
@@ -94,11 +90,31 @@ def _term_votes(mentions: DataFrame) -> DataFrame:
 
     That form does not favour the components with the most complaints. Votes are whole millionths, so that their
     sums do not depend on the order of addition.
+
+    A weight is the pair's `votes` less the component's `cost`. A pair that was never seen has no votes, and no row.
     """
     pairs = count_by_key(mentions.withColumnRenamed("stated_component", "component"), COMPONENT_MODEL.key, "n")
     counts = materialize(pairs, "term-counts")
     overall = counts.agg(F.sum("n")).first()[0] or 0
     totals = with_group_totals(counts, ["term"], F.sum("n").alias("of_term"))
     totals = join_on(totals, counts.groupBy("component").agg(F.sum("n").alias("of_component")), ["component"])
-    weight = F.log1p(-F.col("of_component") / (overall + HASHED_TERMS)) - F.log1p(-F.col("n") / (F.col("of_term") + 1))
-    return totals.where(weight >= MIN_WEIGHT).select(*COMPONENT_MODEL.key, (weight * 1e6).cast("long").alias("votes"))
+    votes = -F.log1p(-F.col("n") / (F.col("of_term") + 1))
+    cost = -F.log1p(-F.col("of_component") / (overall + HASHED_TERMS))
+    return totals.select(
+        *COMPONENT_MODEL.key, (votes * 1e6).cast("long").alias("votes"), (cost * 1e6).cast("long").alias("cost")
+    )
+
+
+def _total_votes(mentions: DataFrame, model: DataFrame) -> DataFrame:
+    """Each account's `votes` for each component that could win, less that component's cost for each known term.
+
+    A component that shares no term with an account only pays its cost, so of those only the cheapest can win.
+    """
+    known = materialize(matching_keys(mentions, model, ["term"]), "known-terms")
+    sizes = count_by_key(known, ["odi_number"], "n_terms")
+    cheapest = model.select("component", "cost").orderBy("cost", "component").limit(1)
+    unvoted = sizes.select("odi_number").crossJoin(cheapest).withColumn("votes", F.lit(0))
+    votes = join_on(known, model, ["term"]).drop("term").unionByName(unvoted)
+    totals = votes.groupBy("odi_number", "component", "cost").agg(F.sum("votes").alias("votes"))
+    net = F.col("votes") - F.col("n_terms") * F.col("cost")
+    return totals.join(sizes, "odi_number").select("odi_number", "component", net.alias("votes"))

@@ -276,7 +276,9 @@ RECALL_ALERTS = Table(
 )
 
 # How strongly a word or word pair of an owner's account speaks for a component.
-COMPONENT_MODEL = Table("component_model", layout(term=TEXT, component=TEXT, votes=LONG), key=("term", "component"))
+COMPONENT_MODEL = Table(
+    "component_model", layout(term=TEXT, component=TEXT, votes=LONG, cost=LONG), key=("term", "component")
+)
 
 # The keys whose rows differ between two releases. Each dataset fills only the key columns that it has.
 RELEASE_CHANGES = Table(

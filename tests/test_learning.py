@@ -146,3 +146,11 @@ def test_hundreds_of_components_are_all_learned(store_with):
     held_out = dicts(learn_complaint_component(store_with(complaints=rows), CUT_OFF).where("held_out"))
     assert len(held_out) == 400
     assert all(row["predicted_component"] == row["stated_component"] for row in held_out)
+
+
+def test_a_component_with_under_a_hundredth_of_each_of_its_terms_is_predicted(store_with):
+    talk = " ".join(map("".join, product("abcdefghij", repeat=3)))
+    taught = [("ENGINE", "It squeaks")] * 101 + [("ENGINE", talk)] * 2000 + [("HORN", "It squeaks")]
+    rows = [complaint(n, components=component, summary=text, **EARLY) for n, (component, text) in enumerate(taught)]
+    store = store_with(complaints=[*rows, complaint(9999, summary="It squeaks", **LATE)])
+    assert_same_rows(learn_complaint_component(store, CUT_OFF).where("held_out"), [(9999, True, None, "HORN")])
