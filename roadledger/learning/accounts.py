@@ -14,17 +14,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadledger.functions.dates import strict_date
+from roadledger.learning.blocks import count_terms, elect_components
 from roadledger.learning.models import load_model, save_model, stated_component, word_splitter
-from roadledger.operators.aggregates import count_by_key, with_group_totals
-from roadledger.operators.dedup import distinct_on, first_complaint
-from roadledger.operators.joins import join_on, matching_keys
+from roadledger.operators.aggregates import with_group_totals
+from roadledger.operators.dedup import first_complaint
+from roadledger.operators.joins import join_on
+from roadledger.operators.sets import union_all
 from roadledger.plans.feeds import unique_rows
-from roadledger.schemas import COMPLAINTS, COMPONENT_MODEL
+from roadledger.schemas import COMPLAINTS, COMPONENT_MODEL, TEXT, layout
 from roadledger.scratch import materialize
 from roadledger.sources.store import Store
 
 HASHED_TERMS = 2**16
 
+# A task holds one block of accounts at a time, with some two hundred bytes of working memory for each word.
+WORDS_PER_BLOCK = 2**19
+
 
 def learn_crash_reports(store: Store, train_before: date) -> DataFrame:
     """Each complaint's `crash_score`, from 0 to 1. A high score without the `crash` flag is worth a look."""
@@ -50,13 +55,17 @@ def learn_crash_reports(store: Store, train_before: date) -> DataFrame:
 def learn_complaint_component(store: Store, train_before: date) -> DataFrame:
     """Each complaint's `predicted_component`, beside the `stated_component`, which is null if it was unknown.
 
-    The model is a stored table and scoring is a join, so any number of components and terms can be learned.
+    The model is a stored table and scoring is a join, so any number of components and terms can be learned. It is
+    joined to blocks of accounts, so a term's weights travel once per block and not once per account that has it.
     An account without a known term gets the commonest component.
     """
     accounts = _accounts(store, train_before, stated_component().alias("stated_component"))
-    mentions = _terms().transform(accounts).withColumn("term", F.explode(F.array_distinct("terms")))
+    blocks = _in_blocks(accounts)
     labelled = ~F.col("held_out") & F.isnotnull("stated_component")
-    model = store.replace(COMPONENT_MODEL, _term_votes(mentions.where(labelled)))
+    taught = blocks.select("block", "words", F.when(labelled, F.col("stated_component")).alias("component"))
+    counted = taught.groupBy("block").applyInArrow(count_terms, "block long, term string, component string, n long")
+    mentions = materialize(counted, "block-terms")
+    model = store.replace(COMPONENT_MODEL, _term_votes(mentions.where(F.isnotnull("component"))))
     commonest = (
         accounts.where(labelled)
         .groupBy("stated_component")
@@ -65,8 +74,7 @@ def learn_complaint_component(store: Store, train_before: date) -> DataFrame:
     )
     fallback = F.lit(next((row.stated_component for row in commonest.take(1)), None))
 
-    totals = _total_votes(mentions.select("odi_number", "term"), model)
-    answered = accounts.join(distinct_on(totals, ["odi_number"], [F.desc("votes")]), "odi_number", "left")
+    answered = _with_best_component(blocks, mentions, model)
     predicted = F.coalesce("component", fallback).alias("predicted_component")
     return answered.select("odi_number", "held_out", "stated_component", predicted)
 
@@ -85,6 +93,13 @@ def _terms() -> PipelineModel:
     return PipelineModel([word_splitter(), pairs, both])
 
 
+def _in_blocks(accounts: DataFrame) -> DataFrame:
+    """The accounts with their `words` in place of the summary, dealt by hash into as many blocks as they need."""
+    words = materialize(word_splitter().transform(accounts).drop("summary"), "account-words")
+    blocks = (words.agg(F.sum(F.size("words") + 1)).first()[0] or 0) // WORDS_PER_BLOCK + 1
+    return words.withColumn("block", F.pmod(F.xxhash64("odi_number"), F.lit(blocks)))
+
+
 def _term_votes(mentions: DataFrame) -> DataFrame:
     """Complement naive Bayes weights: how much rarer a term is outside a component than overall.
 
@@ -93,8 +108,7 @@ def _term_votes(mentions: DataFrame) -> DataFrame:
 
     A weight is the pair's `votes` less the component's `cost`. A pair that was never seen has no votes, and no row.
     """
-    pairs = count_by_key(mentions.withColumnRenamed("stated_component", "component"), COMPONENT_MODEL.key, "n")
-    counts = materialize(pairs, "term-counts")
+    counts = materialize(mentions.groupBy(*COMPONENT_MODEL.key).agg(F.sum("n").alias("n")), "term-counts")
     overall = counts.agg(F.sum("n")).first()[0] or 0
     totals = with_group_totals(counts, ["term"], F.sum("n").alias("of_term"))
     totals = join_on(totals, counts.groupBy("component").agg(F.sum("n").alias("of_component")), ["component"])
@@ -105,16 +119,14 @@ def _term_votes(mentions: DataFrame) -> DataFrame:
     )
 
 
-def _total_votes(mentions: DataFrame, model: DataFrame) -> DataFrame:
-    """Each account's `votes` for each component that could win, less that component's cost for each known term.
+def _with_best_component(blocks: DataFrame, mentions: DataFrame, model: DataFrame) -> DataFrame:
+    """Each account with its winning `component`, from the weights of the terms that occur in its block.
 
-    A component that shares no term with an account only pays its cost, so of those only the cheapest can win.
+    A component that shares no term with a block only pays its cost, so of those only the cheapest can win.
     """
-    known = materialize(matching_keys(mentions, model, ["term"]), "known-terms")
-    sizes = count_by_key(known, ["odi_number"], "n_terms")
+    terms = mentions.select("block", "term").distinct()
     cheapest = model.select("component", "cost").orderBy("cost", "component").limit(1)
-    unvoted = sizes.select("odi_number").crossJoin(cheapest).withColumn("votes", F.lit(0))
-    votes = join_on(known, model, ["term"]).drop("term").unionByName(unvoted)
-    totals = votes.groupBy("odi_number", "component", "cost").agg(F.sum("votes").alias("votes"))
-    net = F.col("votes") - F.col("n_terms") * F.col("cost")
-    return totals.join(sizes, "odi_number").select("odi_number", "component", net.alias("votes"))
+    unvoted = mentions.select("block").distinct().crossJoin(cheapest).withColumn("votes", F.lit(0))
+    weights = union_all(join_on(terms, model, ["term"]), unvoted)
+    paired = blocks.groupBy("block").cogroup(weights.groupBy("block"))
+    return paired.applyInArrow(elect_components, layout(*blocks.drop("words").schema, component=TEXT))
