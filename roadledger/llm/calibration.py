@@ -18,11 +18,14 @@ class Calibration:
         return sigmoid(self.slope * scores + self.intercept)
 
 
-def fit_calibration(scores: np.ndarray, positive: np.ndarray, weights: np.ndarray | None = None) -> Calibration:
+def fit_calibration(
+    scores: np.ndarray, positive: np.ndarray, weights: np.ndarray | None = None, repeats: np.ndarray | int = 1
+) -> Calibration:
     """The logistic curve that best fits outcomes which the model did not learn from.
 
     Targets are pulled slightly towards one half, so separable scores give a finite slope. Scores that tell
-    nothing, or point the wrong way, give a flat curve at the share of positives.
+    nothing, or point the wrong way, give a flat curve at the share of positives. Where equal outcomes share a row,
+    `repeats` has their number and `weights` their total weight.
     """
     weights = np.ones(len(scores)) if weights is None else weights
     share = np.clip(weights[positive].sum() / max(weights.sum(), 1e-9), 1e-6, 1 - 1e-6)
@@ -30,7 +33,8 @@ def fit_calibration(scores: np.ndarray, positive: np.ndarray, weights: np.ndarra
     if positive.all() or not positive.any() or scores.std() < 1e-12:
         return flat
 
-    targets = np.where(positive, (positive.sum() + 1) / (positive.sum() + 2), 1 / ((~positive).sum() + 2))
+    hits, misses = (repeats * positive).sum(), (repeats * ~positive).sum()
+    targets = np.where(positive, (hits + 1) / (hits + 2), 1 / (misses + 2))
     design = np.column_stack([scores / scores.std(), np.ones(len(scores))])
 
     def loss(line: np.ndarray) -> float:

@@ -36,7 +36,8 @@ def held_out() -> Column:
 
 def toxicity_model(documents: DataFrame, data_dir: str) -> ToxicityModel:
     """A model of these documents, from the labels of those that are not held out."""
-    return fit_toxicity(documents, read_table(documents.sparkSession, data_dir, "labels").where(~held_out()))
+    labels = read_table(documents.sparkSession, data_dir, "labels")
+    return fit_toxicity(documents.where(~held_out()), labels.where(~held_out()))
 
 
 def pack_documents(documents: DataFrame, with_ids: bool = False) -> DataFrame:

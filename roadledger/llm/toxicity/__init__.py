@@ -1,7 +1,7 @@
 """Toxicity as the ratio of a text's likelihoods under a toxic and an ordinary language model.
 
-Spark counts n-grams in a bounded sample of labelled documents. The models made from the counts travel with the
-tasks, so scoring is one pass over the corpus without a shuffle.
+Spark counts n-grams in all labelled documents and tests which of them tell the classes apart. The models made from
+the counts travel with the tasks, so scoring is one pass over the corpus without a shuffle.
 """
 
 from collections.abc import Iterator, Sequence
@@ -10,15 +10,18 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roadledger.functions.json_values import bind
 from roadledger.llm.batches import map_columns, map_texts, slices
 from roadledger.llm.calibration import Calibration, fit_calibration
 from roadledger.llm.letters import scramble
-from roadledger.llm.sampling import training_sample
-from roadledger.llm.toxicity.kneser_ney import ClassModels, Counts, ngram_hashes
-from roadledger.scratch import materialize
+from roadledger.llm.toxicity.kneser_ney import UNSEEN_TOKEN_PROBABILITY, ClassModels, Counts, is_marker, ngram_hashes
+from roadledger.operators.aggregates import count_by_key
+from roadledger.operators.dedup import distinct_on
+from roadledger.operators.joins import join_on, matching_keys
+from roadledger.scratch import materialize, short_lived_shuffles
 
 THRESHOLD = 0.3
 FOLDS = 4
@@ -30,7 +33,16 @@ MIN_USES = 3
 _TYPICAL_LEAD = 0.03
 
 # Calibration starts from a few imagined ordinary texts, so that one or two toxic labels cannot condemn a corpus.
-_PRESUMED_ORDINARY = {"ratio": 0.0, "label": 0, "weight": 20.0}
+_PRESUMED_ORDINARY = 20.0
+
+# Calibration counts together the texts whose evidence agrees to this many decimals.
+_EVIDENCE_DECIMALS = 4
+
+# The 64-bit words of the sieve for n-grams worth counting. A fuller sieve costs time, and changes no count.
+_SIEVE_WORDS = 2**19
+
+# Hashing and sorting n-grams takes about a hundred bytes of working memory for each byte of text.
+_SLICE_BYTES = 2**18
 
 
 @dataclass(frozen=True)
@@ -39,29 +51,26 @@ class ToxicityModel:
     calibration: Calibration
 
 
-def fit_toxicity(
-    documents: DataFrame, labels: DataFrame, order: int = 2, max_training_chars: int = 24_000_000
-) -> ToxicityModel:
-    """Learn from the documents that `labels` (`doc_id`, `toxic` 0 or 1) covers. Null labels are ignored.
+def fit_toxicity(documents: DataFrame, labels: DataFrame, order: int = 2) -> ToxicityModel:
+    """Learn from every document that `labels` (`doc_id`, `toxic` 0 or 1) covers. Null labels are ignored.
 
-    At most about `max_training_chars` characters are drawn, half per class, which bounds the model. Copies of a text
-    or of a sentence count once. Probabilities are calibrated by cross-validation, at the classes' true shares.
-    Where the labels are too few to teach anything, or there are none, no text is toxic.
+    Copies of a text or of a sentence count once. Probabilities are calibrated by cross-validation over all the
+    labelled texts. Where the labels are too few to teach anything, or there are none, no text is toxic.
     """
-    classes = labels.select("doc_id", F.col("toxic").cast("boolean").cast("int").alias("label"))
-    drawn = training_sample(documents, classes, max_training_chars)
-    sample = materialize(drawn.withColumn("fold", F.pmod("digest", F.lit(FOLDS))), "toxicity-sample")
-    counts = _count_ngrams(_without_repeated_sentences(sample), order).toArrow()
+    classes = labels.select("doc_id", F.col("toxic").cast("boolean").cast("int").alias("label")).dropna().distinct()
+    text = F.coalesce("text", F.lit(""))
+    texts = documents.select("doc_id", F.xxhash64(text).alias("digest"), F.make_valid_utf8(text).alias("text"))
+    with short_lived_shuffles(documents.sparkSession):
+        owners = materialize(_sentence_owners(texts, classes), "sentence-owners")
+        sieve = _sieve(_owned_texts(texts, owners.where(F.col("label") == 1)), order)
+        all_counts = materialize(_count_ngrams(_owned_texts(texts, owners), order, sieve), "ngram-counts")
+    counts = _model_counts(all_counts, order).toArrow()
 
     def models_without(fold: int | None) -> ClassModels:
-        folds = [other for other in range(FOLDS) if other != fold]
-        return ClassModels([_counts_of(counts, length, folds) for length in range(order + 1)])
+        return ClassModels([_counts_of(counts, length, fold) for length in range(order + 1)])
 
-    score = partial(_ratios_out_of_fold, [models_without(fold) for fold in range(FOLDS)])
-    scored = map_columns(sample, ["text", "fold"], score, "ratio double", ["digest", "label", "weight"]).toArrow()
-    scored = scored.sort_by([("digest", "ascending"), ("label", "ascending")])
-    ratio, label, weight = (np.append(scored[name], value) for name, value in _PRESUMED_ORDINARY.items())
-    return ToxicityModel(models_without(None), fit_calibration(ratio, label == 1, weight))
+    calibration = _calibrate(texts, classes, [models_without(fold) for fold in range(FOLDS)])
+    return ToxicityModel(models_without(None), calibration)
 
 
 def score_toxicity(
@@ -78,7 +87,7 @@ def score_toxicity(
         return scores, (scores >= threshold).astype(np.int32), toxic, ordinary
 
     added = "score double, predicted int, toxic_log_likelihood double, ordinary_log_likelihood double"
-    return map_texts(documents, score, added, keep)
+    return map_texts(documents, score, added, keep, _SLICE_BYTES)
 
 
 def _evidence(models: ClassModels, ordinary: np.ndarray, toxic: np.ndarray) -> np.ndarray:
@@ -90,40 +99,82 @@ def _evidence(models: ClassModels, ordinary: np.ndarray, toxic: np.ndarray) -> n
     return np.arcsinh(lead / _TYPICAL_LEAD)
 
 
-def _without_repeated_sentences(sample: DataFrame) -> DataFrame:
-    """Leave each sentence to one text of its class, so that near copies do not make their words look typical."""
-    sentences = sample.select("label", "digest", F.explode(F.split("text", r"[.!?\n]+")).alias("sentence"))
-    owned = sentences.groupBy("label", "sentence").agg(F.min("digest").alias("digest"))
-    texts = (
-        owned.groupBy("label", "digest")
-        .agg(F.array_join(F.array_sort(F.collect_list("sentence")), " ").alias("text"))
+def _sentences() -> Column:
+    return F.split("text", r"[.!?\n]+")
+
+
+def _fold() -> Column:
+    return F.pmod("digest", F.lit(FOLDS))
+
+
+def _sentence_owners(texts: DataFrame, classes: DataFrame) -> DataFrame:
+    """Leave each sentence to one text of its class, so that near copies do not make their words look typical.
+
+    Returns the `places` of the sentences that each text keeps. Only their hashes are shuffled.
+    """
+    hashed = texts.select("doc_id", "digest", F.transform(_sentences(), lambda each: F.xxhash64(each)).alias("hashes"))
+    sentences = hashed.join(classes, "doc_id").select(
+        "label", "digest", "doc_id", F.posexplode_outer("hashes").alias("place", "sentence")
     )
-    return texts.select("text", (F.pmod("digest", F.lit(FOLDS)) * 2 + F.col("label")).alias("part"))
+    owned = distinct_on(sentences, ["sentence", "label"], [F.asc("digest")])
+    return owned.groupBy("doc_id", "digest", "label").agg(F.sort_array(F.collect_list("place")).alias("places"))
+
+
+def _owned_texts(texts: DataFrame, owners: DataFrame) -> DataFrame:
+    """Each owner's sentences as one `text`, and the `part`, by fold and class, for which it counts."""
+    owned = texts.join(owners.hint("merge"), ["doc_id", "digest"]).dropDuplicates(["doc_id", "digest", "label"])
+    kept = bind(_sentences(), lambda sentences: F.transform("places", lambda place: sentences[place]))
+    parts = owned.select(F.array_join(F.sort_array(kept), " ").alias("text"), (_fold() * 2 + owned.label).alias("part"))
+    # Every task sends in counts of all the common n-grams, so there is one task per core and not one per file.
+    return parts.coalesce(texts.sparkSession.sparkContext.defaultParallelism)
+
+
+def _sieve(toxic: DataFrame, order: int) -> np.ndarray:
+    """A bit set by hash that passes every longer n-gram with `MIN_USES` toxic uses, and few of the others."""
+    uses = _ngrams(toxic, order).where(F.col("length") > 1).groupBy("gram").agg(F.sum("uses").alias("uses"))
+    word = F.shiftrightunsigned("gram", 6) % _SIEVE_WORDS
+    bits = F.bit_or(F.expr("shiftleft(1L, int(gram & 63))")).alias("bits")
+    words = uses.where(F.col("uses") >= MIN_USES).groupBy(word.cast("int").alias("word")).agg(bits).toArrow()
+    sieve = np.zeros(_SIEVE_WORDS, np.int64)
+    sieve[words["word"].to_numpy()] = words["bits"].to_numpy()
+    return sieve.view(np.uint64)
+
 
+def _passes(sieve: np.ndarray, grams: np.ndarray) -> np.ndarray:
+    return (sieve[(grams >> 6) % len(sieve)] >> (grams & 63) & 1).astype(bool)
 
-def _count_ngrams(texts: DataFrame, order: int) -> DataFrame:
+
+def _count_ngrams(texts: DataFrame, order: int, sieve: np.ndarray) -> DataFrame:
     """Per n-gram, its `uses` and the `documents` that hold it, each as a list with an entry per fold and class."""
-    schema = "length long, gram long, context long, suffix long, part long, uses long"
     parts = [F.col("part") == part for part in range(2 * FOLDS)]
-    grams = texts.mapInArrow(partial(_ngrams_per_text, order), schema).groupBy("length", "gram", "context", "suffix")
+    grams = _ngrams(texts, order, sieve).groupBy("length", "gram", "context", "suffix")
     counts_as_use = (F.col("length") <= 1) | (F.col("part") % 2 == 1)
     counts = grams.agg(
         F.sum(F.when(counts_as_use, F.col("uses"))).alias("total"),
-        F.array(*(F.sum(F.when(part, F.col("uses")).otherwise(0)) for part in parts)).cast("array<int>").alias("uses"),
-        F.array(*map(F.count_if, parts)).cast("array<int>").alias("documents"),
+        F.array(*(F.sum(F.when(part, F.col("uses")).otherwise(0)) for part in parts)).cast("array<long>").alias("uses"),
+        F.array(*map(F.count_if, parts)).cast("array<long>").alias("documents"),
     )
-    return counts.where(F.col("total") >= MIN_USES).drop("total")
+    return counts.where(F.col("total") >= MIN_USES)
 
 
-def _ngrams_per_text(order: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _ngrams(texts: DataFrame, order: int, sieve: np.ndarray | None = None) -> DataFrame:
+    schema = "length long, gram long, context long, suffix long, part long, uses long"
+    return texts.mapInArrow(partial(_ngrams_per_text, order, sieve), schema)
+
+
+def _ngrams_per_text(
+    order: int, sieve: np.ndarray | None, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """Count each text's n-grams. One that a text repeats after the same token counts once, so a chant weighs little."""
-    for batch in slices(batches):
+    for batch in slices(batches, _SLICE_BYTES):
         owners, (*hashes, (windows, _)) = ngram_hashes(batch["text"].to_pylist(), order + 1)
         tokens_so_far = np.arange(1, len(owners) + 1) - np.searchsorted(owners, owners)
         text_hashes = scramble(owners.astype(np.uint64))
         _, fresh = np.unique(scramble(windows) + text_hashes, return_index=True)
         for length, (grams, contexts) in enumerate(hashes):
             ends = fresh[tokens_so_far[fresh] >= length]
+            if length > 1 and sieve is not None:
+                ends = ends[_passes(sieve, grams[ends])]
             _, first, uses = np.unique((scramble(grams) + text_hashes)[ends], return_index=True, return_counts=True)
             first = ends[first]
             columns = {"gram": grams, "context": contexts, "suffix": hashes[max(length - 1, 0)][0]}
@@ -134,14 +185,54 @@ def _ngrams_per_text(order: int, batches: Iterator[pa.RecordBatch]) -> Iterator[
             )
 
 
-def _counts_of(counts: pa.Table, length: int, folds: list[int]) -> Counts:
+def _model_counts(counts: DataFrame, order: int) -> DataFrame:
+    """The counts that the models list: of markers, of the shorter n-grams in them, and of the shared vocabulary.
+
+    Other longer n-grams hand all their counts down. Other tokens cancel in the ratio of the two likelihoods, so those
+    that are rarer than the floor for unseen tokens can be left to that floor without moving a score.
+    """
+    key = ["length", "gram"]
+    contexts = counts.select(F.col("length") + 1, "gram", "uses").toDF("length", "context", "chances")
+    paired = join_on(counts, contexts, ["length", "context"])
+    tested = map_columns(paired, ["uses", "documents", "chances"], _marks, "marks boolean", [*key, "context", "suffix"])
+    needed = level = materialize(tested.where("marks").drop("marks"), "markers")
+    for _ in range(order - 1):
+        shorter = level.select(F.col("length") - 1, F.explode(F.array("context", "suffix"))).toDF(*key)
+        level = matching_keys(counts.select(*needed.columns), shorter, key)
+        needed = needed.union(level)
+    tokens = counts.where(F.col("length") == 0).agg(F.sum("total")).first()[0] or 0
+    vocabulary = counts.where((F.col("length") <= 1) & (F.col("total") >= tokens * UNSEEN_TOKEN_PROBABILITY))
+    return matching_keys(counts, needed.select(*key).union(vocabulary.select(*key)), key).drop("total")
+
+
+def _marks(*tallies: pa.ListArray) -> tuple[np.ndarray]:
+    """Whether each n-gram marks the toxic class in all folds together, or in all but some one."""
+    verdicts = [is_marker(*(_without(fold, tally) for tally in tallies)) for fold in (None, *range(FOLDS))]
+    return (np.any(verdicts, axis=0),)
+
+
+def _without(fold: int | None, tally: pa.ListArray) -> np.ndarray:
+    """Each row's sum per class over the other folds."""
+    others = [other for other in range(FOLDS) if other != fold]
+    return tally.flatten().to_numpy().reshape(-1, FOLDS, 2)[:, others].sum(axis=1)
+
+
+def _counts_of(counts: pa.Table, length: int, without_fold: int | None) -> Counts:
     table = counts.filter(counts["length"].to_numpy() == length)
     table = table.take(np.argsort(table["gram"].to_numpy().view(np.uint64)))
     hashes = (table[name].to_numpy().view(np.uint64) for name in ("gram", "context", "suffix"))
-    tallies = (
-        table[name].combine_chunks().flatten().to_numpy().reshape(-1, FOLDS, 2) for name in ("uses", "documents")
-    )
-    return Counts(*hashes, *(tally[:, folds].sum(axis=1) for tally in tallies))
+    return Counts(*hashes, *(_without(without_fold, table[name].combine_chunks()) for name in ("uses", "documents")))
+
+
+def _calibrate(texts: DataFrame, classes: DataFrame, models: Sequence[ClassModels]) -> Calibration:
+    """Fit to every distinct labelled text, as the models that have not seen its fold score it."""
+    score, folded = partial(_ratios_out_of_fold, models), texts.withColumn("fold", _fold())
+    scored = map_columns(folded, ["text", "fold"], score, "ratio double", ["doc_id", "digest"], _SLICE_BYTES)
+    labelled = scored.join(classes, "doc_id").withColumn("ratio", F.round("ratio", _EVIDENCE_DECIMALS))
+    tally = count_by_key(labelled.drop("doc_id").distinct(), ["ratio", "label"], "texts").toArrow()
+    ratio, label, repeats = tally.sort_by([("ratio", "ascending"), ("label", "ascending")]).columns
+    weights = np.append(repeats, _PRESUMED_ORDINARY)
+    return fit_calibration(np.append(ratio, 0.0), np.append(label, 0) == 1, weights, np.append(repeats, 1))
 
 
 def _ratios_out_of_fold(models: Sequence[ClassModels], texts: pa.Array, folds: pa.Array) -> tuple[np.ndarray]:

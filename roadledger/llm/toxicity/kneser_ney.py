@@ -29,7 +29,7 @@ MIN_CONFIDENCE = 0.02
 # Uses within one document are not independent, so only so many of them count as evidence.
 EVIDENCE_PER_DOCUMENT = 4
 
-_UNSEEN_TOKEN_PROBABILITY = 2.0**-20
+UNSEEN_TOKEN_PROBABILITY = 2.0**-20
 
 
 def ngram_hashes(texts: Sequence[str], order: int) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
@@ -94,7 +94,7 @@ class ClassModels:
     def token_probabilities(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
         """The text of each token, and the token's probability under each class."""
         owners, hashes = ngram_hashes(texts, self._levels[-1].length)
-        probabilities = np.array(_UNSEEN_TOKEN_PROBABILITY)
+        probabilities = np.array(UNSEEN_TOKEN_PROBABILITY)
         for level in self._levels:
             probabilities = level.refine(*hashes[level.length], probabilities)
         return owners, probabilities
@@ -118,7 +118,7 @@ def _estimate(counts: Sequence[Counts]) -> Iterator[_Level]:
         np.subtract.at(totals, context, table.uses)
         totals = totals.clip(min=0)
         np.add.at(totals, context, continuations)
-        confidence = _confidence_of_difference(table, shorter.uses[context])
+        confidence = _confidence_of_difference(table.uses, table.documents, shorter.uses[context])
         kept = extended | (confidence >= MIN_CONFIDENCE)
         own = confidence[:, None] * _discounted(continuations, totals[context])
         yield _level(length, table.grams[kept], table.contexts[kept], own[kept])
@@ -144,12 +144,17 @@ def _level(length: int, grams: np.ndarray, contexts: np.ndarray, own: np.ndarray
     return _Level(length, grams, np.vstack([own, np.zeros(own.shape[1])]), distinct, leftover)
 
 
-def _confidence_of_difference(table: Counts, chances: np.ndarray) -> np.ndarray:
+def is_marker(uses: np.ndarray, documents: np.ndarray, chances: np.ndarray) -> np.ndarray:
+    """Whether each n-gram earns counts of its own. `chances` are the uses of its context."""
+    return _confidence_of_difference(uses, documents, chances) >= MIN_CONFIDENCE
+
+
+def _confidence_of_difference(uses: np.ndarray, documents: np.ndarray, chances: np.ndarray) -> np.ndarray:
     """How likely it is that class 1 uses each n-gram far more often than class 0, from a likelihood-ratio test.
 
     The reverse is not asked: class 0 is the background, and no amount of its words should outweigh the others.
     """
-    seen = np.minimum(table.uses, EVIDENCE_PER_DOCUMENT * table.documents)
+    seen = np.minimum(uses, EVIDENCE_PER_DOCUMENT * documents)
     shares = chances / chances.sum(1, keepdims=True).clip(min=1)
     log_ratio = (seen * np.log(seen.clip(min=1) / (shares * seen.sum(1, keepdims=True)).clip(min=1e-9))).sum(1)
     rates = seen / chances.clip(min=1)

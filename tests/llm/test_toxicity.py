@@ -4,8 +4,9 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from roadledger.llm import queries
+from roadledger.llm import queries, toxicity
 from roadledger.llm.toxicity import fit_toxicity, score_toxicity
 from roadledger.llm.toxicity.kneser_ney import DISCOUNT, ClassModels, Counts, ngram_hashes
 from tests.comparison import assert_same_rows
@@ -42,6 +43,32 @@ def test_a_phrase_of_harmless_words_is_learned_and_odd_rows_are_scored(spark):
     assert [row.score for row in scored if row.doc_id in (0, 1, 2, 5)] == [0.0] * 4
 
 
+def test_every_labelled_text_of_a_large_corpus_teaches(spark):
+    # Made-up insults, each in three texts only, which digits pad to 36 million characters in all.
+    insults = [f"zq{first}{second}" for first in "bcdfg" for second in "jklm"]
+    toxic = [" ".join(f"{prose(9 * n + k, 2)} {insults[n // 3]}" for k in range(4)) for n in range(60)]
+    rows = documents(spark, enumerate(toxic + [prose(-n) for n in range(1, 300)]))
+    padded = rows.withColumn("text", F.when(rows.doc_id < 60, F.rpad("text", 600_000, " 0")).otherwise(rows.text))
+    model = fit_toxicity(padded, labels(spark, [(number, int(number < 60)) for number in range(359)]))
+    asked = documents(spark, enumerate(f"{prose(5000, 3)} {word}" for word in [*insults, "hello"]))
+    expected = [(number, int(number < len(insults))) for number in range(len(insults) + 1)]
+    assert_same_rows(score_toxicity(asked, model).select("doc_id", "predicted"), expected)
+
+
+def test_neither_a_full_sieve_nor_unlisted_neutral_tokens_move_a_score(spark, monkeypatch):
+    rows = documents(spark, [(n, f"{prose(n, 9)} {'get lost' if n < 40 else 'lost, get'}") for n in range(160)])
+    taught = labels(spark, [(number, int(number < 45)) for number in range(160)])
+
+    def scores() -> list[float]:
+        return [row.score for row in sorted(score_toxicity(rows, fit_toxicity(rows, taught)).collect())]
+
+    usual = scores()
+    assert min(usual[:40]) > 0.5 > max(usual[40:])
+    monkeypatch.setattr(toxicity, "_sieve", lambda toxic, order: np.array([2**64 - 1], np.uint64))
+    monkeypatch.setattr(toxicity, "UNSEEN_TOKEN_PROBABILITY", 1.0)
+    assert scores() == pytest.approx(usual)
+
+
 @pytest.mark.parametrize(("taught", "predicted"), [(0, 0), (1, 0), (40, 1)])
 def test_without_both_classes_every_text_gets_the_same_verdict(spark, taught, predicted):
     rows = documents(spark, [(number, prose(number)) for number in range(50)])
