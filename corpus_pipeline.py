@@ -3,11 +3,14 @@
 A stage takes a session, the documents that the stage before it kept, and the folder of the tables. All but the last
 return the columns that they were given, whatever those are named, with `n_chars` kept true to the text. A null
 text stays null. Empty tables, null ids and repeated rows pass through each stage as its docstring says.
+
+Each stage sets the session to small Arrow batches and leaves it so, because its result is computed only later.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadledger.llm.batches import send_small_batches
 from roadledger.llm.documents import with_same_columns
 from roadledger.llm.line_dedup import delete_shared_blocks
 from roadledger.llm.pii import fit_detector_to_corpus, redact_personal_data
@@ -19,6 +22,7 @@ from roadledger.scratch import materialize
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn from the labelled documents and drop the rows predicted toxic. Texts without letters always stay."""
+    send_small_batches(spark)
     model = toxicity_model(docs, sf_dir)
     return with_same_columns(
         docs, lambda rows: score_toxicity(rows, model, keep=["text", "details"]).where("predicted = 0")
@@ -27,16 +31,19 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def delete_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Delete the blocks of lines that an earlier document has. Every row stays, even if nothing is left of its text."""
+    send_small_batches(spark)
     return _recount(with_same_columns(docs, lambda rows: delete_shared_blocks(rows, keep=["details"])))
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each SimHash group, that with the smallest id. All texts without words are one group."""
+    send_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data with a mark of its kind. Every row stays."""
+    send_small_batches(spark)
     detector = fit_detector_to_corpus(docs)
     return _recount(with_same_columns(docs, lambda rows: redact_personal_data(rows, detector, keep=["details"])))
 
@@ -46,6 +53,7 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Returns one row per piece, with its place and its token `ids`, which `assemble_sequences` joins end to end.
     """
+    send_small_batches(spark)
     return pack_documents(docs, with_ids=True)
 
 

@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -13,6 +13,14 @@ from pyspark.sql.types import StructType
 SLICE_BYTES = 2**20
 
 
+def send_small_batches(spark: SparkSession) -> None:
+    """From now on, let the session hand rows to Python a slice at a time. No result depends on this.
+
+    By default a batch holds up to 64 MB, of which each task keeps several copies outside the executor's heap.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(SLICE_BYTES))
+
+
 def map_texts(
     documents: DataFrame,
     compute: Callable[[pa.StringArray], Sequence],

@@ -1,6 +1,7 @@
 """Each stage's decisions take effect, and odd tables pass through all of them."""
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -46,3 +47,11 @@ def test_an_empty_corpus_gives_no_pieces(spark, sample_dir, tmp_path):
     for table in ("documents", "labels"):
         read_table(spark, sample_dir, table).limit(0).write.parquet(f"{tmp_path}/{table}.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
+
+
+def test_redaction_hands_texts_to_python_in_small_batches(spark, configure, tmp_path):
+    configure({"spark.sql.execution.arrow.maxBytesPerBatch": "64m"})
+    docs = spark.range(0, 2000, 1, 1).selectExpr("id AS doc_id", "repeat('some words ', 1000) AS text")
+    redacted = corpus_pipeline.redact(spark, docs, str(tmp_path))
+    sizes = redacted.mapInArrow(lambda batches: (pa.record_batch({"n": [each.nbytes]}) for each in batches), "n long")
+    assert sizes.selectExpr("sum(n) > 22000000", "max(n) < 2000000").first() == (True, True)
