@@ -11,7 +11,7 @@ from roadledger.plans.crawl import refresh_feed
 from roadledger.plans.feeds import COMPLAINT_FEED, FEEDS, RATING_FEED, compact_feed, unique_complaints
 from roadledger.queries import analysis, building_blocks, ingestion, monitoring, tracking
 from roadledger.queries.defaults import RUN, read_input, recorded_service, working_store
-from roadledger.schemas import API_RESPONSES, LANDED_RESPONSES, MAKE_TRACKER
+from roadledger.schemas import API_RESPONSES, LANDED_RESPONSES, LONG, MAKE_TRACKER, Table, layout
 from roadledger.sources.endpoints import requests_for
 from roadledger.sources.records import accepted
 from roadledger.sources.service import ReplayedService
@@ -116,3 +116,13 @@ def test_a_hot_group_is_split_over_tasks(spark, configure, plan_of):
     totals = with_group_totals(rows, ["key"], F.count("*").alias("size"))
     assert totals.toArrow()["size"].to_pylist().count(20_000) == 20_000
     assert "skew=true" in plan_of(totals)
+
+
+def test_a_key_of_many_upserts_is_broadcast_once(spark, store, plan_of):
+    table = Table("tally", layout(key=LONG, day=LONG), key=("key",))
+    store.replace(table, spark.range(1000).selectExpr("id AS key", "0L AS day"))
+    for day in range(1, 6):
+        store.upsert(table, spark.range(100).selectExpr("id AS key", f"{day}L AS day"))
+    rows = store.read(table)
+    assert sorted(rows.collect()) == [(key, 5 if key < 100 else 0) for key in range(1000)]
+    assert re.findall(r"BroadcastQueryStage .*rowCount=(\d+)", plan_of(rows)) == ["100"]
