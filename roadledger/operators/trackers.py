@@ -13,7 +13,7 @@ from roadledger.operators.columns import project_strict, stamp_run
 from roadledger.operators.dedup import distinct_on
 from roadledger.operators.joins import join_on, update_by_key
 from roadledger.operators.ordering import limit_n, sample_n
-from roadledger.operators.sets import union_tiers
+from roadledger.operators.sets import merge_catalog, union_tiers
 from roadledger.schemas import MAKE_TRACKER, MODEL_TRACKER, RATING_TRACKER, TEXT, VEHICLE, Table
 
 _INITIAL_STATE = {"record_count": 0, "fetched_ratings": False, "rated": False}
@@ -64,8 +64,15 @@ def tracker_init(tracker: Tracker, catalog: DataFrame, as_of: datetime) -> DataF
 
 
 def tracker_register(tracker: Tracker, rows: DataFrame, catalog: DataFrame, as_of: datetime) -> DataFrame:
-    """The entries from `tracker_init` that have to be added, because the tracker's `rows` lack their key."""
-    return join_on(tracker_init(tracker, catalog, as_of), rows, tracker.table.key, "left_anti")
+    """The entries from `tracker_init` that have to be added, because the tracker's `rows` lack their key.
+
+    Entries that are bare keys leave nothing to choose between, so one aggregation finds them without a sort.
+    """
+    key = tracker.table.key
+    if set(catalog.columns) != {"endpoint", *key}:
+        return join_on(tracker_init(tracker, catalog, as_of), rows, key, "left_anti")
+    tracked = rows.select(F.lit(tracker.listing).alias("endpoint"), *key).select(*catalog.columns)
+    return tracker_init(tracker, merge_catalog(tracked, catalog).where("is_new").drop("is_new"), as_of)
 
 
 def select_due(rows: DataFrame, keys: Sequence[str], *tiers: Tier) -> DataFrame:

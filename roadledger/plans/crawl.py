@@ -97,7 +97,7 @@ class Crawl:
         run_together(
             self.store.spark,
             lambda: tracking.add_listing(self.store, feed, endpoint, entries, step),
-            lambda: tracking.register_keys(self.store, tracker, merged, self.run.as_of, step),
+            lambda: tracking.register_keys(self.store, tracker, merged, self.run.as_of, step, feed),
         )
 
     def store_records(self, responses: DataFrame, only_unseen: bool) -> DataFrame:
@@ -128,7 +128,7 @@ class Crawl:
         """Record a fetch in its tracker. A request is its own oldest, failed try, in case no response came."""
         tracker = tracking.STEERED_BY[self.feed.name, fetch.endpoint]
         tries = union_all(fetch.responses, fetch.requests)
-        tracking.acknowledge(self.store, tracker, tries, self.run, self.step(fetch.endpoint))
+        tracking.acknowledge(self.store, tracker, tries, self.run, self.step(fetch.endpoint), self.feed.name)
 
     def _land(self, endpoint: str, requests: DataFrame) -> DataFrame:
         def open_bodies(responses: DataFrame) -> DataFrame:

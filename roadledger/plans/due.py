@@ -20,7 +20,7 @@ def due_complaint_models(store: Store, run: RunConfig) -> DataFrame:
     """Makes whose complaint models to list: weekly for new model years, and a draw of past ones that had none."""
     past = year_window(run.as_of, -run.lookback_years, -1)
     return select_due(
-        store.read(MAKE_TRACKER).where(state_filter(feed="complaints")),
+        store.read(MAKE_TRACKER, state_filter(feed="complaints")),
         ["model_year", "make"],
         Tier("current", year_window(run.as_of, 0) & stale_before(run.as_of, 7)),
         Tier("backfill", past & stale_before(run.as_of, 15) & state_filter(record_count=0), run.backfill_cap, run.seed),
@@ -31,7 +31,7 @@ def due_complaints(store: Store, run: RunConfig) -> DataFrame:
     """Vehicles whose complaints to fetch: the priority make after one day, and a draw of the rest after four."""
     is_priority = F.col("make").eqNullSafe(run.priority_make)
     return select_due(
-        store.read(MODEL_TRACKER).where(state_filter(feed="complaints") & _within_lookback(run)),
+        store.read(MODEL_TRACKER, state_filter(feed="complaints")).where(_within_lookback(run)),
         VEHICLE,
         Tier("priority", is_priority & stale_elapsed(run.as_of, 1)),
         Tier("sampled", ~is_priority & stale_elapsed(run.as_of, 4), run.complaint_cap, run.seed),
@@ -40,7 +40,7 @@ def due_complaints(store: Store, run: RunConfig) -> DataFrame:
 
 def due_model_listings(store: Store, run: RunConfig, feeds: tuple[str, ...] = ("ratings", "recalls")) -> DataFrame:
     """Makes whose rating or recall models to list: all those not listed for 15 days."""
-    rows = store.read(MAKE_TRACKER).where(F.col("feed").isin(*feeds) & _within_lookback(run))
+    rows = store.read(MAKE_TRACKER, F.col("feed").isin(*feeds)).where(_within_lookback(run))
     return select_due(rows, MAKE_TRACKER.key, Tier("stale", stale_before(run.as_of, 15))).drop("tier")
 
 
@@ -50,7 +50,7 @@ due_recall_models = partial(due_model_listings, feeds=("recalls",))
 
 def due_rating_variants(store: Store, run: RunConfig) -> DataFrame:
     """Current and future models whose tested variants to list: weekly, until they are rated."""
-    rows = store.read(MODEL_TRACKER).where(state_filter(feed="ratings") & year_window(run.as_of, 0))
+    rows = store.read(MODEL_TRACKER, state_filter(feed="ratings")).where(year_window(run.as_of, 0))
     unrated = exclude_completed(rows, store.read(RATING_TRACKER), "vehicle_id", F.col("rated"))
     return select_due(unrated, VEHICLE, Tier("stale", stale_before(run.as_of, 7))).drop("tier")
 
@@ -69,7 +69,7 @@ def due_ratings(store: Store, run: RunConfig) -> DataFrame:
 
 def due_recalls(store: Store, run: RunConfig) -> DataFrame:
     """Vehicles whose recalls to fetch: a draw of those not fetched for 14 days."""
-    rows = store.read(MODEL_TRACKER).where(state_filter(feed="recalls") & _within_lookback(run))
+    rows = store.read(MODEL_TRACKER, state_filter(feed="recalls")).where(_within_lookback(run))
     return select_due(rows, VEHICLE, Tier("stale", stale_before(run.as_of, 14), run.recall_cap, run.seed)).drop("tier")
 
 

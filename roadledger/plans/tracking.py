@@ -3,7 +3,7 @@
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadledger.concurrency import run_together
@@ -66,9 +66,21 @@ def add_listing(store: Store, feed: str, endpoint: str, entries: DataFrame, step
         store.replace(VEHICLE_CATALOG, merge_catalog(catalog, entries).drop("is_new"), step)
 
 
-def register_keys(store: Store, tracker: Tracker, catalog: DataFrame, as_of: datetime, step: str | None = None) -> None:
-    """Add the unknown keys among some catalog entries to one tracker, creating it if need be."""
-    added = tracker_register(tracker, store.read(tracker.table), catalog, as_of)
+def register_keys(
+    store: Store,
+    tracker: Tracker,
+    catalog: DataFrame,
+    as_of: datetime,
+    step: str | None = None,
+    feed: str | None = None,
+) -> None:
+    """Add the unknown keys among some catalog entries to one tracker, creating it if need be.
+
+    If all entries are of one `feed`, name it, and the tracker's other feeds are not read.
+    """
+    if set(catalog.columns) & set(tracker.table.columns) == set(tracker.table.key):
+        catalog = catalog.select("endpoint", *tracker.table.key)
+    added = tracker_register(tracker, store.keys(tracker.table).where(_keys_of(tracker, feed)), catalog, as_of)
     store.add_new(tracker.table, tracker.as_rows(added), step)
 
 
@@ -84,9 +96,14 @@ def register_catalog(store: Store, as_of: datetime) -> DataFrame:
     return union_all(*run_together(store.spark, *(partial(register, tracker) for tracker in TRACKERS)))
 
 
-def acknowledge(store: Store, tracker: Tracker, opened: DataFrame, run: RunConfig, step: str | None = None) -> None:
-    """Update a tracker from opened responses that it steered, writing only the rows of their keys."""
-    rows = store.read(tracker.table)
+def acknowledge(
+    store: Store, tracker: Tracker, opened: DataFrame, run: RunConfig, step: str | None = None, feed: str | None = None
+) -> None:
+    """Update a tracker from opened responses that it steered, writing only the rows of their keys.
+
+    If all responses are of one `feed`, name it, and the tracker's other feeds are not read.
+    """
+    rows = store.read(tracker.table, _keys_of(tracker, feed))
     if tracker is VARIANTS:
         changed = tracker_ack_ratings(rows, rated_flag(opened), run.as_of, only_changed=True)
     else:
@@ -115,3 +132,7 @@ def all_trackers(store: Store, trackers: tuple[Tracker, ...] = TRACKERS) -> Data
         return store.read(tracker.table).withColumns(columns)
 
     return union_all(*map(labelled, trackers))
+
+
+def _keys_of(tracker: Tracker, feed: str | None) -> Column:
+    return state_filter(feed=feed) if feed and "feed" in tracker.table.key else F.lit(True)

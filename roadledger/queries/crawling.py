@@ -42,12 +42,12 @@ def second_day(spark: SparkSession, data_dir: str) -> DataFrame:
     store = working_store(spark, data_dir)
     tables = (*(feed.table for feed in FEEDS), INVESTIGATIONS, *WORKING_TABLES)
     run_daily(store, recorded_service(store), RUN)
-    before = {table.name: store.read(table) for table in tables}
+    before = {table.name: store.revision(table) for table in tables}
     store.replace(INVESTIGATION_DROPS, store.read(NEXT_DAY_DROPS))
     next_day = replace(RUN.days_later(1), require_usable_drop=True)
     with suppress(NoUsableDrop):
         run_daily(store, RecordedService(store.read(NEXT_DAY_RESPONSES)), next_day)
-    return changes.table_changes(before, {table.name: store.read(table) for table in tables})
+    return changes.table_changes(store, tables, before)
 
 
 def release_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from roadledger.operators.joins import join_on
 from roadledger.operators.sets import union_all
 from roadledger.plans.feeds import unique_complaints
 from roadledger.plans.publish import DATASETS, Dataset
-from roadledger.schemas import COMPLAINTS, RELEASE_CHANGES, VEHICLE
+from roadledger.schemas import COMPLAINTS, RELEASE_CHANGES, VEHICLE, Table
 from roadledger.scratch import materialize
 from roadledger.sources.field_names import USUAL_NAMES, FieldNames
 from roadledger.sources.records import open_complaints, record_answers
@@ -27,20 +27,24 @@ _LOG_COLUMNS = {"compname": "component", "campno": "campaign_number"}
 _REVISABLE = COMPLAINTS.columns[COMPLAINTS.columns.index("manufacturer") : COMPLAINTS.columns.index("summary") + 1]
 
 
-def table_changes(before: Mapping[str, DataFrame], after: Mapping[str, DataFrame]) -> DataFrame:
-    """Per table and make: the rows that it has now, and the whole rows that it gained and lost, repeats counted."""
+def table_changes(store: Store, tables: Sequence[Table], revisions: Mapping[str, int]) -> DataFrame:
+    """Per table and make: its rows now, and the whole rows that it gained and lost since a revision, repeats counted.
 
-    def compare(name: str) -> DataFrame:
-        digests = (
-            _both_sides(before[name], after[name], ["make"])
-            .select("make", "is_new", fingerprint("values").alias("row"))
-        )
-        return digests.withColumn("table_name", F.lit(name))
+    Stored files never change, so a row that no write has touched is counted without being held against itself.
+    """
+
+    def compare(table: Table) -> DataFrame:
+        sides = _both_sides(*store.changed_since(table, revisions[table.name]), ["make"])
+        return sides.select(F.lit(table.name).alias("table_name"), "make", "is_new", fingerprint("values").alias("row"))
+
+    def present(table: Table) -> DataFrame:
+        return store.read(table).select(F.lit(table.name).alias("table_name"), "make", F.lit(True).alias("present"))
 
-    rows = union_all(*map(compare, before)).groupBy("table_name", "make", "row").agg(*_rows_per_side())
+    touched = union_all(*map(compare, tables)).groupBy("table_name", "make", "row").agg(*_rows_per_side())
+    rows = union_all(union_all(*map(present, tables)), touched)
     gain = F.col("new_rows") - F.col("old_rows")
     return rows.groupBy("table_name", "make").agg(
-        F.sum("new_rows").alias("row_count"),
+        F.count("present").alias("row_count"),
         F.sum(F.greatest(gain, F.lit(0))).alias("added_count"),
         F.sum(F.greatest(-gain, F.lit(0))).alias("removed_count"),
     )

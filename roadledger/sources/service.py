@@ -90,6 +90,9 @@ def land_responses(
     """Fetch distinct requests and store the responses as they came. Reading the result fetches nothing again.
 
     The columns that `open_bodies` adds are stored in the same write, so reading them parses nothing again.
+    The responses of one endpoint tend to come from one file, so they are dealt out to all cores before they are parsed.
     """
     responses = conform(service.fetch(requests.select(*REQUEST)), LANDED_RESPONSES.schema)
-    return store.append_whole(LANDED_RESPONSES, open_bodies(responses) if open_bodies else responses, step)
+    if open_bodies:
+        responses = open_bodies(responses.hint("rebalance", *REQUEST))
+    return store.append_whole(LANDED_RESPONSES, responses, step)
