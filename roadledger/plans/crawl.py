@@ -122,7 +122,7 @@ class Crawl:
     def compact(self) -> None:
         """Leave the feed's table with one row per key."""
         if not self.store.is_compact(self.feed.table):
-            self.store.compact(self.feed.table, self.feed.survivor)
+            self.store.compact(self.feed.table, self.feed.survivor.for_rewrite)
 
     def acknowledge(self, fetch: Fetch) -> None:
         """Record a fetch in its tracker. A request is its own oldest, failed try, in case no response came."""

@@ -41,6 +41,11 @@ class Dataset:
         return csv_scan(spark, f"{folder}/{self.name}", self.schema)
 
 
+def _complaints(store: Store) -> DataFrame:
+    rows = store.read(COMPLAINTS)
+    return rows if store.is_compact(COMPLAINTS) else first_complaint.for_rewrite(rows)
+
+
 def _car_models(store: Store) -> DataFrame:
     listed = state_filter(feed="complaints", endpoint="models") & year_floor(FIRST_PUBLISHED_MODEL_YEAR)
     return store.read(VEHICLE_CATALOG).where(listed).select(*VEHICLE).distinct()
@@ -60,7 +65,7 @@ DATASETS = {
             "complaints",
             layout(*(field for field in COMPLAINTS.schema if field.name != "ingested_at")),
             COMPLAINTS.key,
-            partial(unique_rows, table=COMPLAINTS, rule=first_complaint),
+            _complaints,
         ),
         Dataset("car_models", layout(*(VEHICLE_CATALOG.schema[name] for name in VEHICLE)), VEHICLE, _car_models),
         _sorted_survivors(RATINGS, latest_rating_by_model),
