@@ -25,7 +25,8 @@ def backfill_ratings(store: Store, service: Service, run: RunConfig) -> DataFram
     crawl = Crawl(store, service, run, RATING_FEED, "backfill")
     past = Tier("past", year_window(run.as_of, -run.lookback_years, -1) & state_filter(feed="ratings"))
     variants = crawl.fetch("variants", select_due(store.read(MODEL_TRACKER), VEHICLE, past))
-    crawl.store_listing("variants", variants.responses)
+    crawl.register("variants", variants.responses)
+    crawl.store_listing({"variants": variants.responses})
 
     listed = listed_entries(variants.responses).select("vehicle_id")
     lacking = new_keys(listed.where(all_present("vehicle_id")).distinct(), store.read(RATINGS), RATINGS.key)

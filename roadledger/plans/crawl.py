@@ -1,5 +1,6 @@
 """The incremental crawl: years, then makes, then whichever models, variants and records are due."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
 
@@ -30,14 +31,16 @@ def refresh_feed(store: Store, service: Service, run: RunConfig, feed: Feed) ->
     A table with repeats is rewritten once. From then on a run writes only the keys that it fetched.
     """
     crawl = Crawl(store, service, run, feed, "refresh")
-    crawl.list_makes()
-    fetches = []
+    listings, fetches = {"makes": crawl.list_makes()}, []
     for endpoint, due in DUE_RULES[feed.name].items():
         fetch = crawl.fetch(endpoint, due(store, run))
         if endpoint == "records":
-            crawl.store_records(fetch.responses, only_unseen=feed.keeps_first and store.is_compact(feed.table))
+            only_unseen = feed.keeps_first and store.is_compact(feed.table)
+            store_records = partial(crawl.store_records, fetch.responses, only_unseen)
+            run_together(store.spark, store_records, partial(crawl.store_listing, listings))
         else:
-            crawl.store_listing(endpoint, fetch.responses)
+            crawl.register(endpoint, fetch.responses)
+            listings[endpoint] = fetch.responses
         fetches.append(fetch)
     run_together(store.spark, crawl.compact, *(partial(crawl.acknowledge, fetch) for fetch in fetches))
     return store.read(feed.table)
@@ -69,16 +72,22 @@ class Crawl:
     def step(self, name: str) -> str:
         return f"{self.run.name}-{self.job}-{self.feed.name}-{name}"
 
-    def list_makes(self) -> None:
-        """List the model years, and the makes of each that is recent enough. No tracker steers these."""
+    def list_makes(self) -> DataFrame:
+        """List the model years, and register the makes of each that is recent enough. No tracker steers these.
+
+        Returns the responses that list the makes.
+        """
         responses = self._land("years", requests_for(self.feed.name, "years", self.store.spark.range(0, 1, 1, 1)))
         years = listed_entries(responses).select(*MODEL_YEARS.columns).distinct()
         recent = requests_for(self.feed.name, "makes", years.where(year_floor(self.feed.first_year)))
-        run_together(
+        makes, *_ = run_together(
             self.store.spark,
+            lambda: self._land("makes", recent),
             lambda: tracking.replace_years(self.store, years, self.step("years")),
-            lambda: self.store_listing("makes", self._land("makes", recent)),
+            lambda: tracking.arrange_catalog(self.store),
         )
+        self.register("makes", makes)
+        return makes
 
     def fetch(self, endpoint: str, keys: DataFrame) -> Fetch:
         """Put distinct keys on record, then fetch them."""
@@ -86,19 +95,19 @@ class Crawl:
         requests = self.store.append(ISSUED_REQUESTS, wanted, self.step(endpoint))
         return Fetch(endpoint, requests, self._land(endpoint, requests_for(self.feed.name, endpoint, requests)))
 
-    def store_listing(self, endpoint: str, responses: DataFrame) -> None:
-        """Merge listed entries into the catalog, and register every key of that listing that its tracker lacks."""
-        feed, step = self.feed.name, self.step(endpoint)
+    def register(self, endpoint: str, responses: DataFrame) -> None:
+        """Register every key of a listing, in these responses or in the catalog, that its tracker lacks."""
+        feed = self.feed.name
         tracker = next(tracker for tracker in TRACKERS if tracker.listing == endpoint)
-        entries = listed_entries(responses)
         known = self.store.read(VEHICLE_CATALOG).where(state_filter(feed=feed))
         # Of several entries for a key, the first by its columns is registered. The leading one prefers a known entry.
-        merged = union_all(known.select(F.lit(True).alias("is_known"), "*"), entries)
-        run_together(
-            self.store.spark,
-            lambda: tracking.add_listing(self.store, feed, endpoint, entries, step),
-            lambda: tracking.register_keys(self.store, tracker, merged, self.run.as_of, step, feed),
-        )
+        merged = union_all(known.select(F.lit(True).alias("is_known"), "*"), listed_entries(responses))
+        tracking.register_keys(self.store, tracker, merged, self.run.as_of, self.step(endpoint), feed)
+
+    def store_listing(self, responses: Mapping[str, DataFrame]) -> None:
+        """Merge all that the job has listed, given by endpoint, into the catalog. One pass serves every endpoint."""
+        entries = union_all(*map(listed_entries, responses.values()))
+        tracking.add_listing(self.store, self.feed.name, list(responses), entries, self.step("listing"))
 
     def store_records(self, responses: DataFrame, only_unseen: bool) -> DataFrame:
         """Store the usable records, or one for each unseen key, and quarantine the rest. Returns the written rows."""

@@ -1,9 +1,10 @@
 """Keeping the stored catalog and trackers in step with what was fetched."""
 
+from collections.abc import Sequence
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadledger.concurrency import run_together
@@ -53,17 +54,23 @@ def merge_all_listings(store: Store, responses: DataFrame) -> DataFrame:
     return store.replace(VEHICLE_CATALOG, merge_catalog(store.read(VEHICLE_CATALOG), catalog_entries(responses)))
 
 
-def add_listing(store: Store, feed: str, endpoint: str, entries: DataFrame, step: str | None = None) -> None:
-    """Add the entries of one listing to the catalog.
+def arrange_catalog(store: Store) -> None:
+    """Rewrite a catalog that still rests on its input: without repeats, and with each listing's rows side by side.
 
-    The first merge rewrites the catalog, to drop the repeats it may have come with. Later ones append what is new.
+    A crawl reads one listing at a time, and Parquet's page statistics then let it skip the others.
     """
-    catalog = store.read(VEHICLE_CATALOG)
-    if store.is_rewritten(VEHICLE_CATALOG):
-        known = catalog.where(state_filter(feed=feed, endpoint=endpoint))
-        store.add_new(VEHICLE_CATALOG, merge_catalog(known, entries).where("is_new"), step)
-    else:
-        store.replace(VEHICLE_CATALOG, merge_catalog(catalog, entries).drop("is_new"), step)
+    if not store.is_rewritten(VEHICLE_CATALOG):
+        # Ranking drops the repeats in the same sort that orders the rows, so no task holds its rows twice.
+        copy = F.row_number().over(Window.partitionBy(*VEHICLE_CATALOG.key).orderBy("feed"))
+        entries = store.read(VEHICLE_CATALOG).withColumn("copy", copy).where(F.col("copy") == 1).drop("copy")
+        store.replace(VEHICLE_CATALOG, entries.sortWithinPartitions("feed", "endpoint"))
+
+
+def add_listing(store: Store, feed: str, endpoints: Sequence[str], entries: DataFrame, step: str | None = None) -> None:
+    """Append to the catalog what is new among the entries that some endpoints of one feed have listed."""
+    arrange_catalog(store)
+    known = store.read(VEHICLE_CATALOG).where(state_filter(feed=feed) & F.col("endpoint").isin(*endpoints))
+    store.add_new(VEHICLE_CATALOG, merge_catalog(known, entries).where("is_new"), step)
 
 
 def register_keys(
