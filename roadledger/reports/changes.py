@@ -30,21 +30,20 @@ _REVISABLE = COMPLAINTS.columns[COMPLAINTS.columns.index("manufacturer") : COMPL
 def table_changes(store: Store, tables: Sequence[Table], revisions: Mapping[str, int]) -> DataFrame:
     """Per table and make: its rows now, and the whole rows that it gained and lost since a revision, repeats counted.
 
-    Stored files never change, so a row that no write has touched is counted without being held against itself.
+    Stored files never change, so a row that no write has touched needs no digest, and is counted in the same pass.
     """
 
     def compare(table: Table) -> DataFrame:
-        sides = _both_sides(*store.changed_since(table, revisions[table.name]), ["make"])
-        return sides.select(F.lit(table.name).alias("table_name"), "make", "is_new", fingerprint("values").alias("row"))
-
-    def present(table: Table) -> DataFrame:
-        return store.read(table).select(F.lit(table.name).alias("table_name"), "make", F.lit(True).alias("present"))
-
-    touched = union_all(*map(compare, tables)).groupBy("table_name", "make", "row").agg(*_rows_per_side())
-    rows = union_all(union_all(*map(present, tables)), touched)
-    gain = F.col("new_rows") - F.col("old_rows")
-    return rows.groupBy("table_name", "make").agg(
-        F.count("present").alias("row_count"),
+        earlier, written = store.changed_since(table, revisions[table.name], only_superseded=False)
+        sides = _both_sides(earlier, written.withColumn("superseded", F.lit(False)), ["make", "superseded"])
+        row = F.when(F.col("is_new") | F.col("superseded"), fingerprint("values"))
+        return sides.select(F.lit(table.name).alias("table_name"), "make", "is_new", row.alias("row"))
+
+    versions = union_all(*map(compare, tables)).groupBy("table_name", "make", "row").agg(*_rows_per_side())
+    rows_now = F.when(F.isnull("row"), F.col("old_rows")).otherwise(F.col("new_rows"))
+    gain = rows_now - F.col("old_rows")
+    return versions.groupBy("table_name", "make").agg(
+        F.sum(rows_now).alias("row_count"),
         F.sum(F.greatest(gain, F.lit(0))).alias("added_count"),
         F.sum(F.greatest(-gain, F.lit(0))).alias("removed_count"),
     )

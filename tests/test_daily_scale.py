@@ -78,3 +78,13 @@ def test_changes_are_those_between_the_whole_tables(store, stock, monkeypatch, w
         totals = (sum(n for row, n in rows.items() if row.make == make) for rows in (new, new - old, old - new))
         expected.append((STOCK.name, make, *totals))
     assert_same_rows(table_changes(store, [STOCK], {STOCK.name: revision}), expected)
+
+
+def test_a_table_is_scanned_once_to_count_and_compare_its_rows(store, stock, capsys):
+    store.replace(STOCK, stock((1, "A", 0), (1, "A", 0), (2, "A", 0), (2, "A", 0), (None, None, None)))
+    revision = store.revision(STOCK)
+    store.upsert(STOCK, stock((1, "A", 0), (None, "", None)))
+    counted = table_changes(store, [STOCK], {STOCK.name: revision})
+    counted.explain("formatted")
+    assert capsys.readouterr().out.count("00000001-replace") == 1
+    assert_same_rows(counted, [("stock", "A", 3, 0, 1), ("stock", None, 0, 0, 1), ("stock", "", 1, 1, 0)])
