stream_response_ingest: read and parse each batch once

Symptom: The complaint and quarantine writes started together on a cache that was still empty, so several executors read and parsed the same landed files.
Evidence: At 10 x sf0.1, the three batches scanned their landed files six times and handed 330,899 responses to the parser, for 116,047 that had arrived.
Fix: The quarantine write, a single scan, now fills the cache first. The complaint write then runs beside the look-up of the tally.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 952 -> 660 s, shuffle 1.70 -> 1.83 GB, spill 0.00 -> 0.00 GB, read 47.38 -> 23.55 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 352 -> 352 MB; at 6 GB of input CPU 2609 -> 2068 s, shuffle 11.25 -> 11.18 GB, spill 0.00 -> 0.00 GB, read 257.81 -> 135.76 GB, longest task 31 -> 31 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 892 -> 685 s, shuffle 1.70 -> 1.83 GB, spill 0.00 -> 0.00 GB, read 46.64 -> 23.55 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 352 -> 352 MB.

@@ -59,13 +59,15 @@ def stream_response_ingest(store: Store, landing: Landing) -> DataFrame:
         try:
             unpacked = unnest_records(opened)
             records = conform(accepted(unpacked).withColumnRenamed("fetched_at", "ingested_at"), COMPLAINTS.schema)
-            added, _ = run_together(
+            # This one scan fills the cache. Scans that start together would each parse the batch on another executor.
+            store.append(REJECTED_RESPONSES, rejected(unpacked), step)
+            added, tally = run_together(
                 store.spark,
                 lambda: store_unseen(store, COMPLAINT_FEED, records, step),
-                lambda: store.append(REJECTED_RESPONSES, rejected(unpacked), step),
+                lambda: store.look_up(VEHICLE_TALLY, opened),
             )
             sightings = store.extend(COMPLAINT_SIGHTINGS, _sightings_of_new(store, records, added), step)
-            store.upsert(VEHICLE_TALLY, _updated_tally(store.look_up(VEHICLE_TALLY, opened), opened, sightings), step)
+            store.upsert(VEHICLE_TALLY, _updated_tally(tally, opened, sightings), step)
         finally:
             opened.unpersist()
 

@@ -108,3 +108,18 @@ def test_responses_are_ingested_once_across_a_stop(store_with, landing, land):
     assert_same_rows(tally, [("A", 2, NOW, 4, 1), ("B", 1, ago(hours=3), 1, 1)])
     assert_same_rows(store.read(schemas.COMPLAINTS).select("odi_number", "ingested_at"), [(1, ago(days=30)), (2, NOW)])
     assert_same_rows(store.read(schemas.REJECTED_RESPONSES).select("reason"), [("no odi_number",)])
+
+
+def test_a_batch_of_responses_is_cached_before_it_is_scanned_side_by_side(store, landing, land, monkeypatch):
+    extend, quarantined = store.extend, []
+
+    def note_quarantine(table, rows, step):
+        quarantined.append(store.revision(schemas.REJECTED_RESPONSES))
+        return extend(table, rows, step)
+
+    monkeypatch.setattr(store, "extend", note_quarantine)
+    # Made-up responses: one is unreadable, and one has no records.
+    bodies = [{"records": [{"odiNumber": 1}]}, {"body_text": "<html>"}, {}]
+    land(schemas.API_RESPONSES, [response("complaints", "records", **body, **VEHICLE_A) for body in bodies])
+    assert_same_rows(stream_response_ingest(store, landing).drop(*schemas.VEHICLE), [(3, NOW, 0, 1)])
+    assert quarantined == [1]
