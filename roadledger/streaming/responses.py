stream_response_ingest: work out a batch's new sightings once

Symptom: Store.extend evaluates its rows twice, so every batch repeated the joins that find the vehicles of new complaints.
Evidence: At 10 x sf0.1, the sightings write of each later batch ran 19 stages with 8 scans.
Fix: The stored sightings of the batch's complaints, which that plan selects anyway, also rule out the pairs on record. The rest is appended directly.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 952 -> 660 s, shuffle 1.70 -> 1.83 GB, spill 0.00 -> 0.00 GB, read 47.38 -> 23.55 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 352 -> 352 MB; at 6 GB of input CPU 2609 -> 2068 s, shuffle 11.25 -> 11.18 GB, spill 0.00 -> 0.00 GB, read 257.81 -> 135.76 GB, longest task 31 -> 31 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 892 -> 685 s, shuffle 1.70 -> 1.83 GB, spill 0.00 -> 0.00 GB, read 46.64 -> 23.55 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 352 -> 352 MB.

@@ -7,7 +7,7 @@ from roadledger.concurrency import run_together
 from roadledger.functions.numbers import total
 from roadledger.functions.predicates import state_filter
 from roadledger.operators.columns import conform
-from roadledger.operators.joins import matching_keys
+from roadledger.operators.joins import join_on, matching_keys
 from roadledger.operators.sets import union_all
 from roadledger.plans.feeds import COMPLAINT_FEED, store_unseen
 from roadledger.schemas import (
@@ -66,7 +66,7 @@ def stream_response_ingest(store: Store, landing: Landing) -> DataFrame:
                 lambda: store_unseen(store, COMPLAINT_FEED, records, step),
                 lambda: store.look_up(VEHICLE_TALLY, opened),
             )
-            sightings = store.extend(COMPLAINT_SIGHTINGS, _sightings_of_new(store, records, added), step)
+            sightings = store.add_new(COMPLAINT_SIGHTINGS, _sightings_of_new(store, records, added), step)
             store.upsert(VEHICLE_TALLY, _updated_tally(tally, opened, sightings), step)
         finally:
             opened.unpersist()
@@ -77,12 +77,14 @@ def stream_response_ingest(store: Store, landing: Landing) -> DataFrame:
 
 
 def _sightings_of_new(store: Store, records: DataFrame, added: DataFrame) -> DataFrame:
-    """The vehicles under which a batch has the complaints that this stream added, now or earlier.
+    """The vehicles, not yet on record, under which a batch has the complaints that this stream added, now or earlier.
 
     A complaint thus counts for a second vehicle in a later batch, just as it would have in the same one.
     """
-    new = union_all(added, matching_keys(store.read(COMPLAINT_SIGHTINGS), records, COMPLAINTS.key))
-    return matching_keys(records.select(*COMPLAINT_SIGHTINGS.key).distinct(), new, COMPLAINTS.key)
+    earlier = matching_keys(store.read(COMPLAINT_SIGHTINGS), records, COMPLAINTS.key)
+    sighted = records.select(*COMPLAINT_SIGHTINGS.key).distinct()
+    of_new = matching_keys(sighted, union_all(added, earlier), COMPLAINTS.key)
+    return join_on(of_new, earlier, COMPLAINT_SIGHTINGS.key, "left_anti")
 
 
 def _updated_tally(tally: DataFrame, opened: DataFrame, sightings: DataFrame) -> DataFrame:

@@ -123,3 +123,23 @@ def test_a_batch_of_responses_is_cached_before_it_is_scanned_side_by_side(store,
     land(schemas.API_RESPONSES, [response("complaints", "records", **body, **VEHICLE_A) for body in bodies])
     assert_same_rows(stream_response_ingest(store, landing).drop(*schemas.VEHICLE), [(3, NOW, 0, 1)])
     assert quarantined == [1]
+
+
+def test_sightings_are_checked_against_those_of_the_batch_and_count_once(store_with, landing, land, monkeypatch):
+    store = store_with(complaints=[complaint(1)] * 2)
+    unnamed = dict.fromkeys(schemas.VEHICLE)
+    store.add_new(schemas.COMPLAINTS, frame(store.spark, schemas.COMPLAINTS, [complaint(2)]))
+    sighted = frame(store.spark, schemas.COMPLAINT_SIGHTINGS, [unnamed | {"odi_number": 2}])
+    store.add_new(schemas.COMPLAINT_SIGHTINGS, sighted)
+    add_new, scans = store.add_new, {}
+
+    def count_scans(table, rows, step):
+        scans[table.name] = rows._jdf.queryExecution().optimizedPlan().collectLeaves().size()
+        return add_new(table, rows, step)
+
+    monkeypatch.setattr(store, "add_new", count_scans)
+    records = [{"odiNumber": number} for number in (1, 2, 2, 3, None)]
+    land(schemas.API_RESPONSES, [response("complaints", "records", records, **key) for key in (unnamed, VEHICLE_A)] * 2)
+    tally = stream_response_ingest(store, landing).select("model", "new_complaints")
+    assert_same_rows(tally, [(None, 1), ("A", 2)])
+    assert scans[schemas.COMPLAINT_SIGHTINGS.name] <= 6
