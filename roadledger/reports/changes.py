@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from roadledger.concurrency import run_together
@@ -105,15 +105,19 @@ def _latest_answers(recordings: Sequence[DataFrame], names: FieldNames) -> DataF
 
 
 def _key_changes(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Digests find the keys that differ, so only the rows of those are shuffled with their values."""
+    """Digests find the keys that differ. Only if some are `changed` are the rows read again, to name the columns."""
     rows = _both_sides(old, new, key)
     versions = rows.groupBy(*key, fingerprint("values")).agg(*_rows_per_side())
     differs = F.bool_or(F.col("old_rows") != F.col("new_rows")).alias("differs")
     keys = versions.groupBy(*key).agg(differs, *(F.sum(side).alias(side) for side in ("old_rows", "new_rows")))
     kind = F.when(F.col("old_rows") == 0, "added").when(F.col("new_rows") == 0, "removed").otherwise("changed")
-    log = materialize(keys.where("differs").withColumn("change_kind", kind), "changed-keys")
+    is_changed, found = F.col("change_kind") == "changed", Observation()
+    differing = keys.where("differs").withColumn("change_kind", kind)
+    log = materialize(differing.observe(found, F.count_if(is_changed).alias("changed")), "changed-keys")
+    if not found.get["changed"]:
+        return log
 
-    changed = join_on(rows, log.where(F.col("change_kind") == "changed"), key, "left_semi")
+    changed = join_on(rows, log.where(is_changed), key, "left_semi")
     cells = changed.select(*key, "is_new", F.posexplode("values").alias("place", "value"))
     one_sided = cells.groupBy(*key, "place", "value").agg((F.min("is_new") == F.max("is_new")).alias("one_sided"))
     others = [name for name in old.columns if name not in key]
@@ -121,7 +125,7 @@ def _key_changes(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFram
         F.when(F.bool_or(F.col("one_sided") & (F.col("place") == place)), name) for place, name in enumerate(others)
     )
     columns = one_sided.groupBy(*key).agg(F.concat_ws(",", *named).alias("changed_columns"))
-    listed = F.when(F.col("change_kind") == "changed", F.coalesce("changed_columns", F.lit("")))
+    listed = F.when(is_changed, F.coalesce("changed_columns", F.lit("")))
     return join_on(log, columns, key, "left").withColumn("changed_columns", listed)
 
 

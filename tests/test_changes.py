@@ -8,6 +8,7 @@ from roadledger.plans.publish import DATASETS, RELEASES
 from roadledger.queries import crawling
 from roadledger.queries.defaults import NEXT_DAY_DROPS, NEXT_DAY_RESPONSES, RUN, working_store
 from roadledger.reports.changes import complaint_revisions, release_changes
+from roadledger.sources.delimited import csv_export
 from roadledger.sources.service import RecordedService
 from tests.builders import NOW, VEHICLE_A, VEHICLE_B, ago, complaint, dicts, frame, response
 from tests.comparison import assert_same_rows
@@ -79,6 +80,32 @@ def test_the_change_log_lists_each_key_that_differs(spark, awkward_dir, monkeypa
     assert release_changes(store, folders[1], folders[1]).isEmpty()
 
 
+def test_a_dataset_without_changed_keys_is_read_once(spark, store, tmp_path, monkeypatch):
+    def release(name: str, **rows: list[dict]) -> str:
+        for dataset in DATASETS.values():
+            given = frame(spark, schemas.Table(dataset.name, dataset.schema), rows.get(dataset.name, []))
+            csv_export(given.coalesce(1), f"{tmp_path}/{name}/{dataset.name}")
+        return f"{tmp_path}/{name}"
+
+    replace, read_again = store.replace, set()
+
+    def note_files(table: schemas.Table, rows):
+        read_again.update(path.split("/")[-2] for path in rows.inputFiles() if path.endswith(".csv"))
+        return replace(table, rows)
+
+    monkeypatch.setattr(store, "replace", note_files)
+    old = release("old", complaints=[complaint(1), complaint(2)], recalls=[{"remedy": "a"}])
+    new = release("new", complaints=[complaint(1), complaint(None), complaint(None)], recalls=[{}, {}])
+    log = release_changes(store, old, new).select("dataset", "odi_number", *schemas.RELEASE_CHANGES.columns[-4:])
+    expected = [
+        ("complaints", 2, "removed", 1, 0, None),
+        ("complaints", None, "added", 0, 2, None),
+        ("recalls", None, "changed", 1, 2, "remedy"),
+    ]
+    assert_same_rows(log, expected)
+    assert read_again == {"recalls"}
+
+
 def test_a_complaint_is_held_against_the_latest_good_response_for_its_vehicle(spark, store_with):
     stored = [complaint(1, number_of_injuries=1), complaint(2), complaint(3, summary="same"), complaint(4, **VEHICLE_B)]
     listed = [
